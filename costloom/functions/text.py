@@ -1,6 +1,11 @@
 """Expressions on text."""
 
 from collections.abc import Sequence
+from unicodedata import normalize
+
+# The accented lower-case letters of the Latin alphabets, and the same letters without their accents.
+_ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if c.islower() and len(normalize("NFD", c)) > 1)
+_UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def quoted(text: str) -> str:
@@ -16,3 +21,9 @@ def among(column: str, values: Sequence[str]) -> str:
 def place_name(column: str) -> str:
     """A city or state in upper case and without outer spaces; null if nothing is left."""
     return f"nullif(upper(trim({column})), '')"
+
+
+def plain_words(column: str) -> str:
+    """The words of a text in lower case, without accents or punctuation; "L.L.C." and "Mary's" are one word."""
+    replaced = quoted(_ACCENTED + ".'")
+    return rf"regexp_extract_all(translate(lower({column}), {replaced}, '{_UNACCENTED}'), r'[\p{{L}}\p{{N}}]+', 0)"

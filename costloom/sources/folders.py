@@ -45,3 +45,7 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder, which the caller must have made itself."""
+        self._files.delete(self._path, True)

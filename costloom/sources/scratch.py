@@ -2,8 +2,8 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,9 @@ from costloom.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_first_use = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-machine session may leave it unset."""
@@ -23,25 +26,24 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-@lru_cache(maxsize=8)
-def _session_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark)}/costloom-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
-
-
 def new_path(spark: SparkSession) -> str:
     """An unused path whose content is removed when the application ends."""
-    return f"{_session_folder(spark)}/{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    with _first_use:
+        if application not in _application_folders:
+            folder = f"{shared_folder(spark)}/costloom-{uuid.uuid4().hex}"
+            Folder(spark, folder).create_temporary()
+            _application_folders[application] = folder
+    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, into a scratch table, and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now, into a scratch table, and return that table, read through ``spark`` if given.
 
     Besides cutting the lineage, this lets each later reader prune columns, and it tells Spark the table's
     true size: a small one is broadcast without shuffling the other side of a join, a large one is not.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 A table is the folder ``<output>/<table>``. Publishing writes a new version, ``v000001``, ``v000002`` and so
 on, and then a manifest into it. The table's content is the newest version that has a manifest. So a
 replacement takes effect all at once, a stopped job leaves the earlier content in force, and a table can be
-replaced by rows that are computed from it.
+replaced by rows that are computed from it. Versions left by earlier runs are never removed.
 """
 
 import json
@@ -46,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = scratch.new_path(spark) if folder is None else str(folder).rstrip("/")
+        self._own_versions: dict[str, list[str]] = {}
 
     def section(self, name: str) -> "Warehouse":
         """The tables in a subfolder."""
@@ -74,6 +75,7 @@ class Warehouse:
         }
         Folder(self.spark, path).write_text(_MANIFEST, json.dumps(manifest))
         log.info("published %s rows as %s", manifest["rows"], path)
+        self._retire_own_versions(table, newest=path)
         return self._open(Version(path, **manifest))
 
     def current(self, table: str) -> Version | None:
@@ -97,6 +99,13 @@ class Warehouse:
             raise MissingTableError(f"{self.folder} holds no finished table {table}")
         return self._open(version)
 
+    def _retire_own_versions(self, table: str, newest: str) -> None:
+        """Of the versions that this object wrote, keep two: a reader may still be on the one before."""
+        written = self._own_versions.setdefault(table, [])
+        written.append(newest)
+        if len(written) > 2:
+            Folder(self.spark, written.pop(0)).remove()
+
     def _open(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         return self.spark.read.load(version.path, format=version.file_format, schema=schema)
