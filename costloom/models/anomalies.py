@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import RATE, RATE_KEY, TAXONOMY_COLUMNS
-from costloom.models.effects import EffectsModel
+from costloom.models.effects import EffectsModel, Step
 from costloom.models.observations import with_features
 from costloom.operators.ordered import rank_in_slices
 from costloom.rules import BASE, Rules
@@ -12,11 +12,11 @@ from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
 
 _STEPS = (
-    (("billing_code", "billing_code_modifier"), 0),
-    (("billing_class", "places", "negotiated_type"), 5),
-    (("organization", "billing_class"), 2),
-    (("specialty",), 20),
-    (("billing_code", "billing_code_modifier"), 0),
+    Step(("billing_code", "billing_code_modifier")),
+    Step(("billing_class", "places", "negotiated_type"), prior_rows=5, max_ratio=10),
+    Step(("organization", "billing_class"), prior_rows=2, max_ratio=10),
+    Step(("specialty",), prior_rows=20, max_ratio=2),
+    Step(("billing_code", "billing_code_modifier"), max_ratio=2),
 )
 
 # Turns a median absolute deviation into the standard deviation of normal noise.

@@ -18,8 +18,21 @@ from costloom.sources.warehouse import Warehouse
 
 Factor = tuple[str, ...]
 
-# A residual counts for at most this much, about a factor of two, so that a filler cannot drag its level along.
-_LARGEST_RESIDUAL = 0.7
+
+@dataclass(frozen=True)
+class Step:
+    """One fit, or refit, of a factor.
+
+    Attributes:
+        factor: The columns whose combinations each get an effect.
+        prior_rows: Rows of no effect that are counted in for each level, which keeps thin levels near 0.
+        max_ratio: A rate counts as at most this many times above or below its estimate so far, so that a
+            filler cannot drag its level along. It also limits how far the step can move an effect.
+    """
+
+    factor: Factor
+    prior_rows: float = 0.0
+    max_ratio: float | None = None
 
 
 @dataclass(frozen=True)
@@ -30,22 +43,18 @@ class EffectsModel:
     effects: Mapping[Factor, DataFrame]
 
     @classmethod
-    def fit(cls, rows: DataFrame, steps: Sequence[tuple[Factor, float]]) -> "EffectsModel":
-        """Fit ``log_rate`` in a stored table of rows.
-
-        Each step names a factor to fit or refit, and how many rows of no effect to count in for each of its
-        levels, which keeps levels with few rows near 0. The first factor should explain the most.
-        """
+    def fit(cls, rows: DataFrame, steps: Sequence[Step]) -> "EffectsModel":
+        """Fit ``log_rate`` in a stored table of rows. The first step's factor should explain the most."""
         model = cls(rows.selectExpr("coalesce(avg(log_rate), 0)").first()[0], {})
-        for factor, prior_rows in steps:
+        for step in steps:
             residual = "log_rate - log_estimate"
-            if model.effects:
-                residual = f"greatest(-{_LARGEST_RESIDUAL}D, least({_LARGEST_RESIDUAL}D, {residual}))"
-            if factor in model.effects:
-                residual += f" + {_effect_column(factor)}"
-            effect = F.expr(f"sum({residual}) / (count(*) + {prior_rows}D) AS effect")
-            fitted = materialize(model._with_effects(rows).groupBy(*factor).agg(effect))
-            model = cls(model.intercept, {**model.effects, factor: fitted})
+            if step.max_ratio is not None:
+                residual = f"greatest(-ln({step.max_ratio}), least(ln({step.max_ratio}), {residual}))"
+            if step.factor in model.effects:
+                residual += f" + {_effect_column(step.factor)}"
+            effect = F.expr(f"sum({residual}) / (count(*) + {step.prior_rows}D) AS effect")
+            fitted = materialize(model._with_effects(rows).groupBy(*step.factor).agg(effect))
+            model = cls(model.intercept, {**model.effects, step.factor: fitted})
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -5,10 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.columns import STATE
 from costloom.concurrency import concurrently
-from costloom.functions.text import place_name
-from costloom.models.effects import EffectsModel
+from costloom.models.effects import EffectsModel, Step
 from costloom.models.observations import global_rates
 from costloom.operators import providers, quantiles
 from costloom.operators.ordered import with_rank
@@ -22,25 +20,25 @@ log = logging.getLogger(__name__)
 _EXPECTED_RATE_MODEL = "expected_rate_model"
 
 _EXPECTED_RATE_STEPS = (
-    (("billing_code",), 0),
-    (("entity_type_code", "places", "state"), 5),
-    (("organization", "entity_type_code"), 1),
-    (("billing_code",), 0),
-    (("organization", "billing_code"), 0.5),
+    Step(("billing_code",)),
+    Step(("entity_type_code", "places"), prior_rows=5, max_ratio=10),
+    Step(("organization",), prior_rows=1, max_ratio=10),
+    Step(("billing_code",), max_ratio=2),
+    Step(("organization", "billing_code"), prior_rows=0.5, max_ratio=1.35),
 )
 
 _IMPUTATION_STEPS = (
-    (("billing_code",), 0),
-    (("npi",), 0.5),
-    (("billing_code",), 0),
-    (("organization", "billing_code"), 0.5),
+    Step(("billing_code",)),
+    Step(("npi",), prior_rows=0.5, max_ratio=10),
+    Step(("billing_code",), max_ratio=2),
+    Step(("organization", "billing_code"), prior_rows=0.5, max_ratio=2),
 )
 
 
 def expected_rate_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = BASE
 ) -> DataFrame:
-    """Learn what a provider gets for a service from its organization, type, state and places of service.
+    """Learn what a provider gets for a service from its organization, entity type and places of service.
 
     One provider in five is held out, to show how well the model prices providers that it has never seen.
     The model is published for :func:`score_expected_rates`, and its error as ``expected_rate_errors``.
@@ -68,7 +66,7 @@ def score_expected_rates(spark: SparkSession, input_dir: str, *, model_dir: str,
 
 def _described_rates(inputs: Inputs, rules: Rules) -> DataFrame:
     rates = global_rates(inputs, rules).selectExpr("npi", "billing_code", "organization", "places", "log_rate")
-    return providers.with_registry(rates, inputs.registry, "entity_type_code", f"{place_name(STATE)} AS state")
+    return providers.with_registry(rates, inputs.registry, "entity_type_code")
 
 
 def _expected_rates(model: EffectsModel, rates: DataFrame) -> DataFrame:

@@ -15,12 +15,16 @@ from costloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Every provider has this feature. It carries the priors, and makes every class a candidate for everyone.
+# Every provider has this feature. It carries each class's base score, so every class is a candidate for all.
 _ALWAYS = "provider"
 
+# A provider's billing codes share this much weight, however many they are (Rennie et al., 2003). Otherwise a
+# provider that is listed with a whole fee schedule would drown the others of its specialty.
+_CODES_MASS = 10
+
 
 def infer_provider_specialty(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = BASE, smoothing: float = 0.1
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = BASE, smoothing: float = 0.03
 ) -> DataFrame:
     """Predict the family of specialties of every priced provider, so that those without one need not be lost.
 
@@ -29,55 +33,54 @@ def infer_provider_specialty(
     """
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    services = inputs.usable_rates(rules).selectExpr("npi", "concat('code ', billing_code) AS feature").distinct()
-    services = materialize(providers.with_registry(services, inputs.registry))
+    services = materialize(inputs.usable_rates(rules).selectExpr("npi", "billing_code").distinct())
+    priced = services.groupBy("npi").agg(F.expr("count(*) AS codes"))
     role = "CASE WHEN classification IS NULL THEN 'unlabelled' WHEN npi % 5 = 0 THEN 'held_out' ELSE 'training' END"
-    priced = services.select("npi").distinct()
     labelled = materialize(
         providers.with_registry(priced, inputs.registry, "entity_type_code", f"{TAXONOMY_COLUMNS[0]} AS code")
         .join(inputs.taxonomy, "code", "left")
-        .selectExpr("npi", f"{role} AS role", "classification", "entity_type_code")
+        .selectExpr("npi", f"{role} AS role", "classification", "entity_type_code", "codes")
+    )
+
+    label = ("npi", "role", "classification")
+    codes = services.join(labelled, "npi").selectExpr(
+        *label, "concat_ws(' ', 'code', billing_code) AS feature", f"{_CODES_MASS} / codes AS mass"
     )
-    traits = f"explode(array('{_ALWAYS}', concat('entity type ', entity_type_code))) AS feature"
-    features = services.unionByName(labelled.selectExpr("npi", traits)).where("feature IS NOT NULL")
+    traits = f"explode(array('{_ALWAYS}', concat_ws(' ', 'entity type', entity_type_code))) AS feature"
+    features = codes.unionByName(labelled.selectExpr(*label, traits, "1D AS mass"))
 
-    training = labelled.where("role = 'training'").selectExpr("npi", "classification")
-    model = warehouse.publish("specialty_model", fit(features.join(training, "npi"), smoothing))
-    predicted = labelled.drop("entity_type_code").join(predict(model, features), "npi", "left")
+    model = warehouse.publish("specialty_model", _fit(features.where("role = 'training'"), smoothing))
+    predicted = labelled.selectExpr(*label).join(_predict(model, features), "npi", "left")
     predicted = warehouse.publish("inferred_specialties", predicted)
     log.info("specialty accuracy: %s", warehouse.publish("specialty_accuracy", _accuracy(predicted)).first().asDict())
     return predicted
 
 
-def fit(examples: DataFrame, smoothing: float) -> DataFrame:
-    """Learn from distinct rows of ``npi``, ``feature`` and ``classification``.
+def _fit(examples: DataFrame, smoothing: float) -> DataFrame:
+    """The ``weight`` of each feature in the score of each class that has shown it.
 
-    The model is sparse. A class's score starts at ``per_feature`` times the provider's number of known
-    features, as if the class had shown none of them, and rises by ``weight`` for each that it has shown.
+    A class's base score is its prior and the likelihood of a provider with none of its features, so the
+    features that it has not shown need no rows.
     """
-    counts = materialize(examples.groupBy("feature", "classification").count())
-    vocabulary = counts.select("feature").distinct().count()
-    classes = counts.groupBy("classification").agg(
-        F.expr(f"ln({smoothing}D / (sum(count) + {smoothing * vocabulary}D)) AS per_feature")
-    )
-    weight = f"if(feature = '{_ALWAYS}', ln(count) - per_feature, log1p(count / {smoothing}D))"
-    return counts.join(skew_tolerant(classes), "classification").selectExpr(
-        "feature", "classification", f"{weight} AS weight", "per_feature"
+    masses = materialize(examples.groupBy("feature", "classification").agg(F.expr("sum(mass) AS mass")))
+    vocabulary = masses.select("feature").distinct().count()
+    totals = masses.groupBy("classification").agg(F.expr(f"sum(if(feature = '{_ALWAYS}', 0, mass)) AS total"))
+    base = f"ln(mass) + {_CODES_MASS + 1} * ln({smoothing}D / (total + {smoothing * vocabulary}D))"
+    return masses.join(skew_tolerant(totals), "classification").selectExpr(
+        "feature", "classification", f"if(feature = '{_ALWAYS}', {base}, log1p(mass / {smoothing}D)) AS weight"
     )
 
 
-def predict(model: DataFrame, features: DataFrame) -> DataFrame:
+def _predict(model: DataFrame, features: DataFrame) -> DataFrame:
     """The likeliest class of each ``npi``, as ``predicted``."""
-    known = features.join(skew_tolerant(model.select("feature").distinct()), "feature", "left_semi")
     scores = (
-        features.repartition("npi")
+        features.selectExpr("npi", "feature", "mass")
+        .hint("rebalance", "npi")
         .join(model, "feature")
         .groupBy("npi", "classification")
-        .agg(F.expr("sum(weight) AS gain"), F.expr("max(per_feature) AS per_feature"))
-        .join(known.groupBy("npi").count(), "npi")
+        .agg(F.expr("sum(mass * weight) AS score"))
     )
-    best = "min(struct(-(gain + count * per_feature), classification)).classification"
-    return scores.groupBy("npi").agg(F.expr(f"{best} AS predicted"))
+    return scores.groupBy("npi").agg(F.expr("min(struct(-score, classification)).classification AS predicted"))
 
 
 def _accuracy(predicted: DataFrame) -> DataFrame:

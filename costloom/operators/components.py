@@ -30,12 +30,12 @@ def drop_offenders(rates: DataFrame, codes: DataFrame) -> DataFrame:
     One wrong component casts doubt on its siblings, so they go too. Only components pass through the join;
     all other rates are read as they are stored.
     """
-    tainted = _offending_lists(rates, codes).selectExpr(*PEERS, "explode(service_codes) AS place").distinct()
-    at_tainted_place = F.expr(
-        " AND ".join(f"part.{column} = tainted.{column}" for column in PEERS)
-        + " AND array_contains(part.service_codes, tainted.place)"
+    offenders = _offending_lists(rates, codes).distinct().alias("offender")
+    beside_offender = F.expr(
+        " AND ".join(f"part.{column} = offender.{column}" for column in PEERS)
+        + " AND arrays_overlap(part.service_codes, offender.service_codes)"
     )
-    sound = rates.where(IS_COMPONENT).alias("part").join(tainted.alias("tainted"), at_tainted_place, "left_anti")
+    sound = rates.where(IS_COMPONENT).alias("part").join(offenders, beside_offender, "left_anti")
     return rates.where(f"NOT {IS_COMPONENT}").unionByName(materialize(sound))
 
 

@@ -128,7 +128,9 @@ def with_contributing_rows(costs: DataFrame, contributing: DataFrame) -> DataFra
 
 def in_listing_order(listing: DataFrame) -> DataFrame:
     """Sort so that the sides of one variation at one place of service stand together."""
-    return listing.orderBy(*map(F.asc_nulls_last, ("service_codes", "encounter_variation_code", *SIDE)))
+    # Within a list, Spark would put a null place first.
+    places = F.expr("transform(service_codes, place -> struct(place IS NULL, place))")
+    return listing.orderBy(*map(F.asc_nulls_last, (places, "encounter_variation_code", *SIDE)))
 
 
 def report(listing: DataFrame, covered: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ All three levels are computed after a single shuffle of the rates, by provider,
 rates are repeated for the lines of the specification only after it, and names and addresses stay out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from costloom.columns import GROUP_COSTS, RATE, SIDE, TERMS, VARIATION, VARIATION_COSTS
@@ -13,18 +15,22 @@ from costloom.operators.rates import attach_lines, per_modifier
 KEY = (*VARIATION, "internal_code", "npi", "tin_value", *SIDE, *TERMS)
 
 _PRICE_LIST = ("npi", "tin_value", "service_codes")
+_SERVICE = ("npi", "billing_code", "modifier", "tin_value", "tin_type", "billing_code_type", "entity_type_code", *TERMS)
 _PROVIDER_GROUP = (*VARIATION, "internal_code", "encounter_group_code", "npi", "tin_value")
 _CODE = ("tin_type", "billing_code_type", "billing_code", "modifier")
 _GROUP_KEY = (*_PROVIDER_GROUP, *SIDE, "weight", *TERMS)
 
 
-def code_stats(rates: DataFrame, covered: DataFrame) -> DataFrame:
-    """Describe each provider's rates for each line of the specification."""
+def service_stats(rates: DataFrame, covered: DataFrame) -> DataFrame:
+    """Describe each provider's rates for each service that the specification asks for."""
     priced = per_modifier(rates).join(covered, ["billing_code", "modifier"], "left_semi")
-    service = ("npi", "tin_value", *_CODE, "entity_type_code", *TERMS)
-    services = quantiles.summarize(priced, service, RATE, {"med": 0.5}, partition_by=_PRICE_LIST)
+    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=_PRICE_LIST)
+
+
+def code_stats(services: DataFrame, covered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Repeat the result of :func:`service_stats`, with any ``carry`` columns, for the lines that it prices."""
     return attach_lines(services, covered).selectExpr(
-        *_PROVIDER_GROUP, *_CODE, *SIDE, "priority", "weight", *TERMS, *GROUP_COSTS
+        *_PROVIDER_GROUP, *_CODE, *SIDE, "priority", "weight", *TERMS, *GROUP_COSTS, *carry
     )
 
 

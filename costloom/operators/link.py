@@ -24,6 +24,9 @@ class Case(Enum):
     GLOBAL_RATE = f"own.aggregation_type = {GLOBAL}"
 
 
+ALL_CASES = tuple(Case)
+BOTH_SIDES = (PROFESSIONAL, FACILITY)
+
 _ADDRESS = {
     "address1": columns.ADDRESS_1,
     "address2": columns.ADDRESS_2,
@@ -36,11 +39,11 @@ _AGREEMENT = ("negotiation_arrangement", "negotiated_type")
 
 def link_rows(
     provider_costs: DataFrame,
-    generic_costs: DataFrame,
+    generic_costs: DataFrame | None,
     contributing: DataFrame,
     covered: DataFrame,
-    cases: Collection[Case] = tuple(Case),
-    entity_types: Collection[int] = (PROFESSIONAL, FACILITY),
+    cases: Collection[Case] = ALL_CASES,
+    entity_types: Collection[int] = BOTH_SIDES,
 ) -> DataFrame:
     """Put a professional, a facility and a contributing cost side by side for each provider cost.
 
@@ -48,12 +51,14 @@ def link_rows(
 
     Args:
         provider_costs: Variation costs per provider, with the providers' details.
-        generic_costs: Market-wide variation costs.
+        generic_costs: Market-wide variation costs, which only two-sided encounters need.
         contributing: Contributing totals per variation.
         covered: The covered specification, which tells how many sides a variation has.
         cases: The ways of billing to link.
         entity_types: The kinds of provider to link.
     """
+    if generic_costs is None:
+        generic_costs = provider_costs.limit(0)
     own = (
         provider_costs.alias("own")
         .join(spec.side_counts(covered), "encounter_variation_code", "left")

@@ -15,6 +15,9 @@ from costloom.operators.joins import join_nulls_equal
 from costloom.session import max_group_rows
 from costloom.sources.scratch import materialize
 
+# A table that takes no more than this many bytes per row of the size limit is not searched for large groups.
+_BYTES_PER_ROW = 8
+
 # A group at the size limit is expected to put this many rows into the sample.
 _SAMPLED_AT_LIMIT = 100
 
@@ -29,6 +32,8 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     chooses a whole group's route; every row is in exactly one of the two parts.
     """
     limit = max_group_rows(rows.sparkSession)
+    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
+        return rows, None
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
     sizes = rows.sample(fraction, seed=0).selectExpr(f"{group} AS group_hash").groupBy("group_hash").count()
@@ -108,6 +113,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return ranked.where(f"rank <= {count}")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts; for a stored table it follows from the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 

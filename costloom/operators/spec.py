@@ -32,9 +32,9 @@ def coverage(mapping: DataFrame, rates: DataFrame) -> DataFrame:
 
 def covered_lines(line_coverage: DataFrame) -> DataFrame:
     """Drop every group that has a line without rates: its codes are billed together or not at all."""
-    gaps = line_coverage.where("matched_code IS NULL").selectExpr("encounter_group_code AS unpriced_group")
-    kept = line_coverage.join(gaps, F.expr("encounter_group_code = unpriced_group"), "left_anti")
-    return kept.drop("matched_code", "billing_code_type")
+    group_is_priced = "bool_and(matched_code IS NOT NULL) OVER (PARTITION BY encounter_group_code) AS priced"
+    kept = line_coverage.selectExpr("*", group_is_priced).where("priced OR encounter_group_code IS NULL")
+    return kept.drop("matched_code", "billing_code_type", "priced")
 
 
 def side_counts(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The whole cost run, from the six inputs to the linked costs."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.plans.stages import Stages
@@ -38,7 +39,7 @@ STAGE_TABLES = (
     "linked_encounter_costs",
 )
 
-# The log names each stage after the job that computes it alone. These jobs are not named as their tables.
+# The stages whose job is not named as their table.
 _JOB_NAMES = {
     "encounter_mapping": "prepare_encounter_mapping",
     "imported_rates": "import_rate_file",
@@ -46,6 +47,11 @@ _JOB_NAMES = {
 }
 
 
+def stage_name(table: str) -> str:
+    """The name of a stage in the log: that of the job which computes its table alone."""
+    return _JOB_NAMES.get(table, table)
+
+
 def full_cost_run(
     spark: SparkSession,
     input_dir: str,
@@ -62,6 +68,8 @@ def full_cost_run(
     inputs = Inputs(spark, input_dir)
     resume_key = repr((label, inputs.fingerprint(*_INPUT_TABLES), rules))
     warehouse = Stages(inputs, rules, output_dir, STAGE_TABLES, resume_key).run().warehouse
-    counts = [(_JOB_NAMES.get(table, table), warehouse.current(table).rows) for table in STAGE_TABLES]
-    run_log = spark.createDataFrame(counts, "stage string, row_count bigint")
-    return warehouse.publish("run_log", run_log.repartition(1))
+    run_log = {
+        "stage": [stage_name(table) for table in STAGE_TABLES],
+        "row_count": [warehouse.current(table).rows for table in STAGE_TABLES],
+    }
+    return warehouse.publish("run_log", spark.createDataFrame(pa.table(run_log)))

@@ -42,7 +42,7 @@ def approx_generic_variation_costs(
 def clamped_generic_costs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = REVISED
 ) -> DataFrame:
-    """Pull implausible market costs back to the bounds that the specification sets for their variation.
+    """Publish the market costs, with implausible ones pulled back to their variation's specified bounds.
 
     Where the lines of a variation state different bounds, the tightest apply. Those variations are
     published as ``bound_conflicts``, for the specification's keepers to settle.
@@ -52,7 +52,8 @@ def clamped_generic_costs(
     conflicts = stages.warehouse.current("bound_conflicts")
     if conflicts.rows:
         log.warning("%s variations have conflicting cost bounds; see %s", conflicts.rows, conflicts.path)
-    return generic.clamp(stages.generic_variation_costs, stages.covered_spec)
+    clamped = generic.clamp(stages.generic_variation_costs, stages.covered_spec)
+    return stages.warehouse.publish("bounded_generic_costs", clamped)
 
 
 def complete_generic_variations(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:

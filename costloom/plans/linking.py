@@ -40,26 +40,22 @@ _LINK_TABLES: dict[str, schemas.Schema] = {
 
 def link_professional_generic_facility(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price two-sided encounters per professional, with the market standing in for the facility."""
-    tables = Stages(Inputs(spark, input_dir), rules).link_inputs
-    return link_rows(*tables, cases=[Case.TWO_SIDED], entity_types=[PROFESSIONAL]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.TWO_SIDED], [PROFESSIONAL]).distinct()
 
 
 def link_facility_generic_professional(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price two-sided encounters per facility, with the market standing in for the professional."""
-    tables = Stages(Inputs(spark, input_dir), rules).link_inputs
-    return link_rows(*tables, cases=[Case.TWO_SIDED], entity_types=[FACILITY]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.TWO_SIDED], [FACILITY]).distinct()
 
 
 def link_one_sided(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price encounters that one professional or one facility delivers alone; the other side costs nothing."""
-    tables = Stages(Inputs(spark, input_dir), rules).link_inputs
-    return link_rows(*tables, cases=[Case.ONE_SIDED]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.ONE_SIDED]).distinct()
 
 
 def link_global(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price encounters billed at a global rate, which already pays for the other side."""
-    tables = Stages(Inputs(spark, input_dir), rules).link_inputs
-    return link_rows(*tables, cases=[Case.GLOBAL_RATE]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.GLOBAL_RATE]).distinct()
 
 
 def linked_encounter_costs(

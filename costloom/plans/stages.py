@@ -196,22 +196,25 @@ class Stages:
         return generic.report(self.generic_cost_listing, self.covered_spec)
 
     @once
-    def _own_code_costs(self) -> DataFrame:
-        return individual.code_stats(self.costed_rates, self.covered_spec)
+    def _own_service_costs(self) -> DataFrame:
+        return individual.service_stats(self.costed_rates, self.covered_spec)
 
     @once
     def _own_group_costs(self) -> DataFrame:
-        return individual.group_costs(self._own_code_costs, self.covered_spec)
+        # Going back to the rates is cheaper than shuffling a published table of code costs, which is larger.
+        code_costs = individual.code_stats(self._own_service_costs, self.covered_spec)
+        return individual.group_costs(code_costs, self.covered_spec)
 
     @once
     def own_variation_costs(self) -> DataFrame:
         """Each provider's costs per variation, without its details."""
-        return individual.variation_costs(self._own_group_costs, self.rules.provider_costs_from_max)
+        groups = self.provider_group_costs if "provider_group_costs" in self._published else self._own_group_costs
+        return individual.variation_costs(groups, self.rules.provider_costs_from_max)
 
     @_stage
     def provider_code_stats(self) -> DataFrame:
         """Each provider's costs per line."""
-        return self._with_details(self._own_code_costs)
+        return individual.code_stats(self._with_details(self._own_service_costs), self.covered_spec, PROVIDER_DETAILS)
 
     @_stage
     def provider_group_costs(self) -> DataFrame:
@@ -223,20 +226,24 @@ class Stages:
         """Each provider's costs per variation."""
         return self._with_details(self.own_variation_costs)
 
-    @property
-    def link_inputs(self) -> list[DataFrame]:
-        """The four tables that linking takes, in the order of its arguments."""
-        return self.build("provider_variation_costs", "bounded_generic_costs", "contributing_rollup", "covered_spec")
+    def linked_rows(
+        self, cases: Collection[link.Case] = link.ALL_CASES, entity_types: Collection[int] = link.BOTH_SIDES
+    ) -> DataFrame:
+        """The linked costs of some ways of billing and kinds of provider, with repeats."""
+        market = self.bounded_generic_costs if link.Case.TWO_SIDED in cases else None
+        return link.link_rows(
+            self.provider_variation_costs, market, self.contributing_rollup, self.covered_spec, cases, entity_types
+        )
 
     @_stage
     def linked_encounter_costs(self) -> DataFrame:
         """Each provider's costs, completed to those of the whole encounter."""
-        return link.link_rows(*self.link_inputs).distinct()
+        return self.linked_rows().distinct()
 
     @_reused_stage
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""
-        return link.encounter_prices(link.link_rows(*self.link_inputs))
+        return link.encounter_prices(self.linked_rows())
 
     def _with_details(self, costs: DataFrame) -> DataFrame:
         return providers.with_registry(costs, self.inputs.registry, *PROVIDER_DETAILS)

@@ -9,11 +9,20 @@ MAX_GROUP_ROWS = "spark.costloom.maxGroupRows"
 _DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rate files shrink some thirtyfold in Parquet, so a megabyte of one is worth a task of its own.
+    # Rates shrink some thirtyfold when compressed, so even small pieces are worth a task of their own.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
+def builder() -> SparkSession.Builder:
+    """A session builder with the settings that help the jobs and can only be chosen at start-up."""
+    # A cost run generates a few hundred classes, which Spark's default cache of 100 would compile repeatedly.
+    return SparkSession.builder.appName("costloom").config(
+        map={"spark.sql.codegen.cache.maxEntries": "5000", "spark.ui.enabled": "false"}
+    )
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _DEFAULTS) -> None:
     """Set each of ``defaults`` that the session's owner has not set."""
     for key, value in defaults.items():
@@ -23,4 +32,4 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _DEFAULTS)
 
 def max_group_rows(spark: SparkSession) -> int:
     """About how many rows of one group a single task may take; larger groups are spread over tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
