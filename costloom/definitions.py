@@ -12,6 +12,7 @@ from pathlib import Path
 
 _VARIANTS = {
     "revised": {"rule_values": "revised_rule_values"},
+    "other_plans": {"negotiated_rates": "flatten_rate_documents"},
     "updated_rates": {"negotiated_rates": "updated_rates"},
     "updated_inputs": {"negotiated_rates": "updated_rates", "provider_registry": "upsert_registry_updates"},
 }

@@ -23,6 +23,11 @@ def place_name(column: str) -> str:
     return f"nullif(upper(trim({column})), '')"
 
 
+def folder_name(column: str) -> str:
+    """A text as the name of a partition folder; its digest if it could be too long for one once escaped."""
+    return f"if(octet_length({column}) <= 80, {column}, md5({column}))"
+
+
 def plain_words(column: str) -> str:
     """The words of a text in lower case, without accents or punctuation; "L.L.C." and "Mary's" are one word."""
     replaced = quoted(_ACCENTED + ".'")

@@ -60,11 +60,10 @@ def market_concentration(spark: SparkSession, input_dir: str, *, rules: Rules =
     """Give the Herfindahl index of each service in each state, by TINs' shares of providers, and its mean rate."""
     inputs = Inputs(spark, input_dir)
     rates = inputs.usable_rates(rules).where(f"tin_value IS NOT NULL AND billing_code IS NOT NULL AND {IS_GLOBAL}")
+    highest = rates.groupBy("npi", "tin_value", "billing_code").agg(F.expr(f"max({RATE}) AS rate"))
     per_tin = (
-        providers.with_state(rates, inputs.registry)
+        providers.with_state(highest, inputs.registry)
         .where("state IS NOT NULL")
-        .groupBy("state", "billing_code", "tin_value", "npi")
-        .agg(F.expr(f"max({RATE}) AS rate"))
         .groupBy("state", "billing_code", "tin_value")
         .agg(F.expr("count(*) AS members"), F.expr("sum(rate) AS rate_sum"))
     )
@@ -82,15 +81,16 @@ def billing_networks(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     billed = inputs.rates.where("tin_value != ''").selectExpr("npi", "tin_value").distinct()
     billed = materialize(providers.with_registry(billed, inputs.registry))
-    # Each TIN's providers are tied to its first provider rather than to each other.
-    tins = materialize(billed.groupBy("tin_value").agg(F.expr("min(npi) AS anchor")))
-    ties = billed.join(tins, "tin_value")
-    roots = connected_components(ties.selectExpr("npi", "anchor"))
-    members = (
-        ties.groupBy("npi")
-        .agg(F.expr("count_if(npi = anchor) AS anchored_tins"))
-        .join(roots, F.expr("npi = node"), "left")
-        .selectExpr("npi", "coalesce(root, npi) AS network_id", "anchored_tins")
+    # A TIN goes by its first provider, its anchor, and a provider by the first of its anchors, its home. Only
+    # providers with several TINs then add edges, from each of their anchors to their home.
+    anchors = materialize(billed.groupBy("tin_value").agg(F.expr("min(npi) AS anchor")))
+    ties = billed.join(anchors, "tin_value")
+    homes = materialize(
+        ties.groupBy("npi").agg(F.expr("min(anchor) AS home"), F.expr("count_if(npi = anchor) AS anchored_tins"))
+    )
+    roots = connected_components(ties.join(homes, "npi").selectExpr("anchor", "home").distinct())
+    members = homes.join(skew_tolerant(roots), F.expr("home = node"), "left").selectExpr(
+        "npi", "coalesce(root, home) AS network_id", "anchored_tins"
     )
     networks = members.groupBy("network_id").agg(
         F.expr("count(*) AS network_providers"), F.expr("sum(anchored_tins) AS network_tins")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import RATE, RATE_KEY
-from costloom.functions.rates import IS_GLOBAL
+from costloom.functions.rates import IS_GLOBAL, is_usable
 from costloom.functions.time import utc_date
-from costloom.operators import changes, quantiles, trimming
-from costloom.operators.joins import join_nulls_equal
+from costloom.operators import changes, documents, quantiles, trimming
+from costloom.operators.joins import join_nulls_equal, skew_tolerant
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
@@ -96,6 +96,33 @@ def place_of_service_gaps(spark: SparkSession, input_dir: str, *, rules: Rules =
     )
 
 
+def plan_rate_comparison(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """Measure per service what each other plan pays, as a multiple of what this payer pays the same providers.
+
+    A pair is a provider and TIN with usable global rates for the service in both files, taken at the highest
+    of each. ``price_index`` is the geometric mean of the pairs' ratios; above 1, the other plan pays more.
+    """
+    inputs = Inputs(spark, input_dir)
+    offer = ["npi", "tin_value", "billing_code"]
+    own = inputs.usable_rates(rules).where(IS_GLOBAL).groupBy(*offer).agg(F.expr(f"max({RATE}) AS own_rate"))
+    others = (
+        documents.flatten(materialize(documents.parse(inputs.rate_documents)))
+        .where(is_usable(rules))
+        .where(IS_GLOBAL)
+        .groupBy("file_name", *offer)
+        .agg(F.expr(f"max({RATE}) AS other_rate"))
+    )
+    return (
+        others.join(skew_tolerant(own), offer)
+        .groupBy("file_name", "billing_code")
+        .agg(
+            F.expr("count(*) AS pairs"),
+            F.expr("count_if(other_rate > own_rate) AS dearer_pairs"),
+            F.expr("exp(avg(ln(other_rate / own_rate))) AS price_index"),
+        )
+    )
+
+
 def monthly_price_index(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Compare each month's newly published rates with the same rates in the rate file, as a geometric mean."""
     inputs = Inputs(spark, input_dir)

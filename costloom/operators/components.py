@@ -18,6 +18,8 @@ from costloom.sources.scratch import materialize
 
 PEERS = ("npi", "tin_value", "billing_code", "negotiation_arrangement", "negotiated_type")
 
+_PORTION = 10_000
+
 
 def split_codes(rates: DataFrame) -> DataFrame:
     """The billing codes to which the rule applies."""
@@ -67,7 +69,9 @@ def violations(rates: DataFrame, codes: DataFrame) -> DataFrame:
         "service_codes AS component_places",
     )
     pairs = undercut_pairs(wholes, parts.distinct(), PEERS)
-    return pairs.selectExpr("*", "explode(sequence(1, copies))").selectExpr(
+    # The copies are restored in two steps, so that no list need be as long as their number.
+    portions = pairs.selectExpr("*", f"explode(sequence(copies, 1, -{_PORTION})) AS copies_left")
+    return portions.selectExpr("*", f"explode(sequence(1, least(copies_left, {_PORTION})))").selectExpr(
         "npi",
         "tin_value",
         "billing_code",

@@ -20,6 +20,9 @@ from costloom.operators.rates import attach_lines, per_modifier
 KEY = (*VARIATION, *SIDE, *TERMS)
 COLUMNS = (*VARIATION, *SIDE, *VARIATION_COSTS, *TERMS)
 
+# The rows that are rolled up together. Partitioning by these serves all levels.
+_TOGETHER = ("encounter_variation_code", "service_codes")
+
 _SERVICE = ("billing_code", "modifier", "billing_code_type", "name", "entity_type_code", *TERMS)
 _GROUP = (*VARIATION, "encounter_group_code", *SIDE, "priority", "weight")
 _CODE_KEY = (
@@ -53,15 +56,14 @@ def code_stats(rates: DataFrame, covered: DataFrame, median_error: float = 0.0)
     else:
         services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5})
     # Lines that differ only in their internal code share a row, which counts the rates once for each.
-    per_line = attach_lines(services, covered).groupBy(*_CODE_KEY, *GROUP_COSTS)
-    return per_line.agg(F.expr("sum(count) AS record_cnt"))
+    per_line = attach_lines(services, covered).repartition(*_TOGETHER).groupBy(*_CODE_KEY)
+    return per_line.agg(*(F.expr(f"max({cost}) AS {cost}") for cost in GROUP_COSTS), F.expr("sum(count) AS record_cnt"))
 
 
 def group_costs(code_costs: DataFrame, covered: DataFrame) -> DataFrame:
     """Add code costs up to groups, and keep a group once per block of the specification that it fills."""
-    in_fixed_order = code_costs.repartition("encounter_variation_code", "service_codes").sortWithinPartitions(
-        *GROUP_COSTS
-    )
+    # A fixed order of addition makes equal code costs give equal sums to the last bit.
+    in_fixed_order = code_costs.repartition(*_TOGETHER).sortWithinPartitions(*GROUP_COSTS)
     sums = rollup.group_sums(in_fixed_order, (*_GROUP, *TERMS))
     complete = sums.join(rollup.blocks(covered, "internal_service_code"), rollup.BLOCK_MATCH)
     return complete.selectExpr(*_GROUP, *GROUP_COSTS, *TERMS)
@@ -123,7 +125,7 @@ def with_contributing_rows(costs: DataFrame, contributing: DataFrame) -> DataFra
         "min",
         *TERMS,
     )
-    return costs.unionByName(third_side).distinct()
+    return costs.unionByName(third_side).repartition(*_TOGETHER).distinct()
 
 
 def in_listing_order(listing: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import skew_tolerant
+from costloom.session import max_group_rows
 from costloom.sources.scratch import materialize
 
 
@@ -21,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root").where("node != root")
     while True:
-        links = materialize(_join_within_batches(links.hint("rebalance", "root")).distinct())
+        # Which stars a task builds depends on the order of its rows, so they are stored before any shuffle:
+        # a retried task must not mix its stars with those of the first attempt.
+        links = materialize(_join_within_tasks(links.hint("rebalance", "root"))).distinct()
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -48,20 +51,30 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
-def _join_within_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by stars that connect the same nodes, which saves most passes."""
+def _join_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace each bounded chunk of links by stars that connect the same nodes, which saves most passes."""
+    chunk_rows = max_group_rows(links.sparkSession)
+
+    def stars_of(chunk: pd.DataFrame) -> pd.DataFrame:
+        nodes, ends = np.unique(np.concatenate([chunk["node"], chunk["root"]]), return_inverse=True)
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        stars = pd.DataFrame({"node": nodes, "root": nodes[root]})
+        return stars[stars["node"] != stars["root"]]
 
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
         for batch in batches:
-            nodes, ends = np.unique(np.concatenate([batch["node"], batch["root"]]), return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            stars = pd.DataFrame({"node": nodes, "root": nodes[root]})
-            yield stars[stars["node"] != stars["root"]]
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= chunk_rows:
+                yield stars_of(pd.concat(waiting))
+                waiting = []
+        if waiting:
+            yield stars_of(pd.concat(waiting))
 
     return links.mapInPandas(to_stars, "node bigint, root bigint")

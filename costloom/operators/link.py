@@ -103,6 +103,16 @@ def link_rows(
     )
 
 
+def without_repeats(linked: DataFrame) -> DataFrame:
+    """The distinct linked rows.
+
+    They are partitioned by provider and variation, not by their costs: a retried task could round a cost
+    differently, and so send its row to a partition that has already been read.
+    """
+    providers = ("prof_npi", "prof_tin", "facility_npi", "facility_tin")
+    return linked.repartition(*providers, "encounter_variation_code", "service_codes").distinct()
+
+
 def _side_columns(entity_type: int, prefix: str, names: dict[str, str], market_name: str) -> list[str]:
     """One side of a linked row: the provider if it bills that side, else the market, else a cost of 0."""
 

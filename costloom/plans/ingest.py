@@ -9,6 +9,7 @@ from costloom.columns import RATE
 from costloom.concurrency import concurrently
 from costloom.errors import IntegrityError
 from costloom.functions.rates import ACCEPTED
+from costloom.functions.text import folder_name
 from costloom.operators import documents
 from costloom.operators.rates import with_outcome
 from costloom.rules import BASE, Rules
@@ -28,8 +29,8 @@ def flatten_rate_documents(spark: SparkSession, input_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     parsed = materialize(documents.parse(Inputs(spark, input_dir).rate_documents))
     quarantine = parsed.where("unreadable").selectExpr("doc_id", "file_name", "doc_kind", "payload")
-    # The name stays in the rows too, since a folder cannot tell an empty name from a missing one.
-    flat = documents.flatten(parsed).selectExpr("*", "file_name AS file")
+    # The name stays in the rows too, since not every name can be told from its folder.
+    flat = documents.flatten(parsed).selectExpr("*", f"{folder_name('file_name')} AS file")
     published, *_ = concurrently(
         spark,
         lambda: warehouse.publish("flat_rates", flat, partition_by=["file"]),

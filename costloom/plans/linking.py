@@ -11,8 +11,9 @@ from costloom.columns import (
     VARIATION,
     VARIATION_COSTS,
 )
+from costloom.functions.text import folder_name
 from costloom.operators import generic, providers
-from costloom.operators.link import Case, link_rows
+from costloom.operators.link import Case, link_rows, without_repeats
 from costloom.plans.stages import Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources import schemas
@@ -40,22 +41,22 @@ _LINK_TABLES: dict[str, schemas.Schema] = {
 
 def link_professional_generic_facility(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price two-sided encounters per professional, with the market standing in for the facility."""
-    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.TWO_SIDED], [PROFESSIONAL]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_costs([Case.TWO_SIDED], [PROFESSIONAL])
 
 
 def link_facility_generic_professional(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price two-sided encounters per facility, with the market standing in for the professional."""
-    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.TWO_SIDED], [FACILITY]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_costs([Case.TWO_SIDED], [FACILITY])
 
 
 def link_one_sided(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price encounters that one professional or one facility delivers alone; the other side costs nothing."""
-    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.ONE_SIDED]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_costs([Case.ONE_SIDED])
 
 
 def link_global(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Price encounters billed at a global rate, which already pays for the other side."""
-    return Stages(Inputs(spark, input_dir), rules).linked_rows([Case.GLOBAL_RATE]).distinct()
+    return Stages(Inputs(spark, input_dir), rules).linked_costs([Case.GLOBAL_RATE])
 
 
 def linked_encounter_costs(
@@ -89,7 +90,7 @@ def link_published_tables(
     )
     if rules.clamp_generic_costs:
         market = generic.clamp(market, covered)
-    linked = link_rows(own, market, contributing, covered).distinct()
+    linked = without_repeats(link_rows(own, market, contributing, covered))
     return Warehouse(spark, output_dir or input_dir).publish("linked_encounter_costs", linked)
 
 
@@ -127,7 +128,7 @@ def provider_price_sheets(
         "city",
         "size(prices) AS variations",
         "prices",
-        "coalesce(state, 'unknown') AS region",
+        f"coalesce({folder_name('state')}, 'unknown') AS region",
     )
     export = named.hint("rebalance", "region")
     exported = stages.warehouse.publish("provider_price_sheets", export, partition_by=["region"], file_format="json")

@@ -226,24 +226,25 @@ class Stages:
         """Each provider's costs per variation."""
         return self._with_details(self.own_variation_costs)
 
-    def linked_rows(
-        self, cases: Collection[link.Case] = link.ALL_CASES, entity_types: Collection[int] = link.BOTH_SIDES
-    ) -> DataFrame:
-        """The linked costs of some ways of billing and kinds of provider, with repeats."""
-        market = self.bounded_generic_costs if link.Case.TWO_SIDED in cases else None
-        return link.link_rows(
-            self.provider_variation_costs, market, self.contributing_rollup, self.covered_spec, cases, entity_types
-        )
+    def linked_costs(self, cases: Collection[link.Case], entity_types: Collection[int] = link.BOTH_SIDES) -> DataFrame:
+        """The linked costs of some ways of billing and kinds of provider."""
+        return link.without_repeats(self._linked_rows(cases, entity_types))
 
     @_stage
     def linked_encounter_costs(self) -> DataFrame:
         """Each provider's costs, completed to those of the whole encounter."""
-        return self.linked_rows().distinct()
+        return self.linked_costs(link.ALL_CASES)
 
     @_reused_stage
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""
-        return link.encounter_prices(self.linked_rows())
+        return link.encounter_prices(self._linked_rows(link.ALL_CASES, link.BOTH_SIDES))
+
+    def _linked_rows(self, cases: Collection[link.Case], entity_types: Collection[int]) -> DataFrame:
+        market = self.bounded_generic_costs if link.Case.TWO_SIDED in cases else None
+        return link.link_rows(
+            self.provider_variation_costs, market, self.contributing_rollup, self.covered_spec, cases, entity_types
+        )
 
     def _with_details(self, costs: DataFrame) -> DataFrame:
         return providers.with_registry(costs, self.inputs.registry, *PROVIDER_DETAILS)

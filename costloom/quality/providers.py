@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from costloom.columns import FACILITY, PROFESSIONAL
 from costloom.functions.providers import TAXONOMY_CODES
 from costloom.operators import providers
+from costloom.operators.joins import skew_tolerant
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize
 
 
 def unmatched_providers(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """List the providers whose usable rates reach no cost, with the registry's gap and the size of the loss."""
     inputs = Inputs(spark, input_dir)
-    entries = materialize(
+    entries = (
         providers.listed_specialties(inputs.registry, inputs.taxonomy, ["entity_type_code"], how="left")
         .groupBy("npi", "entity_type_code")
         .agg(F.expr("count(code) AS specialties"))
@@ -24,10 +24,10 @@ def unmatched_providers(spark: SparkSession, input_dir: str, *, rules: Rules = B
         WHEN (entity_type_code IN ('{PROFESSIONAL}', '{FACILITY}')) IS NOT TRUE THEN 'no_entity_type'
         WHEN specialties = 0 THEN 'no_specialty' END
     """
-    usable = inputs.usable_rates(rules).where("npi IS NOT NULL")
-    lost = usable.join(entries, "npi", "left").selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    judged = _rate_counts(inputs, rules).join(entries, "npi", "left").selectExpr("*", f"{reason} AS reason")
+    lost = judged.where("reason IS NOT NULL")
     return lost.groupBy("npi", "reason").agg(
-        F.expr("count(*) AS rate_rows"),
+        F.expr("sum(count) AS rate_rows"),
         F.expr("count(DISTINCT billing_code) AS codes"),
         F.expr("count(DISTINCT tin_value) AS tins"),
     )
@@ -41,14 +41,19 @@ def off_specialty_rate_share(spark: SparkSession, input_dir: str, *, rules: Rule
     inputs = Inputs(spark, input_dir)
     performed = providers.performed_services(inputs.specialty_map, trim_billing_codes=True)
     performers = performed.groupBy("billing_code").agg(F.expr("collect_set(specialty) AS performers"))
-    rates = providers.with_registry(inputs.usable_rates(rules), inputs.registry, f"{TAXONOMY_CODES} AS specialties")
+    rates = providers.with_registry(_rate_counts(inputs, rules), inputs.registry, f"{TAXONOMY_CODES} AS specialties")
     return (
-        rates.join(performers, "billing_code")
+        rates.join(skew_tolerant(performers), "billing_code")
         .groupBy("tin_value")
         .agg(
             F.expr("count(DISTINCT npi) AS providers"),
-            F.expr("count(*) AS rate_rows"),
-            F.expr("count_if(arrays_overlap(specialties, performers) IS NOT TRUE) AS off_specialty_rows"),
+            F.expr("sum(count) AS rate_rows"),
+            F.expr("sum(if(arrays_overlap(specialties, performers), 0, count)) AS off_specialty_rows"),
         )
         .selectExpr("*", "off_specialty_rows / rate_rows AS share")
     )
+
+
+def _rate_counts(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The ``count`` of usable rates per provider, TIN and billing code."""
+    return inputs.usable_rates(rules).where("npi IS NOT NULL").groupBy("npi", "tin_value", "billing_code").count()

@@ -1,13 +1,18 @@
-"""Faults in the hand-kept specification, and gaps between it and the providers' rates."""
+"""Faults in the hand-kept tables, and gaps between them and the providers' rates."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import VARIATION
+from costloom.operators import generic
+from costloom.operators.providers import performed_services
 from costloom.operators.rates import attach_lines, per_modifier
 from costloom.plans.stages import Stages
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize
 
 
 def _varies(*columns: str, within: str = "encounter_variation_code") -> str:
@@ -49,6 +54,67 @@ def spec_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def specialty_map_gaps(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """List the needed billing codes that the specialty map lets no provider perform, and the clean rates lost.
+
+    The ``reason`` tells what to mend: the code is ``not_in_map``, or there only as a ``misspelled_code`` with
+    stray blanks or in another case, or only under an ``unknown_specialty``.
+    """
+    inputs = Inputs(spark, input_dir)
+    entries = performed_services(inputs.specialty_map, rules.trim_map_billing_codes).join(
+        inputs.taxonomy, F.expr("specialty = code"), "left"
+    )
+    needed = inputs.spec.selectExpr("billing_code AS needed").dropna().distinct()
+    alike = " = ".join(rf"upper(regexp_replace({code}, r'\s', ''))" for code in ("needed", "billing_code"))
+    reason = """
+        CASE WHEN count(billing_code) = 0 THEN 'not_in_map'
+        WHEN NOT bool_or(billing_code = needed) THEN 'misspelled_code'
+        WHEN NOT bool_or(billing_code = needed AND code IS NOT NULL) THEN 'unknown_specialty' END
+    """
+    judged = needed.join(entries, F.expr(alike), "left").groupBy("needed").agg(F.expr(f"{reason} AS reason"))
+    gaps = materialize(judged.where("reason IS NOT NULL").withColumnRenamed("needed", "billing_code"))
+    losses = (
+        Stages(inputs, rules)
+        .clean_rates.join(gaps, "billing_code", "left_semi")
+        .groupBy("billing_code")
+        .agg(F.expr("count(*) AS rate_rows"), F.expr("count(DISTINCT npi) AS providers"))
+    )
+    return gaps.join(losses, "billing_code", "left").fillna(0)
+
+
+def variation_attrition(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """Count each variation's groups from stage to stage, to explain why it is missing from the market's costs.
+
+    ``lost_at`` names the first stage that has no row for the variation, and is null if it is reported.
+    """
+    stages = Stages(Inputs(spark, input_dir), rules)
+    code_costs = materialize(stages.generic_code_stats)
+    group_costs = materialize(generic.group_costs(code_costs, stages.covered_spec))
+    tables = {
+        "specified_groups": stages.inputs.spec,
+        "covered_groups": stages.covered_spec,
+        "rated_groups": code_costs,
+        "priced_groups": group_costs,
+    }
+    tagged = (
+        table.selectExpr("encounter_variation_code", "encounter_group_code", f"'{count}' AS counted").distinct()
+        for count, table in tables.items()
+    )
+    counts = (
+        reduce(DataFrame.unionByName, tagged)
+        .dropna(subset="encounter_variation_code")
+        .groupBy("encounter_variation_code")
+        .agg(*(F.expr(f"count_if(counted = '{count}') AS {count}") for count in tables))
+    )
+    complete = generic.complete_variations(generic.variation_costs(group_costs), stages.covered_spec)
+    reported = complete.selectExpr("encounter_variation_code", "true AS reported").distinct()
+    lost_at = """
+        CASE WHEN covered_groups = 0 THEN 'covered_spec' WHEN rated_groups = 0 THEN 'generic_code_stats'
+        WHEN priced_groups = 0 THEN 'generic_group_costs' WHEN reported IS NULL THEN 'complete_generic_variations' END
+    """
+    return counts.join(reported, "encounter_variation_code", "left").selectExpr(*counts.columns, f"{lost_at} AS lost_at")
+
+
 def provider_group_gaps(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """List the codes whose absence keeps a provider's partly priced group out of its costs."""
     stages = Stages(Inputs(spark, input_dir), rules)

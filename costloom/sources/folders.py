@@ -11,6 +11,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry ``name``."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -19,10 +23,9 @@ class Folder:
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
-        path = self._new_path(self._path, name)
-        if not self._files.exists(path):
+        if not self.has(name):
             return None
-        stream = self._files.open(path)
+        stream = self._files.open(self._new_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -7,24 +7,30 @@ from costloom.concurrency import once
 from costloom.functions.rates import is_usable
 from costloom.rules import Rules
 from costloom.sources import schemas
+from costloom.sources.folders import Folder
+
+_KEPT_BY_HAND = ("encounter_structure", "specialty_code_map", "provider_taxonomy", "contributing_costs")
 
 
 class Inputs:
     """The tables in one input folder, each a Parquet file or folder named ``<table>.parquet``.
 
     A table is opened and checked against its declared schema when it is first used, so a folder need only
-    hold what the job reads. A DataFrame passed under a table's name stands in for the stored table.
+    hold what the job reads. The tables that are kept by hand may come as ``<table>.csv`` instead. A DataFrame
+    passed under a table's name stands in for the stored table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame) -> None:
         session.apply_defaults(spark)
         self.spark = spark
         self._folder = str(folder).rstrip("/")
+        self._files = Folder(spark, self._folder)
         self._stand_ins = stand_ins
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
-        return f"{self._folder}/{table}.parquet"
+        is_csv = table in _KEPT_BY_HAND and self._files.has(f"{table}.csv") and not self._files.has(f"{table}.parquet")
+        return f"{self._folder}/{table}.{'csv' if is_csv else 'parquet'}"
 
     def fingerprint(self, *tables: str) -> int:
         """A number that changes when a file of the stored ``tables`` is added, removed or rewritten."""
@@ -36,6 +42,12 @@ class Inputs:
         """The rates that pass cleaning, whatever their billing code."""
         return self.rates.where(is_usable(rules))
 
+    def rate_update_stream(self, files_per_batch: int) -> DataFrame:
+        """The rate updates as a stream of files, with the declared schema that ``rate_updates`` has checked."""
+        reader = self.spark.readStream.schema(self.rate_updates.schema).option("maxFilesPerTrigger", files_per_batch)
+        # Given as a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(self.path("{rate_updates}"))
+
     @once
     def rates(self) -> DataFrame:
         """The payer's flat rate file."""
@@ -84,5 +96,15 @@ class Inputs:
     def _open(self, table: str, schema: schemas.Schema) -> DataFrame:
         rows = self._stand_ins.get(table)
         if rows is None:
-            rows = self.spark.read.parquet(self.path(table))
+            path = self.path(table)
+            rows = self._read_csv(path, schema) if path.endswith(".csv") else self.spark.read.parquet(path)
         return schemas.conform(rows, schema, table)
+
+    def _read_csv(self, path: str, schema: schemas.Schema) -> DataFrame:
+        """Read a spreadsheet's export by its header. Text keeps its blanks and zeros; a bad number is an error."""
+        dialect = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+        header = self.spark.read.csv(path, **dialect).columns
+        declared = ", ".join(f"`{column}` {schema.get(column, 'string')}" for column in header)
+        rows = self.spark.read.csv(path, schema=declared, **dialect)
+        # An empty cell is null, except that an empty modifier is a value: it asks for the whole service.
+        return rows.fillna({"modifier": ""}) if "modifier" in header else rows

@@ -30,10 +30,7 @@ class UpdateStream:
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
         self.warehouse = Warehouse(spark, output_dir)
-        # As a pattern, the path may be a single file as well as a folder.
-        folder, _, name = self.inputs.path("rate_updates").rpartition("/")
-        reader = spark.readStream.schema(self.inputs.rate_updates.schema)
-        self.updates = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")
+        self.updates = self.inputs.rate_update_stream(files_per_batch)
 
     def append_to(self, table: str, rows: DataFrame) -> DataFrame:
         """Append the stream ``rows`` to a plain Parquet table through Spark's exactly-once file sink."""

@@ -9,6 +9,7 @@ from costloom import REVISED
 from costloom.operators import spec
 from costloom.plans import linking
 from costloom.plans.stages import Stages
+from costloom.quality.specification import variation_attrition
 from costloom.sources.inputs import Inputs
 from costloom.sources.warehouse import Warehouse
 from tests.building import line, provider, rate, variation, write_market
@@ -113,6 +114,16 @@ def test_the_report_needs_both_sides_on_one_list_and_keeps_extras_out_of_global_
     ]
 
 
+def test_attrition_names_the_stage_that_loses_a_variation(spark, market):
+    lost = variation_attrition(spark, market).where("lost_at IS NOT NULL")
+    assert rows(lost, "encounter_variation_code", "rated_groups", "priced_groups", "lost_at") == [
+        ("mixed weights", 1, 0, "generic_group_costs"),
+        ("paired", 2, 2, "complete_generic_variations"),
+        ("three sides", 1, 1, "complete_generic_variations"),
+        ("two names", 1, 0, "generic_group_costs"),
+    ]
+
+
 def test_each_way_of_billing_is_linked(base):
     shown = ("prof_npi", "prof_med", "last_name", "facility_npi", "facility_med", "facility_name", "contributing_med")
     linked = base.linked_encounter_costs.where("encounter_variation_code NOT IN ('weightless', 'two names')")

@@ -1,6 +1,7 @@
 """Flattening JSON rate files."""
 
 import json
+from pathlib import Path
 
 from costloom.plans.ingest import flatten_rate_documents
 from costloom.sources.warehouse import Warehouse
@@ -47,6 +48,14 @@ def test_groups_are_looked_up_within_their_own_file(spark, tmp_path):
     assert rows(Warehouse(spark, tmp_path / "out").read("unknown_provider_groups")) == [("a.json", 9, 1)]
 
 
+def test_any_file_name_gets_a_folder_of_its_own(spark, tmp_path):
+    names = ["007", "7", "plans/2025: a=b?.json", "Zoë's plan", "long " * 100]
+    documents = [service({"negotiated_rate": 5}, provider_groups=[group(10)], file=name) for name in names]
+    assert rows(flatten(spark, tmp_path, documents), "file_name") == [(name,) for name in sorted(names)]
+    table = Path(Warehouse(spark, tmp_path / "out").current("flat_rates").path)
+    assert len(list(table.glob("file=*"))) == len(names)
+
+
 def test_prices_on_the_same_terms_share_a_row(spark, tmp_path):
     prices = [
         {"negotiated_rate": 7.5},

@@ -9,6 +9,7 @@ from costloom.columns import RATE
 from costloom.errors import IntegrityError
 from costloom.operators import components
 from costloom.plans import ingest, preparation
+from costloom.quality.specification import specialty_map_gaps
 from costloom.sources import schemas
 from costloom.sources.warehouse import Warehouse
 from tests.building import arrow_table, line, provider, rate, write_inputs, write_market
@@ -117,6 +118,11 @@ def test_a_rate_appears_once_per_matching_specialty(spark, specialists):
     assert rows(revised, RATE, "specialty_code") == [*base, (20, "S1")]
 
 
+def test_gaps_in_the_specialty_map_are_explained(spark, specialists):
+    assert rows(specialty_map_gaps(spark, specialists)) == [("B", "misspelled_code", 1, 1), ("C", "unknown_specialty", 1, 1)]
+    assert rows(specialty_map_gaps(spark, specialists, rules=REVISED), "billing_code") == [("C",)]
+
+
 def test_revised_tables_stand_beside_the_base_ones(spark, specialists, tmp_path):
     preparation.prepare_encounter_rates(spark, specialists, tmp_path / "out")
     preparation.revised_encounter_rates(spark, specialists, tmp_path / "out")

@@ -1,5 +1,6 @@
 """Checked inputs, published tables, and runs that stop and start again."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from costloom.errors import MissingTableError, SchemaError
 from costloom.operators import generic
 from costloom.plans import linking
 from costloom.plans.full_run import STAGE_TABLES, full_cost_run
-from costloom.sources import scratch
+from costloom.sources import schemas, scratch
 from costloom.sources.inputs import Inputs
 from costloom.sources.warehouse import Warehouse
 from tests.building import add_file, line, rate, write_inputs, write_market
@@ -27,6 +28,18 @@ def test_missing_and_mistyped_columns_are_refused_and_extra_ones_dropped(spark,
     assert wider.taxonomy.columns == taxonomy.columns
 
 
+def test_a_specification_in_csv_keeps_empty_modifiers_zeros_and_blanks(spark, tmp_path):
+    lines = [line("00450", encounter_name='Scan, "basic"', remark="extra"), line(" B", modifier="26", weight=None)]
+    with (tmp_path / "encounter_structure.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, ["remark", *reversed(schemas.ENCOUNTER_STRUCTURE)])
+        writer.writeheader()
+        writer.writerows(lines)
+    assert rows(Inputs(spark, tmp_path).spec, "billing_code", "modifier", "weight", "encounter_name") == [
+        (" B", "26", None, "Scan"),
+        ("00450", "", 1.0, 'Scan, "basic"'),
+    ]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
