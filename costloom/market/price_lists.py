@@ -1,14 +1,11 @@
 """Providers and organizations whose prices betray a shared contract."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.columns import RATE
 from costloom.operators import sets
-from costloom.operators.joins import skew_tolerant
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize
 
 # A price list is a set of these.
 _PRICE = ("billing_code", "billing_code_modifier", "service_codes", RATE)
@@ -16,16 +13,10 @@ _PRICE = ("billing_code", "billing_code_modifier", "service_codes", RATE)
 
 def shared_price_lists(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Find the pairs of provider and TIN whose whole price list another pair has too, and name each list's lead."""
-    holder = ("npi", "tin_value")
     usable = Inputs(spark, input_dir).usable_rates(rules).where("npi IS NOT NULL AND tin_value IS NOT NULL")
-    lists = materialize(sets.fingerprints(usable.selectExpr(*holder, *_PRICE).distinct(), holder, _PRICE))
-    shared = (
-        lists.groupBy("fingerprint", "size")
-        .agg(F.expr("min(struct(npi, tin_value)) AS lead"), F.expr("count(*) AS holders"))
-        .where("holders > 1")
-    )
-    return lists.join(skew_tolerant(shared), ["fingerprint", "size"]).selectExpr(
-        *holder, "lead.npi AS lead_npi", "lead.tin_value AS lead_tin", "holders", "size AS list_size"
+    shared = sets.equal_sets(usable, "struct(npi, tin_value)", _PRICE).where("owners > 1")
+    return shared.selectExpr(
+        "owner.*", "lead.npi AS lead_npi", "lead.tin_value AS lead_tin", "owners AS holders", "size AS list_size"
     )
 
 
@@ -34,5 +25,5 @@ def similar_price_lists(
 ) -> DataFrame:
     """Find every pair of TINs that have at least ``threshold`` of their combined prices in common."""
     usable = Inputs(spark, input_dir).usable_rates(rules).where("tin_value IS NOT NULL")
-    pairs = sets.similar_pairs(usable.selectExpr("tin_value", *_PRICE).distinct(), "tin_value", _PRICE, threshold)
+    pairs = sets.similar_pairs(usable, "tin_value", _PRICE, threshold)
     return pairs.toDF("tin_a", "tin_b", "shared_prices", "similarity")

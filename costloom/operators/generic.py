@@ -54,7 +54,8 @@ def code_stats(rates: DataFrame, covered: DataFrame, median_error: float = 0.0)
     if median_error:
         services = quantiles.summarize_roughly(priced, _SERVICE, RATE, {"med": 0.5}, median_error)
     else:
-        services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5})
+        settings = ("billing_code", "entity_type_code", "service_codes")
+        services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=settings, source=rates)
     # Lines that differ only in their internal code share a row, which counts the rates once for each.
     per_line = attach_lines(services, covered).repartition(*_TOGETHER).groupBy(*_CODE_KEY)
     return per_line.agg(*(F.expr(f"max({cost}) AS {cost}") for cost in GROUP_COSTS), F.expr("sum(count) AS record_cnt"))
@@ -90,19 +91,20 @@ def clamp(costs: DataFrame, covered: DataFrame) -> DataFrame:
 
 def complete_variations(costs: DataFrame, covered: DataFrame) -> DataFrame:
     """Keep global costs, and the costs of single sides at places where every needed side is priced."""
-    sides = costs.where(f"aggregation_type != {GLOBAL}")
     complete_places = (
-        sides.groupBy("encounter_variation_code", "service_codes")
+        costs.where(f"aggregation_type != {GLOBAL}")
+        .groupBy("encounter_variation_code", "service_codes")
         .agg(F.expr("size(collect_set(entity_type_code)) AS side_count"))
         .join(spec.side_counts(covered), ["encounter_variation_code", "side_count"], "left_semi")
-        .selectExpr("encounter_variation_code AS complete_variation", "explode(service_codes) AS place")
-        .distinct()
+        .selectExpr("encounter_variation_code", "explode(service_codes) AS place")
+        .groupBy("encounter_variation_code")
+        .agg(F.expr("collect_set(place) AS complete_places"))
     )
-    at_complete_place = F.expr(
-        "encounter_variation_code = complete_variation AND array_contains(service_codes, place)"
+    return (
+        costs.join(complete_places, "encounter_variation_code", "left")
+        .where(f"aggregation_type = {GLOBAL} OR arrays_overlap(service_codes, complete_places)")
+        .selectExpr(*COLUMNS)
     )
-    kept = sides.join(complete_places, at_complete_place, "left_semi")
-    return kept.unionByName(costs.where(f"aggregation_type = {GLOBAL}"))
 
 
 def contributing_totals(contributing: DataFrame) -> DataFrame:

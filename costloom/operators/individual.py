@@ -24,7 +24,7 @@ _GROUP_KEY = (*_PROVIDER_GROUP, *SIDE, "weight", *TERMS)
 def service_stats(rates: DataFrame, covered: DataFrame) -> DataFrame:
     """Describe each provider's rates for each service that the specification asks for."""
     priced = per_modifier(rates).join(covered, ["billing_code", "modifier"], "left_semi")
-    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=_PRICE_LIST)
+    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=_PRICE_LIST, source=rates)
 
 
 def code_stats(services: DataFrame, covered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

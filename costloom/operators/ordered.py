@@ -25,18 +25,22 @@ _SAMPLED_AT_LIMIT = 100
 _MOST_LARGE_GROUPS = 20_000
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary groups and those of large groups, ``None`` if there are none.
 
-    Group sizes are estimated from a sample, at the cost of one pass over the keys. The estimate only
-    chooses a whole group's route; every row is in exactly one of the two parts.
+    Group sizes are estimated from a sample, at the cost of one pass over the keys of ``rows``, or of the
+    ``source`` table that they derive from. The estimate only chooses a whole group's route; every row is in
+    exactly one of the two parts.
     """
+    source = rows if source is None else source
     limit = max_group_rows(rows.sparkSession)
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
+    if _estimated_bytes(source) <= limit * _BYTES_PER_ROW:
         return rows, None
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.sample(fraction, seed=0).selectExpr(f"{group} AS group_hash").groupBy("group_hash").count()
+    sizes = source.sample(fraction, seed=0).selectExpr(f"{group} AS group_hash").groupBy("group_hash").count()
     largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(_MOST_LARGE_GROUPS)
     if not largest:
         return rows, None

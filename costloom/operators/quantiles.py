@@ -24,6 +24,7 @@ def summarize(
     value: str,
     quantiles: Mapping[str, float],
     partition_by: Sequence[str] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with the ``count``, ``min``, ``max``, ``avg`` and exact quantiles of ``value``.
 
@@ -34,9 +35,10 @@ def summarize(
         quantiles: The share of each quantile, under the name of its result column.
         partition_by: Some of ``keys``. The result is partitioned by them, so that later groupings that
             include them need no shuffle.
+        source: A table that ``rows`` derive from, in which large groups are cheaper to find.
     """
     together = partition_by or keys
-    ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together)
+    ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source)
     ranked = rank_in_task(ordinary.repartition(*together), keys, ["value"])
     summary = _describe(ranked, keys, quantiles)
     if large is None:

@@ -1,57 +1,59 @@
-"""Finding equal and similar sets among many, each given as distinct rows of an owner and an item."""
+"""Finding equal and similar sets among many, each given as rows of an owner and an item.
+
+Items are known by a 128-bit digest, and a set by its size and the exclusive or of its items' digests. So no
+set is ever gathered in one place.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.joins import join_nulls_equal
+from costloom.operators.joins import skew_tolerant
 from costloom.operators.ordered import with_rank
 from costloom.session import max_group_rows
 from costloom.sources.scratch import materialize
 
+_DIGEST = ["digest_high", "digest_low"]
+
 # Rounding must never make a filter stricter than the threshold.
 _SLACK = 1e-9
 
 
-def fingerprints(members: DataFrame, owner: Sequence[str], item: Sequence[str]) -> DataFrame:
-    """The ``size`` and a 128-bit ``fingerprint`` of each owner's set, which is never gathered in one place."""
-    # Spark's hash skips nulls and flattens lists; JSON keeps both apart.
-    spelled = members.selectExpr(*owner, f"to_json(struct({', '.join(item)})) AS item")
-    halves = ", ".join(f"bit_xor(xxhash64({half}, item)) AS half{half}" for half in (1, 2))
-    return spelled.groupBy(*owner).agg(F.expr("count(*) AS size"), F.expr(f"struct({halves}) AS fingerprint"))
+def equal_sets(rows: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
+    """Each ``owner`` with the ``size`` of its set, the number of ``owners`` of that set, and the first, its ``lead``."""
+    return _with_leads(_members(rows, owner, item))
 
 
-def similar_pairs(members: DataFrame, owner: str, item: Sequence[str], threshold: float) -> DataFrame:
-    """All pairs of owners whose sets have a Jaccard similarity of at least ``threshold``, exactly.
+def similar_pairs(rows: DataFrame, owner: str, item: Sequence[str], threshold: float) -> DataFrame:
+    """All pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     The result has ``owner_a``, which is below ``owner_b``, the number of ``shared`` items and the
-    ``similarity``. Equal sets are compared once, through a lead owner. Candidates come from prefix filtering
+    ``similarity``. Equal sets are compared once, through their lead. Candidates come from prefix filtering
     (Xiao et al., 2008): similar sets must meet among their rarest items, so an item that many sets hold
     does not pair them all.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    members = materialize(members.selectExpr(f"{owner} AS owner", *item))
-    sets = materialize(fingerprints(members, ["owner"], item))
-    leads = materialize(sets.groupBy("fingerprint", "size").agg(F.expr("min(owner) AS lead")))
-    lead_members = members.withColumnRenamed("owner", "lead").join(leads.drop("fingerprint"), "lead")
+    members = materialize(_members(rows, owner, item))
+    owners = materialize(_with_leads(members))
+    leads = owners.where("owner = lead")
 
-    shared = _shared_items(lead_members, item)
+    lead_members = members.join(leads, "owner").selectExpr("lead", "size", *_DIGEST)
+    common = lead_members.groupBy(*_DIGEST).agg(F.expr("count(*) AS holders")).where("holders > 1")
+    shared = materialize(lead_members.join(materialize(common), _DIGEST))
     overlaps = (
         _candidates(shared, threshold)
-        .join(shared.selectExpr("lead AS small", "item_id"), "small")
-        .join(shared.selectExpr("lead AS large", "item_id"), ["large", "item_id"])
+        .join(shared.selectExpr("lead AS small", *_DIGEST), "small")
+        .join(shared.selectExpr("lead AS large", *_DIGEST), ["large", *_DIGEST])
         .groupBy("small", "large", "both_sizes")
         .agg(F.expr("count(*) AS shared"))
         .selectExpr("small", "large", "shared", "shared / (both_sizes - shared) AS similarity")
         .where(f"similarity >= {threshold}D")
     )
-    with_itself = leads.selectExpr("lead AS small", "lead AS large", "size AS shared", "1D AS similarity")
-
-    owners = sets.join(leads, ["fingerprint", "size"])
+    copies = leads.where("owners > 1").selectExpr("lead AS small", "lead AS large", "size AS shared", "1D AS similarity")
     return (
-        overlaps.unionByName(with_itself)
+        overlaps.unionByName(copies)
         .join(owners.selectExpr("lead AS small", "owner AS one"), "small")
         .hint("rebalance")
         .join(owners.selectExpr("lead AS large", "owner AS other"), "large")
@@ -60,11 +62,19 @@ def similar_pairs(members: DataFrame, owner: str, item: Sequence[str], threshold
     )
 
 
-def _shared_items(members: DataFrame, item: Sequence[str]) -> DataFrame:
-    """The members whose item is in another set too, with the item's id and its number of ``holders``."""
-    counted = members.groupBy(*item).agg(F.expr("count(*) AS holders")).where("holders > 1")
-    numbered = materialize(counted.selectExpr("*", "monotonically_increasing_id() AS item_id"))
-    return materialize(join_nulls_equal(members, numbered, item).drop(*item))
+def _members(rows: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
+    """The distinct pairs of an ``owner`` and an item's digest."""
+    # Spark's hash skips nulls and flattens lists; JSON keeps both apart.
+    spelled = rows.selectExpr(f"{owner} AS owner", f"to_json(struct({', '.join(item)})) AS item")
+    halves = (f"xxhash64({seed}, item) AS {half}" for seed, half in enumerate(_DIGEST))
+    return spelled.selectExpr("owner", *halves).distinct()
+
+
+def _with_leads(members: DataFrame) -> DataFrame:
+    digest = (F.expr(f"bit_xor({half}) AS {half}") for half in _DIGEST)
+    sets = materialize(members.groupBy("owner").agg(F.expr("count(*) AS size"), *digest))
+    leads = sets.groupBy("size", *_DIGEST).agg(F.expr("count(*) AS owners"), F.expr("min(owner) AS lead"))
+    return sets.join(skew_tolerant(leads), ["size", *_DIGEST]).selectExpr("owner", "size", "owners", "lead")
 
 
 def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
@@ -72,18 +82,18 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     least = threshold - _SLACK
     block_rows = int(max_group_rows(shared.sparkSession) ** 0.5)
     # Ranked from the commonest item, an item's rank is the most that its set can share from there on.
-    ranked = with_rank(shared, ["lead"], ["-holders", "item_id"]).selectExpr(
+    ranked = with_rank(shared, ["lead"], ["-holders", *_DIGEST]).selectExpr(
         "*", f"ceil(holders / {block_rows}) AS blocks"
     )
     small = ranked.where(f"rank >= {2 * least / (1 + least)}D * size").selectExpr(
-        "item_id", "pmod(xxhash64(lead), blocks) AS block", "struct(size, lead) AS small", "rank AS small_rest"
+        *_DIGEST, "pmod(xxhash64(lead), blocks) AS block", "struct(size, lead) AS small", "rank AS small_rest"
     )
     large = ranked.where(f"rank >= {least}D * size").selectExpr(
-        "item_id", "explode(sequence(0, blocks - 1)) AS block", "struct(size, lead) AS large", "rank AS large_rest"
+        *_DIGEST, "explode(sequence(0, blocks - 1)) AS block", "struct(size, lead) AS large", "rank AS large_rest"
     )
     needed = f"{least / (1 + least)}D * (small.size + large.size)"
     return (
-        small.join(large, ["item_id", "block"])
+        small.join(large, [*_DIGEST, "block"])
         .where(f"small < large AND least(small_rest, large_rest) >= {needed}")
         .selectExpr("small.lead AS small", "large.lead AS large", "small.size + large.size AS both_sizes")
         .distinct()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from functools import partial, wraps
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -72,8 +73,8 @@ class Stages:
         return self
 
     def build(self, *names: str) -> list[DataFrame]:
-        """Build the named stages side by side."""
-        return concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in names))
+        """Build the named attributes side by side."""
+        return concurrently(self.inputs.spark, *(partial(attrgetter(name), self) for name in names))
 
     def _resolve(self, name: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
         if name not in self._published:
@@ -105,8 +106,11 @@ class Stages:
     @once
     def matches(self) -> DataFrame:
         """The distinct clean rates, once per specialty under which their provider performs the service."""
-        performed = providers.performed_services(self.inputs.specialty_map, self.rules.trim_map_billing_codes)
-        return providers.match_specialties(self.clean_rates, self.inputs.registry, self.inputs.taxonomy, performed)
+        clean, registry, taxonomy, specialty_map = self.build(
+            "clean_rates", "inputs.registry", "inputs.taxonomy", "inputs.specialty_map"
+        )
+        performed = providers.performed_services(specialty_map, self.rules.trim_map_billing_codes)
+        return providers.match_specialties(clean, registry, taxonomy, performed)
 
     @once
     def described_matches(self) -> DataFrame:
@@ -184,16 +188,19 @@ class Stages:
         """Contributing costs per variation."""
         return generic.contributing_totals(self.inputs.contributing)
 
+    @once
+    def _generic_parts(self) -> DataFrame:
+        return generic.with_contributing_rows(*self.build("complete_generic_variations", "contributing_rollup"))
+
     @_stage
     def generic_cost_listing(self) -> DataFrame:
         """The complete market-wide costs and their contributing costs, in order."""
-        listing = generic.with_contributing_rows(self.complete_generic_variations, self.contributing_rollup)
-        return generic.in_listing_order(listing)
+        return generic.in_listing_order(self._generic_parts)
 
     @_stage
     def generic_cost_report(self) -> DataFrame:
         """The market-wide total of each variation."""
-        return generic.report(self.generic_cost_listing, self.covered_spec)
+        return generic.report(self._generic_parts, self.covered_spec)
 
     @once
     def _own_service_costs(self) -> DataFrame:

@@ -128,7 +128,8 @@ def test_no_similar_pair_is_missed(any_session, threshold):
     assert rows(sets.similar_pairs(members, "holder", ["x"], threshold)) == expected
 
 
-def test_fingerprints_tell_where_a_null_or_a_list_boundary_is(spark):
+def test_sets_differ_by_where_a_null_or_a_list_boundary_is_but_not_by_repeats(spark):
     items = [(["a"], None), (None, ["a"]), (["a"], []), ([], ["a"]), (["a", None], []), (["a"], [None])]
-    members = frame(spark, [(number, *item) for number, item in enumerate(items)], "id int, x array<string>, y array<string>")
-    assert sets.fingerprints(members, ["id"], ["x", "y"]).select("fingerprint").distinct().count() == len(items)
+    given = [(number, *item) for number, item in enumerate(items)] + [(9, *items[0])] * 2
+    found = sets.equal_sets(frame(spark, given, "id int, x array<string>, y array<string>"), "id", ["x", "y"])
+    assert rows(found, "owner", "lead") == [*((number, number) for number in range(len(items))), (9, 0)]
