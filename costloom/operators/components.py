@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costloom.columns import RATE
 from costloom.errors import IntegrityError
 from costloom.functions.rates import IS_COMPONENT, IS_GLOBAL, IS_TECHNICAL
-from costloom.session import max_group_rows
+from costloom.operators.joins import block_count, salted_join
 from costloom.sources.scratch import materialize
 
 PEERS = ("npi", "tin_value", "billing_code", "negotiation_arrangement", "negotiated_type")
@@ -95,30 +95,21 @@ def undercut_pairs(wholes: DataFrame, parts: DataFrame, keys: Sequence[str]) ->
     at_place = [*keys, "place"]
     wholes = wholes.selectExpr("*", "explode(array_distinct(global_places)) AS place")
     parts = parts.selectExpr("*", "explode(array_distinct(component_places)) AS place")
-    block_rows = int(max_group_rows(wholes.sparkSession) ** 0.5)
     contested = materialize(
         wholes.unionByName(parts, allowMissingColumns=True)
         .groupBy(*at_place)
         .agg(
             F.expr("min(global_rate) AS cheapest"),
             F.expr("max(component_rate) AS dearest"),
-            F.expr(f"ceil(count(global_rate) / {block_rows}) AS blocks"),
+            F.expr(block_count(wholes.sparkSession, "count(global_rate)")),
         )
         .where("cheapest < dearest")
     )
-    undercutting = (
-        wholes.join(contested, at_place)
-        .where("global_rate < dearest")
-        .selectExpr(*wholes.columns, f"pmod(xxhash64({', '.join(wholes.columns)}), blocks) AS block")
-    )
-    undercut = (
-        parts.join(contested, at_place)
-        .where("component_rate > cheapest")
-        .selectExpr(*parts.columns, "explode(sequence(0, blocks - 1)) AS block")
-    )
+    undercutting = wholes.join(contested, at_place).where("global_rate < dearest").drop("cheapest", "dearest")
+    undercut = parts.join(contested, at_place).where("component_rate > cheapest").drop("cheapest", "dearest")
     # Two rates may share several places; they are paired at the first.
     is_pair = "global_rate < component_rate AND place = array_min(array_intersect(global_places, component_places))"
-    return undercutting.join(undercut, [*at_place, "block"]).where(is_pair).drop("place", "block")
+    return salted_join(undercutting, undercut, at_place).where(is_pair).drop("place")
 
 
 def _compared(rates: DataFrame, codes: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Join helpers."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.session import max_group_rows
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null keys match each other, as they do in a grouping."""
@@ -26,3 +29,20 @@ def skew_tolerant(aggregate: DataFrame) -> DataFrame:
     already partitioned by its keys and would be joined in place, with the whole hot key in one task.
     """
     return aggregate.hint("rebalance")
+
+
+def block_count(spark: SparkSession, rows: str) -> str:
+    """The column ``blocks`` that :func:`salted_join` needs, for a key with ``rows`` rows to deal out."""
+    return f"ceil({rows} / {math.isqrt(max_group_rows(spark))}) AS blocks"
+
+
+def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys whose few rows multiply to many, which Spark cannot tell from their bytes.
+
+    Both sides have the key's number of ``blocks``. Each row of ``dealt`` goes to one block and each row of
+    ``repeated`` to all, so the blocks of a key can be joined in different tasks.
+    """
+    in_block = [*keys, "block"]
+    left = dealt.selectExpr("* EXCEPT (blocks)", "pmod(xxhash64(*), blocks) AS block").repartition(*in_block)
+    right = repeated.selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block").repartition(*in_block)
+    return left.join(right, in_block).drop("block")

@@ -6,12 +6,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.operators.joins import join_nulls_equal
 from costloom.operators.ordered import rank_in_slices, rank_in_task, split_large_groups
+from costloom.sources.scratch import materialize
+
+# The relative width of the buckets in which the values of a large group are counted first.
+_BUCKET_WIDTH = 0.01
 
 
 def quantile_of_ranked(value: str, share: float) -> str:
     """An aggregate over rows with ``rank`` and ``total``: the linearly interpolated quantile of ``value``."""
-    position = f"({share}D * (total - 1))"
+    position = _position(share)
     below = f"min(if(rank > floor({position}), {value}, NULL))"
     above = f"min(if(rank > ceil({position}), {value}, NULL))"
     step = f"max({position} - floor({position}))"
@@ -40,12 +45,10 @@ def summarize(
     together = partition_by or keys
     ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source)
     ranked = rank_in_task(ordinary.repartition(*together), keys, ["value"])
-    summary = _describe(ranked, keys, quantiles)
+    summary = _describe(ranked.selectExpr("*", *_single_value("1")), keys, quantiles)
     if large is None:
         return summary
-    distinct_values = large.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
-    ranked = rank_in_slices(distinct_values, keys, ["value"], "copies")
-    summary = summary.unionByName(_describe(ranked, keys, quantiles, amount="value * copies"))
+    summary = summary.unionByName(_summarize_large(large, keys, quantiles))
     return summary.repartition(*partition_by) if partition_by else summary
 
 
@@ -58,31 +61,58 @@ def summarize_roughly(
     (Masson, Rim and Lee, 2019). A group shuffles at most a few thousand buckets per task, however many rows
     it has. Count, extremes and mean stay exact.
     """
-    bucket = F.expr(f"floor(ln({value}) / {math.log1p(2 * relative_error)}D) AS bucket")
-    buckets = rows.groupBy(*keys, bucket).agg(
+    bucket = f"floor(ln({value}) / {math.log1p(2 * relative_error)}D) AS bucket"
+    return _describe(_histogram(rows.selectExpr(*keys, f"{value} AS value", bucket), keys), keys, quantiles)
+
+
+def _summarize_large(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles in two passes: a histogram shows which buckets hold them, and only those are sorted."""
+    # Any bucket number that never falls as the value rises gives exact results; Spark sorts NaN last.
+    magnitude = "nanvl(signum(value) * log1p(abs(value)), 1000)"
+    bucketed = rows.selectExpr("*", f"floor(least({magnitude}, 1000) / {_BUCKET_WIDTH}D) AS bucket")
+    buckets = materialize(_histogram(bucketed, keys))
+    holds_quantile = " OR ".join(
+        f"(rank > floor({_position(share)}) AND rank - copies <= ceil({_position(share)}))" for share in quantiles.values()
+    )
+    undecided = f"low < high AND ({holds_quantile})"
+
+    in_bucket = (*keys, "bucket")
+    opened = buckets.where(undecided).selectExpr(*in_bucket, "rank - copies AS rank_before", "total AS group_total")
+    opened = materialize(opened)
+    values = join_nulls_equal(bucketed, opened, in_bucket).groupBy(*opened.columns, "value").count()
+    ranked_values = rank_in_slices(values, in_bucket, ["value"], "count").selectExpr(
+        *keys, "value", *_single_value("count"), "rank_before + rank AS rank", "group_total AS total"
+    )
+    closed = buckets.where(f"NOT ({undecided})").selectExpr(*ranked_values.columns)
+    return _describe(closed.unionByName(ranked_values), keys, quantiles)
+
+
+def _histogram(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ranked row per group and ``bucket``, which stands for its values by the middle of their range."""
+    buckets = bucketed.groupBy(*keys, "bucket").agg(
         F.expr("count(*) AS copies"),
-        F.expr(f"sum({value}) AS amount"),
-        F.expr(f"min({value}) AS low"),
-        F.expr(f"max({value}) AS high"),
-        F.expr(f"(min({value}) + max({value})) / 2 AS value"),
+        F.expr("sum(value) AS amount"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
     )
-    ranked = rank_in_task(buckets, keys, ["bucket"], "copies")
-    return _describe(ranked, keys, quantiles, amount="amount", low="low", high="high")
+    return rank_in_task(buckets.selectExpr("*", "(low + high) / 2 AS value"), keys, ["bucket"], "copies")
 
 
-def _describe(
-    ranked: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, float],
-    amount: str = "value",
-    low: str = "value",
-    high: str = "value",
-) -> DataFrame:
+def _single_value(copies: str) -> tuple[str, ...]:
+    """The columns that let ``copies`` of one value pass for a bucket."""
+    return "value AS low", "value AS high", f"value * {copies} AS amount"
+
+
+def _position(share: float) -> str:
+    return f"({share}D * (total - 1))"
+
+
+def _describe(ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     return ranked.groupBy(*keys).agg(
         F.expr("max(total) AS count"),
-        F.expr(f"min({low}) AS min"),
-        F.expr(f"max({high}) AS max"),
+        F.expr("min(low) AS min"),
+        F.expr("max(high) AS max"),
         # Rounding must not push the mean of equal values off that value.
-        F.expr(f"greatest(min({low}), least(max({high}), sum({amount}) / max(total))) AS avg"),
+        F.expr("greatest(min(low), least(max(high), sum(amount) / max(total))) AS avg"),
         *(F.expr(f"{quantile_of_ranked('value', share)} AS {name}") for name, share in quantiles.items()),
     )

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.joins import skew_tolerant
+from costloom.operators.joins import block_count, salted_join, skew_tolerant
 from costloom.operators.ordered import with_rank
-from costloom.session import max_group_rows
 from costloom.sources.scratch import materialize
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -80,20 +79,17 @@ def _with_leads(members: DataFrame) -> DataFrame:
 def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     """The pairs of a ``small`` and a ``large`` set that meet early enough to reach the threshold."""
     least = threshold - _SLACK
-    block_rows = int(max_group_rows(shared.sparkSession) ** 0.5)
     # Ranked from the commonest item, an item's rank is the most that its set can share from there on.
-    ranked = with_rank(shared, ["lead"], ["-holders", *_DIGEST]).selectExpr(
-        "*", f"ceil(holders / {block_rows}) AS blocks"
-    )
-    small = ranked.where(f"rank >= {2 * least / (1 + least)}D * size").selectExpr(
-        *_DIGEST, "pmod(xxhash64(lead), blocks) AS block", "struct(size, lead) AS small", "rank AS small_rest"
-    )
-    large = ranked.where(f"rank >= {least}D * size").selectExpr(
-        *_DIGEST, "explode(sequence(0, blocks - 1)) AS block", "struct(size, lead) AS large", "rank AS large_rest"
-    )
+    ranked = with_rank(shared, ["lead"], ["-holders", *_DIGEST])
+
+    def prefix(role: str, share: float) -> DataFrame:
+        blocks = block_count(shared.sparkSession, "holders")
+        early = ranked.where(f"rank >= {share}D * size")
+        return early.selectExpr(*_DIGEST, blocks, f"struct(size, lead) AS {role}", f"rank AS {role}_rest")
+
     needed = f"{least / (1 + least)}D * (small.size + large.size)"
     return (
-        small.join(large, [*_DIGEST, "block"])
+        salted_join(prefix("large", least), prefix("small", 2 * least / (1 + least)), _DIGEST)
         .where(f"small < large AND least(small_rest, large_rest) >= {needed}")
         .selectExpr("small.lead AS small", "large.lead AS large", "small.size + large.size AS both_sizes")
         .distinct()

@@ -1,7 +1,8 @@
 """Sessions and folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,19 @@ def crowded(spark: SparkSession) -> SparkSession:
     return limited
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Start an action for the ``name`` of each selected test of the module, a few at a time.
+
+    On small tables a job mostly waits for its planning, so running several at once saves much of the time.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda action: {name: pool.submit(action, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

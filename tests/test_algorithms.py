@@ -47,6 +47,13 @@ def test_quantiles_are_exact(any_session, groups):
     }
 
 
+def test_quantiles_are_exact_for_negative_and_tightly_packed_values(crowded):
+    packed = {"tight": [50 + step / 1e9 for step in range(300)], "signed": [(step - 200) ** 3 / 7 for step in range(300)]}
+    summary = quantiles.summarize(as_frame(crowded, packed), ["key"], "x", SHARES)
+    for row in summary.collect():
+        assert [row[name] for name in SHARES] == pytest.approx(np.quantile(packed[row.key], list(SHARES.values())), rel=1e-13)
+
+
 def test_rough_quantiles_keep_their_relative_error(spark, groups):
     summary = quantiles.summarize_roughly(as_frame(spark, groups), ["key"], "x", SHARES, relative_error=0.02)
     for key, *found in summary.collect():
