@@ -46,8 +46,8 @@ def regional_encounter_costs(spark: SparkSession, input_dir: str, *, rules: Rule
 def provider_price_index(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Rate each provider and TIN against the market over all variations that it prices; 1 is market level."""
     stages = Stages(Inputs(spark, input_dir), rules)
-    own, market = stages.build("own_variation_costs", "generic_variation_costs")
-    pairs = join_nulls_equal(own, market.selectExpr(*generic.KEY, "med AS market_med"), generic.KEY)
+    market = stages.generic_variation_costs.selectExpr(*generic.KEY, "med AS market_med")
+    pairs = join_nulls_equal(stages.own_variation_costs, market, generic.KEY)
     return pairs.groupBy("npi", "tin_value").agg(
         F.expr("count(*) AS pairs"),
         F.expr("exp(avg(ln(med / market_med))) AS price_index"),

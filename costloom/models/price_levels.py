@@ -1,5 +1,7 @@
 """How dear organizations and providers are, whatever mix of services they price."""
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +74,12 @@ def provider_price_segments(
     points = levels.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardized)})")))
     model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(points)
 
-    by_price = sorted((center.tolist(), cluster) for cluster, center in enumerate(model.clusterCenters()))
-    centers = spark.createDataFrame(
-        [(segment, cluster, *center, *scaling) for segment, (center, cluster) in enumerate(by_price, start=1)],
-        ["segment", "prediction", *(f"{name}_center" for name in _SEGMENT_FEATURES), *scaling.asDict()],
-    )
-    centers = Warehouse(spark, output_dir).publish("price_segment_centers", centers)
-    return model.transform(points).join(centers, "prediction").selectExpr(*levels.columns, "int(segment) AS segment")
+    centers = pd.DataFrame(model.clusterCenters(), columns=[f"{name}_center" for name in _SEGMENT_FEATURES])
+    centers.insert(0, "segment", centers["price_center"].rank(method="first").astype("int32"))
+    saved = pa.Table.from_pandas(centers.assign(**scaling.asDict()))
+    Warehouse(spark, output_dir).publish("price_segment_centers", spark.createDataFrame(saved))
+    segment = F.lit(centers["segment"].tolist())[F.col("prediction")]
+    return model.transform(points).select(*levels.columns, segment.alias("segment"))
 
 
 def _standardized(value: str, mean: float, spread: float) -> str:

@@ -71,9 +71,8 @@ def _summarize_large(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[st
     magnitude = "nanvl(signum(value) * log1p(abs(value)), 1000)"
     bucketed = rows.selectExpr("*", f"floor(least({magnitude}, 1000) / {_BUCKET_WIDTH}D) AS bucket")
     buckets = materialize(_histogram(bucketed, keys))
-    holds_quantile = " OR ".join(
-        f"(rank > floor({_position(share)}) AND rank - copies <= ceil({_position(share)}))" for share in quantiles.values()
-    )
+    positions = map(_position, quantiles.values())
+    holds_quantile = " OR ".join(f"(rank > floor({at}) AND rank - copies <= ceil({at}))" for at in positions)
     undecided = f"low < high AND ({holds_quantile})"
 
     in_bucket = (*keys, "bucket")

@@ -20,7 +20,7 @@ _SLACK = 1e-9
 
 
 def equal_sets(rows: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
-    """Each ``owner`` with the ``size`` of its set, the number of ``owners`` of that set, and the first, its ``lead``."""
+    """Each ``owner`` with its set's ``size``, number of ``owners`` and first owner, the ``lead``."""
     return _with_leads(_members(rows, owner, item))
 
 
@@ -50,7 +50,9 @@ def similar_pairs(rows: DataFrame, owner: str, item: Sequence[str], threshold: f
         .selectExpr("small", "large", "shared", "shared / (both_sizes - shared) AS similarity")
         .where(f"similarity >= {threshold}D")
     )
-    copies = leads.where("owners > 1").selectExpr("lead AS small", "lead AS large", "size AS shared", "1D AS similarity")
+    copies = leads.where("owners > 1").selectExpr(
+        "lead AS small", "lead AS large", "size AS shared", "1D AS similarity"
+    )
     return (
         overlaps.unionByName(copies)
         .join(owners.selectExpr("lead AS small", "owner AS one"), "small")

@@ -3,19 +3,10 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.plans.stages import Stages
+from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
 
-_INPUT_TABLES = (
-    "negotiated_rates",
-    "encounter_structure",
-    "provider_registry",
-    "provider_taxonomy",
-    "specialty_code_map",
-    "contributing_costs",
-)
-
 STAGE_TABLES = (
     "encounter_mapping",
     "imported_rates",
@@ -65,8 +56,8 @@ def full_cost_run(
     Started again on the same output folder, the run keeps the stages that were finished from the same input
     files and rules, and writes the rest. A new ``label`` has all of them written again.
     """
-    inputs = Inputs(spark, input_dir)
-    resume_key = repr((label, inputs.fingerprint(*_INPUT_TABLES), rules))
+    inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
+    resume_key = repr((label, inputs.fingerprint(*COST_INPUTS), rules))
     warehouse = Stages(inputs, rules, output_dir, STAGE_TABLES, resume_key).run().warehouse
     run_log = {
         "stage": [stage_name(table) for table in STAGE_TABLES],

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.operators import generic, spec
-from costloom.plans.stages import Stages
+from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources.inputs import Inputs
 
@@ -70,7 +70,8 @@ def generic_cost_listing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = BASE
 ) -> DataFrame:
     """Publish the market's costs part by part, sorted so that the parts of an encounter stand together."""
-    return Stages(Inputs(spark, input_dir), rules, output_dir, ["generic_cost_listing"]).generic_cost_listing
+    inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
+    return Stages(inputs, rules, output_dir, publish=["generic_cost_listing"]).generic_cost_listing
 
 
 def generic_cost_report(
@@ -80,11 +81,13 @@ def generic_cost_report(
 
     The costs per code, group and variation are published too, so that a total can be traced to its rates.
     """
+    inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
     publish = ["generic_code_stats", "generic_group_costs", "generic_variation_costs", "generic_cost_report"]
-    return Stages(Inputs(spark, input_dir), rules, output_dir, publish).generic_cost_report
+    return Stages(inputs, rules, output_dir, publish).generic_cost_report
 
 
 def revised_generic_costs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the market-wide job under the revised rules, and publish the bounded costs and their listing."""
+    inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
     publish = ["bounded_generic_costs", "generic_cost_listing"]
-    return Stages(Inputs(spark, input_dir), REVISED, output_dir, publish).generic_cost_listing
+    return Stages(inputs, REVISED, output_dir, publish).generic_cost_listing

@@ -49,8 +49,8 @@ def validate_rates(
 ) -> DataFrame:
     """Publish a rate file as ``accepted_rates`` and ``quarantined_rates``, and count the outcomes per TIN.
 
-    The counts come from the two tables as written, and the job fails unless they add up to the file. They
-    also tell how often a row's stated highest price is not the highest of its price list.
+    The counts, ``rate_outcomes``, come from the two tables as written, and the job fails unless they add up to
+    the file. They also tell how often a row's stated highest price is not the highest of its price list.
     """
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir).section(rules.name)
@@ -65,7 +65,8 @@ def validate_rates(
     if rows_written != rows_read:
         raise IntegrityError(f"read {rows_read} rates, but accepted and refused {rows_written}")
     written = refused.unionByName(accepted.selectExpr("*", f"'{ACCEPTED}' AS outcome"))
-    return written.groupBy("tin_value", "outcome").agg(
+    outcomes = written.groupBy("tin_value", "outcome").agg(
         F.expr("count(*) AS rate_rows"),
         F.expr(f"count_if(NOT {RATE} <=> array_max(negotiated_rates_list)) AS list_mismatches"),
     )
+    return warehouse.publish("rate_outcomes", outcomes)

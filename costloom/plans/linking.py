@@ -14,7 +14,7 @@ from costloom.columns import (
 from costloom.functions.text import folder_name
 from costloom.operators import generic, providers
 from costloom.operators.link import Case, link_rows, without_repeats
-from costloom.plans.stages import Stages
+from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources import schemas
 from costloom.sources.inputs import Inputs
@@ -67,7 +67,8 @@ def linked_encounter_costs(
     The four tables that linking needs are published first, so :func:`link_published_tables` can repeat the
     last step without the rate file.
     """
-    stages = Stages(Inputs(spark, input_dir), rules, output_dir, publish=_LINK_TABLES).run()
+    inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
+    stages = Stages(inputs, rules, output_dir, publish=_LINK_TABLES).run()
     return link_published_tables(spark, stages.warehouse.folder, rules=rules)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection
 from functools import partial, wraps
-from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,15 @@ from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
 from costloom.sources.warehouse import Warehouse
 
+PREPARATION_INPUTS = (
+    "negotiated_rates",
+    "encounter_structure",
+    "provider_registry",
+    "provider_taxonomy",
+    "specialty_code_map",
+)
+COST_INPUTS = (*PREPARATION_INPUTS, "contributing_costs")
+
 # All that costs depend on, once repeated rates have been removed.
 _COSTING_COLUMNS = (*RATE_KEY, RATE, "tin_type", "billing_code_type", "name", "entity_type_code")
 
@@ -69,13 +77,9 @@ class Stages:
 
     def run(self) -> "Stages":
         """Write all stages to be published, each as soon as the stages before it are done."""
-        self.build(*self._published)
+        concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in self._published))
         return self
 
-    def build(self, *names: str) -> list[DataFrame]:
-        """Build the named attributes side by side."""
-        return concurrently(self.inputs.spark, *(partial(attrgetter(name), self) for name in names))
-
     def _resolve(self, name: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
         if name not in self._published:
             return materialize(build()) if reused else build()
@@ -106,11 +110,9 @@ class Stages:
     @once
     def matches(self) -> DataFrame:
         """The distinct clean rates, once per specialty under which their provider performs the service."""
-        clean, registry, taxonomy, specialty_map = self.build(
-            "clean_rates", "inputs.registry", "inputs.taxonomy", "inputs.specialty_map"
-        )
-        performed = providers.performed_services(specialty_map, self.rules.trim_map_billing_codes)
-        return providers.match_specialties(clean, registry, taxonomy, performed)
+        inputs = self.inputs.require(*PREPARATION_INPUTS)
+        performed = providers.performed_services(inputs.specialty_map, self.rules.trim_map_billing_codes)
+        return providers.match_specialties(self.clean_rates, inputs.registry, inputs.taxonomy, performed)
 
     @once
     def described_matches(self) -> DataFrame:
@@ -190,7 +192,7 @@ class Stages:
 
     @once
     def _generic_parts(self) -> DataFrame:
-        return generic.with_contributing_rows(*self.build("complete_generic_variations", "contributing_rollup"))
+        return generic.with_contributing_rows(self.complete_generic_variations, self.contributing_rollup)
 
     @_stage
     def generic_cost_listing(self) -> DataFrame:

@@ -112,7 +112,8 @@ def variation_attrition(spark: SparkSession, input_dir: str, *, rules: Rules = B
         CASE WHEN covered_groups = 0 THEN 'covered_spec' WHEN rated_groups = 0 THEN 'generic_code_stats'
         WHEN priced_groups = 0 THEN 'generic_group_costs' WHEN reported IS NULL THEN 'complete_generic_variations' END
     """
-    return counts.join(reported, "encounter_variation_code", "left").selectExpr(*counts.columns, f"{lost_at} AS lost_at")
+    followed = counts.join(reported, "encounter_variation_code", "left")
+    return followed.selectExpr(*counts.columns, f"{lost_at} AS lost_at")
 
 
 def provider_group_gaps(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:

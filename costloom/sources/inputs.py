@@ -1,9 +1,11 @@
 """The input tables of a job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom import session
-from costloom.concurrency import once
+from costloom.concurrency import concurrently
 from costloom.functions.rates import is_usable
 from costloom.rules import Rules
 from costloom.sources import schemas
@@ -24,87 +26,100 @@ class Inputs:
         session.apply_defaults(spark)
         self.spark = spark
         self._folder = str(folder).rstrip("/")
-        self._files = Folder(spark, self._folder)
-        self._stand_ins = stand_ins
-
-    def path(self, table: str) -> str:
-        """Where ``table`` is stored."""
-        is_csv = table in _KEPT_BY_HAND and self._files.has(f"{table}.csv") and not self._files.has(f"{table}.parquet")
-        return f"{self._folder}/{table}.{'csv' if is_csv else 'parquet'}"
-
-    def fingerprint(self, *tables: str) -> int:
-        """A number that changes when a file of the stored ``tables`` is added, removed or rewritten."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.path(table) for table in tables])
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-
-    def usable_rates(self, rules: Rules) -> DataFrame:
-        """The rates that pass cleaning, whatever their billing code."""
-        return self.rates.where(is_usable(rules))
-
-    def rate_update_stream(self, files_per_batch: int) -> DataFrame:
-        """The rate updates as a stream of files, with the declared schema that ``rate_updates`` has checked."""
-        reader = self.spark.readStream.schema(self.rate_updates.schema).option("maxFilesPerTrigger", files_per_batch)
-        # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(self.path("{rate_updates}"))
+        self._opened = {name: schemas.conform(rows, schemas.INPUTS[name], name) for name, rows in stand_ins.items()}
 
-    @once
+    @property
     def rates(self) -> DataFrame:
         """The payer's flat rate file."""
-        return self._open("negotiated_rates", schemas.NEGOTIATED_RATES)
+        return self._table("negotiated_rates")
 
-    @once
+    @property
     def rate_updates(self) -> DataFrame:
         """Changes to the rate file. Rows with one ``update_id`` are copies."""
-        return self._open("rate_updates", schemas.RATE_UPDATES)
+        return self._table("rate_updates")
 
-    @once
+    @property
     def rate_documents(self) -> DataFrame:
         """The top-level JSON objects of rate files that have not been flattened yet."""
-        return self._open("rate_documents", schemas.RATE_DOCUMENTS)
+        return self._table("rate_documents")
 
-    @once
+    @property
     def registry(self) -> DataFrame:
         """One row per provider number."""
-        return self._open("provider_registry", schemas.PROVIDER_REGISTRY)
+        return self._table("provider_registry")
 
-    @once
+    @property
     def registry_updates(self) -> DataFrame:
         """Changes to the registry. Rows with one ``change_id`` are copies."""
-        return self._open("registry_updates", schemas.REGISTRY_UPDATES)
+        return self._table("registry_updates")
 
-    @once
+    @property
     def taxonomy(self) -> DataFrame:
         """One row per specialty."""
-        return self._open("provider_taxonomy", schemas.PROVIDER_TAXONOMY)
+        return self._table("provider_taxonomy")
 
-    @once
+    @property
     def specialty_map(self) -> DataFrame:
         """Which specialty performs which billing code."""
-        return self._open("specialty_code_map", schemas.SPECIALTY_CODE_MAP)
+        return self._table("specialty_code_map")
 
-    @once
+    @property
     def spec(self) -> DataFrame:
         """The encounter specification: one line per billing code of a group."""
-        return self._open("encounter_structure", schemas.ENCOUNTER_STRUCTURE)
+        return self._table("encounter_structure")
 
-    @once
+    @property
     def contributing(self) -> DataFrame:
         """Drugs, supplies and other costs that come on top of a variation's rates."""
-        return self._open("contributing_costs", schemas.CONTRIBUTING_COSTS)
+        return self._table("contributing_costs")
+
+    def usable_rates(self, rules: Rules) -> DataFrame:
+        """The rates that pass cleaning, whatever their billing code."""
+        return self.rates.where(is_usable(rules))
+
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """A Parquet table as a stream of files, once the files that are there have passed the check."""
+        self.require(table)
+        reader = self.spark.readStream.schema(schemas.as_ddl(schemas.INPUTS[table]))
+        # Given as a pattern, the path may be a single file as well as a folder.
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self._folder}/{{{table}}}.parquet")
+
+    def require(self, *tables: str) -> "Inputs":
+        """Open and check ``tables`` now, side by side, so that a faulty one stops a job before its work."""
+        concurrently(self.spark, *(partial(self._table, table) for table in tables))
+        return self
+
+    def fingerprint(self, *tables: str) -> int:
+        """A number that changes when a file of the stored ``tables`` is added, removed or rewritten."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._path(table) for table in tables])
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
-    def _open(self, table: str, schema: schemas.Schema) -> DataFrame:
-        rows = self._stand_ins.get(table)
-        if rows is None:
-            path = self.path(table)
-            rows = self._read_csv(path, schema) if path.endswith(".csv") else self.spark.read.parquet(path)
-        return schemas.conform(rows, schema, table)
+    def _table(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            path, schema = self._path(table), schemas.INPUTS[table]
+            rows = self._read_csv(path, schema) if path.endswith(".csv") else self._read_parquet(path)
+            self._opened[table] = schemas.conform(rows, schema, table)
+        return self._opened[table]
+
+    def _path(self, table: str) -> str:
+        if table in _KEPT_BY_HAND:
+            files = Folder(self.spark, self._folder)
+            if files.has(f"{table}.csv") and not files.has(f"{table}.parquet"):
+                return f"{self._folder}/{table}.csv"
+        return f"{self._folder}/{table}.parquet"
+
+    def _read_parquet(self, path: str) -> DataFrame:
+        """Read a table as it is stored, except that timestamps without a time zone are taken as UTC."""
+        rows = self.spark.read.parquet(path)
+        stored = dict(rows.dtypes)
+        zoned = {column: "timestamp" for column, data_type in stored.items() if data_type == "timestamp_ntz"}
+        return self.spark.read.schema(schemas.as_ddl(stored | zoned)).parquet(path) if zoned else rows
 
     def _read_csv(self, path: str, schema: schemas.Schema) -> DataFrame:
         """Read a spreadsheet's export by its header. Text keeps its blanks and zeros; a bad number is an error."""
         dialect = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
-        header = self.spark.read.csv(path, **dialect).columns
-        declared = ", ".join(f"`{column}` {schema.get(column, 'string')}" for column in header)
-        rows = self.spark.read.csv(path, schema=declared, **dialect)
+        header = {column: schema.get(column, "string") for column in self.spark.read.csv(path, **dialect).columns}
+        rows = self.spark.read.csv(path, schema=schemas.as_ddl(header), **dialect)
         # An empty cell is null, except that an empty modifier is a value: it asks for the whole service.
         return rows.fillna({"modifier": ""}) if "modifier" in header else rows

@@ -77,6 +77,23 @@ CONTRIBUTING_COSTS: Schema = {
     **dict.fromkeys(("min", "max", "average", "median"), "double"),
 }
 
+INPUTS: Mapping[str, Schema] = {
+    "negotiated_rates": NEGOTIATED_RATES,
+    "rate_updates": RATE_UPDATES,
+    "rate_documents": RATE_DOCUMENTS,
+    "provider_registry": PROVIDER_REGISTRY,
+    "registry_updates": REGISTRY_UPDATES,
+    "provider_taxonomy": PROVIDER_TAXONOMY,
+    "specialty_code_map": SPECIALTY_CODE_MAP,
+    "encounter_structure": ENCOUNTER_STRUCTURE,
+    "contributing_costs": CONTRIBUTING_COSTS,
+}
+
+
+def as_ddl(schema: Schema) -> str:
+    """``schema`` in the form that Spark's readers take."""
+    return ", ".join(f"`{column}` {data_type}" for column, data_type in schema.items())
+
 
 def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
     """Return exactly the declared columns of ``table``, refusing it if one is missing or mistyped.

@@ -9,7 +9,9 @@ from costloom.operators import changes
 from costloom.operators.components import PEERS, undercut_pairs
 from costloom.operators.joins import join_nulls_equal, skew_tolerant
 from costloom.rules import BASE, Rules
+from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
+from costloom.sources.warehouse import Warehouse
 from costloom.streaming.feed import FILES_PER_BATCH, UpdateStream
 
 _SUBJECT = ("npi", "tin_value", "billing_code")
@@ -26,7 +28,7 @@ def stream_price_jump_alerts(
 ) -> DataFrame:
     """Raise an alert for each new rate that is more than ``factor`` times above or below the rate file's."""
     table = "price_jump_alerts"
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
     bases = materialize(changes.base_rates(stream.inputs.usable_rates(rules)))
     direction = f"""
         CASE WHEN new_rate > base_rate * {factor}D THEN 'up' WHEN new_rate < base_rate / {factor}D THEN 'down' END
@@ -60,7 +62,7 @@ def stream_component_alerts(
     of which a batch reads only the time span and the peers that it touches.
     """
     table = "component_alerts"
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
     seen_path = stream.path("component_alert_updates")
     reach = within_hours * MICROS_PER_HOUR
 

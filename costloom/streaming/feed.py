@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from costloom import session
@@ -25,12 +25,12 @@ _STATE_DEFAULTS = {
 class UpdateStream:
     """The stream of rate updates in an input folder, and the sinks that lead from it to an output folder."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, files_per_batch: int) -> None:
-        session.apply_defaults(spark, _STATE_DEFAULTS)
-        self.spark = spark
-        self.inputs = Inputs(spark, input_dir)
-        self.warehouse = Warehouse(spark, output_dir)
-        self.updates = self.inputs.rate_update_stream(files_per_batch)
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, files_per_batch: int) -> None:
+        session.apply_defaults(inputs.spark, _STATE_DEFAULTS)
+        self.spark = inputs.spark
+        self.inputs = inputs
+        self.warehouse = warehouse
+        self.updates = inputs.stream("rate_updates", files_per_batch)
 
     def append_to(self, table: str, rows: DataFrame) -> DataFrame:
         """Append the stream ``rows`` to a plain Parquet table through Spark's exactly-once file sink."""

@@ -8,6 +8,8 @@ from costloom.functions.rates import IS_DELETE, IS_GLOBAL
 from costloom.functions.time import hours_between, utc_date
 from costloom.operators import changes, providers
 from costloom.rules import BASE, Rules
+from costloom.sources.inputs import Inputs
+from costloom.sources.warehouse import Warehouse
 from costloom.streaming.feed import FILES_PER_BATCH, UpdateStream
 
 
@@ -24,7 +26,7 @@ def stream_daily_feed_profile(
     A row counts on its day of publication whenever it arrives, so past days keep growing.
     """
     table = "daily_feed_profile"
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir), files_per_batch)
     deliveries = stream.updates.selectExpr(
         "update_id",
         f"{utc_date('published_at')} AS day",
@@ -58,7 +60,7 @@ def stream_specialty_rate_stats(
 ) -> DataFrame:
     """Keep the range and mean of newly published global rates per service and specialty that performs it."""
     table = "specialty_rate_stats"
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
     warehouse = stream.warehouse
     performed = providers.performed_services(stream.inputs.specialty_map, trim_billing_codes=True)
     performed = performed.selectExpr("specialty", "billing_code").distinct()

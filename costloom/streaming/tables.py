@@ -8,7 +8,9 @@ from costloom.concurrency import concurrently
 from costloom.functions.rates import ACCEPTED, IS_DELETE
 from costloom.operators.rates import with_outcome
 from costloom.rules import BASE, Rules
+from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import NEGOTIATED_RATES
+from costloom.sources.warehouse import Warehouse
 from costloom.streaming.feed import FILES_PER_BATCH, UpdateStream
 
 
@@ -21,7 +23,7 @@ def stream_rate_intake(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each arriving upsert once: to ``accepted_updates``, or with the reason to ``quarantined_updates``."""
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
     upserts = stream.updates.where(f"NOT {IS_DELETE}").selectExpr("update_id", "published_at", *NEGOTIATED_RATES)
     judged = with_outcome(upserts, stream.inputs.spec, rules)
     accepted = judged.where(f"outcome = '{ACCEPTED}'").drop("outcome").dropDuplicates(["update_id"])
@@ -43,7 +45,7 @@ def stream_latest_rates(
     older upsert that comes late cannot bring them back; the result leaves them out.
     """
     table = "latest_rates"
-    stream = UpdateStream(spark, input_dir, output_dir, files_per_batch)
+    stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir), files_per_batch)
     warehouse = stream.warehouse
 
     def merge(batch: DataFrame, _: int) -> None:

@@ -14,17 +14,7 @@ from costloom.sources import schemas
 
 Record = dict[str, Any]
 
-TABLES = {
-    "negotiated_rates": schemas.NEGOTIATED_RATES,
-    "rate_updates": schemas.RATE_UPDATES,
-    "rate_documents": schemas.RATE_DOCUMENTS,
-    "provider_registry": schemas.PROVIDER_REGISTRY,
-    "registry_updates": schemas.REGISTRY_UPDATES,
-    "provider_taxonomy": schemas.PROVIDER_TAXONOMY,
-    "specialty_code_map": schemas.SPECIALTY_CODE_MAP,
-    "encounter_structure": schemas.ENCOUNTER_STRUCTURE,
-    "contributing_costs": schemas.CONTRIBUTING_COSTS,
-}
+TABLES = schemas.INPUTS
 
 _ARROW_TYPES = {
     "string": pa.string(),

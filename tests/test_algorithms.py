@@ -48,10 +48,11 @@ def test_quantiles_are_exact(any_session, groups):
 
 
 def test_quantiles_are_exact_for_negative_and_tightly_packed_values(crowded):
-    packed = {"tight": [50 + step / 1e9 for step in range(300)], "signed": [(step - 200) ** 3 / 7 for step in range(300)]}
+    packed = {"tight": [50 + n / 1e9 for n in range(300)], "signed": [(n - 200) ** 3 / 7 for n in range(300)]}
     summary = quantiles.summarize(as_frame(crowded, packed), ["key"], "x", SHARES)
     for row in summary.collect():
-        assert [row[name] for name in SHARES] == pytest.approx(np.quantile(packed[row.key], list(SHARES.values())), rel=1e-13)
+        expected = np.quantile(packed[row.key], list(SHARES.values()))
+        assert [row[name] for name in SHARES] == pytest.approx(expected, rel=1e-13)
 
 
 def test_rough_quantiles_keep_their_relative_error(spark, groups):
@@ -63,7 +64,8 @@ def test_rough_quantiles_keep_their_relative_error(spark, groups):
 
 
 def test_ranks_and_neighbours_carry_over_from_slice_to_slice(any_session):
-    given = [(key, step, None if step % 3 else f"v{step}") for key, size in (("a", 150), ("b", 5)) for step in range(size)]
+    sizes = {"a": 150, "b": 5}
+    given = [(key, step, None if step % 3 else f"v{step}") for key, size in sizes.items() for step in range(size)]
     table = frame(any_session, random.Random(4).sample(given, len(given)), "key string, step int, x string")
     assert rows(ordered.with_rank(table, ["key"], ["-step"]), "key", "step", "total - rank") == [
         (key, step, step) for key, step, _ in given
@@ -84,7 +86,8 @@ def test_trimming_repeats_until_nothing_is_removed(any_session, groups):
     assert max(row.rounds for row in trimmed) > 3
     for key, *found in trimmed:
         passes, kept = trim(groups[key])
-        assert found == pytest.approx([passes, len(kept), len(groups[key]) - len(kept), min(kept), max(kept), fmean(kept)])
+        removed = len(groups[key]) - len(kept)
+        assert found == pytest.approx([passes, len(kept), removed, min(kept), max(kept), fmean(kept)])
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(any_session):
@@ -119,7 +122,8 @@ def test_the_cover_is_that_of_the_one_by_one_method(spark, shortlist):
             picks, covered = picks + 1, covered + len(left[best])
             expected.append((region, picks, best, len(left[best]), covered))
             left = {owner: items - left[best] for owner, items in left.items()}
-    assert rows(greedy_cover(frame(spark, offers, "region string, owner string, items array<string>"), shortlist)) == expected
+    table = frame(spark, offers, "region string, owner string, items array<string>")
+    assert rows(greedy_cover(table, shortlist)) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

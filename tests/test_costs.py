@@ -45,7 +45,8 @@ def market(tmp_path_factory):
         line("N", "G9", of="two names"),
         *(line("C", f"G10 {side}", side, of="three sides") for side in ("Professional", "Facility", "Pharmacy")),
     ]
-    extras = [{**variation(code), "min": 1.0, "max": 4.0, "average": 2.0, "median": 3.0} for code in ("paired", "global")]
+    amounts = {"min": 1.0, "max": 4.0, "average": 2.0, "median": 3.0}
+    extras = [variation(code) | amounts for code in ("paired", "global")]
     registry = [
         provider(1, last_name="Doe", first_name="Jo", state=" qa "),
         provider(2, "2", provider_organization_name='Clínica "Sur"', state=""),

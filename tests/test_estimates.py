@@ -42,7 +42,8 @@ def test_provider_counts_are_close_and_ignore_repeats(spark, tmp_path):
     registry = [provider(npi, state="qa " if npi >= 5 else "") for npi in range(30_000)]
     rates = [*(rate(5, npi=npi) for npi in range(30_000)), rate(5, "B", npi=0), rate(5, npi=-1), rate(5, None)]
     shown = ("level", "billing_code", "state", "providers")
-    once = approx_provider_counts(spark, write_inputs(tmp_path / "a", negotiated_rates=rates, provider_registry=registry))
+    plain = write_inputs(tmp_path / "a", negotiated_rates=rates, provider_registry=registry)
+    once = approx_provider_counts(spark, plain)
     assert rows(once, *shown, "rate_rows") == [
         ("code", "A", None, pytest.approx(30_000, rel=0.04), 30_000),
         ("code", "B", None, 1, 1),

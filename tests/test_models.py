@@ -30,7 +30,8 @@ def test_expected_rates_beat_the_codes_median_and_the_model_can_be_reused(spark,
     assert (cells.held_out == (cells.npi % 5 == 0)).all()
     assert np.isfinite(np.log(cells.expected_rate)).all()
     assert error < 0.7 * baseline
-    assert rows(Warehouse(spark, tmp_path).read("expected_rate_errors")) == [pytest.approx((len(tested), error, baseline))]
+    reported = Warehouse(spark, tmp_path).read("expected_rate_errors")
+    assert rows(reported) == [pytest.approx((len(tested), error, baseline))]
 
     scored = score_expected_rates(spark, sample, model_dir=tmp_path).toPandas().sort_values(["npi", "billing_code"])
     assert np.allclose(scored.expected_rate, cells.expected_rate)
@@ -93,7 +94,8 @@ def test_inferred_specialties_beat_the_commonest_one(spark, sample, tmp_path):
     baseline = (tested.classification == training.classification.mode().min()).mean()
     assert table.predicted.isin(training.classification).all()
     assert accuracy > baseline + 0.3
-    assert rows(Warehouse(spark, tmp_path).read("specialty_accuracy")) == [pytest.approx((len(tested), accuracy, baseline))]
+    reported = Warehouse(spark, tmp_path).read("specialty_accuracy")
+    assert rows(reported) == [pytest.approx((len(tested), accuracy, baseline))]
 
 
 def test_nothing_is_predicted_without_training_providers(spark, tmp_path):
@@ -103,7 +105,8 @@ def test_nothing_is_predicted_without_training_providers(spark, tmp_path):
         provider_registry=[provider(1, specialties=(None, "S1")), provider(5)],
         provider_taxonomy=[{"code": "S1", "classification": "Radiology"}],
     )
-    assert rows(infer_provider_specialty(spark, folder)) == [(1, "unlabelled", None, None), (5, "held_out", "Radiology", None)]
+    inferred = infer_provider_specialty(spark, folder)
+    assert rows(inferred) == [(1, "unlabelled", None, None), (5, "held_out", "Radiology", None)]
 
 
 def test_planted_fillers_and_slips_rank_first_and_a_dear_organization_does_not(spark, tmp_path):
@@ -116,8 +119,10 @@ def test_planted_fillers_and_slips_rank_first_and_a_dear_organization_does_not(s
         for code, price in prices.items()
     }
     fillers = {(npi, f"C{npi}"): 88_888.88 for npi in range(1, 8)}
-    slips = {cell: amounts[cell] * factor for cell, factor in {(20, "C1"): 10, (21, "C2"): 0.01, (40, "C3"): 0.1}.items()}
-    rates = [rate(amount, code, npi=npi, tin_value=f"T{npi}") for (npi, code), amount in (amounts | fillers | slips).items()]
+    shifts = {(20, "C1"): 10, (21, "C2"): 0.01, (40, "C3"): 0.1}
+    slips = {cell: amounts[cell] * factor for cell, factor in shifts.items()}
+    amounts |= fillers | slips
+    rates = [rate(amount, code, npi=npi, tin_value=f"T{npi}") for (npi, code), amount in amounts.items()]
 
     scored = rate_anomaly_scores(spark, write_inputs(tmp_path, negotiated_rates=rates * 2))
     ranked = rows(scored, "review_rank", "npi", "billing_code", "finding")

@@ -83,6 +83,7 @@ def test_import_records_rows_read_and_kept(spark, borderline, tmp_path):
 
 @pytest.fixture
 def specialists(tmp_path):
+    performed = [("  S1", "A"), ("S2", "A"), ("S2", "A"), ("unknown", "A"), ("S1", " B"), ("\tS1", "C")]
     return write_market(
         tmp_path / "in",
         [rate(10), rate(10), rate(20, "B"), rate(30, "C"), rate(40, npi=2), rate(40, npi=3), rate(50, npi=9)],
@@ -96,15 +97,13 @@ def specialists(tmp_path):
             {"code": "S1", "classification": None, "display_name": "Same"},
             {"code": "S2", "classification": "Surgery", "display_name": "Same"},
         ],
-        specialty_code_map=[
-            {"specialty_code": specialty, "service_code": code}
-            for specialty, code in [("  S1", "A"), ("S2", "A"), ("S2", "A"), ("unknown", "A"), ("S1", " B"), ("\tS1", "C")]
-        ],
+        specialty_code_map=[{"specialty_code": specialty, "service_code": code} for specialty, code in performed],
     )
 
 
 def test_specialty_lists_are_distinct_and_keep_a_null_last(spark, specialists):
-    assert rows(preparation.provider_specialties(spark, specialists)) == [(1, ["S1", "S2"], 2, ["Surgery", None], ["Same"])]
+    lists = preparation.provider_specialties(spark, specialists)
+    assert rows(lists) == [(1, ["S1", "S2"], 2, ["Surgery", None], ["Same"])]
 
 
 def test_providers_without_a_specialty_lose_their_number_and_may_merge(spark, specialists):
@@ -119,7 +118,8 @@ def test_a_rate_appears_once_per_matching_specialty(spark, specialists):
 
 
 def test_gaps_in_the_specialty_map_are_explained(spark, specialists):
-    assert rows(specialty_map_gaps(spark, specialists)) == [("B", "misspelled_code", 1, 1), ("C", "unknown_specialty", 1, 1)]
+    gaps = specialty_map_gaps(spark, specialists)
+    assert rows(gaps) == [("B", "misspelled_code", 1, 1), ("C", "unknown_specialty", 1, 1)]
     assert rows(specialty_map_gaps(spark, specialists, rules=REVISED), "billing_code") == [("C",)]
 
 
@@ -142,7 +142,10 @@ COMPONENT_CASES = {
         [rate(1, places=None), rate(2, places=[None]), rate(8, "A", ["TC"], None), rate(9, "A", ["TC"], [None])],
         [1, 2, 8, 9],
     ),
-    "rates without a tax number have no peers": ([rate(1, tin_value=None), rate(9, "A", ["TC"], tin_value=None)], [1, 9]),
+    "rates without a tax number have no peers": (
+        [rate(1, tin_value=None), rate(9, "A", ["TC"], tin_value=None)],
+        [1, 9],
+    ),
     "doubt spreads over the offender's places, one step only": (
         [
             rate(100),
@@ -153,7 +156,10 @@ COMPONENT_CASES = {
         [40, 100],
     ),
     "a rate can be global and a component": ([rate(100, "A", ["", "26"]), rate(120, "A", ["TC"])], []),
-    "other modifiers stay": ([rate(1), rate(7, "A", ["TC"]), rate(8, "A", ["50", None]), rate(9, "A", None)], [1, 8, 9]),
+    "other modifiers stay": (
+        [rate(1), rate(7, "A", ["TC"]), rate(8, "A", ["50", None]), rate(9, "A", None)],
+        [1, 8, 9],
+    ),
 }
 
 

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -15,19 +16,26 @@ from costloom.plans.full_run import STAGE_TABLES, full_cost_run
 from costloom.sources import schemas, scratch
 from costloom.sources.inputs import Inputs
 from costloom.sources.warehouse import Warehouse
-from tests.building import add_file, line, rate, write_inputs, write_market
+from tests.building import NEW_YEAR, add_file, arrow_table, frame, line, rate, update, write_inputs, write_market
 from tests.comparing import assert_as_defined, rows
 
 
 def test_missing_and_mistyped_columns_are_refused_and_extra_ones_dropped(spark, tmp_path):
     taxonomy = Inputs(spark, write_inputs(tmp_path)).taxonomy
-    faulty = Inputs(spark, tmp_path, provider_taxonomy=taxonomy.selectExpr("1 AS code", "classification"))
+    taxonomy.selectExpr("1 AS code", "classification").write.parquet(f"{tmp_path}/faulty/provider_taxonomy.parquet")
     with pytest.raises(SchemaError, match="code is int, expected string; display_name is missing"):
-        faulty.taxonomy.count()
+        Inputs(spark, tmp_path / "faulty").require("provider_taxonomy")
     wider = Inputs(spark, tmp_path, provider_taxonomy=taxonomy.selectExpr("1 AS extra", "*"))
     assert wider.taxonomy.columns == taxonomy.columns
 
 
+def test_timestamps_without_a_zone_are_taken_as_utc(spark, tmp_path):
+    table = arrow_table([update(1, 0, 5)], schemas.RATE_UPDATES)
+    zoneless = table.set_column(1, "published_at", table["published_at"].cast("timestamp[us]"))
+    pq.write_table(zoneless, tmp_path / "rate_updates.parquet")
+    assert rows(Inputs(spark, tmp_path).rate_updates, "unix_seconds(published_at)") == [(NEW_YEAR.timestamp(),)]
+
+
 def test_a_specification_in_csv_keeps_empty_modifiers_zeros_and_blanks(spark, tmp_path):
     lines = [line("00450", encounter_name='Scan, "basic"', remark="extra"), line(" B", modifier="26", weight=None)]
     with (tmp_path / "encounter_structure.csv").open("w", newline="") as file:
@@ -113,8 +121,9 @@ def test_the_listing_is_written_in_order(spark, resumed):
 
 def test_missing_places_sort_last_within_a_list_too(spark):
     lists = [[], ["11"], ["11", "22"], ["11", None], ["22"], [None], None]
-    schema = "service_codes array<string>, encounter_variation_code string, entity_type_code string, aggregation_type int"
-    listing = spark.createDataFrame([(places, "V1", "1", 1) for places in reversed(lists)], schema)
+    listing = frame(spark, zip(reversed(lists)), "service_codes array<string>").selectExpr(
+        "*", "'V1' AS encounter_variation_code", "'1' AS entity_type_code", "1 AS aggregation_type"
+    )
     assert [row.service_codes for row in generic.in_listing_order(listing).collect()] == lists
 
 

@@ -14,7 +14,9 @@ from tests.comparing import assert_as_defined, rows
 
 def forget_last_commit(output):
     """Leave each stream as a crash would after its last batch was written, but before that was recorded."""
-    for commits in output.glob("_progress/*/commits"):
+    logs = list(output.glob("**/_progress/*/commits"))
+    assert logs
+    for commits in logs:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -41,7 +43,7 @@ def test_refused_upserts_are_quarantined_once(spark, tmp_path):
     feed = [update(1, 1, 10), update(2, 1, 0), update(3, 1, 10, code="Z"), update(4, 1, None, "delete")]
     folder = write_inputs(tmp_path / "in", rate_updates=feed * 2, encounter_structure=[line("A")])
     assert rows(stream_rate_intake(spark, folder, tmp_path / "out"), "update_id") == [(1,)]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantined_updates"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "base" / "quarantined_updates"))
     assert rows(quarantine, "update_id", "outcome") == [(2, "too_low"), (3, "code_not_needed")]
 
 

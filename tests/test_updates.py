@@ -23,7 +23,8 @@ def test_the_last_published_change_wins_whenever_it_arrives(spark, tmp_path):
     assert rows(updates.upsert_rate_updates(spark, folder, tmp_path / "out"), RATE, "update_id") == merged
 
     late = {**update(4, 5, 33, code="B", places=None), "received_at": NEW_YEAR.replace(month=9)}
-    add_file(folder, "rate_updates", [late, first[0], update(5, 30, 55, code="New"), update(6, 30, None, "delete", npi=9)])
+    new_keys = [update(5, 30, 55, code="New"), update(6, 30, None, "delete", npi=9)]
+    add_file(folder, "rate_updates", [late, first[0], *new_keys])
     assert rows(updates.upsert_rate_updates(spark, folder, tmp_path / "out"), RATE, "update_id") == [*merged, (55, 5)]
     assert Warehouse(spark, tmp_path / "out").current("rates_snapshot").path.endswith("v000001")
 
@@ -47,7 +48,11 @@ def test_a_stopped_merge_goes_on_and_a_repeated_one_does_nothing(spark, small_sa
 
 
 def test_a_registry_change_replaces_the_whole_entry(spark, tmp_path):
-    changes = [registry_change(2, 5, 1, state="QB"), registry_change(1, 9, 1, state=None), registry_change(3, 1, 2, "delete")]
+    changes = [
+        registry_change(2, 5, 1, state="QB"),
+        registry_change(1, 9, 1, state=None),
+        registry_change(3, 1, 2, "delete"),
+    ]
     folder = write_inputs(tmp_path, provider_registry=map(provider, (1, 2, 3)), registry_updates=changes * 2)
     assert rows(updates.upsert_registry_updates(spark, folder), "npi_int", STATE) == [(1, None), (3, "QA")]
 
@@ -83,7 +88,13 @@ def test_a_registry_change_is_in_force_from_the_start_of_its_day_in_utc(spark, t
             registry_change(3, 20, 1, "delete"),
             registry_change(4, 10, 2),
         ],
-        rate_updates=[update(1, 9.99, 5), update(2, 10, 5), update(3, 25, 5), update(4, 9, 5, npi=2), update(5, 9, 5, npi=None)],
+        rate_updates=[
+            update(1, 9.99, 5),
+            update(2, 10, 5),
+            update(3, 25, 5),
+            update(4, 9, 5, npi=2),
+            update(5, 9, 5, npi=None),
+        ],
     )
     assert rows(updates.rate_updates_with_provider(spark, folder), "update_id", "status", "state", "change_id") == [
         (1, "registered", "QA", None),
