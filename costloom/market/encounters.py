@@ -9,6 +9,7 @@ from costloom.operators import changes, generic, quantiles
 from costloom.operators.joins import join_nulls_equal
 from costloom.operators.ordered import first_per_group
 from costloom.plans.stages import Stages
+from costloom.plans.updated_stages import UpdatedStages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources.inputs import Inputs
 
@@ -82,9 +83,8 @@ def rule_revision_impact(
 
 def generic_cost_drift(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Show which market costs the published rate changes have added, removed or moved."""
-    inputs = Inputs(spark, input_dir)
-    updated = changes.apply(inputs.rates, inputs.rate_updates, changes.RATE_FEED)
-    return _cost_changes(Stages(inputs, rules), Stages(Inputs(spark, input_dir, negotiated_rates=updated), rules))
+    before = Stages(Inputs(spark, input_dir), rules)
+    return _cost_changes(before, UpdatedStages(before))
 
 
 def _cost_changes(before: Stages, after: Stages) -> DataFrame:

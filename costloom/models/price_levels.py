@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from costloom.models.observations import global_rates
 from costloom.operators import providers
-from costloom.operators.joins import skew_tolerant
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
@@ -31,16 +30,24 @@ def tin_price_levels(spark: SparkSession, input_dir: str, *, rules: Rules = BASE
         raise ValueError("at least one sweep is needed")
     rates = global_rates(Inputs(spark, input_dir), rules).where("tin_value IS NOT NULL")
     cells = materialize(rates.groupBy("tin_value", "billing_code").agg(F.expr("avg(log_rate) AS log_rate")))
-    adjusted = cells.selectExpr("*", "0D AS tin_effect")
-    for _ in range(sweeps):
-        codes = materialize(adjusted.groupBy("billing_code").agg(F.expr("avg(log_rate - tin_effect) AS code_effect")))
-        tins = (
-            cells.join(codes, "billing_code")
-            .groupBy("tin_value")
-            .agg(F.expr("avg(log_rate - code_effect) AS tin_effect"), F.expr("count(*) AS codes"))
-        )
-        adjusted = cells.join(skew_tolerant(tins), "tin_value")
-    return tins.selectExpr("tin_value", "exp(tin_effect) AS price_level", "codes")
+    # A TIN has one cell per billing code, however many rates it has. Kept together, no sweep shuffles them.
+    by_tin = cells.repartition("tin_value").sortWithinPartitions("tin_value").persist()
+    try:
+        codes = _code_effects(by_tin.selectExpr("*", "0D AS tin_effect"))
+        for _ in range(sweeps - 1):
+            tin_effect = "avg(log_rate - code_effect) OVER (PARTITION BY tin_value) AS tin_effect"
+            codes = _code_effects(by_tin.join(codes, "billing_code").selectExpr("*", tin_effect))
+    finally:
+        by_tin.unpersist()
+    return (
+        cells.join(codes, "billing_code")
+        .groupBy("tin_value")
+        .agg(F.expr("exp(avg(log_rate - code_effect)) AS price_level"), F.expr("count(*) AS codes"))
+    )
+
+
+def _code_effects(cells: DataFrame) -> DataFrame:
+    return materialize(cells.groupBy("billing_code").agg(F.expr("avg(log_rate - tin_effect) AS code_effect")))
 
 
 def provider_price_segments(

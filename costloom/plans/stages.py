@@ -24,7 +24,7 @@ PREPARATION_INPUTS = (
 COST_INPUTS = (*PREPARATION_INPUTS, "contributing_costs")
 
 # All that costs depend on, once repeated rates have been removed.
-_COSTING_COLUMNS = (*RATE_KEY, RATE, "tin_type", "billing_code_type", "name", "entity_type_code")
+COSTING_COLUMNS = (*RATE_KEY, RATE, "tin_type", "billing_code_type", "name", "entity_type_code")
 
 
 def _stage(build: Callable[["Stages"], DataFrame], reused: bool = False) -> property:
@@ -127,7 +127,7 @@ class Stages:
     @_reused_stage
     def narrow_matches(self) -> DataFrame:
         """The matches as a table of only the columns that costs depend on."""
-        return self.matches.selectExpr(*_COSTING_COLUMNS)
+        return self.matches.selectExpr(*COSTING_COLUMNS)
 
     @_stage
     def component_checked_rates(self) -> DataFrame:

@@ -12,7 +12,8 @@ from costloom.functions.time import utc_date
 from costloom.operators import changes, individual
 from costloom.operators.changes import RATE_FEED, REGISTRY_FEED
 from costloom.plans.changing_table import ChangingTable
-from costloom.plans.stages import Stages
+from costloom.plans.stages import PREPARATION_INPUTS, Stages
+from costloom.plans.updated_stages import UpdatedStages
 from costloom.rules import BASE, Rules
 from costloom.sources import schemas
 from costloom.sources.inputs import Inputs
@@ -97,24 +98,19 @@ def refresh_provider_costs(
 ) -> DataFrame:
     """Merge the effect of both change feeds into the published provider costs, and mark each cost's change.
 
-    If no costs are published yet, those of the unchanged inputs are published first. One provider's change
-    can make or break a group for all providers, so the new costs are computed from all rates. Run again on
-    the same feeds, the job finds every cost the same.
+    If no costs are published yet, those of the unchanged inputs are published first. The rate file's matches
+    are published too, so a later refresh matches only the rates that the feeds touch. The result equals a
+    full rebuild, and run again on the same feeds, the job finds every cost the same.
     """
     table = "provider_variation_costs"
-    inputs = Inputs(spark, input_dir)
-    before = Stages(inputs, rules, output_dir, publish=[table])
-    updated = Inputs(
-        spark,
-        input_dir,
-        negotiated_rates=changes.apply(inputs.rates, inputs.rate_updates, RATE_FEED),
-        provider_registry=changes.apply(inputs.registry, inputs.registry_updates, REGISTRY_FEED),
-    )
+    inputs = Inputs(spark, input_dir).require(*PREPARATION_INPUTS, "rate_updates", "registry_updates")
+    resume_key = repr((inputs.fingerprint(*PREPARATION_INPUTS), rules))
+    before = Stages(inputs, rules, output_dir, ["narrow_matches", table], resume_key)
     warehouse = before.warehouse
     old, new = concurrently(
         spark,
         lambda: warehouse.read(table) if warehouse.current(table) else before.provider_variation_costs,
-        lambda: Stages(updated, rules).provider_variation_costs,
+        lambda: UpdatedStages(before, inputs.registry_updates).provider_variation_costs,
     )
     marked = warehouse.publish("provider_cost_changes", changes.compare(old, new, individual.KEY, VARIATION_COSTS))
     costs = (*individual.KEY, *VARIATION_COSTS)

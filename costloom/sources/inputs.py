@@ -89,6 +89,10 @@ class Inputs:
         concurrently(self.spark, *(partial(self._table, table) for table in tables))
         return self
 
+    def replacing(self, **stand_ins: DataFrame) -> "Inputs":
+        """The same inputs, with other rows in place of some tables."""
+        return Inputs(self.spark, self._folder, **(self._opened | stand_ins))
+
     def fingerprint(self, *tables: str) -> int:
         """A number that changes when a file of the stored ``tables`` is added, removed or rewritten."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

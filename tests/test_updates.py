@@ -120,3 +120,11 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tmp_
     for expected in (first, second):
         assert rows(updates.refresh_provider_costs(spark, folder, tmp_path / "out"), "npi", "med", "change") == expected
         assert_as_defined(published.read("provider_variation_costs"), "provider_variation_costs@updated_inputs", folder)
+    assert published.current("narrow_matches").path.endswith("v000001")
+
+
+def test_one_providers_change_can_remove_an_untouched_providers_cost(spark, tmp_path):
+    lines = [line("A"), line("F", side="Facility")]
+    deletion = update(1, 1, None, "delete", code="F", npi=2)
+    folder = write_market(tmp_path, [rate(10), rate(20, "F", npi=2)], lines, rate_updates=[deletion])
+    assert rows(updates.refresh_provider_costs(spark, folder), "npi", "change") == [(1, "removed"), (2, "removed")]
