@@ -11,17 +11,15 @@ from costloom.plans import full_run, generic_costs, ingest, linking, preparation
 from costloom.quality import profiles, providers, rates, specification
 from costloom.streaming import alerts, statistics, tables
 
-_MODULES = (
-    *(ingest, preparation, generic_costs, provider_costs, linking, full_run, updates),
-    *(profiles, specification, rates, providers),
-    *(services, encounters, networks, price_lists),
-    *(tables, statistics, alerts),
-    *(price_levels, estimates, specialties, anomalies, facilities),
-)
+_PLANS = (ingest, preparation, generic_costs, provider_costs, linking, full_run, updates)
+_STREAMING = (tables, statistics, alerts)
+_QUALITY = (profiles, specification, rates, providers)
+_MARKET = (services, encounters, networks, price_lists)
+_MODELS = (price_levels, estimates, specialties, anomalies, facilities)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_PLANS, *_STREAMING, *_QUALITY, *_MARKET, *_MODELS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }

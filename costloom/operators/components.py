@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costloom.columns import RATE
 from costloom.errors import IntegrityError
 from costloom.functions.rates import IS_COMPONENT, IS_GLOBAL, IS_TECHNICAL
-from costloom.operators.joins import block_count, salted_join
+from costloom.operators.joins import salted_join
 from costloom.sources.scratch import materialize
 
 PEERS = ("npi", "tin_value", "billing_code", "negotiation_arrangement", "negotiated_type")
@@ -90,23 +90,20 @@ def undercut_pairs(wholes: DataFrame, parts: DataFrame, keys: Sequence[str]) ->
 
     ``wholes`` has ``global_rate`` and ``global_places``, ``parts`` has ``component_rate`` and
     ``component_places``. The extremes at each place are found first, so only rows that belong to at least
-    one pair reach the pairing join, where a crowded place is dealt out in blocks.
+    one pair reach the pairing join.
     """
     at_place = [*keys, "place"]
     wholes = wholes.selectExpr("*", "explode(array_distinct(global_places)) AS place")
     parts = parts.selectExpr("*", "explode(array_distinct(component_places)) AS place")
+    both = wholes.unionByName(parts, allowMissingColumns=True)
     contested = materialize(
-        wholes.unionByName(parts, allowMissingColumns=True)
-        .groupBy(*at_place)
-        .agg(
-            F.expr("min(global_rate) AS cheapest"),
-            F.expr("max(component_rate) AS dearest"),
-            F.expr(block_count(wholes.sparkSession, "count(global_rate)")),
-        )
+        both.groupBy(*at_place)
+        .agg(F.expr("min(global_rate) AS cheapest"), F.expr("max(component_rate) AS dearest"))
         .where("cheapest < dearest")
     )
-    undercutting = wholes.join(contested, at_place).where("global_rate < dearest").drop("cheapest", "dearest")
-    undercut = parts.join(contested, at_place).where("component_rate > cheapest").drop("cheapest", "dearest")
+    paired = materialize(both.join(contested, at_place).where("global_rate < dearest OR component_rate > cheapest"))
+    undercutting = paired.where("global_rate IS NOT NULL").selectExpr(*wholes.columns)
+    undercut = paired.where("component_rate IS NOT NULL").selectExpr(*parts.columns)
     # Two rates may share several places; they are paired at the first.
     is_pair = "global_rate < component_rate AND place = array_min(array_intersect(global_places, component_places))"
     return salted_join(undercutting, undercut, at_place).where(is_pair).drop("place")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from costloom.operators.joins import block_count, salted_join
-from costloom.sources.scratch import materialize
+from costloom.operators.joins import salted_join
 
 _PROVIDER_GROUPS = "provider_groups: array<struct<npi: array<bigint>, tin: struct<type: {text}, value: {text}>>>"
 _PRICE = """
@@ -96,7 +95,9 @@ def flatten(parsed: DataFrame) -> DataFrame:
     priced = ("file_name", *_SERVICE, "negotiated_prices")
     own_members = _members(entries, *priced)
     mentions = entries.selectExpr(*priced, "explode(array_distinct(provider_references)) AS provider_group_id")
-    listed_members = _with_group_members(mentions, _members(_definitions(parsed), *_GROUP_ID))
+    # One large group that is mentioned often can make up most of a file.
+    group_members = _members(_definitions(parsed), *_GROUP_ID).distinct()
+    listed_members = salted_join(mentions, group_members, _GROUP_ID).drop("provider_group_id")
     prices = (
         own_members.unionByName(listed_members)
         .selectExpr("* EXCEPT (negotiated_prices)", "inline(negotiated_prices)")
@@ -136,14 +137,6 @@ def _definitions(parsed: DataFrame) -> DataFrame:
     return parsed.where("provider_reference IS NOT NULL").selectExpr("file_name", "provider_reference.*")
 
 
-def _with_group_members(mentions: DataFrame, members: DataFrame) -> DataFrame:
-    """Each mention once per member of its group. A large group that is mentioned often makes most of a file."""
-    sizes = members.groupBy(*_GROUP_ID).agg(F.expr(block_count(members.sparkSession, "count(*)")))
-    sizes = materialize(sizes.where("blocks > 1"))
-    dealt, repeated = (rows.join(sizes, _GROUP_ID, "left").fillna({"blocks": 1}) for rows in (members, mentions))
-    return salted_join(dealt.distinct(), repeated, _GROUP_ID).drop("provider_group_id")
-
-
 def _members(holders: DataFrame, *carry: str) -> DataFrame:
     """One row per provider in the ``provider_groups`` of ``holders``."""
     groups = holders.selectExpr(*carry, "inline(provider_groups)")

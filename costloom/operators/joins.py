@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.session import max_group_rows
+from costloom.sources.scratch import materialize
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,18 +32,31 @@ def skew_tolerant(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def block_count(spark: SparkSession, rows: str) -> str:
-    """The column ``blocks`` that :func:`salted_join` needs, for a key with ``rows`` rows to deal out."""
-    return f"ceil({rows} / {math.isqrt(max_group_rows(spark))}) AS blocks"
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys whose rows multiply, which Spark cannot tell from the bytes that go in.
 
-
-def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join for keys whose few rows multiply to many, which Spark cannot tell from their bytes.
-
-    Both sides have the key's number of ``blocks``. Each row of ``dealt`` goes to one block and each row of
-    ``repeated`` to all, so the blocks of a key can be joined in different tasks.
+    A key with too many pairs for one task is cut into a grid. Each left row goes to the cells of one grid row
+    and each right row to those of one column, so every pair meets in exactly one cell. Both sides are read
+    twice, and should be cheap to compute.
     """
-    in_block = [*keys, "block"]
-    left = dealt.selectExpr("* EXCEPT (blocks)", "pmod(xxhash64(*), blocks) AS block").repartition(*in_block)
-    right = repeated.selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block").repartition(*in_block)
-    return left.join(right, in_block).drop("block")
+    limit = max_group_rows(left.sparkSession)
+    cell_side = math.isqrt(limit)
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    grids = materialize(
+        sides.groupBy(*keys)
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .where(f"double(lefts) * rights > {limit}")
+        .selectExpr(*keys, f"ceil(lefts / {cell_side}) AS grid_rows", f"ceil(rights / {cell_side}) AS grid_columns")
+    )
+
+    def spread(rows: DataFrame, one: str, every: str) -> DataFrame:
+        return rows.join(grids, list(keys), "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({one}s, 1)) AS {one}",
+            f"explode(sequence(0, coalesce({every}s, 1) - 1)) AS {every}",
+        )
+
+    cell = [*keys, "grid_row", "grid_column"]
+    left_cells = spread(left, "grid_row", "grid_column").repartition(*cell)
+    right_cells = spread(right, "grid_column", "grid_row").repartition(*cell)
+    return left_cells.join(right_cells, cell).drop("grid_row", "grid_column")

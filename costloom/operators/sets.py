@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.joins import block_count, salted_join, skew_tolerant
+from costloom.operators.joins import salted_join, skew_tolerant
 from costloom.operators.ordered import with_rank
 from costloom.sources.scratch import materialize
 
@@ -85,9 +85,8 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     ranked = with_rank(shared, ["lead"], ["-holders", *_DIGEST])
 
     def prefix(role: str, share: float) -> DataFrame:
-        blocks = block_count(shared.sparkSession, "holders")
         early = ranked.where(f"rank >= {share}D * size")
-        return early.selectExpr(*_DIGEST, blocks, f"struct(size, lead) AS {role}", f"rank AS {role}_rest")
+        return early.selectExpr(*_DIGEST, f"struct(size, lead) AS {role}", f"rank AS {role}_rest")
 
     needed = f"{least / (1 + least)}D * (small.size + large.size)"
     return (

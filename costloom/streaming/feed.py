@@ -64,4 +64,8 @@ class UpdateStream:
 
     def _drain(self, name: str, writer: DataStreamWriter) -> None:
         progress = f"{self.warehouse.folder}/_progress/{name}"
-        writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,6 +1,7 @@
 """The distributed algorithms against brute force, on random rows with one crowded group."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 from statistics import fmean, pstdev
 
@@ -9,6 +10,7 @@ import pytest
 
 from costloom.operators import ordered, quantiles, sets, trimming
 from costloom.operators.graph import connected_components
+from costloom.operators.joins import salted_join
 from costloom.operators.set_cover import greedy_cover
 from tests.building import frame
 from tests.comparing import rows
@@ -75,6 +77,16 @@ def test_ranks_and_neighbours_carry_over_from_slice_to_slice(any_session):
     ]
 
 
+def test_a_salted_join_gives_each_pair_once_and_spreads_a_key_that_is_crowded_on_either_side(crowded):
+    sizes = {"both": (40, 30), "left": (300, 1), "right": (1, 300), "plain": (2, 2), "alone": (50, 0), None: (9, 9)}
+    left = frame(crowded, [(key, n // 2) for key in sizes for n in range(sizes[key][0])], "key string, a int")
+    right = frame(crowded, [(key, n // 2) for key in sizes for n in range(sizes[key][1])], "key string, b int")
+    joined = salted_join(left, right, ["key"])
+    assert rows(joined) == rows(left.join(right, "key"))
+    tasks = Counter(key for key, _ in set(rows(joined, "key", "spark_partition_id()")))
+    assert tasks == {"both": 3, "left": 3, "right": 3, "plain": 1}
+
+
 def test_trimming_repeats_until_nothing_is_removed(any_session, groups):
     def trim(values, passes=0):
         mean, reach = fmean(values), 3 * pstdev(values) + 0.001

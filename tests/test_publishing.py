@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from costloom import REVISED, cli
 from costloom.errors import MissingTableError, SchemaError
+from costloom.jobs import JOBS
 from costloom.operators import generic
 from costloom.plans import linking
 from costloom.plans.full_run import STAGE_TABLES, full_cost_run
@@ -147,6 +148,11 @@ def test_changed_inputs_are_not_taken_for_finished(spark, tmp_path):
     assert dict(rows(full_cost_run(spark, folder, tmp_path / "out")))["linked_encounter_costs"] == 1
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in listing] == []
+
+
 def test_the_command_line_publishes_a_report_under_ones_own_rules(spark, tmp_path):
     folder = write_market(tmp_path / "in", [rate(10), rate(30), rate(15, negotiated_type="derived")], [line("A")])
     own_rules = tmp_path / "strict.json"
