@@ -11,6 +11,14 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry ``name``."""
         return self._files.exists(self._new_path(self._path, name))

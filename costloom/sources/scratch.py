@@ -4,6 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _first_use = threading.Lock()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,4 +48,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that :func:`materialize` returned."""
+    return Folder(table.sparkSession, _table_paths[table]).size()
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so a loop can release its last state without asking where it came from.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            Folder(table.sparkSession, path).remove()
