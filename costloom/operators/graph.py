@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costloom.operators.joins import skew_tolerant
 from costloom.session import max_group_rows
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two bigint columns without nulls. A root has no row of its own.
     """
-    links = edges.toDF("node", "root").where("node != root")
+    links = stars = edges.toDF("node", "root").where("node != root")
     while True:
         # Which stars a task builds depends on the order of its rows, so they are stored before any shuffle:
         # a retried task must not mix its stars with those of the first attempt.
-        links = materialize(_join_within_tasks(links.hint("rebalance", "root"))).distinct()
+        earlier, stars = stars, materialize(_join_within_tasks(links.hint("rebalance", "root")))
+        release(earlier)
+        links = stars.distinct()
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
