@@ -2,9 +2,9 @@
 
 Two models that are fitted apart disagree by chance on every rare expression, and over a whole text that noise
 drowns the few words that matter. So an n-gram keeps its class counts only if it is *telling*: seen after
-clearly more different words in one class than in the other. All other n-grams pool their counts, and both
-classes back off to one continuation distribution. Copies of a text add no new preceding words, so they make
-nothing telling.
+clearly more different words in toxic texts than their share would explain. All other n-grams pool their counts,
+and both classes back off to one continuation distribution. Copies of a text add no new preceding words, so they
+make nothing telling. Nor is a language or topic taken for harmless because no toxic example came from it.
 
 Arrays of counts and probabilities have one column for each class: ordinary, then toxic.
 """
@@ -20,10 +20,13 @@ from costloom.llm.batches import bounds_of, from_bytes, hash_strings, row_sums,
 
 _DISCOUNT = 0.75
 
+# Most of a toxic text is ordinary language, so the toxic model has this weight and the ordinary one the rest.
+_ADAPTATION = 0.5
+
 # A longer word is two tokens, its stem and its ending, so that its inflections share their evidence.
 _STEM_LENGTH = 5
 
-# An n-gram is telling if a G-test at the 1% level finds its odds more than this many times those expected.
+# An n-gram is telling if a G-test at the 1% level finds its toxic odds more than this many times those expected.
 _TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
 
 # The token before a text's first.
@@ -50,7 +53,7 @@ class Models(NamedTuple):
         """Each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
         tokens, bounds = tokenize(texts)
         ordinary, toxic = self.probabilities(_previous(tokens, bounds), tokens).T
-        return pa.array(row_sums(np.log(toxic / ordinary), bounds) / np.maximum(np.diff(bounds), 1))
+        return pa.array(row_sums(np.log1p(_ADAPTATION * (toxic / ordinary - 1)), bounds) / np.maximum(np.diff(bounds), 1))
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,32 +80,31 @@ def count_bigrams(texts: pa.Array) -> dict[str, np.ndarray]:
 def estimate(tokens: pd.DataFrame, bigrams: pd.DataFrame, continuations: int) -> Models:
     """Estimate the models from the counts of the n-grams that they are to hold. The rest go to the backoff.
 
-    ``tokens`` has each ``token``'s continuation counts ``ordinary`` and ``toxic``, and how often it is
-    ``followed``. ``bigrams`` has each ``bigram``'s counts under the same two names, and ``ordinary_lefts`` and
-    ``toxic_lefts``. ``continuations`` is the sum of all continuation counts, listed or not.
+    ``tokens`` has each ``token``'s continuation counts ``ordinary`` and ``toxic``, and how often another token
+    followed it in each class. ``bigrams`` has each ``bigram``'s counts under the same two names, and its ``lefts``
+    in each class. ``continuations`` is the sum of all continuation counts, listed or not.
     """
     token_index = pd.Index(tokens["token"])
     seen = tokens[["ordinary", "toxic"]].to_numpy(float)
     share = (seen.sum(axis=0) + 1) / (seen.sum() + 2)
-    is_telling = _is_telling(seen, share)
+    followed = tokens[["ordinary_followed", "toxic_followed"]].to_numpy(float)
+    is_telling = _is_telling(followed, seen, share)
     known = np.maximum(seen.sum(axis=1) - _DISCOUNT, 0) / (continuations + 1)
     shared = np.append(known, 1 - known.sum())[:, None]
-    own, freed = _interpolate(seen, is_telling, share, np.zeros(len(seen), int), np.array([continuations + 1]))
+    own, freed = _interpolate(seen, is_telling, share[None], np.zeros(len(seen), int), np.array([continuations + 1]))
     continuation = np.vstack([own, [0, 0]]) + freed * shared
 
     bigrams = bigrams[token_index.get_indexer(bigrams["bigram"].to_numpy() >> 32) >= 0]
     first, last = (token_index.get_indexer(half) for half in np.divmod(bigrams["bigram"].to_numpy(), 1 << 32))
     lefts = np.bitwise_count(bigrams[["ordinary_lefts", "toxic_lefts"]].to_numpy().astype(np.uint64))
-    # Linear counting. A set that is nearly full no longer tells how many tokens went into it.
+    # Linear counting estimates how many tokens went into a set of bits.
     varieties = -64 * np.log1p(-lefts.astype(float) / 64.5)
-    tells_itself = _is_telling(varieties, share) & (lefts.min(axis=1) < 48)
-    discounted, backoff = _interpolate(
-        bigrams[["ordinary", "toxic"]].to_numpy(float),
-        tells_itself | np.append(is_telling, False)[last],
-        share,
-        first,
-        tokens["followed"].to_numpy(),
-    )
+    counts = bigrams[["ordinary", "toxic"]].to_numpy(float)
+    # What a telling token has told is not told again by the token after it.
+    context_share = np.where(is_telling[:, None], (seen + share) / (seen.sum(axis=1, keepdims=True) + 1), share)
+    ends_telling = np.append(is_telling, False)[last] & ~is_telling[first]
+    tells = ends_telling | _is_telling(counts, varieties, context_share[first])
+    discounted, backoff = _interpolate(counts, tells, context_share, first, followed.sum(axis=1))
     return Models(
         token_index,
         continuation,
@@ -118,15 +120,14 @@ def _previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before[:-1]
 
 
-def _is_telling(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
-    totals = counts.sum(axis=1, keepdims=True)
-    is_telling = np.zeros(len(counts), bool)
-    for favoured in (0, 1):
-        odds = np.where(np.arange(2) == favoured, _TELLING_ODDS, 1) * share
-        expected = totals * odds / odds.sum()
-        ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
-        is_telling |= (ratios[:, favoured] > 1) & (2 * (counts * np.log(ratios)).sum(axis=1) > _G_AT_ONE_PERCENT)
-    return is_telling
+def _is_telling(counts: np.ndarray, varieties: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Both the plain counts and the numbers of different preceding tokens must lean to the toxic side."""
+    odds = share * [1, _TELLING_ODDS]
+    bar = odds / odds.sum(axis=-1, keepdims=True)
+    expected = varieties.sum(axis=1, keepdims=True) * bar
+    ratios = np.divide(varieties, expected, out=np.ones_like(varieties), where=varieties > 0)
+    is_significant = 2 * (varieties * np.log(ratios)).sum(axis=1) > _G_AT_ONE_PERCENT
+    return is_significant & (ratios[:, 1] > 1) & (counts[:, 1] > counts.sum(axis=1) * bar[..., 1])
 
 
 def _interpolate(
@@ -139,6 +140,6 @@ def _interpolate(
 
     own = by_context(counts * is_telling[:, None])
     totals = own + share * (context_totals - own.sum(axis=1) + 1)[:, None]
-    pooled = share * (counts.sum(axis=1, keepdims=True) - _DISCOUNT)
+    pooled = share[context] * (counts.sum(axis=1, keepdims=True) - _DISCOUNT)
     discounted = np.maximum(np.where(is_telling[:, None], counts - _DISCOUNT, pooled), 0) / totals[context]
     return discounted, 1 - by_context(discounted)

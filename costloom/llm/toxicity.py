@@ -2,10 +2,11 @@
 
 Spark counts the n-grams of the labelled texts. The most frequent ones make a model of bounded size (see
 ``kneser_ney``), which is sent to the executors, so that scoring shuffles nothing. A text's score rises with
-its toxic less its ordinary log-likelihood per token, on a curve that is fitted to texts left out of the counts.
+its toxic less its ordinary log-likelihood per token, on a curve fitted to texts that a trial model has not seen.
 """
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from costloom.sources.scratch import materialize, release
 # Log-ratios per token beyond this many nats are compressed, so that extreme texts do not flatten the curve.
 _LINEAR_RANGE = 0.02
 
-# One labelled text in so many is left out of the counts and used to fit the curve.
+# One labelled text in so many is left out of the trial model and used to fit the curve.
 _CALIBRATION_FOLDS = 5
 
 
@@ -45,13 +46,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     chosen = materialize(bounded_sample(known.agg(F.expr("max(boolean(toxic)) AS toxic")), "doc_id", max_labelled))
     labelled = docs.select("doc_id", text_of().alias("text")).join(broadcast_if_small(chosen), "doc_id")
-    # The fold follows from the text, so that no copy of a calibration text is counted.
+    # The fold follows from the text, so that no copy of a calibration text is in the trial model.
     calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
 
-    models = _count_and_estimate(labelled.where(~calibrates).select("text", "toxic"), max_ngrams)
-    outcomes = labelled.where(calibrates).select(_evidence(docs, models).alias("evidence"), "toxic").toArrow()
-    release(chosen)
-    return ToxicityModel(models, *_logistic_curve(outcomes["evidence"].to_numpy(), outcomes["toxic"].to_numpy()))
+    bigrams = materialize(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
+    trial, final = (_estimate(bigrams.select("bigram", f"{part}.*"), max_ngrams) for part in ("trial", "final"))
+    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").toArrow()
+    release(chosen, bigrams)
+    return ToxicityModel(final, *_logistic_curve(outcomes["evidence"].to_numpy(), outcomes["toxic"].to_numpy()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -70,38 +72,48 @@ def _evidence(docs: DataFrame, models: Models) -> Column:
     return F.asinh(log_ratio(text_of()) / _LINEAR_RANGE)
 
 
-def _count_and_estimate(labelled: DataFrame, max_ngrams: int) -> Models:
+def _count(labelled: DataFrame) -> DataFrame:
+    """Each ``bigram``'s counts by class: ``final`` from all texts, and ``trial`` without the calibration texts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for is_toxic in (False, True):
-                for texts in portions(batch["text"].filter(pc.equal(batch["toxic"], is_toxic))):
-                    counts = count_bigrams(texts)
-                    yield pa.record_batch(counts | {"is_toxic": np.full(len(counts["bigram"]), is_toxic)})
-
-    bigrams = materialize(
-        labelled.mapInArrow(count, "bigram bigint, count bigint, lefts bigint, is_toxic boolean")
-        .groupBy("bigram")
-        .agg(
-            F.expr("sum(if(is_toxic, 0, count)) AS ordinary"),
-            F.expr("sum(if(is_toxic, count, 0)) AS toxic"),
-            F.expr("bit_or(if(is_toxic, 0, lefts)) AS ordinary_lefts"),
-            F.expr("bit_or(if(is_toxic, lefts, 0)) AS toxic_lefts"),
+            for is_toxic, calibrates in product((False, True), repeat=2):
+                alike = pc.and_(pc.equal(batch["toxic"], is_toxic), pc.equal(batch["calibrates"], calibrates))
+                for counts in map(count_bigrams, portions(batch["text"].filter(alike))):
+                    rows = len(counts["bigram"])
+                    kind = {"is_toxic": pa.repeat(is_toxic, rows), "calibrates": pa.repeat(calibrates, rows)}
+                    yield pa.record_batch(counts | kind)
+
+    def by_class(texts: str) -> Column:
+        return F.struct(
+            F.expr(f"sum(if({texts} AND NOT is_toxic, count, 0)) AS ordinary"),
+            F.expr(f"sum(if({texts} AND is_toxic, count, 0)) AS toxic"),
+            F.expr(f"bit_or(if({texts} AND NOT is_toxic, lefts, 0)) AS ordinary_lefts"),
+            F.expr(f"bit_or(if({texts} AND is_toxic, lefts, 0)) AS toxic_lefts"),
         )
-    )
-    roles = bigrams.selectExpr(
+
+    schema = "bigram bigint, count bigint, lefts bigint, is_toxic boolean, calibrates boolean"
+    # Each portion's counts are combined already, and narrower than the aggregate's partial rows would be.
+    counted = labelled.mapInArrow(count, schema).repartition("bigram")
+    return counted.groupBy("bigram").agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
+
+
+def _estimate(bigrams: DataFrame, max_ngrams: int) -> Models:
+    seen = bigrams.withColumn("count", F.expr("ordinary + toxic")).where("count > 0")
+    roles = seen.selectExpr(
         """stack(2,
-            bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L,
-            bigram DIV 4294967296, 0, 0, ordinary + toxic
-        ) AS (token, ordinary, toxic, followed)"""
+            bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
+            bigram DIV 4294967296, 0, 0, ordinary, toxic
+        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)"""
     )
     tokens = materialize(roles.groupBy("token").agg(*(F.sum(name).alias(name) for name in roles.columns[1:])))
-    repeated = bigrams.withColumn("count", F.expr("ordinary + toxic")).where("count > 2")
+    frequency = F.expr("ordinary + toxic + ordinary_followed + toxic_followed")
     models = estimate(
-        tokens.orderBy(F.expr("followed + ordinary + toxic").desc(), "token").limit(max_ngrams).toArrow().to_pandas(),
-        repeated.orderBy(F.desc("count"), "bigram").limit(max_ngrams).toArrow().to_pandas(),
+        tokens.orderBy(frequency.desc(), "token").limit(max_ngrams).toArrow().to_pandas(),
+        seen.where("count > 2").orderBy(F.desc("count"), "bigram").limit(max_ngrams).toArrow().to_pandas(),
         tokens.selectExpr("coalesce(sum(ordinary + toxic), 0)").first()[0],
     )
-    release(bigrams, tokens)
+    release(tokens)
     return models
 
 
