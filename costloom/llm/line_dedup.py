@@ -143,12 +143,13 @@ class LineIndex:
         return joined.withColumns(changed).drop(*(F.col(f"drops.{name}") for name in drops.columns))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        """One entry for each hash. A group has at most one row from each run."""
+        """One entry for each hash. A group has at most ``min_docs`` rows from each run."""
         if not runs:
             return self._spark.createDataFrame([], _RUN_SCHEMA)
-        holders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders"))), asc=False)
-        entries = reduce(DataFrame.union, map(self._read, runs))
-        return entries.groupBy("line_hash").agg(F.slice(holders, 1, self._min_docs).alias("holders"))
+        # Spark 4.1 unites equal buckets only of row-wise inputs; of bare scans it claims to, and groups them apart.
+        held = (self._read(run).selectExpr("line_hash", "explode(holders) AS id") for run in runs)
+        holders = F.slice(F.sort_array(F.collect_set("id"), asc=False), 1, self._min_docs)
+        return reduce(DataFrame.union, held).groupBy("line_hash").agg(holders.alias("holders"))
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(level, f"run_{uuid.uuid4().hex}")
