@@ -23,7 +23,10 @@ def shared_price_lists(spark: SparkSession, input_dir: str, *, rules: Rules = BA
 def similar_price_lists(
     spark: SparkSession, input_dir: str, *, rules: Rules = BASE, threshold: float = 0.5
 ) -> DataFrame:
-    """Find every pair of TINs that have at least ``threshold`` of their combined prices in common."""
+    """Find the pairs of TINs that have at least ``threshold`` of their combined prices in common.
+
+    Of the pairs of unequal lists that share only very widespread prices, at most one in 200 is expected to be missed.
+    """
     usable = Inputs(spark, input_dir).usable_rates(rules).where("tin_value IS NOT NULL")
     pairs = sets.similar_pairs(usable, "tin_value", _PRICE, threshold)
     return pairs.toDF("tin_a", "tin_b", "shared_prices", "similarity")

@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 
 from costloom.operators.joins import join_nulls_equal
 from costloom.session import max_group_rows
-from costloom.sources.scratch import materialize
-
-# A table that takes no more than this many bytes per row of the size limit is not searched for large groups.
-_BYTES_PER_ROW = 8
+from costloom.sources.scratch import materialize, release
 
 # A group at the size limit is expected to put this many rows into the sample.
 _SAMPLED_AT_LIMIT = 100
 
-# A group that is not among this many largest holds less than one part in so many of all rows.
-_MOST_LARGE_GROUPS = 20_000
-
 
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
@@ -32,20 +26,19 @@ def split_large_groups(
 
     Group sizes are estimated from a sample, at the cost of one pass over the keys of ``rows``, or of the
     ``source`` table that they derive from. The estimate only chooses a whole group's route; every row is in
-    exactly one of the two parts.
+    exactly one of the two parts. The large groups stay in a table, so there may be any number of them.
     """
     source = rows if source is None else source
     limit = max_group_rows(rows.sparkSession)
-    if _estimated_bytes(source) <= limit * _BYTES_PER_ROW:
-        return rows, None
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = source.sample(fraction, seed=0).selectExpr(f"{group} AS group_hash").groupBy("group_hash").count()
-    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(_MOST_LARGE_GROUPS)
-    if not largest:
+    sizes = source.sample(fraction, seed=0).selectExpr(f"{group} AS large_group").groupBy("large_group").count()
+    large = materialize(sizes.where(f"count > {limit * fraction}").drop("count"))
+    if large.isEmpty():
+        release(large)
         return rows, None
-    is_large = f"{group} IN ({', '.join(f'{size.group_hash}L' for size in largest)})"
-    return rows.where(f"NOT {is_large}"), rows.where(is_large)
+    is_large = F.expr(f"{group} = large_group")
+    return rows.join(large, is_large, "left_anti"), rows.join(large, is_large, "left_semi")
 
 
 def rank_in_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
@@ -117,11 +110,6 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return ranked.where(f"rank <= {count}")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself decides on broadcasts; for a stored table it follows from the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.ordered import first_per_group
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, release
 
 
 def greedy_cover(offers: DataFrame, shortlist: int = 900) -> DataFrame:
@@ -31,7 +31,9 @@ def greedy_cover(offers: DataFrame, shortlist: int = 900) -> DataFrame:
             break
         taken = unfinished.groupBy("region").agg(F.expr("flatten(collect_list(items)) AS taken"))
         rest = remaining.join(taken, "region").selectExpr("region", "owner", "array_except(items, taken) AS items")
-        remaining = materialize(_distinct_offers(rest))
+        earlier, remaining = remaining, materialize(_distinct_offers(rest))
+        release(earlier)
+    release(remaining)
     in_order = "OVER (PARTITION BY region ORDER BY size(items) DESC, owner)"
     return reduce(DataFrame.unionByName, passes).selectExpr(
         "region",

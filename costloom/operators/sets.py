@@ -4,6 +4,7 @@ Items are known by a 128-bit digest, and a set by its size and the exclusive or
 set is ever gathered in one place.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,12 @@ _DIGEST = ["digest_high", "digest_low"]
 # Rounding must never make a filter stricter than the threshold.
 _SLACK = 1e-9
 
+# An item with more holders than this is popular: its holders are not paired through it.
+_MOST_HOLDERS = 128
+
+# The chance that min-hashing misses a pair of just the threshold's similarity. It falls fast above that.
+_MISS_CHANCE = 0.005
+
 
 def equal_sets(rows: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
     """Each ``owner`` with its set's ``size``, number of ``owners`` and first owner, the ``lead``."""
@@ -25,12 +32,13 @@ def equal_sets(rows: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
 
 
 def similar_pairs(rows: DataFrame, owner: str, item: Sequence[str], threshold: float) -> DataFrame:
-    """All pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
+    """The pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     The result has ``owner_a``, which is below ``owner_b``, the number of ``shared`` items and the
-    ``similarity``. Equal sets are compared once, through their lead. Candidates come from prefix filtering
-    (Xiao et al., 2008): similar sets must meet among their rarest items, so an item that many sets hold
-    does not pair them all.
+    ``similarity``, both exact. Equal sets are compared once, through their lead. Candidates come from prefix
+    filtering (Xiao et al., 2008): similar sets must meet among their rarest items. Sets whose rarest items are
+    still popular, as under a common fee schedule, meet by bands of min-hashes instead. So only a pair of unequal
+    sets that shares nothing but popular items can be missed, with a chance of at most 0.5%.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -42,7 +50,7 @@ def similar_pairs(rows: DataFrame, owner: str, item: Sequence[str], threshold: f
     common = lead_members.groupBy(*_DIGEST).agg(F.expr("count(*) AS holders")).where("holders > 1")
     shared = materialize(lead_members.join(materialize(common), _DIGEST))
     overlaps = (
-        _candidates(shared, threshold)
+        _candidates(lead_members, shared, threshold)
         .join(shared.selectExpr("lead AS small", *_DIGEST), "small")
         .join(shared.selectExpr("lead AS large", *_DIGEST), ["large", *_DIGEST])
         .groupBy("small", "large", "both_sizes")
@@ -78,20 +86,44 @@ def _with_leads(members: DataFrame) -> DataFrame:
     return sets.join(skew_tolerant(leads), ["size", *_DIGEST]).selectExpr("owner", "size", "owners", "lead")
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` set that meet early enough to reach the threshold."""
+def _candidates(members: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` set that are worth comparing item by item."""
     least = threshold - _SLACK
     # Ranked from the commonest item, an item's rank is the most that its set can share from there on.
-    ranked = with_rank(shared, ["lead"], ["-holders", *_DIGEST])
+    prefixes = materialize(with_rank(shared, ["lead"], ["-holders", *_DIGEST]).where(f"rank >= {least}D * size"))
 
-    def prefix(role: str, share: float) -> DataFrame:
-        early = ranked.where(f"rank >= {share}D * size")
+    def rare(role: str, share: float) -> DataFrame:
+        early = prefixes.where(f"rank >= {share}D * size AND holders <= {_MOST_HOLDERS}")
         return early.selectExpr(*_DIGEST, f"struct(size, lead) AS {role}", f"rank AS {role}_rest")
 
-    needed = f"{least / (1 + least)}D * (small.size + large.size)"
+    pairs = (
+        salted_join(rare("large", least), rare("small", 2 * least / (1 + least)), _DIGEST)
+        .where(f"least(small_rest, large_rest) >= {least / (1 + least)}D * (small.size + large.size)")
+        .select("small", "large")
+    )
+    popular = prefixes.where(f"holders > {_MOST_HOLDERS}").select("lead").distinct()
+    if threshold < 1 and (count := popular.count()) > 1:
+        pairs = pairs.unionByName(_band_mates(members.join(popular, "lead", "left_semi"), count, threshold))
     return (
-        salted_join(prefix("large", least), prefix("small", 2 * least / (1 + least)), _DIGEST)
-        .where(f"small < large AND least(small_rest, large_rest) >= {needed}")
+        pairs.where(f"small < large AND small.size >= {least}D * large.size")
         .selectExpr("small.lead AS small", "large.lead AS large", "small.size + large.size AS both_sizes")
         .distinct()
     )
+
+
+def _band_mates(members: DataFrame, sets: int, threshold: float) -> DataFrame:
+    """The pairs of sets that agree on a whole band of min-hashes (Indyk and Motwani, 1998).
+
+    The more ``sets`` there are, the longer a band is, so that chance pairs become a smaller share of all.
+    """
+    length = min(math.ceil(math.log(sets) / -2 / math.log(threshold)), 32)
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(threshold**length)))
+    minima = ", ".join(f"min(xxhash64(drawn, {number}))" for number in range(length))
+    keys = materialize(
+        members.selectExpr("size", "lead", _DIGEST[0], f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("*", f"xxhash64(band, {_DIGEST[0]}) AS drawn")
+        .groupBy("lead", "size", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS key"))
+        .selectExpr("key", "struct(size, lead) AS set")
+    )
+    return salted_join(keys.toDF("key", "small"), keys.toDF("key", "large"), ["key"]).drop("key")

@@ -2,16 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import join_nulls_equal
-from costloom.operators.ordered import split_large_groups
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, release
 
 
 def trim(rows: DataFrame, keys: Sequence[str], value: str, deviations: float, margin: float) -> DataFrame:
@@ -19,37 +15,14 @@ def trim(rows: DataFrame, keys: Sequence[str], value: str, deviations: float, ma
 
     Each pass removes the values that lie further from the mean of those still there than ``deviations``
     population standard deviations plus ``margin``. ``rounds`` counts the passes that removed any.
+
+    What is left of a group is always an interval. So a pass is one aggregation over the distinct values of the
+    groups that are still unsettled, whatever their size.
     """
     if deviations < 1 or margin <= 0:
         raise ValueError("with less than one deviation, or no margin, a group could lose all its values")
-    ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), keys)
-    trimmed = _trim_in_task(ordinary, keys, deviations, margin)
-    return trimmed if large is None else trimmed.unionByName(_trim_by_passes(large, keys, deviations, margin))
-
-
-def _trim_in_task(rows: DataFrame, keys: Sequence[str], deviations: float, margin: float) -> DataFrame:
-    """For groups of a checked size: all passes at once, on an array of the group's values."""
-
-    def settle(values: np.ndarray) -> tuple:
-        kept = values
-        for passes in count():
-            near = np.abs(kept - kept.mean()) <= deviations * kept.std() + margin
-            if near.all():
-                return passes, len(kept), len(values) - len(kept), kept.min(), kept.max(), kept.mean()
-            kept = kept[near]
-
-    @F.pandas_udf("rounds int, kept bigint, removed bigint, min double, max double, avg double")
-    def settle_each(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(settle, groups), columns=["rounds", "kept", "removed", "min", "max", "avg"])
-
-    groups = rows.groupBy(*keys).agg(F.expr("sort_array(collect_list(value)) AS sorted_values"))
-    return groups.select(*keys, settle_each("sorted_values").alias("result")).selectExpr(*keys, "result.*")
-
-
-def _trim_by_passes(rows: DataFrame, keys: Sequence[str], deviations: float, margin: float) -> DataFrame:
-    """For groups of any size: one aggregation per pass. What is left of a group is always an interval."""
-    values = materialize(rows.groupBy(*keys, "value").agg(F.expr("count(*) AS copies")))
-    intervals = materialize(
+    values = materialize(rows.groupBy(*keys, F.expr(f"{value} AS value")).agg(F.expr("count(*) AS copies")))
+    intervals = whole_ranges = materialize(
         values.groupBy(*keys).agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
@@ -61,7 +34,7 @@ def _trim_by_passes(rows: DataFrame, keys: Sequence[str], deviations: float, mar
     shift = "(sum((value - center) * copies) / sum(copies))"
     deviation = f"sqrt(greatest(0D, sum(pow(value - center, 2) * copies) / sum(copies) - pow({shift}, 2)))"
     settled = []
-    while not intervals.isEmpty():
+    while not settled or not intervals.isEmpty():
         inside = join_nulls_equal(values, intervals, keys).where("value BETWEEN low AND high")
         described = inside.groupBy(*keys, "total", "center").agg(
             F.expr("sum(copies) AS kept"),
@@ -80,4 +53,5 @@ def _trim_by_passes(rows: DataFrame, keys: Sequence[str], deviations: float, mar
             )
         )
         intervals = narrowed.where(f"NOT {is_settled}").selectExpr(*keys, "low", "high", "avg AS center", "total")
+    release(values, whole_ranges)
     return reduce(DataFrame.unionByName, settled)

@@ -41,6 +41,17 @@ def test_only_large_groups_take_the_sliced_route(crowded, groups):
     assert ordinary.count() == 13
 
 
+def test_a_large_group_is_found_however_small_its_file_is(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("if(id < 9, 'rare', 'hot') AS key").write.parquet(str(tmp_path / "rows"))
+    ordinary, large = ordered.split_large_groups(spark.read.parquet(str(tmp_path / "rows")), ["key"])
+    assert (ordinary.count(), large.count()) == (9, 1_999_991)
+
+
+def test_there_may_be_any_number_of_large_groups(crowded):
+    ordinary, large = ordered.split_large_groups(crowded.range(25_000 * 41 + 7).selectExpr("id DIV 41 AS key"), ["key"])
+    assert (ordinary.count(), large.count()) == (7, 25_000 * 41)
+
+
 def test_quantiles_are_exact(any_session, groups):
     summary = quantiles.summarize(as_frame(any_session, groups), ["key"], "x", SHARES)
     assert {key: tuple(found) for key, *found in summary.collect()} == {
@@ -151,6 +162,23 @@ def test_no_similar_pair_is_missed(any_session, threshold):
     assert rows(sets.similar_pairs(members, "holder", ["x"], threshold)) == expected
 
 
+def test_sets_drawn_from_one_schedule_are_not_all_compared(spark, monkeypatch):
+    chance = random.Random(8)
+    owned = {f"o{number:04d}": set(chance.sample(range(200), 60)) for number in range(900)}
+    for number in range(100):
+        original = owned[f"o{number:04d}"]
+        others = sorted(set(range(200)) - original)
+        owned[f"p{number:04d}"] = {*chance.sample(sorted(original), 40), *chance.sample(others, 20)}
+    members = frame(spark, [(owner, item) for owner in owned for item in owned[owner]], "holder string, x int")
+
+    counted, candidates = [], sets._candidates
+    monkeypatch.setattr(sets, "_candidates", lambda *given: counted.append(candidates(*given)) or counted[0])
+    found = set(rows(sets.similar_pairs(members, "holder", ["x"], 0.5), "owner_a", "owner_b"))
+    expected = {(a, b) for a, b in combinations(sorted(owned), 2) if len(owned[a] & owned[b]) >= 40}
+    assert found <= expected and len(found) >= 0.97 * len(expected) >= 97
+    assert counted[0].count() < 0.05 * len(owned) ** 2 / 2
+
+
 def test_sets_differ_by_where_a_null_or_a_list_boundary_is_but_not_by_repeats(spark):
     items = [(["a"], None), (None, ["a"]), (["a"], []), ([], ["a"]), (["a", None], []), (["a"], [None])]
     given = [(number, *item) for number, item in enumerate(items)] + [(9, *items[0])] * 2
