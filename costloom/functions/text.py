@@ -24,8 +24,8 @@ def place_name(column: str) -> str:
 
 
 def folder_name(column: str) -> str:
-    """A text as the name of a partition folder; its digest if it could be too long for one once escaped."""
-    return f"if(octet_length({column}) <= 80, {column}, md5({column}))"
+    """A text of any length as the name of a partition folder: a readable stem, and a digest that keeps it apart."""
+    return f"left(regexp_replace({column}, '[^A-Za-z0-9]+', '_'), 40) || '-' || left(md5({column}), 16)"
 
 
 def plain_words(column: str) -> str:

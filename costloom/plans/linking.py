@@ -113,7 +113,7 @@ def provider_price_sheets(
     """Export each provider's prices as one JSON document, in a folder per state, for a comparison service.
 
     A sheet has at most one price per variation of the specification. Providers without a state go to the
-    folder ``region=unknown``, which no upper-case state can collide with.
+    folder ``region=unknown``, which no state's folder can collide with.
     """
     stages = Stages(Inputs(spark, input_dir), rules, output_dir)
     price = "struct(encounter_variation_code AS variation, price, price_low, price_high)"

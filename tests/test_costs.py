@@ -1,6 +1,7 @@
 """Costs of a market small enough to work out by hand."""
 
 import json
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -139,7 +140,8 @@ def test_each_way_of_billing_is_linked(base):
 def test_price_sheets_are_json_documents_in_a_folder_per_state(spark, market, tmp_path):
     linking.provider_price_sheets(spark, market, tmp_path)
     export = Path(Warehouse(spark, tmp_path / "base").current("provider_price_sheets").path)
-    assert sorted(folder.name for folder in export.glob("region=*")) == ["region=QA", "region=unknown"]
+    regions = sorted(folder.name for folder in export.glob("region=*"))
+    assert regions == [f"region=QA-{md5(b'QA').hexdigest()[:16]}", "region=unknown"]
     (sheet,) = (export / "region=unknown").glob("*.json")
     assert json.loads(sheet.read_text(encoding="utf-8")) == {
         "npi": 2,
