@@ -55,10 +55,12 @@ def parse(documents: DataFrame) -> DataFrame:
     """Read each payload into the column named after its kind. Only an unreadable one keeps its ``payload``.
 
     Spark's JSON reader forgives two faults that matter here. It ignores whatever follows the first value,
-    so the payload is wrapped in an object whose last field must be reached. And it reads any value as text,
-    so text fields are read as variants and their types checked.
+    so the payload is wrapped in an object whose last field must be reached, and in a list whose only element
+    it must be: nothing but a single value fits both. And it reads any value as text, so text fields are read
+    as variants and their types checked.
     """
-    wrapped = """concat('{"content":', payload, ',"ended":true}')"""
+    is_one_element = "json_array_length(concat('[', payload, ']')) = 1"
+    wrapped = f"""if({is_one_element}, concat('{{"content":', payload, ',"ended":true}}'), NULL)"""
     attempts, contents = {}, {}
     for kind, layout in _PAYLOADS.items():
         loose = layout.format(text="variant")
@@ -95,9 +97,9 @@ def flatten(parsed: DataFrame) -> DataFrame:
     priced = ("file_name", *_SERVICE, "negotiated_prices")
     own_members = _members(entries, *priced)
     mentions = entries.selectExpr(*priced, "explode(array_distinct(provider_references)) AS provider_group_id")
-    # One large group that is mentioned often can make up most of a file.
+    # One large group that is mentioned often can make up most of a file. Repeats go first, or they would multiply.
     group_members = _members(_definitions(parsed), *_GROUP_ID).distinct()
-    listed_members = salted_join(mentions, group_members, _GROUP_ID).drop("provider_group_id")
+    listed_members = salted_join(mentions.distinct(), group_members, _GROUP_ID).drop("provider_group_id")
     prices = (
         own_members.unionByName(listed_members)
         .selectExpr("* EXCEPT (negotiated_prices)", "inline(negotiated_prices)")

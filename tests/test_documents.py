@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+from costloom.operators import documents as flattening
 from costloom.plans.ingest import flatten_rate_documents
 from costloom.sources.warehouse import Warehouse
 from tests.building import write_inputs
@@ -69,12 +70,21 @@ def test_prices_on_the_same_terms_share_a_row(spark, tmp_path):
     assert rows(flat, *shown) == [([""], None, [3, 7.5], 7.5), (["26"], ["11", None], [2], 2)]
 
 
+def test_copies_of_a_document_add_no_pairs_to_the_join(spark, tmp_path, monkeypatch):
+    joined, join = [], flattening.salted_join
+    monkeypatch.setattr(flattening, "salted_join", lambda *sides: joined.append(join(*sides)) or joined[0])
+    copies = [service({"negotiated_rate": 5}, provider_references=[1])] * 50_000
+    assert flatten(spark, tmp_path, [definition(1, group(*range(100))), *copies]).count() == 100
+    assert joined[0].count() == 100
+
+
 def test_unreadable_payloads_give_nothing_and_are_quarantined(spark, tmp_path):
     price, providers = {"negotiated_rate": 5}, [group(10)]
     sound = service(price, provider_groups=providers)
     text = sound["payload"]
     # Payloads corrupted on purpose for this test.
     broken = [None, "", "null", "7", text[:-1], text + " and more", text + "}", f"[{text}]", text.replace('"', "'")]
+    broken += [text + ',"x":1', text + ',"ended":true} junk', 'null,"content":' + text, text + "],[1", f"{text},{text}"]
     mistyped = [
         service(price, provider_groups=providers, code=99213),
         service(price, {"negotiated_rate": "5"}, provider_groups=providers),
