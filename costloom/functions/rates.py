@@ -45,6 +45,12 @@ def is_usable(rules: Rules) -> Column:
     return reduce(and_, map(F.expr, _cleaning_tests(rules).values()))
 
 
+def is_dollar_rate(rules: Rules) -> Column:
+    """Whether a row's kind of agreement calls for a price in dollars, whatever amount it holds."""
+    tests = _cleaning_tests(rules)
+    return F.expr(tests["arrangement"]) & F.expr(tests["negotiated_type"])
+
+
 def cleaning_outcome(rules: Rules) -> str:
     """The name of the first cleaning test that a rate fails, or ``ACCEPTED``."""
     failures = (f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in _cleaning_tests(rules).items())

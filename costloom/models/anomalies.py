@@ -1,11 +1,13 @@
-"""Finding the wrong rates that pass cleaning."""
+"""Finding the wrong amounts among dollar rates."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import RATE, RATE_KEY, TAXONOMY_COLUMNS
+from costloom.functions.rates import is_dollar_rate
 from costloom.models.effects import EffectsModel, Step
 from costloom.models.observations import with_features
+from costloom.operators.joins import join_nulls_equal
 from costloom.operators.ordered import rank_in_slices
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
@@ -28,34 +30,57 @@ _LEAST_DEVIATION = 0.05
 # An amount is a filler if most of its uses are suspect, and these span at least this many billing codes.
 _FILLER_CODES = 5
 
+# For its score, an amount of nothing or less counts as a tenth of a cent, and an infinite one as finite.
+_LOG_AMOUNT = f"ln(least(greatest(nanvl({RATE}, 0), 0.001D), 1e300))"
+
 
 def rate_anomaly_scores(
     spark: SparkSession, input_dir: str, *, rules: Rules = BASE, suspect_score: float = 6.0
 ) -> DataFrame:
-    """Score every distinct usable rate by how far it lies from what is expected, and rank all for checking.
+    """Score every distinct dollar rate by how far it lies from what is expected, and rank all for checking.
 
-    The expectation is learned from the service and its modifiers, the place and kind of billing, the
-    provider's specialty and the organization's other prices. ``score`` is the distance of the log rate from
-    it in robust standard deviations. From ``suspect_score`` on, ``finding`` names the likely cause:
+    The expectation is learned from the rates within the rules' floor and ceiling: from the service and its
+    modifiers, the place and kind of billing, the provider's specialty and the organization's other prices.
+    ``score`` is the distance of the log rate from it in robust standard deviations, which are much wider for a
+    rate whose service is unknown. A rate outside the floor and ceiling scores at least ``suspect_score``. From
+    that score on, ``finding`` names the likely cause:
 
+    * ``missing``: there is no amount;
+    * ``not_positive``: the amount is zero or less;
     * ``filler``: an amount that stands in for a price across unrelated services;
     * ``decimal_slip``: the rate would be ordinary with its decimal point moved;
-    * ``unusual``: neither.
+    * ``unusual``: none of these.
+
+    ``rate_rows`` adds up to the rows whose arrangement and type the rules take for dollar prices.
     """
     inputs = Inputs(spark, input_dir)
     identity = (*RATE_KEY, "billing_class", RATE)
-    distinct = inputs.usable_rates(rules).groupBy(*identity).agg(F.expr("count(*) AS rate_rows"))
+    floor, ceiling = (f"double('{bound}')" for bound in (max(rules.rate_floor, 0), rules.rate_ceiling))
+    in_bounds = f"coalesce({RATE} > {floor} AND {RATE} < {ceiling}, false)"
+    distinct = inputs.rates.where(is_dollar_rate(rules)).groupBy(*identity).agg(F.expr("count(*) AS rate_rows"))
     specialties = inputs.registry.selectExpr("npi_int AS npi", f"{TAXONOMY_COLUMNS[0]} AS specialty")
-    rates = materialize(with_features(distinct.where("billing_code IS NOT NULL")).join(specialties, "npi", "left"))
+    rates = materialize(with_features(distinct).join(specialties, "npi", "left"))
+    model = EffectsModel.fit(rates.where(f"{in_bounds} AND billing_code IS NOT NULL"), _STEPS)
+    service = _STEPS[0].factor
+    known = model.effects[service].selectExpr(*service, "true AS is_known")
     judged = materialize(
-        EffectsModel.fit(rates, _STEPS)
-        .predict(rates)
-        .selectExpr(*identity, "rate_rows", "exp(log_estimate) AS expected_rate", "log_rate - log_estimate AS miss")
+        join_nulls_equal(model.predict(rates), known, service, "left").selectExpr(
+            *identity,
+            "rate_rows",
+            "is_known",
+            "exp(log_estimate) AS expected_rate",
+            f"{_LOG_AMOUNT} - log_estimate AS miss",
+        )
     )
 
-    typical_miss = judged.selectExpr("coalesce(percentile_approx(abs(miss), 0.5), 0)").first()[0]
-    deviation = max(_MAD_TO_DEVIATION * typical_miss, _LEAST_DEVIATION)
-    scored = judged.selectExpr("*", f"abs(miss) / {deviation}D AS score")
+    misses = ("miss", f"{_LOG_AMOUNT} - {model.intercept}D")
+    typical = (f"coalesce(percentile_approx(abs({miss}), 0.5), 0)" for miss in misses)
+    narrow, wide = (
+        max(_MAD_TO_DEVIATION * miss, _LEAST_DEVIATION)
+        for miss in judged.where(f"{in_bounds} AND is_known").selectExpr(*typical).first()
+    )
+    distance = f"abs(miss) / if(is_known, {narrow}D, {max(narrow, wide)}D)"
+    scored = judged.selectExpr("*", f"greatest({distance}, if({in_bounds}, 0, {suspect_score}D)) AS score")
     is_suspect = f"score >= {suspect_score}D"
     fillers = (
         scored.groupBy(RATE)
@@ -68,8 +93,12 @@ def rate_anomaly_scores(
     )
     miss_once_moved = "abs(miss - ln(10) * round(miss / ln(10)))"
     finding = f"""
-        CASE WHEN NOT {is_suspect} THEN NULL WHEN is_filler THEN 'filler'
-        WHEN {miss_once_moved} / {deviation}D < {suspect_score / 2}D THEN 'decimal_slip' ELSE 'unusual' END
+        CASE WHEN NOT {is_suspect} THEN NULL
+        WHEN {RATE} IS NULL OR isnan({RATE}) THEN 'missing'
+        WHEN {RATE} <= 0 THEN 'not_positive'
+        WHEN is_filler THEN 'filler'
+        WHEN is_known AND abs(miss) > 1 AND {miss_once_moved} / {narrow}D < {suspect_score / 2}D THEN 'decimal_slip'
+        ELSE 'unusual' END
     """
     found = scored.join(materialize(fillers), RATE, "left").selectExpr(
         *RATE_KEY,

@@ -8,7 +8,6 @@ from costloom.functions.providers import ORGANIZATION
 from costloom.functions.text import among, place_name, plain_words
 from costloom.operators.graph import connected_components
 from costloom.operators.joins import skew_tolerant
-from costloom.operators.ordered import with_previous
 from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
 
@@ -37,8 +36,11 @@ _STREET_ABBREVIATIONS = {
     "west": "w",
 }
 
-# Two spellings of a name may differ in one letter out of this many.
-_LETTERS_PER_TYPO = 12
+# In a shorter name, or a shorter word, one letter more or less makes another name rather than a typo.
+_SHORTEST_NAME, _SHORTEST_WORD = 12, 4
+
+# A name and street line match across towns if at most so many other facilities are expected to share both.
+_CHANCE_TWINS = 0.05
 
 
 def match_facility_records(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +48,9 @@ def match_facility_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Two entries match if they have the same street address, in the same city or postal area or under the same
     tax number, and their names are alike: equal but for spelling, legal form and a suffix such as "East
-    Wing", or off by a typo. Matches are followed through any number of entries.
+    Wing", or off by a typo. That is one wrong, missing, extra or misplaced letter or space; numbers and short
+    words must agree. Equal names on one street line also match across towns, unless both are so common that they
+    could coincide. Matches are followed through any number of entries.
 
     There is one row per facility entry. ``facility_id`` is the facility's smallest provider number, and
     ``facility_name`` its shortest name. ``is_listed`` marks the one entry to show, that with the most rates.
@@ -102,20 +106,45 @@ def _standardized(facilities: DataFrame) -> DataFrame:
 
 
 def _matches(entries: DataFrame, billing: DataFrame) -> DataFrame:
-    """Pairs of provider numbers that match, by the sorted-neighbourhood method.
-
-    The names at a site are sorted, and each is compared with the one before it alone, so the work does not
-    grow faster than a site does. They are sorted from both ends, lest an early typo part two spellings.
-    """
+    """Links between provider numbers that connect all that match, at least through others."""
+    named = entries.selectExpr("npi", "street", "explode(array_distinct(names)) AS name").dropna()
+    spellings = named.groupBy("street", "name").agg(F.expr("count(*) AS entries"))
+    rare = (
+        spellings.where("entries > 1")
+        .join(skew_tolerant(spellings.groupBy("name").agg(F.expr("count(*) - 1 AS other_streets"))), "name")
+        .join(skew_tolerant(spellings.groupBy("street").agg(F.expr("count(*) AS street_names"))), "street")
+        .where(f"other_streets * street_names <= {_CHANCE_TWINS * spellings.count()}D")
+    )
     localities = entries.selectExpr(
         "npi", "explode(array('town ' || town, 'postal area ' || postal_area)) AS locality"
     ).unionByName(billing.selectExpr("npi", "'tax number ' || organization AS locality"))
-    spellings = materialize(
-        entries.selectExpr("npi", "street", "explode(names) AS name")
-        .join(localities, "npi")
-        .dropna()
-        .selectExpr("*", "posexplode(array(name, reverse(name))) AS (direction, sort_key)")
-    )
-    neighbours = with_previous(spellings, ["street", "locality", "direction"], ["sort_key", "npi"], "struct(npi, name)")
-    typos = f"least(length(name), length(previous.name)) div {_LETTERS_PER_TYPO}"
-    return neighbours.where(f"levenshtein(name, previous.name) <= {typos}").selectExpr("npi", "previous.npi AS other")
+    anywhere = named.join(rare, ["street", "name"], "left_semi").selectExpr("*", "'anywhere' AS locality")
+    placed = materialize(named.join(localities.dropna(), "npi").unionByName(anywhere))
+
+    site = ["street", "locality"]
+    names = placed.groupBy(*site, "name").agg(F.expr("min(npi) AS npi"))
+    slips = materialize(names.where("locality != 'anywhere'").selectExpr("npi", f"explode({_slip_keys()}) AS slip"))
+    return _to_first(placed, [*site, "name"]).unionByName(_to_first(slips, ["slip"]))
+
+
+def _slip_keys() -> str:
+    """Digests of a site and name, with the name as it is and with each one letter or space left out.
+
+    Two names are a typo apart exactly if they share a key. So no pairs are formed at a site however crowded,
+    and other names there make no difference.
+    """
+    up_to = "regexp_extract(reverse(left(name, at)), '^[^ ]*', 0)"
+    word = f"{up_to} || substring_index(substr(name, at + 1), ' ', 1)"
+    may_slip = rf"""
+        if(substr(name, at, 1) = ' ', NOT substr(name, at - 1, 3) RLIKE r'\p{{N}} \p{{N}}',
+           {word} RLIKE r'^\p{{L}}{{{_SHORTEST_WORD},}}$')
+    """
+    shortened = f"transform(filter(sequence(1, length(name)), at -> {may_slip}), at -> overlay(name, '', at, 1))"
+    spellings = f"if(length(name) >= {_SHORTEST_NAME}, array_union(array(name), {shortened}), array())"
+    return f"transform({spellings}, spelling -> unhex(md5(concat_ws('|', street, locality, spelling))))"
+
+
+def _to_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A link from each row's provider number to the smallest among the rows with its ``keys``."""
+    firsts = rows.groupBy(*keys).agg(F.expr("min(npi) AS other"), F.expr("max(npi) AS last")).where("other < last")
+    return rows.join(skew_tolerant(firsts), keys).select("npi", "other")

@@ -1,6 +1,8 @@
 """The learned jobs: accuracy on held-out rows, no leaks from those rows, and planted cases."""
 
+import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -132,16 +134,61 @@ def test_planted_fillers_and_slips_rank_first_and_a_dear_organization_does_not(s
     assert all(finding is None for *_, finding in ranked[10:])
 
 
-def test_facility_entries_match_across_spellings_but_not_across_sites(crowded, tmp_path):
-    def facility(npi, name, street="12 Elm Street", city="Town", postal_code="01234", other_name=None):
-        details = {
-            columns.ORGANIZATION_NAME: name,
-            columns.OTHER_ORGANIZATION_NAME: other_name,
-            columns.ADDRESS_1: street,
-            columns.POSTAL_CODE: postal_code,
-        }
-        return provider(npi, "2", city=city, **details)
+def test_every_dollar_rate_is_scored_and_impossible_ones_rank_first(spark, tmp_path):
+    sound = [rate(price + npi, code, npi=npi) for npi in range(10) for code, price in zip("ABC", (100, 400, 1600))]
+    uncoded = [rate(120, None), rate(1500, None), rate(400, "B", billing_code_type="RC")]
+    planted = [rate(amount, npi=20) for amount in (0, 0, -5, 1_000_000, 9_999_999, None, math.inf)]
+    other_units = [rate(0, negotiated_type="percentage"), rate(0, negotiation_arrangement="capitation")]
+    folder = write_inputs(tmp_path, negotiated_rates=[*sound, *uncoded, *planted, *other_units])
+
+    ranked = rows(rate_anomaly_scores(spark, folder), "review_rank", "rate", "finding", "rate_rows")
+    findings = {amount: finding for _, amount, finding, _ in ranked[:6]}
+    assert findings.keys() == {0, -5, 1_000_000, 9_999_999, None, math.inf} and all(findings.values())
+    assert (findings[0], findings[-5], findings[None]) == ("not_positive", "not_positive", "missing")
+    assert not any(finding for _, _, finding, _ in ranked[6:])
+    assert sum(count for *_, count in ranked) == len(sound) + len(uncoded) + len(planted)
+
+
+def facility(npi, name, street="12 Elm Street", city="Town", postal_code="01234", other_name=None):
+    details = {
+        columns.ORGANIZATION_NAME: name,
+        columns.OTHER_ORGANIZATION_NAME: other_name,
+        columns.ADDRESS_1: street,
+        columns.POSTAL_CODE: postal_code,
+    }
+    return provider(npi, "2", city=city, **details)
+
+
+def merged_facilities(session, folder, entries):
+    matched = match_facility_records(session, write_inputs(folder, provider_registry=entries))
+    return dict(rows(matched.where("npi != facility_id"), "npi", "facility_id"))
+
 
+def test_a_typo_is_matched_whoever_else_is_at_the_site_but_a_number_is_no_typo(spark, tmp_path):
+    # Names made up for this test.
+    names = [
+        "Riverside Medical Center",
+        "Riverside Nedical Center",
+        "River side Medical Center",
+        "Riverside Medical Centre",
+        "Riverside Mental Health",
+        "Lakeview Biomedical Center",
+        *(f"Riverside Dialysis Unit {unit}" for unit in ("1", "2", "12", "1 2", "A", "B", "II", "III")),
+    ]
+    chance = random.Random(10)
+    names += [f"Riverside Medical Center {''.join(chance.choices(string.ascii_lowercase, k=9))}" for _ in range(2000)]
+    assert merged_facilities(spark, tmp_path, map(facility, range(len(names)), names)) == {1: 0, 2: 0, 3: 0}
+
+
+def test_a_rare_name_and_street_match_across_towns_and_a_chain_on_a_common_street_does_not(spark, tmp_path):
+    # Names and addresses made up for this test.
+    given = [("Quillfeather Surgery", "881 Larch Road")] * 2 + [("Family Dental", "1 Main Street")] * 2
+    given += [("Family Dental", f"{number} Oak Lane") for number in range(5)] + [("Town Pharmacy", "1 Main Street")]
+    entries = [facility(npi, name, street, f"Town {npi}", f"{npi:05}") for npi, (name, street) in enumerate(given)]
+    assert merged_facilities(spark, tmp_path, entries) == {1: 0}
+
+
+def test_facility_entries_match_across_spellings_but_not_across_sites(crowded, tmp_path):
     # Names and addresses made up for this test.
     same = [
         facility(1, "Saint Zoë's Clinic, L.L.C."),
