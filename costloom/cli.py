@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, whose options are the job's keyword arguments."""
+"""The command line: one subcommand per job, whose options are the job's keyword arguments, and ``tables``."""
 
 import argparse
 import inspect
@@ -29,6 +29,8 @@ def rule_set(choice: str) -> Rules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="costloom", description="Encounter costs from negotiated rates.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    about = "List the published tables, a JSON line each: the paths to read, and the versions that can be deleted."
+    commands.add_parser("tables", help=about, description=about).add_argument("folder", help="such as <output>/base")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
@@ -49,15 +51,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_tables(warehouse: Warehouse) -> None:
+    for table in warehouse.tables():
+        version = warehouse.current(table)
+        facts = {"format": version.file_format, "rows": version.rows, "paths": version.paths}
+        print(json.dumps({"table": table, **facts, "superseded": warehouse.superseded(table)}))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. The result of one that publishes no tables of its own goes to ``reports/<job>``."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("costloom").setLevel(logging.INFO)
     name = options.pop("job")
-    job = JOBS[name]
+    job = JOBS.get(name)
     spark = session.builder().getOrCreate()
-    if "output_dir" in inspect.signature(job).parameters:
+    if job is None:
+        _list_tables(Warehouse(spark, options["folder"]))
+    elif "output_dir" in inspect.signature(job).parameters:
         job(spark, **options)
     else:
         reports = Warehouse(spark, options.pop("output_dir")).section("reports")

@@ -70,6 +70,12 @@ def compare(old: DataFrame, new: DataFrame, keys: Sequence[str], costs: Sequence
     return both.selectExpr("* EXCEPT (in_old, in_new)", f"{change} AS change")
 
 
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that the two tables do not have equally often."""
+    both = old.selectExpr("*", "-1 AS gain").unionByName(new.selectExpr("*", "1 AS gain"))
+    return both.groupBy(*old.columns).agg(F.expr("sum(gain) AS gain")).where("gain != 0").drop("gain")
+
+
 def rate_periods(updates: DataFrame) -> DataFrame:
     """The periods during which each published rate was in force."""
     ordinary, large = ordered.split_large_groups(updates, RATE_KEY)

@@ -23,7 +23,7 @@ _PORTION = 10_000
 
 def split_codes(rates: DataFrame) -> DataFrame:
     """The billing codes to which the rule applies."""
-    return materialize(rates.where(IS_TECHNICAL).select("billing_code").distinct())
+    return rates.where(IS_TECHNICAL).select("billing_code").distinct()
 
 
 def drop_offenders(rates: DataFrame, codes: DataFrame) -> DataFrame:

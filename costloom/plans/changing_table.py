@@ -2,41 +2,54 @@
 
 from pyspark.sql import DataFrame
 
+from costloom.errors import MissingTableError
 from costloom.operators import changes
 from costloom.sources.warehouse import Warehouse
 
 
 class ChangingTable:
-    """A snapshot that is written once, beside a table of the last change of each key.
+    """A snapshot that is written once, beside a log of the changes to it.
 
-    A merge rewrites only the changes, so its cost does not depend on the size of the snapshot. It takes
+    A merge appends its batch's last change of each key, so its cost follows the size of the batch. It takes
     effect whole or not at all, and neither the order of merges nor their repetition affects the result.
+
+    ``source`` is the fingerprint of the snapshot. Changes that were merged under another one no longer count:
+    a new snapshot starts a new log.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, feed: changes.Feed) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, feed: changes.Feed, source: int) -> None:
         self._warehouse = warehouse
         self._snapshot = f"{name}_snapshot"
         self._changes = f"{name}_changes"
         self._feed = feed
+        self._source = source
 
-    def load(self, snapshot: DataFrame, source: int) -> None:
-        """Store ``snapshot``, unless the one with the fingerprint ``source`` is already there."""
-        if self._warehouse.notes(self._snapshot).get("source") != source:
-            self._warehouse.publish(self._snapshot, snapshot, notes={"source": source})
+    def load(self, snapshot: DataFrame) -> None:
+        """Store ``snapshot``, unless it is already there."""
+        if self._warehouse.notes(self._snapshot).get("source") != self._source:
+            self._warehouse.publish(self._snapshot, snapshot, notes={"source": self._source})
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge a batch of changes. A batch whose id is on record is skipped, to save the work."""
-        merged = self._warehouse.notes(self._changes).get("batches", [])
-        if batch_id in merged:
-            return
-        if merged:
-            batch = batch.unionByName(self._warehouse.read(self._changes))
-        last_changes = changes.latest(batch, self._feed)
-        self._warehouse.publish(self._changes, last_changes, notes={"batches": [*merged, batch_id]})
+        merged = self._merged_batches()
+        notes = {"source": self._source, "batches": [*merged, batch_id]}
+        if not merged:
+            self._warehouse.publish(self._changes, self._latest(batch), notes=notes)
+        elif batch_id not in merged:
+            self._warehouse.append(self._changes, batch, self._latest, notes)
 
     def read(self) -> DataFrame:
         """The snapshot with all merged changes. After the first merge, it has the feed's columns too."""
+        if self._warehouse.notes(self._snapshot).get("source") != self._source:
+            raise MissingTableError(f"{self._snapshot} has not been loaded from the present source")
         snapshot = self._warehouse.read(self._snapshot)
-        if self._warehouse.current(self._changes) is None:
+        if not self._merged_batches():
             return snapshot
-        return changes.overlay(snapshot, self._warehouse.read(self._changes), self._feed)
+        return changes.overlay(snapshot, self._latest(self._warehouse.read(self._changes)), self._feed)
+
+    def _merged_batches(self) -> list[str]:
+        notes = self._warehouse.notes(self._changes)
+        return notes["batches"] if notes.get("source") == self._source else []
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return changes.latest(rows, self._feed)

@@ -129,20 +129,39 @@ class Stages:
         """The matches as a table of only the columns that costs depend on."""
         return self.matches.selectExpr(*COSTING_COLUMNS)
 
+    @_reused_stage
+    def split_codes(self) -> DataFrame:
+        """The billing codes to which the component rule applies."""
+        return components.split_codes(self.narrow_matches)
+
+    @once
+    def _sound_matches(self) -> tuple[DataFrame, DataFrame]:
+        """The matches with all rate columns that pass the component rule, and the codes that it applies to.
+
+        They have their providers' details only where the run publishes the matches so anyway.
+        """
+        is_published = "specialty_matched_rates" in self._published
+        matches = self.specialty_matched_rates if is_published else materialize(self.matches)
+        codes = materialize(components.split_codes(matches))
+        return components.drop_offenders(matches, codes), codes
+
     @_stage
     def component_checked_rates(self) -> DataFrame:
         """The matched rates that pass the component rule, verified."""
-        codes = components.split_codes(self.specialty_matched_rates)
-        checked = components.drop_offenders(self.specialty_matched_rates, codes)
-        components.verify_no_offenders(checked, codes)
-        return checked
+        sound, codes = self._sound_matches
+        components.verify_no_offenders(sound, codes)
+        if "specialty_matched_rates" in self._published:
+            return sound
+        return providers.describe_providers(sound, self.inputs.registry, self.inputs.taxonomy)
 
-    @once
+    @_stage
     def costed_rates(self) -> DataFrame:
-        """The rows of ``component_checked_rates``, in full width only where the run builds that anyway."""
-        if "encounter_rates" in self._published:
+        """The rows of ``component_checked_rates``, with more columns only where the run builds those anyway."""
+        if "component_checked_rates" in self._published:
             return self.component_checked_rates
-        return components.drop_offenders(self.narrow_matches, components.split_codes(self.narrow_matches))
+        if "encounter_rates" in self._published:
+            return self._sound_matches[0]
+        return components.drop_offenders(self.narrow_matches, self.split_codes)
 
     @_stage
     def spec_coverage(self) -> DataFrame:
@@ -157,7 +176,8 @@ class Stages:
     @_stage
     def encounter_rates(self) -> DataFrame:
         """The checked rates, attached to the covered lines that they price."""
-        return rates.encounter_rates(self.component_checked_rates, self.covered_spec)
+        sides = concurrently(self.inputs.spark, lambda: self.component_checked_rates, lambda: self.covered_spec)
+        return rates.encounter_rates(*sides)
 
     @_stage
     def generic_code_stats(self) -> DataFrame:

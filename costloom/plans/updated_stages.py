@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 
 from costloom.concurrency import once
-from costloom.operators import changes
+from costloom.operators import changes, components
 from costloom.operators.changes import RATE_FEED, REGISTRY_FEED
 from costloom.operators.joins import join_nulls_equal
 from costloom.plans.stages import COSTING_COLUMNS, Stages
 from costloom.sources.scratch import materialize
 
+# The stages of the earlier run that are read. A job that updates a run more than once should publish them.
+STARTING_STAGES = ("narrow_matches", "split_codes", "costed_rates", "covered_spec")
+
 
 class UpdatedStages(Stages):
     """What the run ``before`` becomes once its rate updates, and any ``registry_updates``, are applied.
 
-    Matching the full-width rates is the dearest stage, and a match depends only on its own rate key and
-    provider. So only the changed keys and providers are matched again. The later stages look across
-    providers, and are computed anew from all matches.
+    A match depends only on its own rate key and provider, so only the changed keys and providers are matched
+    again. Two decisions look across providers: to which codes the component rule applies, and which lines are
+    covered. They are taken anew from a scan of a few columns, and reach an unchanged provider only if they
+    come out differently for a code that it bills.
     """
 
     def __init__(self, before: Stages, registry_updates: DataFrame | None = None) -> None:
@@ -30,13 +34,68 @@ class UpdatedStages(Stages):
     @once
     def narrow_matches(self) -> DataFrame:
         """The earlier matches that no change touches, and fresh ones for the rest."""
-        old = self._before.inputs
+        old, earlier = self._before.inputs, self._before.narrow_matches
         changed_keys = old.rate_updates.selectExpr(*RATE_FEED.key).distinct()
-        kept = join_nulls_equal(self._before.narrow_matches, changed_keys, RATE_FEED.key, "left_anti")
+        kept = join_nulls_equal(_of(earlier, self._fed_providers), changed_keys, RATE_FEED.key, "left_anti")
         stale_rates = old.rates.limit(0)
         if self._registry_updates is not None:
             changed_providers = materialize(self._registry_updates.selectExpr("npi_int AS npi").distinct())
             kept = kept.join(changed_providers, "npi", "left_anti")
-            stale_rates = old.rates.join(changed_providers, "npi", "left_semi")
+            stale_rates = _of(old.rates, changed_providers)
         touched = self.inputs.replacing(negotiated_rates=changes.apply(stale_rates, old.rate_updates, RATE_FEED))
-        return materialize(kept.unionByName(Stages(touched, self.rules).matches.selectExpr(*COSTING_COLUMNS)))
+        fresh = Stages(touched, self.rules).matches.selectExpr(*COSTING_COLUMNS)
+        return _replacing(earlier, self._fed_providers, materialize(kept.unionByName(fresh)))
+
+    @once
+    def costed_rates(self) -> DataFrame:
+        """The earlier costed rates, with the component rule applied again where it may now decide otherwise."""
+        checked = components.drop_offenders(_of(self.narrow_matches, self._rechecked_providers), self.split_codes)
+        return _replacing(self._before.costed_rates, self._rechecked_providers, checked)
+
+    @once
+    def affected_providers(self) -> DataFrame:
+        """The ``npi`` of each provider whose costs may differ from those before, possibly repeated."""
+        changed_lines = changes.differences(self._before.covered_spec, self.covered_spec)
+        groups = join_nulls_equal(self.inputs.spec, changed_lines, ["encounter_group_code"], "left_semi")
+        billing = self.costed_rates.join(materialize(groups.select("billing_code")), "billing_code", "left_semi")
+        return self._rechecked_providers.union(billing.select("npi"))
+
+    def of_providers(self, providers: DataFrame) -> Stages:
+        """The run for some providers only, as far as their own costs go."""
+        return _SomeProviders(self, providers)
+
+    @once
+    def _fed_providers(self) -> DataFrame:
+        named = self._before.inputs.rate_updates.select("npi")
+        if self._registry_updates is not None:
+            named = named.union(self._registry_updates.select("npi_int"))
+        return materialize(named.distinct())
+
+    @once
+    def _rechecked_providers(self) -> DataFrame:
+        codes = materialize(changes.differences(self._before.split_codes, self.split_codes))
+        billing = self.narrow_matches.join(codes, "billing_code", "left_semi")
+        return materialize(self._fed_providers.union(billing.select("npi")).distinct())
+
+
+class _SomeProviders(Stages):
+    def __init__(self, whole: Stages, providers: DataFrame) -> None:
+        super().__init__(whole.inputs, whole.rules)
+        self._whole = whole
+        self._providers = providers
+
+    @once
+    def costed_rates(self) -> DataFrame:
+        return materialize(_of(self._whole.costed_rates, self._providers))
+
+    @once
+    def covered_spec(self) -> DataFrame:
+        return self._whole.covered_spec
+
+
+def _of(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    return rows.join(providers, "npi", "left_semi")
+
+
+def _replacing(rows: DataFrame, providers: DataFrame, their_rows: DataFrame) -> DataFrame:
+    return rows.join(providers, "npi", "left_anti").unionByName(their_rows)

@@ -13,13 +13,16 @@ from costloom.operators import changes, individual
 from costloom.operators.changes import RATE_FEED, REGISTRY_FEED
 from costloom.plans.changing_table import ChangingTable
 from costloom.plans.stages import PREPARATION_INPUTS, Stages
-from costloom.plans.updated_stages import UpdatedStages
+from costloom.plans.updated_stages import STARTING_STAGES, UpdatedStages
 from costloom.rules import BASE, Rules
 from costloom.sources import schemas
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize
 from costloom.sources.warehouse import Warehouse
 
 _BATCH_PERIODS = ("week", "month", "quarter", "year")
+_FEEDS = ("rate_updates", "registry_updates")
+_COSTS, _COST_CHANGES, _REFRESHED = "provider_variation_costs", "provider_cost_changes", "refreshed_providers"
 
 
 def upsert_rate_updates(
@@ -28,18 +31,19 @@ def upsert_rate_updates(
     """Store the rate file and merge the published changes into it, one calendar period of arrivals at a time.
 
     The last published change of a rate key replaces or removes all rows of the key. Started again, the job
-    goes on with the batches that are new or have grown. ``update_id`` tells where a row came from.
+    goes on with the batches that are new or have grown; with another rate file, it starts afresh from the
+    present feed. ``update_id`` tells where a row came from.
     """
     if batch_period not in _BATCH_PERIODS:
         raise ValueError(f"batch_period must be one of {', '.join(_BATCH_PERIODS)}")
     inputs = Inputs(spark, input_dir)
-    table = ChangingTable(Warehouse(spark, output_dir), "rates", RATE_FEED)
+    table = ChangingTable(Warehouse(spark, output_dir), "rates", RATE_FEED, inputs.fingerprint("negotiated_rates"))
 
     def merge_batches() -> None:
         for batch_id, batch in _arrival_batches(inputs.rate_updates, batch_period):
             table.merge(batch, batch_id)
 
-    concurrently(spark, lambda: table.load(inputs.rates, inputs.fingerprint("negotiated_rates")), merge_batches)
+    concurrently(spark, lambda: table.load(inputs.rates), merge_batches)
     return table.read().selectExpr(*schemas.NEGOTIATED_RATES, "update_id")
 
 
@@ -65,10 +69,11 @@ def upsert_registry_updates(spark: SparkSession, input_dir: str, output_dir: str
     Every cost job counts on one entry per provider, so the job fails if the result has more.
     """
     inputs = Inputs(spark, input_dir)
-    table = ChangingTable(Warehouse(spark, output_dir), "registry", REGISTRY_FEED)
+    source = inputs.fingerprint("provider_registry")
+    table = ChangingTable(Warehouse(spark, output_dir), "registry", REGISTRY_FEED, source)
     concurrently(
         spark,
-        lambda: table.load(inputs.registry, inputs.fingerprint("provider_registry")),
+        lambda: table.load(inputs.registry),
         lambda: table.merge(inputs.registry_updates, str(inputs.fingerprint("registry_updates"))),
     )
     registry = table.read().selectExpr(*schemas.PROVIDER_REGISTRY, "changed_on")
@@ -98,21 +103,43 @@ def refresh_provider_costs(
 ) -> DataFrame:
     """Merge the effect of both change feeds into the published provider costs, and mark each cost's change.
 
-    If no costs are published yet, those of the unchanged inputs are published first. The rate file's matches
-    are published too, so a later refresh matches only the rates that the feeds touch. The result equals a
-    full rebuild, and run again on the same feeds, the job finds every cost the same.
+    If no costs are published yet, those of the unchanged inputs are published first, with the stages that a
+    refresh starts from. Only the providers that the feeds can affect are costed again, and only the files that
+    hold a changed provider are rewritten. The result equals a full rebuild. ``provider_cost_changes`` has the
+    marks of the providers that were costed again. Run again on the same inputs, the job publishes nothing and
+    returns the same marks.
     """
-    table = "provider_variation_costs"
-    inputs = Inputs(spark, input_dir).require(*PREPARATION_INPUTS, "rate_updates", "registry_updates")
-    resume_key = repr((inputs.fingerprint(*PREPARATION_INPUTS), rules))
-    before = Stages(inputs, rules, output_dir, ["narrow_matches", table], resume_key)
+    inputs = Inputs(spark, input_dir).require(*PREPARATION_INPUTS, *_FEEDS)
+    base = repr((inputs.fingerprint(*PREPARATION_INPUTS), rules))
+    state = {"base": base, "feeds": inputs.fingerprint(*_FEEDS)}
+    before = Stages(inputs, rules, output_dir, [*STARTING_STAGES, _COSTS], base)
     warehouse = before.warehouse
-    old, new = concurrently(
-        spark,
-        lambda: warehouse.read(table) if warehouse.current(table) else before.provider_variation_costs,
-        lambda: UpdatedStages(before, inputs.registry_updates).provider_variation_costs,
-    )
-    marked = warehouse.publish("provider_cost_changes", changes.compare(old, new, individual.KEY, VARIATION_COSTS))
+    if warehouse.current(_COSTS) is None:
+        before.run()
+
+    if warehouse.notes(_COSTS) != state:
+        after = UpdatedStages(before, inputs.registry_updates)
+        providers = _providers_to_refresh(warehouse, after, base)
+        old = warehouse.read(_COSTS).join(providers, "npi", "left_semi")
+        new = materialize(after.of_providers(providers).provider_variation_costs.select(*old.columns))
+        warehouse.publish(_COST_CHANGES, changes.compare(old, new, individual.KEY, VARIATION_COSTS))
+        changed = materialize(changes.differences(old, new).select("npi").distinct())
+        warehouse.replace_rows(_COSTS, changed, new.join(changed, "npi", "left_semi"), state)
+
     costs = (*individual.KEY, *VARIATION_COSTS)
-    warehouse.publish(table, marked.where("change != 'removed'").selectExpr(*costs, *PROVIDER_DETAILS))
-    return marked.selectExpr(*costs, "change")
+    others = warehouse.read(_COSTS).join(warehouse.read(_REFRESHED), "npi", "left_anti")
+    return warehouse.read(_COST_CHANGES).selectExpr(*costs, "change").union(others.selectExpr(*costs, "'same'"))
+
+
+def _providers_to_refresh(warehouse: Warehouse, after: UpdatedStages, base: str) -> DataFrame:
+    """Publish the providers whose stored costs may differ from the new ones.
+
+    Besides those that the feeds affect now, these are the ones of earlier refreshes, or all if the stored costs
+    come from other inputs.
+    """
+    providers, notes = after.affected_providers, warehouse.notes(_COSTS)
+    if notes.get("base") == base:
+        providers = providers.union(warehouse.read(_REFRESHED))
+    elif notes.get("resume_key") != base:
+        providers = warehouse.read(_COSTS).select("npi").union(after.costed_rates.select("npi")).union(providers)
+    return warehouse.publish(_REFRESHED, providers.distinct())

@@ -4,13 +4,15 @@ A table is the folder ``<output>/<table>``. Publishing writes a new version, ``v
 on, and then a manifest into it. The table's content is the newest version that has a manifest. So a
 replacement takes effect all at once, a stopped job leaves the earlier content in force, and a table can be
 replaced by rows that are computed from it. Versions left by earlier runs are never removed.
+
+A version need not be a full copy: its manifest can name parts of earlier versions that stay in force.
 """
 
 import json
 import logging
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,16 +27,33 @@ log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
 
+# Appended parts are compacted once so many of them are of a like size.
+_PARTS_PER_COMPACTION = 8
+
 
 @dataclass(frozen=True)
 class Version:
-    """A finished version of a table: where its files are, what they hold and what its job noted about it."""
+    """A finished version of a table: where its files are, what they hold and what its job noted about it.
+
+    ``kept`` has the folders or files of earlier versions that are part of this one, with their numbers of rows.
+    """
 
     path: str
     rows: int
     file_format: str
     schema: dict[str, Any]
     notes: dict[str, Any]
+    kept: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> dict[str, int]:
+        """The rows of each folder or file that is part of the version, by its path in the table, oldest first."""
+        return {**self.kept, self.path.rpartition("/")[2]: self.rows - sum(self.kept.values())}
+
+    @property
+    def paths(self) -> list[str]:
+        """What any tool has to read to get the version's rows."""
+        return [f"{self.path.rpartition('/')[0]}/{part}" for part in self.parts]
 
 
 class Warehouse:
@@ -46,7 +65,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = scratch.new_path(spark) if folder is None else str(folder).rstrip("/")
-        self._own_versions: dict[str, list[str]] = {}
+        self._own_versions: dict[str, list[Version]] = {}
 
     def section(self, name: str) -> "Warehouse":
         """The tables in a subfolder."""
@@ -60,23 +79,68 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         notes: dict[str, Any] | None = None,
+        kept: Mapping[str, int] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the content of ``table``, and return the table as written."""
+        """Make ``rows``, and any ``kept`` parts of the version in force, the content of ``table``, and return it."""
+        kept = dict(kept or {})
         path = self._version_path(table, max(self._version_numbers(table), default=0) + 1)
         written = Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.save(
             path, format=file_format, partitionBy=list(partition_by) or None
         )
         manifest = {
-            "rows": written.get["rows"],
+            "rows": written.get["rows"] + sum(kept.values()),
             "file_format": file_format,
             "schema": rows.schema.jsonValue(),
             "notes": notes or {},
+            "kept": kept,
         }
         Folder(self.spark, path).write_text(_MANIFEST, json.dumps(manifest))
         log.info("published %s rows as %s", manifest["rows"], path)
-        self._retire_own_versions(table, newest=path)
-        return self._open(Version(path, **manifest))
+        version = Version(path, **manifest)
+        self._retire_own_versions(table, newest=version)
+        return self._open(version)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame],
+        notes: dict[str, Any] | None = None,
+    ) -> None:
+        """Add ``condense(rows)`` to a table whose readers apply ``condense`` to all of it, such as a log of changes.
+
+        Only the new rows are written. The newest parts are condensed into one once there are several and they
+        outweigh the oldest of them, so each row is rewritten only a logarithmic number of times.
+        """
+        version = self.current(table)
+        self.publish(table, condense(rows), notes=notes, kept=version and version.parts)
+        version = self.current(table)
+        sizes = list(version.parts.values())
+        first = next((part for part, size in enumerate(sizes) if size <= sum(sizes[part + 1 :])), len(sizes))
+        if len(sizes) - first >= _PARTS_PER_COMPACTION:
+            condensed = condense(self._open(version, version.paths[first:]))
+            self.publish(table, condensed, notes=notes, kept=dict(list(version.parts.items())[:first]))
+
+    def replace_rows(self, table: str, keys: DataFrame, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+        """Put ``rows`` in the place of all that match ``keys``, rewriting only the files that hold such rows."""
+        stored = self.read(table).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
+        sizes = dict(stored.groupBy("_file").count().collect())
+        touched = {name for (name,) in stored.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
+        rewritten = self._open(self.current(table), [f"{self.folder}/{table}/{name}" for name in touched])
+        merged = rewritten.join(keys, keys.columns, "left_anti").unionByName(rows).select(*rewritten.columns)
+        kept = {name: size for name, size in sorted(sizes.items()) if name not in touched}
+        self.publish(table, merged.hint("rebalance", *keys.columns), notes=notes, kept=kept)
+
+    def tables(self) -> list[str]:
+        """The names of the tables that have a finished version."""
+        return [name for name in Folder(self.spark, self.folder).names() if self.current(name)]
+
+    def superseded(self, table: str) -> list[str]:
+        """The earlier versions of which nothing is in force. They may be deleted once their readers are done."""
+        version = self.current(table)
+        paths = (self._version_path(table, number) for number in sorted(self._version_numbers(table)))
+        return [path for path in paths if version and path < version.path and not _uses(version, path)]
 
     def current(self, table: str) -> Version | None:
         """The version of ``table`` that is in force, if any."""
@@ -99,16 +163,18 @@ class Warehouse:
             raise MissingTableError(f"{self.folder} holds no finished table {table}")
         return self._open(version)
 
-    def _retire_own_versions(self, table: str, newest: str) -> None:
-        """Of the versions that this object wrote, keep two: a reader may still be on the one before."""
+    def _retire_own_versions(self, table: str, newest: Version) -> None:
+        """Of the versions that this object wrote, keep what the last two use: a reader may be on the one before."""
         written = self._own_versions.setdefault(table, [])
         written.append(newest)
-        if len(written) > 2:
-            Folder(self.spark, written.pop(0)).remove()
+        for version in written[:-2]:
+            if not any(_uses(recent, version.path) for recent in written[-2:]):
+                Folder(self.spark, version.path).remove()
+                written.remove(version)
 
-    def _open(self, version: Version) -> DataFrame:
+    def _open(self, version: Version, paths: list[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return self.spark.read.load(version.path, format=version.file_format, schema=schema)
+        return self.spark.read.load(version.paths if paths is None else paths, version.file_format, schema)
 
     def _version_path(self, table: str, number: int) -> str:
         return f"{self.folder}/{table}/v{number:06d}"
@@ -116,3 +182,7 @@ class Warehouse:
     def _version_numbers(self, table: str) -> list[int]:
         names = Folder(self.spark, f"{self.folder}/{table}").names()
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+
+
+def _uses(version: Version, folder: str) -> bool:
+    return any(f"{path}/".startswith(f"{folder}/") for path in version.paths)

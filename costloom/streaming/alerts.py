@@ -10,11 +10,18 @@ from costloom.operators.components import PEERS, undercut_pairs
 from costloom.operators.joins import join_nulls_equal, skew_tolerant
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, release
 from costloom.sources.warehouse import Warehouse
-from costloom.streaming.feed import FILES_PER_BATCH, UpdateStream
+from costloom.streaming.feed import FILES_PER_BATCH, MICROS_PER_WEEK, UpdateStream
 
 _SUBJECT = ("npi", "tin_value", "billing_code")
+_SUBJECT_TYPES = "npi bigint, tin_value string, billing_code string"
+_PRICE_JUMPS = f"""
+    update_id bigint, published_at timestamp, {_SUBJECT_TYPES}, base_rate double, new_rate double, direction string
+"""
+_UNDERCUTS = f"""
+    global_update_id bigint, component_update_id bigint, {_SUBJECT_TYPES}, global_rate double, component_rate double
+"""
 
 
 def stream_price_jump_alerts(
@@ -26,10 +33,16 @@ def stream_price_jump_alerts(
     factor: float = 2.0,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Raise an alert for each new rate that is more than ``factor`` times above or below the rate file's."""
+    """Raise an alert for each new rate that is more than ``factor`` times above or below the rate file's.
+
+    The rate file's highest rates are published as ``base_rates``, and computed again only when the file changes.
+    """
     table = "price_jump_alerts"
     stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
-    bases = materialize(changes.base_rates(stream.inputs.usable_rates(rules)))
+    source = {"source": repr((stream.inputs.fingerprint("negotiated_rates"), rules))}
+    if stream.warehouse.notes("base_rates") != source:
+        stream.warehouse.publish("base_rates", changes.base_rates(stream.inputs.usable_rates(rules)), notes=source)
+    bases = stream.warehouse.read("base_rates")
     direction = f"""
         CASE WHEN new_rate > base_rate * {factor}D THEN 'up' WHEN new_rate < base_rate / {factor}D THEN 'down' END
     """
@@ -38,13 +51,14 @@ def stream_price_jump_alerts(
         compared = join_nulls_equal(batch, bases, RATE_KEY).selectExpr(
             "update_id", "published_at", *_SUBJECT, "base_rate", "new_rate", f"{direction} AS direction"
         )
-        stream.append_missing(table, compared.where("direction IS NOT NULL"), ["update_id"])
+        week = f"unix_micros(published_at) div {MICROS_PER_WEEK} AS week"
+        stream.append_missing(table, compared.where("direction IS NOT NULL").selectExpr("*", week), ["update_id"])
 
     rates = changes.usable_upserts(stream.updates, rules).selectExpr(
         "update_id", "published_at", *RATE_KEY, f"{RATE} AS new_rate"
     )
     stream.for_each_batch(table, rates, check)
-    return spark.read.parquet(stream.path(table))
+    return stream.read_weeks(table, _PRICE_JUMPS)
 
 
 def stream_component_alerts(
@@ -59,24 +73,21 @@ def stream_component_alerts(
     """Raise an alert for each component rate above a global peer published within ``within_hours`` of it.
 
     Either of the two may arrive first, and the other any time later. So the updates seen are kept in a table,
-    of which a batch reads only the time span and the peers that it touches.
+    of which a batch reads only the weeks and the peers that it touches.
     """
-    table = "component_alerts"
+    table, seen = "component_alerts", "component_alert_updates"
     stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir).section(rules.name), files_per_batch)
-    seen_path = stream.path("component_alert_updates")
     reach = within_hours * MICROS_PER_HOUR
 
     def check(batch: DataFrame, _: int) -> None:
-        batch.write.mode("append").parquet(seen_path)
-        earliest, latest = batch.selectExpr("coalesce(min(moment), 0)", "coalesce(max(moment), 0)").first()
-        nearby = (
-            spark.read.schema(batch.schema)
-            .parquet(seen_path)
-            .where(f"moment BETWEEN {earliest - reach} AND {latest + reach}")
-            .join(skew_tolerant(batch.selectExpr(*PEERS).distinct()), list(PEERS), "left_semi")
-        )
-        alerts = _undercut_within(materialize(nearby.distinct()), reach)
-        stream.append_missing(table, alerts, ["global_update_id", "component_update_id"])
+        dated = batch.selectExpr("*", f"moment div {MICROS_PER_WEEK} AS week")
+        margin = -(-reach // MICROS_PER_WEEK)
+        own_weeks = stream.append_missing(seen, dated, ["update_id"])
+        weeks = {near for week in own_weeks for near in range(week - margin, week + margin + 1)}
+        peers = skew_tolerant(batch.selectExpr(*PEERS).distinct())
+        nearby = materialize(stream.read_weeks(seen, batch.schema, weeks).join(peers, list(PEERS), "left_semi"))
+        stream.append_missing(table, _undercut_within(nearby, reach), ["global_update_id", "component_update_id"])
+        release(nearby)
 
     compared = changes.usable_upserts(stream.updates, rules).selectExpr(
         "update_id",
@@ -88,7 +99,7 @@ def stream_component_alerts(
         f"{IS_COMPONENT} AS is_component",
     )
     stream.for_each_batch(table, compared.where("is_global OR is_component"), check)
-    return spark.read.parquet(stream.path(table))
+    return stream.read_weeks(table, _UNDERCUTS)
 
 
 def _undercut_within(updates: DataFrame, reach: int) -> DataFrame:
@@ -104,5 +115,6 @@ def _undercut_within(updates: DataFrame, reach: int) -> DataFrame:
     return (
         undercut_pairs(wholes, parts, (*PEERS, "span"))
         .where(f"abs(global_moment - component_moment) <= {reach}")
-        .selectExpr("global_update_id", "component_update_id", *_SUBJECT, "global_rate", "component_rate")
+        .selectExpr("*", f"global_moment div {MICROS_PER_WEEK} AS week")
+        .selectExpr("global_update_id", "component_update_id", *_SUBJECT, "global_rate", "component_rate", "week")
     )

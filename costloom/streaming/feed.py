@@ -1,18 +1,23 @@
 """Reading the feed as a stream, and running a streaming query to the end of what has arrived."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from costloom import session
+from costloom.functions.time import MICROS_PER_HOUR
 from costloom.sources.folders import Folder
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, release
 from costloom.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
+# Tables that batches look things up in have a folder for each week, so that a batch reads only its own weeks.
+MICROS_PER_WEEK = 168 * MICROS_PER_HOUR
+
 # Every update id seen stays in the state, which must therefore live on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,16 +52,29 @@ class UpdateStream:
         """
 
         def hand_over(batch: DataFrame, number: int) -> None:
-            handle(materialize(batch, self.spark), number)
+            stored = materialize(batch, self.spark)
+            handle(stored, number)
+            release(stored)
 
         self._drain(name, rows.writeStream.outputMode(mode).foreachBatch(hand_over))
 
-    def append_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the distinct ``rows`` whose key a plain Parquet table lacks; a retry adds only the rest."""
-        path = self.path(table)
-        if Folder(self.spark, path).names():
-            rows = rows.join(self.spark.read.schema(rows.schema).parquet(path), list(key), "left_anti")
-        rows.distinct().write.mode("append").parquet(path)
+    def append_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> set[int]:
+        """Append the distinct ``rows`` whose key a table lacks in their ``week``, and return the rows' weeks.
+
+        A retry adds only the rest.
+        """
+        stored = materialize(rows.distinct())
+        weeks = {week for (week,) in stored.select("week").distinct().collect()}
+        missing = stored.join(self.read_weeks(table, stored.drop("week").schema, weeks), list(key), "left_anti")
+        missing.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(self.path(table))
+        release(stored)
+        return weeks
+
+    def read_weeks(self, table: str, schema: StructType | str, weeks: Collection[int] | None = None) -> DataFrame:
+        """The rows that :meth:`append_missing` has put into some ``weeks``, or into all, without their week."""
+        stored = (name.partition("=") for name in Folder(self.spark, self.path(table)).names())
+        chosen = (week for column, _, week in stored if column == "week" and (weeks is None or int(week) in weeks))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path(table)}/week={week}" for week in chosen))
 
     def path(self, table: str) -> str:
         """The folder of a table that is only ever appended to."""

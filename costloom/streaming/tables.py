@@ -13,6 +13,8 @@ from costloom.sources.schemas import NEGOTIATED_RATES
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.feed import FILES_PER_BATCH, UpdateStream
 
+_LATEST = "latest_rates"
+
 
 def stream_rate_intake(
     spark: SparkSession,
@@ -41,21 +43,11 @@ def stream_latest_rates(
 ) -> DataFrame:
     """Keep the last published rate of every changed rate key, in whatever order the changes arrive.
 
-    The table ``latest_rates`` is current after each batch. It keeps deleted keys, marked as such, so that an
-    older upsert that comes late cannot bring them back; the result leaves them out.
+    Each batch appends its own last change of each key to the table ``latest_rates``, which is compacted from
+    time to time, and :func:`read_latest_rates` gives the rates as of the last batch. The table keeps deleted keys,
+    marked as such, so that an older upsert that comes late cannot bring them back.
     """
-    table = "latest_rates"
     stream = UpdateStream(Inputs(spark, input_dir), Warehouse(spark, output_dir), files_per_batch)
-    warehouse = stream.warehouse
-
-    def merge(batch: DataFrame, _: int) -> None:
-        known = batch.unionByName(warehouse.read(table)) if warehouse.current(table) else batch
-        per_key = known.groupBy(*RATE_KEY).agg(
-            F.expr("max(struct(published_at, update_id, deleted, rate)) AS last_change"),
-            F.expr("min(first_published_at) AS first_published_at"),
-        )
-        warehouse.publish(table, per_key.selectExpr(*RATE_KEY, "last_change.*", "first_published_at"))
-
     changes = stream.updates.selectExpr(
         *RATE_KEY,
         "published_at",
@@ -64,6 +56,20 @@ def stream_latest_rates(
         f"{RATE} AS rate",
         "published_at AS first_published_at",
     )
-    stream.for_each_batch(table, changes, merge)
-    live = warehouse.read(table).where("NOT deleted")
+    stream.for_each_batch(_LATEST, changes, lambda batch, _: stream.warehouse.append(_LATEST, batch, _last_per_key))
+    return read_latest_rates(stream.warehouse)
+
+
+def read_latest_rates(warehouse: Warehouse) -> DataFrame:
+    """The rates that :func:`stream_latest_rates` has stored so far: one for each key that is not deleted."""
+    stored = warehouse.read(_LATEST)
+    live = (_last_per_key(stored) if warehouse.current(_LATEST).kept else stored).where("NOT deleted")
     return live.selectExpr("update_id", *RATE_KEY, "rate", "published_at", "first_published_at")
+
+
+def _last_per_key(changes: DataFrame) -> DataFrame:
+    per_key = changes.groupBy(*RATE_KEY).agg(
+        F.expr("max(struct(published_at, update_id, deleted, rate)) AS last_change"),
+        F.expr("min(first_published_at) AS first_published_at"),
+    )
+    return per_key.selectExpr(*RATE_KEY, "last_change.*", "first_published_at")

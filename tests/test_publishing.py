@@ -1,8 +1,10 @@
 """Checked inputs, published tables, and runs that stop and start again."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +90,40 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "numbers").iterdir()) == ["v000001", "v000004", "v000005"]
 
 
+def test_appended_parts_are_compacted_without_rewriting_a_much_larger_one(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.append("numbers", spark.range(100), lambda numbers: numbers.distinct())
+    for number in range(9):
+        warehouse.append("numbers", spark.range(200 + number, 202 + number), lambda numbers: numbers.distinct())
+    assert warehouse.current("numbers").parts == {"v000001": 100, "v000010": 9, "v000011": 2}
+    assert rows(warehouse.read("numbers").distinct()) == list(zip([*range(100), *range(200, 210)]))
+    assert warehouse.superseded("numbers") == []
+
+
+def test_replacing_rows_rewrites_only_their_files(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish("numbers", spark.range(0, 40, numPartitions=4).selectExpr("'old' AS age", "id"))
+    warehouse.replace_rows("numbers", spark.range(2), spark.range(1).selectExpr("id", "'new' AS age"))
+    assert list(warehouse.current("numbers").parts.values()) == [10, 10, 10, 9]
+    assert rows(warehouse.read("numbers")) == [("new", 0), *(("old", number) for number in range(2, 40))]
+
+
+def test_the_command_line_tells_what_to_read_and_what_is_superseded(spark, tmp_path, capsys):
+    for size in (1, 2):
+        Warehouse(spark, tmp_path).publish("numbers", spark.range(size))
+    cli.main(["tables", str(tmp_path)])
+    listed = json.loads(capsys.readouterr().out)
+    assert (listed["table"], listed["rows"], listed["superseded"]) == ("numbers", 2, [f"{tmp_path}/numbers/v000001"])
+    assert rows(spark.read.parquet(*listed["paths"])) == [(0,), (1,)]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    stored, published = scratch.materialize(spark.range(3)), Warehouse(spark, tmp_path).publish("ids", spark.range(3))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (stored, published)]
+    scratch.release(stored, published)
+    assert [file.exists() for file in files] == [False, True]
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, small_sample, tmp_path_factory):
     """A revised run that broke down halfway and was started again, and the tables finished before that."""

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from costloom.jobs import JOBS
-from costloom.streaming.alerts import stream_component_alerts
-from costloom.streaming.tables import stream_rate_intake
-from tests.building import TABLES, add_file, line, update, write_inputs
+from costloom.sources.warehouse import Warehouse
+from costloom.streaming.alerts import stream_component_alerts, stream_price_jump_alerts
+from costloom.streaming.tables import stream_latest_rates, stream_rate_intake
+from tests.building import TABLES, add_file, line, rate, update, write_inputs
 from tests.comparing import assert_as_defined, rows
 
 
@@ -53,3 +54,32 @@ def test_a_component_alert_reaches_exactly_one_week_either_way(spark, tmp_path):
     add_file(folder, "rate_updates", [update(1, 10, 100)])
     alerts = stream_component_alerts(spark, folder, files_per_batch=1)
     assert rows(alerts, "global_update_id", "component_update_id") == [(1, 3), (1, 4)]
+
+
+def test_a_batch_of_one_key_adds_one_row_to_the_latest_rates(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", rate_updates=[update(npi, 1, 10, npi=npi) for npi in range(50)])
+    stream_latest_rates(spark, folder, tmp_path / "out")
+    add_file(folder, "rate_updates", [update(50, 2, 20, npi=7)])
+    assert rows(stream_latest_rates(spark, folder, tmp_path / "out").where("npi = 7"), "rate") == [(20,)]
+    assert Warehouse(spark, tmp_path / "out").current("latest_rates").parts == {"v000001": 50, "v000002": 1}
+
+
+def test_alert_streams_read_only_the_weeks_that_a_batch_touches(spark, tmp_path):
+    def pair(number, day):
+        return [update(number, day, 100), update(number + 1, day, 150, modifiers=["26"])]
+
+    folder, output = write_inputs(tmp_path / "in", negotiated_rates=[rate(10)], rate_updates=pair(1, 100)), tmp_path / "out"
+    for job in (stream_price_jump_alerts, stream_component_alerts):
+        job(spark, folder, output)
+    # The stored weeks are corrupted on purpose for this test, so that reading them would fail.
+    stored = {path: path.read_bytes() for path in output.glob("base/*/week=*/*.parquet")}
+    for path in stored:
+        path.write_bytes(b"not Parquet")
+
+    add_file(folder, "rate_updates", pair(3, 10) + pair(5, 300))
+    results = [job(spark, folder, output) for job in (stream_price_jump_alerts, stream_component_alerts)]
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert len(stored) == 3
+    assert [spark.read.parquet(*result.inputFiles()).count() for result in results] == [3, 3]
+    assert Warehouse(spark, output / "base").current("base_rates").path.endswith("v000001")

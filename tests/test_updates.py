@@ -47,6 +47,44 @@ def test_a_stopped_merge_goes_on_and_a_repeated_one_does_nothing(spark, small_sa
     assert Warehouse(spark, tmp_path).current("rates_changes") == finished
 
 
+@pytest.mark.parametrize("stops_at", [None, "load", "merge"])
+def test_a_new_snapshot_does_not_get_the_changes_of_the_old_one(spark, tmp_path, monkeypatch, stops_at):
+    old = write_inputs(
+        tmp_path / "old",
+        negotiated_rates=[rate(1), rate(2, "B")],
+        rate_updates=[update(1, 1, 11), update(2, 1, None, "delete", code="B")],
+        provider_registry=map(provider, (1, 2)),
+        registry_updates=[registry_change(1, 1, 2, "delete")],
+    )
+    new = write_inputs(
+        tmp_path / "new",
+        negotiated_rates=[rate(50), rate(60, "B")],
+        rate_updates=[update(3, 2, 70, code="C")],
+        provider_registry=map(provider, (1, 2)),
+        registry_updates=[registry_change(2, 2, 3)],
+    )
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    cases = [(updates.upsert_rate_updates, RATE, [50, 60, 70]), (updates.upsert_registry_updates, "npi_int", [1, 2, 3])]
+    for job, column, expected in cases:
+        job(spark, old, tmp_path / "out")
+        if stops_at:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+                patch.setattr(ChangingTable, stops_at, stop)
+                job(spark, new, tmp_path / "out")
+        assert rows(job(spark, new, tmp_path / "out"), column) == list(zip(expected))
+
+
+def test_a_batch_of_one_key_writes_one_row(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", rate_updates=[update(npi, 1, 10, npi=npi) for npi in range(50)])
+    updates.upsert_rate_updates(spark, folder, tmp_path / "out")
+    add_file(folder, "rate_updates", [update(50, 200, 20, npi=7)])
+    assert rows(updates.upsert_rate_updates(spark, folder, tmp_path / "out").where("npi = 7"), RATE) == [(20,)]
+    assert Warehouse(spark, tmp_path / "out").current("rates_changes").parts == {"v000001": 50, "v000002": 1}
+
+
 def test_a_registry_change_replaces_the_whole_entry(spark, tmp_path):
     changes = [
         registry_change(2, 5, 1, state="QB"),
@@ -115,11 +153,35 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tmp_
         registry_updates=[registry_change(1, 1, 2, "delete"), registry_change(2, 1, 3, city="Elsewhere")],
     )
     published = Warehouse(spark, tmp_path / "out" / "base")
-    first = [(1, 20, "changed"), (2, None, "removed"), (3, 10, "same"), (4, 30, "added")]
-    second = [(1, 20, "same"), (3, 10, "same"), (4, 30, "same")]
-    for expected in (first, second):
+    expected = [(1, 20, "changed"), (2, None, "removed"), (3, 10, "same"), (4, 30, "added")]
+    versions = []
+    for _ in range(2):
         assert rows(updates.refresh_provider_costs(spark, folder, tmp_path / "out"), "npi", "med", "change") == expected
         assert_as_defined(published.read("provider_variation_costs"), "provider_variation_costs@updated_inputs", folder)
+        versions.append({table: published.current(table) for table in published.tables()})
+    assert versions[0] == versions[1]
+    assert rows(published.read("provider_cost_changes"), "npi", "med", "change") == expected
+
+
+def test_a_refresh_costs_only_the_providers_that_a_change_can_reach(spark, tmp_path):
+    rates = [rate(10), rate(15, modifiers=["26"]), rate(20, "F", npi=2), rate(30, "B", npi=3), rate(40, "C", npi=4)]
+    lines = [line("A", modifier="26"), line("B", "G2"), line("F", "G2", "Facility"), line("C", "G3")]
+    registry = [provider(1), provider(2, "2"), provider(3), provider(4)]
+    folder = write_market(tmp_path / "in", rates, lines, provider_registry=registry)
+    published = Warehouse(spark, tmp_path / "out" / "base")
+    feeds = [
+        ([update(1, 1, 5, modifiers=["TC"], npi=2)], [(1, "removed"), (2, "same"), (3, "same"), (4, "same")]),
+        ([update(2, 2, None, "delete", code="F", npi=2)], [(2, "removed"), (3, "removed"), (4, "same")]),
+        (
+            [update(3, 3, 20, code="F", npi=2), update(4, 3, None, "delete", modifiers=["TC"], npi=2)],
+            [(1, "added"), (2, "added"), (3, "added"), (4, "same")],
+        ),
+    ]
+    for arrivals, expected in feeds:
+        add_file(folder, "rate_updates", arrivals)
+        assert rows(updates.refresh_provider_costs(spark, folder, tmp_path / "out"), "npi", "change") == expected
+        assert_as_defined(published.read("provider_variation_costs"), "provider_variation_costs@updated_inputs", folder)
+    assert rows(published.read("refreshed_providers")) == [(1,), (2,), (3,)]
     assert published.current("narrow_matches").path.endswith("v000001")
 
 
