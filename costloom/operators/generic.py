@@ -55,7 +55,7 @@ def code_stats(rates: DataFrame, covered: DataFrame, median_error: float = 0.0)
         services = quantiles.summarize_roughly(priced, _SERVICE, RATE, {"med": 0.5}, median_error)
     else:
         settings = ("billing_code", "entity_type_code", "service_codes")
-        services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=settings, source=rates)
+        services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, settings, source=rates, often_equal=True)
     # Lines that differ only in their internal code share a row, which counts the rates once for each.
     per_line = attach_lines(services, covered).repartition(*_TOGETHER).groupBy(*_CODE_KEY)
     return per_line.agg(*(F.expr(f"max({cost}) AS {cost}") for cost in GROUP_COSTS), F.expr("sum(count) AS record_cnt"))

@@ -14,7 +14,7 @@ from costloom.operators.rates import attach_lines, per_modifier
 
 KEY = (*VARIATION, "internal_code", "npi", "tin_value", *SIDE, *TERMS)
 
-_PRICE_LIST = ("npi", "tin_value", "service_codes")
+PRICE_LIST = ("npi", "tin_value", "service_codes")
 _SERVICE = ("npi", "billing_code", "modifier", "tin_value", "tin_type", "billing_code_type", "entity_type_code", *TERMS)
 _PROVIDER_GROUP = (*VARIATION, "internal_code", "encounter_group_code", "npi", "tin_value")
 _CODE = ("tin_type", "billing_code_type", "billing_code", "modifier")
@@ -24,7 +24,7 @@ _GROUP_KEY = (*_PROVIDER_GROUP, *SIDE, "weight", *TERMS)
 def service_stats(rates: DataFrame, covered: DataFrame) -> DataFrame:
     """Describe each provider's rates for each service that the specification asks for."""
     priced = per_modifier(rates).join(covered, ["billing_code", "modifier"], "left_semi")
-    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=_PRICE_LIST, source=rates)
+    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=PRICE_LIST, source=rates)
 
 
 def code_stats(services: DataFrame, covered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -34,6 +34,17 @@ _ADDRESS = {
     "state": columns.STATE,
     "zip": columns.POSTAL_CODE,
 }
+
+# For each side of a linked row: its prefix, its two names, and the name under which the market stands in for it.
+_SIDES = {
+    PROFESSIONAL: ("prof", {"last_name": "last_name", "first_name": "first_name"}, "Generic"),
+    FACILITY: (
+        "facility",
+        {"facility_name": columns.ORGANIZATION_NAME, "facility_other_name": columns.OTHER_ORGANIZATION_NAME},
+        "Generic Facility",
+    ),
+}
+_CONTRIBUTING = {"max": "max", "avg": "average", "med": "median", "min": "min"}
 _AGREEMENT = ("negotiation_arrangement", "negotiated_type")
 
 
@@ -47,10 +58,10 @@ def link_rows(
 ) -> DataFrame:
     """Put a professional, a facility and a contributing cost side by side for each provider cost.
 
-    Rows can repeat, since different market rows can hold the same costs.
+    Rows can repeat, since different market rows can hold the same costs. They have no names or addresses yet.
 
     Args:
-        provider_costs: Variation costs per provider, with the providers' details.
+        provider_costs: Variation costs per provider.
         generic_costs: Market-wide variation costs, which only two-sided encounters need.
         contributing: Contributing totals per variation.
         covered: The covered specification, which tells how many sides a variation has.
@@ -86,17 +97,17 @@ def link_rows(
     )
     return parts.selectExpr(
         *(f"own.{column}" for column in (*VARIATION, "internal_code")),
-        *_side_columns(PROFESSIONAL, "prof", {"last_name": "last_name", "first_name": "first_name"}, "Generic"),
-        *_side_columns(
-            FACILITY,
-            "facility",
-            {"facility_name": columns.ORGANIZATION_NAME, "facility_other_name": columns.OTHER_ORGANIZATION_NAME},
-            "Generic Facility",
+        "own.npi",
+        "own.tin_value",
+        "own.entity_type_code",
+        "completes IS NOT NULL AS has_market_side",
+        *(
+            f"if(own.entity_type_code = '{entity_type}', own.{cost}, if(completes IS NULL, 0D, market.{cost}))"
+            f" AS {prefix}_{cost}"
+            for entity_type, (prefix, *_) in _SIDES.items()
+            for cost in VARIATION_COSTS
         ),
-        "extra.max AS contributing_max",
-        "extra.average AS contributing_avg",
-        "extra.median AS contributing_med",
-        "extra.min AS contributing_min",
+        *(f"extra.{source} AS contributing_{cost}" for cost, source in _CONTRIBUTING.items()),
         *(f"own.{column}" for column in _AGREEMENT),
         # A two-sided encounter is listed at the places of its professional side.
         f"if(completes = '{FACILITY}', market.service_codes, own.service_codes) AS service_codes",
@@ -109,29 +120,37 @@ def without_repeats(linked: DataFrame) -> DataFrame:
     They are partitioned by provider and variation, not by their costs: a retried task could round a cost
     differently, and so send its row to a partition that has already been read.
     """
-    providers = ("prof_npi", "prof_tin", "facility_npi", "facility_tin")
-    return linked.repartition(*providers, "encounter_variation_code", "service_codes").distinct()
-
-
-def _side_columns(entity_type: int, prefix: str, names: dict[str, str], market_name: str) -> list[str]:
-    """One side of a linked row: the provider if it bills that side, else the market, else a cost of 0."""
-
-    def choose(column: str, otherwise: str = "NULL") -> str:
-        return f"if(own.entity_type_code = '{entity_type}', own.{column}, {otherwise})"
+    return linked.repartition("npi", "tin_value", "encounter_variation_code", "service_codes").distinct()
+
+
+def with_details(linked: DataFrame, details: DataFrame) -> DataFrame:
+    """Put the provider of each linked row on its side, with the name and address that ``details`` has for it."""
+
+    def side(entity_type: int) -> list[str]:
+        def own(column: str, otherwise: str = "NULL") -> str:
+            return f"if(entity_type_code = '{entity_type}', {column}, {otherwise})"
+
+        prefix, names, market_name = _SIDES[entity_type]
+        (name, name_source), (second_name, second_name_source) = names.items()
+        stand_in_name = f"if(has_market_side, '{market_name}', NULL)"
+        return [
+            f"{own('npi')} AS {prefix}_npi",
+            f"{own('tin_value')} AS {prefix}_tin",
+            *(f"{prefix}_{cost}" for cost in VARIATION_COSTS),
+            f"{own(name_source, stand_in_name)} AS {name}",
+            f"{own(second_name_source)} AS {second_name}",
+            *(f"{own(source)} AS {prefix}_{part}" for part, source in _ADDRESS.items()),
+        ]
 
-    (name, name_source), (second_name, second_name_source) = names.items()
-    stand_in_name = f"if(completes IS NULL, NULL, '{market_name}')"
-    return [
-        f"{choose('npi')} AS {prefix}_npi",
-        f"{choose('tin_value')} AS {prefix}_tin",
-        *(
-            f"{choose(cost, f'if(completes IS NULL, 0D, market.{cost})')} AS {prefix}_{cost}"
-            for cost in VARIATION_COSTS
-        ),
-        f"{choose(name_source, stand_in_name)} AS {name}",
-        f"{choose(second_name_source)} AS {second_name}",
-        *(f"{choose(source)} AS {prefix}_{part}" for part, source in _ADDRESS.items()),
-    ]
+    return linked.join(details, "npi").selectExpr(
+        *VARIATION,
+        "internal_code",
+        *side(PROFESSIONAL),
+        *side(FACILITY),
+        *(f"contributing_{cost}" for cost in _CONTRIBUTING),
+        *_AGREEMENT,
+        "service_codes",
+    )
 
 
 def encounter_prices(linked: DataFrame) -> DataFrame:

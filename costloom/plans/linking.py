@@ -13,11 +13,12 @@ from costloom.columns import (
 )
 from costloom.functions.text import folder_name
 from costloom.operators import generic, providers
-from costloom.operators.link import Case, link_rows, without_repeats
+from costloom.operators.link import Case, link_rows, with_details, without_repeats
 from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources import schemas
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize
 from costloom.sources.warehouse import Warehouse
 
 _VARIATION_COSTS: schemas.Schema = {
@@ -91,7 +92,8 @@ def link_published_tables(
     )
     if rules.clamp_generic_costs:
         market = generic.clamp(market, covered)
-    linked = without_repeats(link_rows(own, market, contributing, covered))
+    details = materialize(own.select("npi", *PROVIDER_DETAILS).distinct())
+    linked = with_details(without_repeats(link_rows(own, market, contributing, covered)), details)
     return Warehouse(spark, output_dir or input_dir).publish("linked_encounter_costs", linked)
 
 

@@ -226,11 +226,15 @@ class Stages:
 
     @once
     def _own_service_costs(self) -> DataFrame:
-        return individual.service_stats(self.costed_rates, self.covered_spec)
+        """Each provider's statistics per service, stored if two published tables are computed from them."""
+        services = individual.service_stats(self.costed_rates, self.covered_spec)
+        if "provider_code_stats" not in self._published:
+            return services
+        return materialize(services).repartition(*individual.PRICE_LIST)
 
     @once
     def _own_group_costs(self) -> DataFrame:
-        # Going back to the rates is cheaper than shuffling a published table of code costs, which is larger.
+        # Going back to the services is cheaper than shuffling a published table of code costs, which is larger.
         code_costs = individual.code_stats(self._own_service_costs, self.covered_spec)
         return individual.group_costs(code_costs, self.covered_spec)
 
@@ -257,7 +261,7 @@ class Stages:
 
     def linked_costs(self, cases: Collection[link.Case], entity_types: Collection[int] = link.BOTH_SIDES) -> DataFrame:
         """The linked costs of some ways of billing and kinds of provider."""
-        return link.without_repeats(self._linked_rows(cases, entity_types))
+        return link.with_details(link.without_repeats(self._linked_rows(cases, entity_types)), self._details)
 
     @_stage
     def linked_encounter_costs(self) -> DataFrame:
@@ -267,13 +271,18 @@ class Stages:
     @_reused_stage
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""
-        return link.encounter_prices(self._linked_rows(link.ALL_CASES, link.BOTH_SIDES))
+        linked = self._linked_rows(link.ALL_CASES, link.BOTH_SIDES)
+        return link.encounter_prices(link.with_details(linked, self._details))
+
+    @once
+    def _details(self) -> DataFrame:
+        return self.inputs.registry.selectExpr("npi_int AS npi", *PROVIDER_DETAILS)
 
     def _linked_rows(self, cases: Collection[link.Case], entity_types: Collection[int]) -> DataFrame:
         market = self.bounded_generic_costs if link.Case.TWO_SIDED in cases else None
-        return link.link_rows(
-            self.provider_variation_costs, market, self.contributing_rollup, self.covered_spec, cases, entity_types
-        )
+        is_published = "provider_variation_costs" in self._published
+        own = self.provider_variation_costs if is_published else self.own_variation_costs
+        return link.link_rows(own, market, self.contributing_rollup, self.covered_spec, cases, entity_types)
 
     def _with_details(self, costs: DataFrame) -> DataFrame:
         return providers.with_registry(costs, self.inputs.registry, *PROVIDER_DETAILS)
