@@ -67,13 +67,19 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.astype(np.int64)[indexes][exists], bounds_of(1 + exists[:, 1])[bounds]
 
 
-def count_bigrams(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Each distinct ``bigram`` of the texts, its ``count``, and ``lefts``, a 64-bit set of the tokens before it."""
+def list_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every bigram of the texts, and six bits of the token before it."""
     tokens, bounds = tokenize(texts)
     before = _previous(tokens, bounds)
-    place, bigrams = pd.factorize(before << 32 | tokens)
+    return before << 32 | tokens, (_previous(before, bounds) % 64).astype(np.int8)
+
+
+def count_bigrams(listed: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Each distinct ``bigram`` in order, its ``count``, and ``lefts``, a 64-bit set of the tokens before."""
+    occurrences, bits = map(np.concatenate, zip(*listed))
+    place, bigrams = pd.factorize(occurrences, sort=True)
     lefts = np.zeros(len(bigrams), np.int64)
-    np.bitwise_or.at(lefts, place, 1 << (_previous(before, bounds) % 64))
+    np.bitwise_or.at(lefts, place, 1 << bits.astype(np.int64))
     return {"bigram": bigrams, "count": np.bincount(place), "lefts": lefts}
 
 

@@ -5,11 +5,13 @@ Spark counts the n-grams of the labelled texts. The most frequent ones make a mo
 its toxic less its ordinary log-likelihood per token, on a curve fitted to texts that a trial model has not seen.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import product
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from costloom.llm.batches import portion_udf, portions
 from costloom.llm.frames import bounded_sample, broadcast_if_small, text_of
-from costloom.llm.kneser_ney import Models, count_bigrams, estimate
+from costloom.llm.kneser_ney import Models, count_bigrams, estimate, list_bigrams
 from costloom.sources.scratch import materialize, release
 
 # Log-ratios per token beyond this many nats are compressed, so that extreme texts do not flatten the curve.
@@ -26,6 +28,9 @@ _LINEAR_RANGE = 0.02
 # One labelled text in so many is left out of the trial model and used to fit the curve.
 _CALIBRATION_FOLDS = 5
 
+# A task combines about so many occurrences of bigrams before it hands their counts to the shuffle.
+_COUNTED_TOGETHER = 1_500_000
+
 
 class ToxicityModel(NamedTuple):
     """The language models, and the logistic curve from their compressed log-ratio to a probability."""
@@ -39,7 +44,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 1 for toxic or 0 for ordinary.
 
     At most ``max_labelled`` labelled documents are used, chosen by hash, and each with its whole text. The model
-    holds the ``max_ngrams`` most frequent tokens and as many bigrams; the counts of the others go to the backoff.
+    holds up to ``max_ngrams`` of the most frequent tokens, and of the bigrams; the others count in the backoff.
     Labels with a null are ignored, and a document that has both labels is toxic. Without any labelled text,
     every text gets the same low score.
     """
@@ -75,14 +80,21 @@ def _evidence(docs: DataFrame, models: Models) -> Column:
 def _count(labelled: DataFrame) -> DataFrame:
     """Each ``bigram``'s counts by class: ``final`` from all texts, and ``trial`` without the calibration texts."""
 
+    def counted(listed: list, is_toxic: bool, calibrates: bool) -> pa.RecordBatch:
+        counts = pa.record_batch(count_bigrams(listed))
+        counts = counts.append_column("is_toxic", pa.repeat(is_toxic, len(counts)))
+        return counts.append_column("calibrates", pa.repeat(calibrates, len(counts)))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = defaultdict(list)
         for batch in batches:
-            for is_toxic, calibrates in product((False, True), repeat=2):
-                alike = pc.and_(pc.equal(batch["toxic"], is_toxic), pc.equal(batch["calibrates"], calibrates))
-                for counts in map(count_bigrams, portions(batch["text"].filter(alike))):
-                    rows = len(counts["bigram"])
-                    kind = {"is_toxic": pa.repeat(is_toxic, rows), "calibrates": pa.repeat(calibrates, rows)}
-                    yield pa.record_batch(counts | kind)
+            for kind in product((False, True), repeat=2):
+                alike = pc.and_(pc.equal(batch["toxic"], kind[0]), pc.equal(batch["calibrates"], kind[1]))
+                for texts in portions(batch["text"].filter(alike)):
+                    waiting[kind].append(list_bigrams(texts))
+                    if sum(len(bigrams) for bigrams, _ in waiting[kind]) >= _COUNTED_TOGETHER:
+                        yield counted(waiting.pop(kind), *kind)
+        yield from (counted(listed, *kind) for kind, listed in waiting.items())
 
     def by_class(texts: str) -> Column:
         return F.struct(
@@ -93,30 +105,36 @@ def _count(labelled: DataFrame) -> DataFrame:
         )
 
     schema = "bigram bigint, count bigint, lefts bigint, is_toxic boolean, calibrates boolean"
-    # Each portion's counts are combined already, and narrower than the aggregate's partial rows would be.
-    counted = labelled.mapInArrow(count, schema).repartition("bigram")
-    return counted.groupBy("bigram").agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
+    # A task's counts are combined already, and narrower than the aggregate's partial rows would be.
+    by_bigram = labelled.mapInArrow(count, schema).repartition("bigram").groupBy("bigram")
+    return by_bigram.agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
 
 
 def _estimate(bigrams: DataFrame, max_ngrams: int) -> Models:
-    seen = bigrams.withColumn("count", F.expr("ordinary + toxic")).where("count > 0")
-    roles = seen.selectExpr(
+    roles = bigrams.selectExpr(
         """stack(2,
             bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
             bigram DIV 4294967296, 0, 0, ordinary, toxic
         ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)"""
     )
     tokens = materialize(roles.groupBy("token").agg(*(F.sum(name).alias(name) for name in roles.columns[1:])))
-    frequency = F.expr("ordinary + toxic + ordinary_followed + toxic_followed")
     models = estimate(
-        tokens.orderBy(frequency.desc(), "token").limit(max_ngrams).toArrow().to_pandas(),
-        seen.where("count > 2").orderBy(F.desc("count"), "bigram").limit(max_ngrams).toArrow().to_pandas(),
+        _most_frequent(tokens, "ordinary + toxic + ordinary_followed + toxic_followed", 1, max_ngrams),
+        _most_frequent(bigrams, "ordinary + toxic", 3, max_ngrams),
         tokens.selectExpr("coalesce(sum(ordinary + toxic), 0)").first()[0],
     )
     release(tokens)
     return models
 
 
+def _most_frequent(ngrams: DataFrame, frequency: str, least: int, most_rows: int) -> pd.DataFrame:
+    """The n-grams above the lowest cut-off, from ``least`` up, that leaves at most ``most_rows`` of them."""
+    histogram = sorted(ngrams.groupBy(F.expr(frequency)).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    cut_off = next((value + 1 for (value, _), total in zip(histogram, totals) if total > most_rows), least)
+    return ngrams.where(f"{frequency} >= {max(cut_off, least)}").toArrow().to_pandas()
+
+
 def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
     """The likeliest intercept and slope. A weak prior, that toxic texts are rare, settles what few rows leave open."""
     prior, strength = np.array([-2.5, 2.0]), 0.3
