@@ -126,7 +126,8 @@ class Warehouse:
         """Put ``rows`` in the place of all that match ``keys``, rewriting only the files that hold such rows."""
         stored = self.read(table).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
         sizes = dict(stored.groupBy("_file").count().collect())
-        touched = {name for (name,) in stored.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
+        matching = stored.join(keys, keys.columns, "left_semi")
+        touched = {name for (name,) in matching.select("_file").distinct().collect()}
         rewritten = self._open(self.current(table), [f"{self.folder}/{table}/{name}" for name in touched])
         merged = rewritten.join(keys, keys.columns, "left_anti").unionByName(rows).select(*rewritten.columns)
         kept = {name: size for name, size in sorted(sizes.items()) if name not in touched}

@@ -90,7 +90,8 @@ def test_revised_links_join_a_providers_highest_price_to_the_bounded_market(spar
     rates = [rate(10), rate(30), rate(50_000), rate(100, "F", npi=2), rate(300, "F", npi=2)]
     lines = [line("A", min_cost=25.0, max_cost=150.0), line("F", "G2", "Facility")]
     linked = revised_linked_costs(spark, write_market(tmp_path, rates, lines))
-    assert rows(linked, "prof_npi", "prof_med", "facility_npi", "facility_med") == [(1, 30, None, 150), (None, 25, 2, 300)]
+    sides = rows(linked, "prof_npi", "prof_med", "facility_npi", "facility_med")
+    assert sides == [(1, 30, None, 150), (None, 25, 2, 300)]
 
 
 def test_a_provider_counts_once_for_each_family_of_its_specialties(spark, tmp_path):
@@ -107,10 +108,11 @@ def test_a_provider_counts_once_for_each_family_of_its_specialties(spark, tmp_pa
 
 
 def test_shares_count_providers_and_a_tie_goes_to_the_smallest_tax_number(spark, tmp_path):
-    billed = [("a", 1, 10), ("a", 2, 20), ("Z", 1, 5), ("Z", 1, 30), ("Z", 3, 40), ("m", 3, 50), (None, 1, 9), ("m", 4, 9)]
+    billed = [("a", 1, 10), ("a", 2, 20), ("Z", 1, 5), ("Z", 1, 30), ("Z", 3, 40), ("m", 3, 50)]
+    ignored = [rate(9, modifiers=["26"]), rate(9, tin_value=None), rate(9, npi=4)]
     folder = write_inputs(
         tmp_path,
-        negotiated_rates=[rate(9, modifiers=["26"]), *(rate(price, npi=npi, tin_value=tin) for tin, npi, price in billed)],
+        negotiated_rates=[rate(price, npi=npi, tin_value=tin) for tin, npi, price in billed] + ignored,
         provider_registry=[provider(1), provider(2, state="qa "), provider(3), provider(4, state=" ")],
     )
     assert rows(networks.market_concentration(spark, folder)) == [("QA", "A", 3, pytest.approx(0.36), "Z", 0.4, 30)]
@@ -119,7 +121,8 @@ def test_shares_count_providers_and_a_tie_goes_to_the_smallest_tax_number(spark,
 def test_a_hospital_price_is_dearer_only_if_strictly_higher(spark, tmp_path):
     rates = [rate(5), rate(10, places=["11", None]), rate(30, places=["22", None]), rate(99, places=["11", "22"])]
     rates += [rate(10, npi=2), rate(10, places=["22"], npi=2), rate(10, npi=3), rate(20, "A", ["26"], ["22"], npi=3)]
-    assert rows(services.place_of_service_gaps(spark, write_inputs(tmp_path, negotiated_rates=rates))) == [("A", 2, 1, 2)]
+    gaps = services.place_of_service_gaps(spark, write_inputs(tmp_path, negotiated_rates=rates))
+    assert rows(gaps) == [("A", 2, 1, 2)]
 
 
 def test_other_plans_are_compared_on_the_highest_rates_of_common_providers(spark, tmp_path):
@@ -180,6 +183,7 @@ def test_an_update_counts_once_for_each_performing_specialty_of_its_provider(spa
 
 def test_the_latest_rate_wins_by_time_then_id_and_a_late_upsert_revives_nothing(spark, tmp_path):
     folder = write_inputs(tmp_path, rate_updates=[update(2, 5, None, npi=None), update(3, 5, None, "delete")])
-    add_file(folder, "rate_updates", [update(1, 5, 10, npi=None), update(8, 2, None, "delete", npi=None), update(9, 4, 7)])
+    late = [update(1, 5, 10, npi=None), update(8, 2, None, "delete", npi=None), update(9, 4, 7)]
+    add_file(folder, "rate_updates", late)
     latest = tables.stream_latest_rates(spark, folder, files_per_batch=1)
     assert rows(latest, "update_id", "rate", day("published_at"), day("first_published_at")) == [(2, None, 5, 2)]

@@ -66,7 +66,8 @@ def test_weights_matter_in_either_direction_but_not_within_rounding(spark, tmp_p
 def test_an_unmatched_provider_gets_the_first_reason_that_applies(spark, tmp_path):
     rates = [rate(1, npi=npi) for npi in (0, 0, 1, 2, 3, None)] + [rate(1, None, npi=0, tin_value=None), rate(0, npi=9)]
     registry = [provider(1, specialties=[None, "S1"]), provider(2, "1 ", []), provider(3, specialties=["s1"])]
-    assert rows(providers.unmatched_providers(spark, write_market(tmp_path, rates, [], provider_registry=registry))) == [
+    folder = write_market(tmp_path, rates, [], provider_registry=registry)
+    assert rows(providers.unmatched_providers(spark, folder)) == [
         (0, "not_registered", 3, 1, 1),
         (2, "no_entity_type", 1, 1, 1),
         (3, "no_specialty", 1, 1, 1),
@@ -115,7 +116,7 @@ def test_an_outlier_is_beyond_four_times_the_median_of_ten_peers(spark, tmp_path
 
 def test_components_are_summed_from_the_highest_rates_with_exactly_their_modifier(spark, tmp_path):
     priced = [(80, [""]), (100, [""]), (30, ["26"]), (95, ["TC"]), (500, ["TC", "59"])]
-    rates = [rate(amount, modifiers=modifiers, places=None, npi=npi) for amount, modifiers in priced for npi in (1, None)]
+    rates = [rate(amount, "A", modifiers, None, npi) for amount, modifiers in priced for npi in (1, None)]
     folder = write_inputs(tmp_path, negotiated_rates=[*rates, rate(9), rate(4, modifiers=["26"])])
     assert rows(component_sum_gaps(spark, folder)) == [(1, "T1", "A", "negotiated", None, 100, 30, 95, 1.25)]
 

@@ -68,7 +68,8 @@ def test_alert_streams_read_only_the_weeks_that_a_batch_touches(spark, tmp_path)
     def pair(number, day):
         return [update(number, day, 100), update(number + 1, day, 150, modifiers=["26"])]
 
-    folder, output = write_inputs(tmp_path / "in", negotiated_rates=[rate(10)], rate_updates=pair(1, 100)), tmp_path / "out"
+    folder = write_inputs(tmp_path / "in", negotiated_rates=[rate(10)], rate_updates=pair(1, 100))
+    output = tmp_path / "out"
     for job in (stream_price_jump_alerts, stream_component_alerts):
         job(spark, folder, output)
     # The stored weeks are corrupted on purpose for this test, so that reading them would fail.
