@@ -97,7 +97,9 @@ def _crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     sized = members.join(materialize(sizes), "crowd")
 
     def spread(rows: DataFrame, is_rim: bool, own: str, every: str) -> DataFrame:
-        cells = rows.selectExpr("*", f"pmod(xxhash64(node), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}")
+        cells = rows.selectExpr(
+            "*", f"pmod(xxhash64(node), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"
+        )
         cell = F.xxhash64("crowd", "rim_block", "block").alias("cell")
         return cells.select(cell, F.lit(is_rim).alias("is_rim"), "node", "vector", "copies", "in_core")
 

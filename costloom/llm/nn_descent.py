@@ -105,11 +105,12 @@ def _neighbourhoods(graph: DataFrame, points: DataFrame, round_number: int, sett
 
     A member's ``floor`` is the cosine that another point must beat to enter its list.
     """
-    ends = graph.selectExpr("stack(2, true, node, neighbour, false, neighbour, node) AS (forward, group, node)", "is_new")
+    both_ways = "stack(2, true, node, neighbour, false, neighbour, node) AS (forward, group, node)"
     shuffled = F.xxhash64("group", "node", F.lit(round_number))
     turn = F.row_number().over(Window.partitionBy("group", "forward").orderBy(F.desc("is_new"), shuffled))
     members = (
-        ends.withColumn("turn", turn)
+        graph.selectExpr(both_ways, "is_new")
+        .withColumn("turn", turn)
         .where(F.col("turn") <= settings.neighbours)
         .select("group", "node", "is_new")
         .union(points.selectExpr("node", "node", "false"))

@@ -70,7 +70,8 @@ def test_a_settled_line_is_not_added_again(spark, tmp_path):
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     twice, thrice = "x" * 20, "y" * 20
     both = f"{twice}\n{thrice}"
-    docs = with_clashing_columns(documents(spark, [(1, both), (1, both), (1, thrice), (2, both), (3, thrice), (None, both)]))
+    given = [(1, both), (1, both), (1, thrice), (2, both), (3, thrice), (None, both)]
+    docs = with_clashing_columns(documents(spark, given))
     cleaned = drop_common_lines(docs.selectExpr("*", "'old' AS n_lines"))
     assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
     assert set(rows(cleaned, "places", "text_hash")) == {("mine", "mine")}

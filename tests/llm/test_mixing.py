@@ -77,12 +77,13 @@ def test_small_sources_share_one_entry_and_tempering_flattens_shares(profile):
     assert mixing.tempered({"a": 0.9, "b": 0.1}) == pytest.approx({"a": 0.75, "b": 0.25})
 
 
-@pytest.mark.parametrize("labels", [[], [(4, "law"), (4, "code"), (5, "code"), (6, None), (None, "news"), (99, "news")]])
+@pytest.mark.parametrize("labels", [[], [(4, "law"), (4, "code"), (5, "code"), (6, None), (None, "art"), (99, "art")]])
 def test_natural_weights_give_back_odd_and_repeated_rows_as_they_are(spark, labels):
     given = [(number, "web", text) for number, text in enumerate(ODD_TEXTS)] * 2 + [(None, None, "word " * 300_000)]
     docs = with_clashing_columns(frame(spark, given, DOCS))
     profile = mixing.domain_posteriors(docs, frame(spark, labels, LABELS))
-    assert rows(profile.where("doc_id IS NULL OR doc_id IN (0, 5)"), "tokens", "copies") == [(0, 2), (2, 2), (300_000, 1)]
+    shown = profile.where("doc_id IS NULL OR doc_id IN (0, 5)")
+    assert rows(shown, "tokens", "copies") == [(0, 2), (2, 2), (300_000, 1)]
     drawn = mixing.draw(docs, mixing.fit_rates(profile, *mixing.natural_shares(profile)))
     assert drawn.columns == docs.columns
     assert rows(drawn, "doc_id", "text", "rate") == rows(docs, "doc_id", "text", "rate")

@@ -40,7 +40,8 @@ def test_a_menu_does_not_change_a_fingerprint_and_far_lengths_are_pruned(spark):
     story = prose(random.Random(2), 300)
     texts = [story, f"Home | News | Login\nCookie settings\n{story}", story[:150]]
     signed = with_signatures(documents(spark, enumerate(texts))).withColumn("whole", signatures(F.lit(story)))
-    found = rows(signed.select("doc_id", likeness(F.col("signatures"), F.col("whole")), fingerprint(F.col("signatures"))))
+    own = F.col("signatures")
+    found = rows(signed.select("doc_id", likeness(own, F.col("whole")), fingerprint(own)))
     assert [alike for _, alike, _ in found] == [1, 1, 0]
     assert found[0][2] == found[1][2] != found[2][2]
 
