@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from costloom.llm.batches import portion_udf, portions
+from costloom.llm.batches import bounds_of, portion_udf, portions
 from costloom.llm.frames import bounded_sample, broadcast_if_small, text_of
 from costloom.llm.kneser_ney import Models, count_bigrams, estimate, list_bigrams
 from costloom.sources.scratch import materialize, release
@@ -31,6 +32,11 @@ _CALIBRATION_FOLDS = 5
 # A task combines about so many occurrences of bigrams before it hands their counts to the shuffle.
 _COUNTED_TOGETHER = 1_500_000
 
+_COUNTS = pa.schema(
+    {"bucket": pa.int64(), "is_toxic": pa.bool_(), "calibrates": pa.bool_()}
+    | dict.fromkeys(("bigram", "count", "lefts"), pa.list_(pa.int64()))
+)
+
 
 class ToxicityModel(NamedTuple):
     """The language models, and the logistic curve from their compressed log-ratio to a probability."""
@@ -56,7 +62,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
 
     bigrams = materialize(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
     trial, final = (_estimate(bigrams.select("bigram", f"{part}.*"), max_ngrams) for part in ("trial", "final"))
-    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").toArrow()
+    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").distinct().toArrow()
     release(chosen, bigrams)
     return ToxicityModel(final, *_logistic_curve(outcomes["evidence"].to_numpy(), outcomes["toxic"].to_numpy()))
 
@@ -79,11 +85,16 @@ def _evidence(docs: DataFrame, models: Models) -> Column:
 
 def _count(labelled: DataFrame) -> DataFrame:
     """Each ``bigram``'s counts by class: ``final`` from all texts, and ``trial`` without the calibration texts."""
+    buckets = 8 * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def counted(listed: list, is_toxic: bool, calibrates: bool) -> pa.RecordBatch:
-        counts = pa.record_batch(count_bigrams(listed))
-        counts = counts.append_column("is_toxic", pa.repeat(is_toxic, len(counts)))
-        return counts.append_column("calibrates", pa.repeat(calibrates, len(counts)))
+        """One row of lists for each bucket of bigrams, which takes far fewer bytes than a row for each bigram."""
+        counts = count_bigrams(listed)
+        bucket = (counts["bigram"] ^ counts["bigram"] >> 33) % buckets
+        order, (used, sizes) = np.argsort(bucket, stable=True), np.unique(bucket, return_counts=True)
+        lists = {name: pa.ListArray.from_arrays(bounds_of(sizes), values[order]) for name, values in counts.items()}
+        kind = {"is_toxic": [is_toxic] * len(used), "calibrates": [calibrates] * len(used)}
+        return pa.record_batch({"bucket": used} | kind | lists, _COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
@@ -104,9 +115,9 @@ def _count(labelled: DataFrame) -> DataFrame:
             F.expr(f"bit_or(if({texts} AND is_toxic, lefts, 0)) AS toxic_lefts"),
         )
 
-    schema = "bigram bigint, count bigint, lefts bigint, is_toxic boolean, calibrates boolean"
-    # A task's counts are combined already, and narrower than the aggregate's partial rows would be.
-    by_bigram = labelled.mapInArrow(count, schema).repartition("bigram").groupBy("bigram")
+    shuffled = labelled.mapInArrow(count, from_arrow_schema(_COUNTS)).repartition("bucket")
+    unpacked = shuffled.selectExpr("bucket", "is_toxic", "calibrates", "inline(arrays_zip(bigram, count, lefts))")
+    by_bigram = unpacked.groupBy("bucket", "bigram")
     return by_bigram.agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
 
 
