@@ -26,22 +26,27 @@ COMMON_WORDS = """
 
 
 def signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int = 2, distance: int = 1) -> Column:
-    """The ascending 64-bit hashes of the whole text's distinct spot signatures.
+    """The ascending 64-bit hashes of the whole text's spot signatures. Each repeat of one has a hash of its own.
 
     Words are runs of letters and digits, in lower case. A signature is an anchor and the ``chain`` content words
-    that follow it at steps of ``distance``; near the end of the text it has fewer. In a text without any anchor,
-    every word is one. A null or empty text, or one without words, has no signatures.
+    that follow it at steps of ``distance``; near the end of the text it has fewer. If more than half of a text's
+    words form one run without an anchor, as in a list or an unknown language, every word of that run is one. A
+    null or empty text, or one without words, has no signatures.
     """
 
-    def spots(words: Column, places: Column, content: Column) -> Column:
-        def signature(anchor: Column, next_content: Column) -> Column:
-            steps = range(distance - 1, chain * distance, distance)
-            return F.xxhash64(anchor, *(F.get(content, next_content + step) for step in steps))
+    def signature(anchor: Column, content: Column, following: Column) -> Column:
+        steps = range(distance - 1, chain * distance, distance)
+        return F.xxhash64(anchor, *(F.get(content, following + step) for step in steps))
 
+    def spots(words: Column, places: Column, content: Column) -> Column:
         # Before the anchor with number i at a place stand place - i content words.
-        anchored = F.transform(places, lambda place, number: signature(words[place], place - number))
-        unanchored = F.transform(words, lambda word, place: signature(word, place + 1))
-        return F.sort_array(F.array_distinct(F.when(F.size(places) > 0, anchored).otherwise(unanchored)))
+        anchored = F.transform(places, lambda place, number: signature(words[place], content, place - number))
+        count = F.size(words)
+        start = F.coalesce(F.array_max(F.filter(places, lambda place: 2 * place < count)) + 1, F.lit(0))
+        length = F.coalesce(F.array_min(F.filter(places, lambda place: 2 * place >= count)), count) - start
+        long_run = F.slice(words, start + 1, F.when(2 * length > count, length).otherwise(0))
+        unanchored = let(long_run, lambda run: F.transform(run, lambda word, place: signature(word, run, place + 1)))
+        return F.sort_array(let(F.sort_array(F.concat(anchored, unanchored)), _number_repeats))
 
     def of_words(words: Column) -> Column:
         places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*anchors), place)))
@@ -52,6 +57,19 @@ def signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int =
     return let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
 
 
+def _number_repeats(ascending: Column) -> Column:
+    """Hash each value with the number of equal ones before it, so that a set stands for the multiset."""
+    steps = F.array(*(F.lit(1 << bit) for bit in range(29, -1, -1)))
+
+    def equal_before(value: Column, place: Column) -> Column:
+        def further(found: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, place - found - step) == value, found + step).otherwise(found)
+
+        return F.when(F.get(ascending, place - 1) == value, F.aggregate(steps, F.lit(0), further))
+
+    return F.transform(ascending, lambda value, place: F.xxhash64(value, equal_before(value, place)))
+
+
 def fingerprint(spots: Column) -> Column:
     """A set of signatures as text: 16 hexadecimal digits for each, separated by spaces."""
     return F.array_join(F.transform(spots, lambda spot: F.lpad(F.hex(spot), 16, "0")), " ")

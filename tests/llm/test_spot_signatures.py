@@ -1,7 +1,8 @@
 """Spot signatures against their definition, and matching against comparing all pairs."""
 
 import random
-from itertools import combinations, islice
+from collections import Counter
+from itertools import combinations, islice, pairwise
 
 import pytest
 import regex
@@ -16,18 +17,23 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_
 def by_definition(text, chain=2, distance=1):
     words, common = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), set(COMMON_WORDS)
 
-    def signature(place):
-        content = (words[later] for later in range(place + 1, len(words)) if words[later] not in common)
+    def signature(place, end=len(words)):
+        content = (words[later] for later in range(place + 1, end) if words[later] not in common)
         return words[place], *islice(content, distance - 1, chain * distance, distance)
 
-    return frozenset(map(signature, [at for at, word in enumerate(words) if word in common] or range(len(words))))
+    anchors = [place for place, word in enumerate(words) if word in common]
+    runs = [range(before + 1, after) for before, after in pairwise([-1, *anchors, len(words)])]
+    unanchored = (signature(place, run.stop) for run in runs if 2 * len(run) > len(words) for place in run)
+    counts = Counter([*map(signature, anchors), *unanchored])
+    return frozenset((spot, repeat) for spot, count in counts.items() for repeat in range(count))
 
 
 @pytest.mark.parametrize(("chain", "distance"), [(2, 1), (3, 2)])
 def test_likeness_is_that_of_the_defined_sets(spark, chain, distance):
     chance = random.Random(1)
-    originals = [prose(chance, length) for length in (*range(20, 200, 9), 150_000)] + ["no1 common2 word3 here4"]
+    originals = [prose(chance, length) for length in (*range(20, 200, 9), 150_000)] + ["buy now cheap " * 99]
     pairs = [(number, text, edited(chance, text, 2).upper()) for number, text in enumerate(originals)]
+    pairs.append((len(pairs), "red green blue cyan pink grey", "red green blue cyan pink of the rest"))
     signed = frame(spark, pairs, "number int, a string, b string").select(
         "number", *(signatures(F.col(name), chain=chain, distance=distance).alias(name) for name in "ab")
     )
