@@ -6,13 +6,13 @@ forest of bounded trees, and prefixes of rare shingles (see ``shingles``) say wh
 1. Equal sets are reduced to one. A set with too few shared prefix tokens can have no partner, and is done.
 2. Each other set joins the tree of its *anchor*, its most shared prefix token. Every tree is traversed against
    itself (see ``signature_tree``). That connects most of any group of near copies in linear time.
-3. Where the holders of a prefix token are still in different groups, their trees are traversed against each
+3. Where holders of a prefix token have neither met nor been connected, their trees are traversed against each
    other, if the roots' size ranges and largest possible overlap allow a link.
 
 No link that could join two groups is missed, and no pairs are listed within a group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,23 +22,33 @@ from pyspark.sql import functions as F
 
 from costloom.llm.batches import portions, whole_groups
 from costloom.llm.frames import broadcast_if_small, split_groups
-from costloom.llm.shingles import FIRST_CROWDED_TOKEN, describe_sets, shingle_sets
-from costloom.llm.signature_tree import connect
+from costloom.llm.shingles import FIRST_CROWDED_TOKEN, describe_sets, set_digest, shingle_sets
+from costloom.llm.signature_tree import connect, count_partners
 from costloom.operators.graph import connected_components
 from costloom.operators.joins import skew_tolerant
+from costloom.operators.ordered import first_per_group
 from costloom.sources.scratch import materialize, release
 
 # In the last step, a group with this many members gets trees of its own, which need not meet each other.
 _LARGE_GROUP = 32
 
+# Trees that meet only themselves gain nothing from being large, and small ones spread evenly over tasks.
+_ANCHOR_TREE_SETS = 64
 
-def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, tree_sets: int = 1024) -> DataFrame:
+# A long set counts as one set for every so many shingles, up to an eighth of its tree.
+_SHINGLES_PER_SET = 256
+
+
+def similar_groups(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, tree_sets: int = 1024, count_links: bool = False
+) -> DataFrame:
     """For each row its doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that its links reach.
 
     A text's set is its distinct shingles of so many ``words``, split at ASCII white space and with A-Z in lower
     case; a shorter text is one shingle. Two documents link if the Jaccard similarity of their sets is
     ``threshold`` or more, in exact arithmetic on 64-bit hashes. A tree holds about ``tree_sets`` sets at most,
-    and fewer if they are long, which does not change the result.
+    and fewer if they are long, which does not change the result. ``count_links`` adds ``n_links``, the number of
+    other documents that a row links with. For that, all pairs of different near copies have to be compared.
 
     A null, empty or blank text has no shingles and links with nothing. Rows that share a doc_id are each compared
     and returned, and are in one component. A row with a null doc_id links with nothing and has a null component.
@@ -49,19 +59,28 @@ def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, tree
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = materialize(describe_sets(texts, words, least))
-    distinct, copies = _reduce_equal_sets(sets.where("size > 0 AND doc_id IS NOT NULL"))
+    comparable = sets.where("size > 0 AND doc_id IS NOT NULL")
+    distinct, copies = _reduce_equal_sets(comparable)
     postings = _shared_postings(distinct)
-    suspects = materialize(_suspects(postings))
+    suspects = materialize(_split_trees(_suspects(postings), "anchor", min(tree_sets, _ANCHOR_TREE_SETS)))
     suspect_texts = materialize(texts.join(broadcast_if_small(suspects), "doc_id", "left_semi").distinct())
 
-    within = connected_components(_traverse(_anchor_trees(suspects, tree_sets), suspect_texts, words, least))
-    across = _traverse(_open_tree_pairs(suspects, postings, within, least, tree_sets), suspect_texts, words, least)
-    components = connected_components(within.union(across).union(copies)).toDF("doc_id", "root")
-    sizes = materialize(sets.selectExpr("doc_id", "size AS n_shingles"))
-    release(sets, postings, suspects, suspect_texts, within)
-    return sizes.join(components, "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
-    )
+    first_visits = _anchor_trees(suspects, postings)
+    within = materialize(_links(first_visits, suspect_texts, words, least))
+    unmet = suspects.selectExpr("doc_id", "load", "anchor", "doc_id AS label", "doc_id AS met_in")
+    last_visits = _open_tree_pairs(unmet if count_links else _labelled(suspects, within), postings, least, tree_sets)
+    links = within.union(_links(last_visits, suspect_texts, words, least)).drop("seniority")
+    components = connected_components(links.union(copies)).toDF("doc_id", "root")
+
+    described = sets.join(components, "doc_id", "left")
+    columns = ["doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"]
+    if count_links:
+        counts = _link_counts(last_visits, suspect_texts, comparable, words, least)
+        described = described.join(skew_tolerant(counts), "digest", "left")
+        columns.append("if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links")
+    groups = materialize(described.selectExpr(*columns))
+    release(sets, postings, suspects, suspect_texts, first_visits, within, last_visits)
+    return groups
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -110,46 +129,85 @@ def _suspects(postings: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) >= min(needed) AS is_suspect"),
             F.expr("max(struct(holders, token, place)) AS most_shared"),
-            F.expr("least(ceil(max(size) / 256), 128) AS load"),
+            F.expr(f"ceil(max(size) / {_SHINGLES_PER_SET}) AS load"),
         )
         .where("is_suspect")
         .selectExpr("doc_id", "load", "most_shared.token AS anchor", "most_shared.place")
     )
 
 
-def _anchor_trees(suspects: DataFrame, tree_sets: int) -> DataFrame:
-    """Visits that make each anchor's trees meet themselves.
+def _split_trees(sets: DataFrame, group: str, tree_sets: int) -> DataFrame:
+    return split_groups(sets, group, "doc_id", F.least("load", F.lit(max(tree_sets // 8, 1))), tree_sets)
+
+
+def _anchor_trees(suspects: DataFrame, postings: DataFrame) -> DataFrame:
+    """Stored visits that make the trees of each anchor's family meet themselves.
 
-    The anchor's leader, the set with the fewest rarer tokens and so the most typical, is in all of its trees.
+    A family with several trees has *envoys* in all of them: its set with the fewest rarer tokens, which is the
+    likeliest original, and three sets drawn by hash. Near copies that happen to lack the anchor form smaller
+    families, so envoys also visit those whose anchors they hold. The larger its family, the more senior an envoy.
     """
-    leaders = suspects.groupBy("anchor").agg(F.expr("min(struct(place, doc_id)).doc_id AS leader"))
-    members = split_groups(suspects, "anchor", "doc_id", F.col("load"), tree_sets).join(leaders, "anchor")
-    parts = F.explode(F.expr("if(doc_id = leader, sequence(0, parts - 1), array(part))"))
-    return members.select("doc_id", "anchor", parts.alias("part")).selectExpr(
-        "doc_id", "doc_id AS label", "xxhash64(anchor, part) AS meeting", "true AS side"
+    orders = (F.col("place"), *(F.xxhash64(F.lit(seed), "doc_id") for seed in range(3)))
+    draws = (F.min(F.struct(order, "doc_id"))["doc_id"] for order in orders)
+    envoys = materialize(
+        suspects.where("parts > 1")
+        .groupBy("anchor", "parts")
+        .agg(F.array_distinct(F.array(*draws)).alias("envoys"))
+        .select("anchor", "parts", F.explode("envoys").alias("doc_id"))
     )
+    at_home = envoys.selectExpr("doc_id", "parts", "anchor", "explode(sequence(0, parts - 1))")
+    held = postings.join(broadcast_if_small(envoys), "doc_id")
+    abroad = first_per_group(held, ["token"], ["parts DESC", "doc_id"], 4).where("token != anchor")
+    visits = materialize(
+        suspects.selectExpr("doc_id", "0L AS seniority", "anchor", "part")
+        .union(at_home)
+        .union(abroad.selectExpr("doc_id", "parts", "token", "0"))
+        .withColumn("meeting", F.xxhash64("anchor", "part"))
+        .repartition("meeting")
+        .groupBy("meeting", "doc_id")
+        .agg(F.expr("min(seniority) = 0 AS is_member"), F.max("seniority").alias("seniority"))
+        .selectExpr("*", "sum(int(is_member)) OVER (PARTITION BY meeting) AS members")
+        .selectExpr("*", "count(*) OVER (PARTITION BY meeting) AS present")
+        .where("members > 0 AND present > 1")
+        .selectExpr("doc_id", "doc_id AS label", "seniority", "meeting", "0 AS side")
+    )
+    release(envoys)
+    return visits
 
 
-def _open_tree_pairs(
-    suspects: DataFrame, postings: DataFrame, components: DataFrame, threshold: Fraction, tree_sets: int
-) -> DataFrame:
-    """Visits that bring each set to every tree in which it may have a partner from another group."""
-    labelled = suspects.join(components.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
-        "doc_id", "load", "anchor", "coalesce(root, doc_id) AS label"
+def _labelled(suspects: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the tree that each set has ``met_in``, and a ``label`` that only sets of one group can share.
+
+    Links lead to senior envoys, so two steps along them give nearly all of a large group the same label.
+    """
+    steps = skew_tolerant(links.groupBy("node").agg(F.expr("min(struct(-seniority, root)).root")))
+    return (
+        suspects.join(steps.toDF("doc_id", "next"), "doc_id", "left")
+        .withColumn("next", F.coalesce("next", "doc_id"))
+        .join(steps.toDF("next", "last"), "next", "left")
+        .selectExpr("doc_id", "load", "anchor", "coalesce(last, next) AS label", "xxhash64(anchor, part) AS met_in")
     )
-    followers = components.groupBy(F.col("root").alias("label")).agg(F.count("*").alias("followers"))
+
+
+def _open_tree_pairs(suspects: DataFrame, postings: DataFrame, threshold: Fraction, tree_sets: int) -> DataFrame:
+    """Stored visits that bring each set to every tree in which it may have a partner with another label."""
+    labelled = materialize(suspects)
+    followers = labelled.groupBy("label").agg(F.count("*").alias("followers"))
     homes = labelled.join(skew_tolerant(followers), "label", "left").withColumn(
         "home", F.expr(f"if(followers >= {_LARGE_GROUP}, xxhash64(label), anchor)")
     )
-    trees = split_groups(homes, "home", "doc_id", F.col("load"), tree_sets).selectExpr(
-        "doc_id", "label", "followers", "xxhash64(home, part) AS tree"
+    trees = _split_trees(homes, "home", tree_sets).selectExpr(
+        "doc_id", "label", "met_in", "followers", "xxhash64(home, part) AS tree"
     )
     placed = materialize(postings.join(trees, "doc_id"))
 
     # The holders in a token's largest group never meet each other, so a settled group costs nothing here.
     unsettled = (
         placed.groupBy("token")
-        .agg(F.expr("max(struct(followers, label)).label AS main"), F.expr("min(label) < max(label) AS is_open"))
+        .agg(
+            F.expr("max(struct(followers, label)).label AS main"),
+            F.expr("min(label) < max(label) AND min(met_in) < max(met_in) AS is_open"),
+        )
         .where("is_open")
     )
     probes = materialize(
@@ -157,7 +215,7 @@ def _open_tree_pairs(
             "token", "label = main AS in_main", "doc_id", "label", "tree", "size", "needed", "size - place AS rest"
         )
     )
-    release(placed)
+    release(labelled, placed)
     roots = (
         probes.withColumn("meets_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
         .groupBy("token", F.col("meets_main").alias("in_main"), F.col("tree").alias("other_tree"))
@@ -176,28 +234,59 @@ def _open_tree_pairs(
     met = probes.join(roots, ["token", "in_main"]).where(
         f"NOT label <=> only_label AND {reaches('least(size, largest, least(rest, longest_rest) + needed - 1)')}"
     )
-    return (
+    visits = materialize(
         met.groupBy("doc_id", "label", "tree", "other_tree")
         .agg(F.expr(f"count(*) >= min(needed) AND bool_or({reaches('least(rest, longest_rest)')}) AS may_link"))
         .where("may_link")
         .selectExpr(
             "doc_id",
             "label",
+            "0L AS seniority",
             "xxhash64(least(tree, other_tree), greatest(tree, other_tree)) AS meeting",
-            "tree <= other_tree AS side",
+            "int(tree > other_tree) - int(tree < other_tree) AS side",
         )
     )
+    release(probes)
+    return visits
+
+
+def _links(visits: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """A link from each label that a traversal merges to the most senior of those merged with it."""
+
+    def link(rows: pa.RecordBatch, sets: list[np.ndarray], meetings: list[slice]) -> pa.RecordBatch:
+        sides, labels, seniority = (rows[name].to_numpy() for name in ("side", "label", "seniority"))
+        ranked, ranks = np.unique(np.stack([-seniority, labels], axis=1), axis=0, return_inverse=True)
+        heads = ranked[np.concatenate([connect(sets[at], sides[at], ranks[at], threshold) for at in meetings])]
+        return pa.record_batch({"node": labels, "root": heads[:, 1], "seniority": -heads[:, 0]})
 
+    return _meet(visits, texts, words, link, "node bigint, root bigint, seniority bigint").where("node != root")
 
-def _traverse(visits: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Bring the texts of each ``meeting`` of trees to one task, and link the labels that its traversal merges."""
 
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_counts(visits: DataFrame, texts: DataFrame, sets: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """For each set's ``digest``, the number of other documents that one with that set links with."""
+
+    def count(rows: pa.RecordBatch, shingles: list[np.ndarray], meetings: list[slice]) -> pa.RecordBatch:
+        sides, digests = rows["side"].to_numpy(), list(map(set_digest, shingles))
+        weights = np.array([dict(copies).get(digest, 0) for copies, digest in zip(rows["copies"].to_pylist(), digests)])
+        counts = np.concatenate([count_partners(shingles[at], sides[at], weights[at], threshold) for at in meetings])
+        return pa.record_batch({"digest": digests, "n_links": counts}).filter(weights > 0)
+
+    classes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
+    stood_for = classes.groupBy("doc_id").agg(F.expr("map_from_entries(collect_list((digest, copies))) AS copies"))
+    others = _meet(visits, texts.join(stood_for, "doc_id"), words, count, "digest binary, n_links bigint")
+    counts = others.union(classes.selectExpr("digest", "copies - 1"))
+    return counts.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
+
+def _meet(
+    visits: DataFrame, texts: DataFrame, words: int, traverse: Callable[..., pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Bring the texts of each ``meeting`` of trees to one task, and give ``traverse`` their rows, sets and slices."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, meetings in whole_groups(batches, "meeting"):
             sets = [shingles for portion in portions(rows["text"]) for shingles in shingle_sets(portion, words)]
-            sides, labels = rows["side"].to_numpy(zero_copy_only=False), rows["label"].to_numpy()
-            roots = np.concatenate([connect(sets[at], sides[at], labels[at], threshold) for at in meetings])
-            yield pa.record_batch({"node": labels, "root": roots}).filter(labels != roots)
+            yield traverse(rows, sets, meetings)
 
-    gathered = visits.join(texts, "doc_id").repartition("meeting").sortWithinPartitions("meeting")
-    return gathered.select("meeting", "side", "label", "text").mapInArrow(traverse, "node bigint, root bigint")
+    gathered = texts.join(broadcast_if_small(visits), "doc_id").drop("doc_id").repartition("meeting")
+    return gathered.sortWithinPartitions("meeting").mapInArrow(meet, schema)

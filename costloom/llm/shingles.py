@@ -48,6 +48,11 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [_sorted_set(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a set of :func:`shingle_sets`."""
+    return xxhash.xxh3_128_digest(shingles)
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_first = np.ones(len(values), bool)
@@ -80,7 +85,7 @@ def describe_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
         overlaps = [least_overlap(len(shingles)) for shingles in sets]
         columns = {
             "size": pa.array(map(len, sets), pa.int64()),
-            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "digest": pa.array(map(set_digest, sets), pa.binary()),
             "needed": pa.array([min(overlap, extension(overlap)) for overlap in overlaps], pa.int64()),
             "prefix": pa.array(map(prefix, sets), pa.list_(pa.int64())),
         }

@@ -6,7 +6,7 @@ nodes, and the traversal descends only where that could reach the threshold. As
 overlap that two leaves' bitmaps show is exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -29,11 +29,35 @@ class Node(NamedTuple):
 def connect(sets: Sequence[np.ndarray], sides: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Merge the ``labels`` of sets whose Jaccard similarity reaches ``threshold``; the smallest label wins.
 
-    If ``sides`` has two values, the tree of one side is traversed against that of the other, else the one tree
-    against itself. Nodes whose sets all have one label already are skipped, so a group of near copies costs
-    about as many comparisons as it has members.
+    The tree of the sets whose side is -1 is traversed against that of side 1, and the tree of side 0 against
+    itself. Nodes whose sets all have one label already are skipped, so a group of near copies costs about as
+    many comparisons as it has members.
     """
-    sizes, labels = np.array([len(tokens) for tokens in sets]), labels.copy()
+    labels = labels.copy()
+    for leaves in _traverse(sets, sides, threshold, is_done=lambda members: np.ptp(labels[members]) == 0):
+        _merge_labels(labels, *leaves)
+    return labels
+
+
+def count_partners(
+    sets: Sequence[np.ndarray], sides: np.ndarray, weights: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each set, the ``weights`` of all others that it links with, among the pairs that :func:`connect` covers."""
+    counts = np.zeros(len(sets), np.int64)
+    for left, right, linked in _traverse(sets, sides, threshold, is_done=lambda _: False):
+        pairs = np.triu(linked, 1) if left is right else linked
+        counts[left] += pairs @ weights[right]
+        counts[right] += weights[left] @ pairs
+    return counts
+
+
+def _traverse(
+    sets: Sequence[np.ndarray], sides: np.ndarray, threshold: Fraction, is_done: Callable[[np.ndarray], bool]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The members of each pair of leaves that cannot be pruned, and a matrix of which of them link."""
+    if sides.min() != -sides.max():
+        return
+    sizes = np.array([len(tokens) for tokens in sets])
     bitmaps, first_bits = _signatures(sets, sizes)
     # The first shared token is a min-hash, so similar sets become neighbours and their nodes' bitmaps stay sparse.
     order = np.lexsort((sizes, first_bits))
@@ -42,7 +66,7 @@ def connect(sets: Sequence[np.ndarray], sides: np.ndarray, labels: np.ndarray, t
     pending = [(roots[0], roots[-1])]
     while pending:
         left, right = pending.pop()
-        if not may_link(left, right, threshold) or np.ptp(labels[np.append(left.members, right.members)]) == 0:
+        if not _may_link(left, right, threshold) or is_done(np.append(left.members, right.members)):
             continue
         if left is right and left.children:
             first, second = left.children
@@ -52,11 +76,10 @@ def connect(sets: Sequence[np.ndarray], sides: np.ndarray, labels: np.ndarray, t
         else:
             overlaps = np.bitwise_count(bitmaps[left.members, None] & bitmaps[right.members]).sum(2, dtype=np.int64)
             linked = _reaches(overlaps, sizes[left.members, None], sizes[right.members], threshold)
-            _merge_labels(labels, left.members, right.members, linked)
-    return labels
+            yield left.members, right.members, linked
 
 
-def may_link(left: Node, right: Node, threshold: Fraction) -> bool:
+def _may_link(left: Node, right: Node, threshold: Fraction) -> bool:
     """Whether the size ranges, and the largest overlap that the bitmaps allow, leave room for a similar pair."""
     most, least = min(left.largest, right.largest), max(left.smallest, right.smallest)
     if most * threshold.denominator < least * threshold.numerator:

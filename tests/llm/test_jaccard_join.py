@@ -1,13 +1,14 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from costloom.llm import signature_tree
+from costloom.llm import jaccard_join, signature_tree
 from costloom.llm.jaccard_join import drop_near_duplicates, similar_groups
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing_columns
@@ -20,8 +21,9 @@ def by_brute_force(texts, words, threshold):
 
     sets = list(map(shingles, texts))
     pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if not sets[a].isdisjoint(sets[b]))
-    links = ((a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]))
-    return [(doc, len(sets[doc]), root) for doc, root in smallest_reachable(range(len(sets)), links).items()]
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])]
+    counts, roots = Counter(doc for link in links for doc in link), smallest_reachable(range(len(sets)), links)
+    return [(doc, len(sets[doc]), root, counts[doc]) for doc, root in roots.items()]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,12 @@ def texts():
 @pytest.mark.parametrize(("words", "threshold", "tree_sets"), [(3, 0.9, 1024), (5, 0.8, 8), (1, 0.5, 40), (2, 1, 1024)])
 def test_groups_are_those_of_all_pairs(strained, texts, words, threshold, tree_sets):
     found = similar_groups(documents(strained, enumerate(texts)), words, threshold, tree_sets)
-    assert rows(found) == by_brute_force(texts, words, threshold)
+    assert rows(found) == [row[:3] for row in by_brute_force(texts, words, threshold)]
+
+
+def test_each_link_is_counted_once_whichever_trees_its_ends_are_in(strained, texts):
+    found = similar_groups(documents(strained, enumerate(texts)), 3, 0.8, tree_sets=40, count_links=True)
+    assert rows(found) == by_brute_force(texts, 3, 0.8)
 
 
 def test_the_threshold_itself_links_and_long_texts_count_to_their_ends(spark):
@@ -57,13 +64,25 @@ def test_the_threshold_itself_links_and_long_texts_count_to_their_ends(spark):
     assert [root for *_, root in rows(found)] == [0, 0, 2, 3, 4, 5, 5]
 
 
+def test_a_large_group_of_near_copies_is_connected_with_about_one_visit_each(spark, monkeypatch):
+    chance = random.Random(2)
+    original = prose(chance, 150)
+    texts = [original[:500], *(edited(chance, original, 1) for _ in range(9000))]
+    visits, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda *given: visits.append(given[0].count()) or links(*given))
+    found = similar_groups(documents(spark, enumerate(texts)), 3, 0.9)
+    assert rows(found.groupBy("component_id").count()) == [(0, 1), (1, 9000)]
+    assert sum(visits) < 1.1 * len(set(texts))
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     given = [(1, "a b"), (1, "a b"), (1, "c d e"), (2, "c d e"), (3, None), (3, None), (None, "a b"), (None, "a b")]
     docs = with_clashing_columns(documents(spark, given))
     assert rows(similar_groups(docs)) == [(1, 1, 1)] * 3 + [(2, 1, 1)] + [(3, 0, 3)] * 2 + [(None, 1, None)] * 2
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text", "row") == [(1, "c d e", "mine"), (3, None, "mine"), *[(None, "a b", "mine")] * 2]
+    assert rows(kept, "doc_id", "text") == [(1, "c d e"), (3, None), (None, "a b"), (None, "a b")]
+    assert rows(kept, "row", "count") == [("mine", "mine")] * 4
 
 
 def test_no_rows_give_no_rows(spark):
