@@ -22,10 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that three or more documents share from all but one. A document stays even if it is emptied."""
-    return line_dedup.drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(
-        *DOCUMENT_COLUMNS
-    )
+    """Drop long lines that three or more documents share from all but one, and documents that this leaves blank."""
+    cleaned = line_dedup.drop_common_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
