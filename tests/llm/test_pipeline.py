@@ -29,6 +29,7 @@ def results(spark, tmp_path_factory):
     texts = {doc_id: f"{prose(chance, 150)}\n{FOOTER}" for doc_id in range(300)}
     texts |= {doc_id: " grumpkin ".join(prose(chance, 30) for _ in range(5)) for doc_id in range(300, 360)}
     texts |= {400: texts[0], 401: edited(chance, texts[1].split("\n")[0], 1), 402: prose(chance, 100_000)}
+    texts[399] = f"{FOOTER}\n "
     docs = [(n, text, "en" if n % 4 else "de", "hot" if n % 5 else "rare", len(text)) for n, text in texts.items()]
     docs += [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS, 500), (None, "no id")]]
     labels = [(doc_id, int(doc_id % 7 > 0), int(doc_id >= 300)) for doc_id in range(0, 360, 2)]
@@ -52,9 +53,9 @@ def test_only_toxic_documents_go_whether_labelled_or_not(results):
     assert lost(results["input"], results["toxicity"]) == list(range(300, 360))
 
 
-def test_a_common_line_stays_in_one_document_and_no_document_goes(results):
+def test_a_common_line_stays_in_one_document_and_only_an_emptied_one_goes(results):
     cleaned = results["line_dedup"]
-    assert lost(results["toxicity"], cleaned) == []
+    assert lost(results["toxicity"], cleaned) == [399]
     assert rows(cleaned.where(f"text LIKE '%{FOOTER}'"), "doc_id") == [(400,)]
     assert cleaned.where("NOT n_chars <=> length(text)").isEmpty()
 
