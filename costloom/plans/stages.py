@@ -228,15 +228,15 @@ class Stages:
     def _own_service_costs(self) -> DataFrame:
         """Each provider's statistics per service, stored if two published tables are computed from them."""
         services = individual.service_stats(self.costed_rates, self.covered_spec)
-        if "provider_code_stats" not in self._published:
-            return services
-        return materialize(services).repartition(*individual.PRICE_LIST)
+        return materialize(services) if "provider_code_stats" in self._published else services
 
     @once
     def _own_group_costs(self) -> DataFrame:
-        # Going back to the services is cheaper than shuffling a published table of code costs, which is larger.
-        code_costs = individual.code_stats(self._own_service_costs, self.covered_spec)
-        return individual.group_costs(code_costs, self.covered_spec)
+        services = self._own_service_costs
+        if "provider_code_stats" in self._published:
+            # Shuffling the stored services is cheaper than shuffling their code costs, which are many more.
+            services = services.repartition(*individual.PRICE_LIST)
+        return individual.group_costs(individual.code_stats(services, self.covered_spec), self.covered_spec)
 
     @once
     def own_variation_costs(self) -> DataFrame:

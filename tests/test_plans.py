@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from costloom.operators.joins import skew_tolerant
 from costloom.plans.preparation import clean_rates, specialty_matched_rates
+from costloom.plans.provider_costs import provider_variation_costs
 from costloom.plans.stages import Stages
 from costloom.quality.rates import audit_sample, conflicting_rates
 from costloom.session import apply_defaults
 from costloom.sources.inputs import Inputs
+from costloom.sources.warehouse import Warehouse
 
 
 def plan(result, capsys):
@@ -38,6 +40,22 @@ def test_all_levels_of_provider_costs_share_one_shuffle(spark, sample, capsys):
     assert len(re.findall(r"hashpartitioning\(.*\bnpi#", text)) == 1
 
 
+def test_the_published_levels_of_provider_costs_sort_the_rates_only_once(spark, sample, capsys, monkeypatch):
+    published, publish = {}, Warehouse.publish
+
+    def record(warehouse, table, rows, **options):
+        published[table] = rows
+        return publish(warehouse, table, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "publish", record)
+    provider_variation_costs(spark, sample)
+    codes, groups, variations = (
+        plan(published[f"provider_{level}"], capsys) for level in ("code_stats", "group_costs", "variation_costs")
+    )
+    assert "Window" not in codes + groups
+    assert [len(re.findall(r"hashpartitioning\(.*\bnpi#", text)) for text in (codes, groups, variations)] == [0, 1, 1]
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample, capsys):
     assert "row_number(), 20, Partial" in plan(audit_sample(spark, sample), capsys)
 
