@@ -62,13 +62,15 @@ def similar_groups(
     comparable = sets.where("size > 0 AND doc_id IS NOT NULL")
     distinct, copies = _reduce_equal_sets(comparable)
     postings = _shared_postings(distinct)
-    suspects = materialize(_split_trees(_suspects(postings), "anchor", min(tree_sets, _ANCHOR_TREE_SETS)))
-    suspect_texts = materialize(texts.join(broadcast_if_small(suspects), "doc_id", "left_semi").distinct())
+    suspects = materialize(_split_trees(_suspects(postings, comparable), "anchor", min(tree_sets, _ANCHOR_TREE_SETS)))
+    fetched = materialize(texts.join(broadcast_if_small(suspects), "doc_id").select("doc_id", "text", "is_repeated"))
+    suspect_texts = fetched.where("NOT is_repeated").union(fetched.where("is_repeated").distinct()).drop("is_repeated")
 
     first_visits = _anchor_trees(suspects, postings)
     within = materialize(_links(first_visits, suspect_texts, words, least))
     unmet = suspects.selectExpr("doc_id", "load", "anchor", "doc_id AS label", "doc_id AS met_in")
-    last_visits = _open_tree_pairs(unmet if count_links else _labelled(suspects, within), postings, least, tree_sets)
+    probes = _open_postings(unmet if count_links else _labelled(suspects, within), postings, tree_sets)
+    last_visits = _open_tree_pairs(probes, least)
     links = within.union(_links(last_visits, suspect_texts, words, least)).drop("seniority")
     components = connected_components(links.union(copies)).toDF("doc_id", "root")
 
@@ -79,7 +81,7 @@ def similar_groups(
         described = described.join(skew_tolerant(counts), "digest", "left")
         columns.append("if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links")
     groups = materialize(described.selectExpr(*columns))
-    release(sets, postings, suspects, suspect_texts, first_visits, within, last_visits)
+    release(sets, postings, suspects, fetched, first_visits, within, probes, last_visits)
     return groups
 
 
@@ -115,24 +117,27 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     postings = sets.select("doc_id", "size", "needed", F.posexplode("prefix").alias("place", "token"))
     may_be_crowded = F.col("token") >= FIRST_CROWDED_TOKEN
     nearby = F.count("*").over(Window.partitionBy("token", F.when(may_be_crowded, F.col("doc_id"))))
-    maybe = materialize(postings.withColumn("nearby", nearby).where(may_be_crowded | (F.col("nearby") > 1)))
-    holders = maybe.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(maybe.drop("nearby").join(skew_tolerant(holders), "token"))
+    maybe = materialize(postings.withColumn("holders", nearby).where(may_be_crowded | (F.col("holders") > 1)))
+    crowded = maybe.where(may_be_crowded).drop("holders")
+    holders = crowded.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = materialize(maybe.where(~may_be_crowded).unionByName(crowded.join(skew_tolerant(holders), "token")))
     release(maybe)
     return shared
 
 
-def _suspects(postings: DataFrame) -> DataFrame:
+def _suspects(postings: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets that may have a partner, with their ``anchor``, its ``place``, and their ``load`` on a tree."""
     return (
-        postings.groupBy("doc_id")
+        postings.unionByName(sets.select("doc_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
         .agg(
-            F.expr("count(*) >= min(needed) AS is_suspect"),
+            F.expr("count(token) >= min(needed) AS is_suspect"),
+            F.expr("count_if(token IS NULL) > 1 AS is_repeated"),
             F.expr("max(struct(holders, token, place)) AS most_shared"),
             F.expr(f"ceil(max(size) / {_SHINGLES_PER_SET}) AS load"),
         )
         .where("is_suspect")
-        .selectExpr("doc_id", "load", "most_shared.token AS anchor", "most_shared.place")
+        .selectExpr("doc_id", "is_repeated", "load", "most_shared.token AS anchor", "most_shared.place")
     )
 
 
@@ -189,20 +194,19 @@ def _labelled(suspects: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _open_tree_pairs(suspects: DataFrame, postings: DataFrame, threshold: Fraction, tree_sets: int) -> DataFrame:
-    """Stored visits that bring each set to every tree in which it may have a partner with another label."""
+def _open_postings(suspects: DataFrame, postings: DataFrame, tree_sets: int) -> DataFrame:
+    """The stored postings of tokens whose holders may still have to meet, each with its set's ``tree``."""
     labelled = materialize(suspects)
     followers = labelled.groupBy("label").agg(F.count("*").alias("followers"))
     homes = labelled.join(skew_tolerant(followers), "label", "left").withColumn(
         "home", F.expr(f"if(followers >= {_LARGE_GROUP}, xxhash64(label), anchor)")
     )
-    trees = _split_trees(homes, "home", tree_sets).selectExpr(
-        "doc_id", "label", "met_in", "followers", "xxhash64(home, part) AS tree"
-    )
-    placed = materialize(postings.join(trees, "doc_id"))
+    parts = _split_trees(homes, "home", tree_sets)
+    trees = materialize(parts.selectExpr("doc_id", "label", "met_in", "followers", "xxhash64(home, part) AS tree"))
+    placed = postings.join(broadcast_if_small(trees), "doc_id")
 
     # The holders in a token's largest group never meet each other, so a settled group costs nothing here.
-    unsettled = (
+    unsettled = materialize(
         placed.groupBy("token")
         .agg(
             F.expr("max(struct(followers, label)).label AS main"),
@@ -211,11 +215,16 @@ def _open_tree_pairs(suspects: DataFrame, postings: DataFrame, threshold: Fracti
         .where("is_open")
     )
     probes = materialize(
-        placed.join(skew_tolerant(unsettled), "token").selectExpr(
+        placed.join(broadcast_if_small(unsettled), "token").selectExpr(
             "token", "label = main AS in_main", "doc_id", "label", "tree", "size", "needed", "size - place AS rest"
         )
     )
-    release(labelled, placed)
+    release(labelled, trees, unsettled)
+    return probes
+
+
+def _open_tree_pairs(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Stored visits that bring each set to every tree in which it may have a partner with another label."""
     roots = (
         probes.withColumn("meets_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
         .groupBy("token", F.col("meets_main").alias("in_main"), F.col("tree").alias("other_tree"))
@@ -234,7 +243,7 @@ def _open_tree_pairs(suspects: DataFrame, postings: DataFrame, threshold: Fracti
     met = probes.join(roots, ["token", "in_main"]).where(
         f"NOT label <=> only_label AND {reaches('least(size, largest, least(rest, longest_rest) + needed - 1)')}"
     )
-    visits = materialize(
+    return materialize(
         met.groupBy("doc_id", "label", "tree", "other_tree")
         .agg(F.expr(f"count(*) >= min(needed) AND bool_or({reaches('least(rest, longest_rest)')}) AS may_link"))
         .where("may_link")
@@ -246,8 +255,6 @@ def _open_tree_pairs(suspects: DataFrame, postings: DataFrame, threshold: Fracti
             "int(tree > other_tree) - int(tree < other_tree) AS side",
         )
     )
-    release(probes)
-    return visits
 
 
 def _links(visits: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
