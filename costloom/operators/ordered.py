@@ -24,19 +24,19 @@ def split_large_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary groups and those of large groups, ``None`` if there are none.
 
-    Group sizes are estimated from a sample, at the cost of one pass over the keys of ``rows``, or of the
-    ``source`` table that they derive from. The estimate only chooses a whole group's route; every row is in
-    exactly one of the two parts. The large groups stay in a table, so there may be any number of them.
+    Group sizes are estimated from a sample, at the cost of a pass over the keys of ``rows``, or of the
+    ``source`` table that they derive from. If there are large groups, a second pass stores them as a table, so
+    there may be any number. The estimate only chooses a whole group's route; every row is in exactly one part.
     """
     source = rows if source is None else source
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
     sizes = source.sample(fraction, seed=0).selectExpr(f"{group} AS large_group").groupBy("large_group").count()
-    large = materialize(sizes.where(f"count > {limit * fraction}").drop("count"))
-    if large.isEmpty():
-        release(large)
+    found = sizes.where(f"count > {limit * fraction}").drop("count")
+    if found.isEmpty():
         return rows, None
+    large = materialize(found)
     is_large = F.expr(f"{group} = large_group")
     return rows.join(large, is_large, "left_anti"), rows.join(large, is_large, "left_semi")
 

@@ -90,12 +90,12 @@ def match_specialties(
     return matched.selectExpr(*rates.columns, "entity_type_code", "specialty_code", "specialty_name").distinct()
 
 
-def describe_providers(matched: DataFrame, registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Add names, addresses and specialty lists to matched rates.
+def describe_providers(matched: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Add the providers' names, addresses and specialty lists, from :func:`specialty_lists`, to matched rates.
 
     They follow from the provider number, so matching and its removal of repeats go without them.
     """
-    return matched.join(specialty_lists(registry, taxonomy, PROVIDER_DETAILS), "npi").selectExpr(
+    return matched.join(descriptions, "npi").selectExpr(
         *NEGOTIATED_RATES,
         "entity_type_code",
         *PROVIDER_DETAILS,

@@ -117,7 +117,11 @@ class Stages:
     @once
     def described_matches(self) -> DataFrame:
         """The matches with their providers' details and specialty lists."""
-        return providers.describe_providers(self.matches, self.inputs.registry, self.inputs.taxonomy)
+        return providers.describe_providers(self.matches, self._descriptions)
+
+    @once
+    def _descriptions(self) -> DataFrame:
+        return providers.specialty_lists(self.inputs.registry, self.inputs.taxonomy, PROVIDER_DETAILS)
 
     @_reused_stage
     def specialty_matched_rates(self) -> DataFrame:
@@ -148,11 +152,16 @@ class Stages:
     @_stage
     def component_checked_rates(self) -> DataFrame:
         """The matched rates that pass the component rule, verified."""
-        sound, codes = self._sound_matches
-        components.verify_no_offenders(sound, codes)
-        if "specialty_matched_rates" in self._published:
+
+        def verified() -> DataFrame:
+            sound, codes = self._sound_matches
+            components.verify_no_offenders(sound, codes)
             return sound
-        return providers.describe_providers(sound, self.inputs.registry, self.inputs.taxonomy)
+
+        if "specialty_matched_rates" in self._published:
+            return verified()
+        sides = concurrently(self.inputs.spark, verified, lambda: materialize(self._descriptions))
+        return providers.describe_providers(*sides)
 
     @_stage
     def costed_rates(self) -> DataFrame:

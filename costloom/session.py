@@ -14,13 +14,18 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+_AT_START_UP = {
+    # A cost run generates a few hundred classes, which Spark's default cache of 100 would compile repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.ui.enabled": "false",
+    # Spark describes the whole plan to its listeners after every stage, and the jobs' plans are wide.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def builder() -> SparkSession.Builder:
     """A session builder with the settings that help the jobs and can only be chosen at start-up."""
-    # A cost run generates a few hundred classes, which Spark's default cache of 100 would compile repeatedly.
-    return SparkSession.builder.appName("costloom").config(
-        map={"spark.sql.codegen.cache.maxEntries": "5000", "spark.ui.enabled": "false"}
-    )
+    return SparkSession.builder.appName("costloom").config(map=_AT_START_UP)
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _DEFAULTS) -> None:
