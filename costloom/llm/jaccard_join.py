@@ -9,6 +9,7 @@ forest of bounded trees, and prefixes of rare shingles (see ``shingles``) say wh
 3. Where holders of a prefix token have neither met nor been connected, their trees are traversed against each
    other, if the roots' size ranges and largest possible overlap allow a link.
 
+A *visit* is a row that sends one set to one *meeting*, a traversal of one tree or a pair of trees in a task.
 No link that could join two groups is missed, and no pairs are listed within a group.
 """
 
@@ -52,7 +53,7 @@ def similar_groups(
 
     A null, empty or blank text has no shingles and links with nothing. Rows that share a doc_id are each compared
     and returned, and are in one component. A row with a null doc_id links with nothing and has a null component.
-    No rows give no rows. Other columns are ignored.
+    Texts count whole, however long. No rows give no rows. Other columns are ignored.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
@@ -68,6 +69,7 @@ def similar_groups(
 
     first_visits = _anchor_trees(suspects, postings)
     within = materialize(_links(first_visits, suspect_texts, words, least))
+    # Links are counted in the last step alone, where each pair meets once, so nothing may pass for settled there.
     unmet = suspects.selectExpr("doc_id", "load", "anchor", "doc_id AS label", "doc_id AS met_in")
     probes = _open_postings(unmet if count_links else _labelled(suspects, within), postings, tree_sets)
     last_visits = _open_tree_pairs(probes, least)

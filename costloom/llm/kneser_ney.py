@@ -53,7 +53,8 @@ class Models(NamedTuple):
         """Each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
         tokens, bounds = tokenize(texts)
         ordinary, toxic = self.probabilities(_previous(tokens, bounds), tokens).T
-        return pa.array(row_sums(np.log1p(_ADAPTATION * (toxic / ordinary - 1)), bounds) / np.maximum(np.diff(bounds), 1))
+        by_token = np.log1p(_ADAPTATION * (toxic / ordinary - 1))
+        return pa.array(row_sums(by_token, bounds) / np.maximum(np.diff(bounds), 1))
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

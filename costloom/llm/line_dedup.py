@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from costloom.llm.frames import broadcast_if_small, let
 from costloom.operators.joins import skew_tolerant
 from costloom.sources.folders import Folder
-from costloom.sources.scratch import materialize, new_path, release
+from costloom.sources.scratch import materialize, new_path
 
 _RUN_SCHEMA = "line_hash binary, holders array<bigint>"
 
@@ -40,9 +40,9 @@ def drop_common_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3,
     temporary :class:`LineIndex` in so many ``batches``, whose number does not change the result. ``text``
     becomes the kept lines, and ``n_lines`` and ``n_dropped`` are added.
 
-    A null or empty text is one empty line and stays as it is. Rows with one doc_id are one document, and each is
-    returned. A row with a null doc_id makes no line common, but loses those that are. No rows give no rows.
-    Columns named ``n_lines`` or ``n_dropped`` are replaced; all others are kept.
+    Texts and lines count whole, however long. A null or empty text is one empty line and stays as it is. Rows with
+    one doc_id are one document, and each is returned. A row with a null doc_id makes no line common, but loses
+    those that are. No rows give no rows. Columns named ``n_lines`` or ``n_dropped`` are replaced; all others stay.
     """
     spark = docs.sparkSession
     folder = new_path(spark)

@@ -38,6 +38,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
     ``max_labelled`` of those, chosen by hash, train the classifier; labels with a null are ignored, and of
     several for one document the last in alphabetical order holds. Tokens are words between white space. A null
     or empty text has none, and the prior as its posterior. Without labelled documents the map is empty.
+    Texts count whole, however long. No rows give no rows, and other columns are ignored.
     """
     texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
     known = labelled.where("domain IS NOT NULL").join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")

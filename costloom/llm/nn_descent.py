@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from costloom.llm.batches import whole_groups
 from costloom.llm.frames import bounded_sample, split_groups
@@ -92,7 +93,7 @@ def _buckets(points: DataFrame, count: int, sample: np.ndarray, attempt: int, se
             yield batch.append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
 
     vectors = points.select("node", "vector")
-    coded = vectors.mapInArrow(assign, vectors.selectExpr("*", "array(try_cast(node AS bigint)) AS codes").schema)
+    coded = vectors.mapInArrow(assign, StructType([*vectors.schema]).add("codes", ArrayType(LongType())))
     tables = coded.select("node", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
     buckets = tables.selectExpr("node", "xxhash64(length, table, code) AS bucket")
     parts = split_groups(buckets, "bucket", "node", F.lit(1), 2 * settings.bucket_points)

@@ -67,9 +67,9 @@ def write_archives(
     when one has reached ``file_bytes``. Files are named after their content, so a retried task replaces its
     earlier ones, and the index lists only files of attempts that succeeded.
 
-    A null html is an empty payload. A null url is ``about:blank`` in the record and null in the index. A null
-    page_id ranks below all others. Repeated rows get a record each, and rows that tie for the largest page_id
-    are all responses. No pages give an empty index. Other columns are ignored.
+    A null html is an empty payload, and a long one is stored whole. A null url is ``about:blank`` in the record
+    and null in the index. A null page_id ranks below all others. Repeated rows get a record each, and rows that tie
+    for the largest page_id are all responses. No pages give an empty index. Other columns are ignored.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
