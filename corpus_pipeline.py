@@ -2,7 +2,7 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All but the last
 return the columns of ``documents``. How a stage treats nulls, empty texts and repeated rows is stated by the
-operator that it calls. This module belongs to the subpackage ``costloom.llm``.
+operator that it calls; other columns are dropped. This module belongs to the subpackage ``costloom.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
