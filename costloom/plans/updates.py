@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.columns import PROVIDER_DETAILS, VARIATION_COSTS
+from costloom.columns import VARIATION_COSTS
 from costloom.concurrency import concurrently
 from costloom.errors import IntegrityError
 from costloom.functions.time import utc_date
