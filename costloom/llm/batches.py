@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working on a text takes some twenty times its bytes, so tasks take about this much at a time.
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 512 << 10
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ _LOW_QUALITY = "low quality"
 
 _DEFAULTS = {
     # Texts are long, and a batch of Spark's default size would take much of a Python worker's memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -30,7 +30,7 @@ _LINEAR_RANGE = 0.02
 _CALIBRATION_FOLDS = 5
 
 # A task combines about so many occurrences of bigrams before it hands their counts to the shuffle.
-_COUNTED_TOGETHER = 1_500_000
+_COUNTED_TOGETHER = 750_000
 
 _COUNTS = pa.schema(
     {"bucket": pa.int64(), "is_toxic": pa.bool_(), "calibrates": pa.bool_()}
