@@ -14,10 +14,11 @@ import math
 import operator
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm.frames import bounded_sample, broadcast_if_small, constant
+from costloom.operators.joins import join_nulls_equal
 from costloom.sources.scratch import materialize, release
 
 MOST_DOMAINS = 64
@@ -25,9 +26,6 @@ MOST_DOMAINS = 64
 # Words are hashed into so many features, which bounds the classifier's size whatever the vocabulary.
 _FEATURES = 1 << 16
 
-# The rates are stored after so many steps, before their expression grows long.
-_STEPS_PER_TABLE = 6
-
 _ROW_KEY = ("doc_id", "source", "text_hash")
 
 
@@ -70,96 +68,81 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
     )
 
 
-def natural_shares(profile: DataFrame, most_sources: int = 256) -> tuple[dict[str, float], dict[str | None, float]]:
-    """The expected share of all tokens that each domain has, and each source.
-
-    The sources beyond the ``most_sources`` largest, and rows without a source, share the entry ``None``.
-    """
+def natural_shares(profile: DataFrame) -> tuple[dict[str, float], DataFrame]:
+    """The expected share of all tokens that each domain has, and a table of each ``source``'s, its ``weight``."""
     weighted = profile.selectExpr("source", "posterior", "tokens * copies AS weight").where("weight > 0")
-    total = weighted.agg(F.sum("weight")).first()[0]
-    if not total:
-        return {}, {}
+    total = weighted.agg(F.sum("weight")).first()[0] or 1
     memberships = weighted.select("weight", F.explode("posterior").alias("domain", "share"))
     domains = dict(memberships.groupBy("domain").agg(F.expr("sum(weight * share)")).collect())
-    by_source = weighted.where("source IS NOT NULL").groupBy("source").agg(F.sum("weight").alias("weight"))
-    sources = dict(by_source.orderBy(F.desc("weight"), "source").take(most_sources))
-    if rest := total - sum(sources.values()):
-        sources[None] = rest
-    return _normalized(domains), _normalized(sources)
+    return _normalized(domains), weighted.groupBy("source").agg((F.sum("weight") / total).alias("weight"))
 
 
-def tempered[Name](shares: Mapping[Name, float], exponent: float = 0.5) -> dict[Name, float]:
+def tempered[Shares: (dict, DataFrame)](shares: Shares, exponent: float = 0.5) -> Shares:
     """Target weights between the natural ``shares``, at exponent 1, and equal ones, at exponent 0."""
+    if isinstance(shares, DataFrame):
+        return shares.withColumn("weight", F.col("weight") ** exponent)
     return _normalized({name: share**exponent for name, share in shares.items()})
 
 
 def fit_rates(
     profile: DataFrame,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: Mapping[str | None, float] | DataFrame | None = None,
     total_tokens: float | None = None,
     tolerance: float = 1e-3,
     most_steps: int = 60,
 ) -> DataFrame:
     """Add to the rows of :func:`domain_posteriors` the ``rate`` at which each is to be drawn.
 
-    Each mapping's weights are scaled to ``total_tokens``, by default the corpus's own. A domain or source that
-    is not named has weight 0; the source ``None`` stands for all that are not named. Descent starts from equal
-    rates and so departs from them no more than it must. It ends when the totals are within ``tolerance``, or
-    no longer move: where the targets contradict each other or the documents, the rates are the closest fit.
-    A step is one aggregate with a row for each named source, and its size is Barzilai and Borwein's.
+    ``source_weights`` is a mapping or, for any number of sources, a table of ``source`` and ``weight``. Both sets of
+    weights are scaled to ``total_tokens``, by default the corpus's own. A domain or source that is not named has
+    weight 0; the source ``None`` stands for all that are not named. Descent starts from equal rates and so departs
+    from them no more than it must. It ends when the totals are within ``tolerance``, or no longer move: where the
+    targets contradict each other or the documents, the rates are the closest fit. A step adds up the tokens by source
+    and joins each source's error back to its documents; its size is Barzilai and Borwein's.
     """
-    source_weights = source_weights or {None: 1.0}
-    if any(weight < 0 for weight in (*domain_weights.values(), *source_weights.values())):
+    sources = _source_table(profile.sparkSession, source_weights)
+    source_total, least = sources.selectExpr("sum(weight)", "coalesce(min(weight), 0)").first()
+    if min([least, *domain_weights.values()]) < 0:
         raise ValueError("weights may not be negative")
     first = profile.select(F.map_keys("posterior")).first()
     domains = first[0] if first and domain_weights else []
-    sources = [None, *(name for name in source_weights if name is not None)]
-    domain_shares, source_shares = _normalized(domain_weights), _normalized(source_weights)
-    shares = [*(domain_shares.get(name, 0) for name in domains), *(source_shares.get(name, 0) for name in sources)]
-
     weight, rate = F.col("tokens") * F.col("copies"), F.col("rate")
     memberships = [F.col("posterior")[name] for name in domains]
-    source = F.coalesce(F.array_position(constant(sources[1:], "string"), F.col("source")), F.lit(0)).cast("int")
-
-    def totals(rows: DataFrame) -> tuple[list[float], float]:
-        """The expected tokens of each domain and then each source, and the squared length of the last step."""
-        sums = (F.sum(weight * value) for value in (F.col("change") ** 2, rate, *(rate * m for m in memberships)))
-        by_source = {number: values for number, *values in rows.groupBy(source).agg(*sums).collect()}
-        moved, _, *by_domain = map(math.fsum, zip([0.0] * (len(domains) + 2), *by_source.values()))
-        return [*by_domain, *(by_source.get(number, (0, 0))[1] for number in range(len(sources)))], moved
-
-    natural, _ = totals(profile.withColumns({"rate": F.lit(1.0), "change": F.lit(0.0)}))
-    corpus_tokens = sum(natural[len(domains) :])
+    corpus_tokens, *natural = profile.agg(F.sum(weight), *(F.sum(weight * share) for share in memberships)).first()
     if not corpus_tokens:
         return profile.withColumn("rate", F.lit(1.0))
     wanted = corpus_tokens if total_tokens is None else total_tokens
-    # Weighing each error by its group's size conditions the problem well, however uneven the groups are.
+    equal_rate = wanted / corpus_tokens
+    targets = [wanted * _normalized(domain_weights).get(name, 0) for name in domains]
+    quotas = sources.select("pool", (F.col("weight") * (wanted / (source_total or 1))).alias("target"))
+
+    # Weighing each error by its domain's or source's size conditions the problem well, however uneven those are.
     scales = [1 / max(tokens, 1) if tokens else 0 for tokens in natural]
 
     def distance(these: Sequence[float], those: Sequence[float]) -> float:
         return sum(scale * (this - that) ** 2 for scale, this, that in zip(scales, these, those))
 
-    targets, reached = [wanted * share for share in shares], [wanted * tokens / corpus_tokens for tokens in natural]
+    rows = profile.join(sources.select("pool"), F.col("source") == F.col("pool"), "left")
+    rows = rows.withColumns({"rate": F.lit(equal_rate), "change": F.lit(0.0)})
+    before, step_size = [equal_rate * tokens for tokens in natural], 0.5
     good_enough = (tolerance * wanted) ** 2 / corpus_tokens
-    rows = stored = profile.withColumn("rate", F.lit(wanted / corpus_tokens))
-    step_size = 0.5
-    for step in range(1, most_steps + 1):
-        if distance(reached, targets) <= good_enough:
+    for step in range(most_steps):
+        pools = materialize(_pool_totals(rows, quotas, memberships))
+        moved, shifted, missed, *reached = pools.agg(*map(F.sum, pools.drop("pool", "error").columns)).first()
+        shifted, missed = shifted + distance(reached, before), missed + distance(reached, targets)
+        if missed <= good_enough or (step and shifted <= good_enough / 100):
+            release(pools)
             break
+        if step:
+            step_size = moved / shifted
         errors = [scale * (tokens - target) for scale, tokens, target in zip(scales, reached, targets)]
-        gradient = sum(map(operator.mul, memberships, errors), constant(errors[len(domains) :], "double")[source])
-        rows = rows.withColumn("change", F.greatest(-step_size * gradient, -rate))
-        rows = rows.withColumn("rate", rate + F.col("change"))
-        if step % _STEPS_PER_TABLE == 0:
-            rows = materialize(rows)
-            release(stored)
-            stored = rows
-        before, (reached, moved) = reached, totals(rows)
-        if distance(reached, before) <= good_enough / 100:
-            break
-        step_size = moved / distance(reached, before)
-    return rows.drop("change")
+        change = F.greatest(-step_size * sum(map(operator.mul, memberships, errors), F.col("error")), -rate)
+        stepped = join_nulls_equal(rows, pools.select("pool", "error"), ["pool"])
+        earlier, rows = rows, materialize(stepped.withColumns({"rate": rate + change, "change": change}).drop("error"))
+        release(earlier, pools)
+        before = reached
+    return rows.drop("pool", "change")
 
 
 def draw(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -176,6 +159,37 @@ def draw(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return drawn.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
+def _source_table(spark: SparkSession, weights: Mapping[str | None, float] | DataFrame | None) -> DataFrame:
+    """The stored ``weight`` of each ``pool``: a named source, or null for all others."""
+    if not isinstance(weights, DataFrame):
+        listed = [{"source": name, "weight": float(weight)} for name, weight in (weights or {None: 1}).items()]
+        entries = constant(listed, "struct<source: string, weight: double>")
+        weights = spark.range(1, numPartitions=1).select(F.inline(entries))
+    pools = weights.groupBy(F.col("source").alias("pool"))
+    return materialize(pools.agg(F.expr("double(coalesce(sum(weight), 0)) AS weight")))
+
+
+def _pool_totals(rows: DataFrame, quotas: DataFrame, memberships: Sequence[Column]) -> DataFrame:
+    """Each ``pool``'s relative ``error``, and its part in the sums that steer the descent.
+
+    Those are the squared lengths by which the last step ``moved`` the rates and ``shifted`` the pool's tokens, that by
+    which its target is ``missed``, and its expected tokens in each domain.
+    """
+    weight, rate, change = F.col("tokens") * F.col("copies"), F.col("rate"), F.col("change")
+    in_domains = {f"domain_{number}": rate * share for number, share in enumerate(memberships)}
+    terms = {"size": F.lit(1.0), "reached": rate, "shift": change, "moved": change**2} | in_domains
+    sums = rows.groupBy("pool").agg(*(F.sum(weight * term).alias(name) for name, term in terms.items()))
+    excess = "(reached - coalesce(target, 0))"
+    return join_nulls_equal(sums, quotas, ["pool"], "left").selectExpr(
+        "pool",
+        f"zeroifnull(try_divide({excess}, size)) AS error",
+        "moved",
+        "zeroifnull(try_divide(shift * shift, size)) AS shifted",
+        f"zeroifnull(try_divide({excess} * {excess}, size)) AS missed",
+        *in_domains,
+    )
+
+
 def _log_likelihoods(examples: DataFrame, domains: Sequence[str]) -> DataFrame:
     """For each ``feature``, the log of how much likelier it is in ``domain_N`` than in all domains together."""
     words = examples.select("domain", F.explode(_words()).alias("word"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from costloom.llm import mixing
 from tests.building import frame
@@ -70,13 +71,31 @@ def test_the_drawn_mix_has_the_weights_of_both_domains_and_sources(strained, pro
         assert tokens / total == pytest.approx(share, abs=0.02)
 
 
-def test_small_sources_share_one_entry_and_tempering_flattens_shares(profile):
-    domains, sources = mixing.natural_shares(profile, most_sources=2)
+def test_natural_shares_name_every_source_and_tempering_flattens_them(profile):
+    domains, sources = mixing.natural_shares(profile)
     assert domains == pytest.approx({"code": 0.1, "law": 0.2, "news": 0.7}, abs=0.03)
-    assert sources == pytest.approx({"hot": 0.6, "mid": 0.2, None: 0.2}, abs=0.03)
+    assert dict(sources.collect()) == pytest.approx({"hot": 0.6, "mid": 0.2, "low": 0.1, None: 0.1}, abs=0.03)
     assert mixing.tempered({"a": 0.9, "b": 0.1}) == pytest.approx({"a": 0.75, "b": 0.25})
 
 
+def test_each_of_a_thousand_sources_beside_a_hot_one_meets_its_own_target(profile):
+    many = profile.withColumn("source", F.expr("if(doc_id < 1000, 'hot', 'site' || doc_id DIV 2)"))
+    _, sources = mixing.natural_shares(many)
+    domains = {"code": 0.12, "law": 0.23, "news": 0.65}
+    tokens, posteriors, table = as_arrays(mixing.fit_rates(many, domains, mixing.tempered(sources), tolerance=1e-5))
+    totals = table.assign(expected=tokens * table.rate).groupby("source")[["tokens", "expected"]].sum()
+    roots = np.sqrt(totals.tokens.to_numpy())
+    assert len(totals) == 1001
+    assert totals.expected.to_numpy() == pytest.approx(tokens.sum() * roots / roots.sum(), rel=1e-3)
+    assert (tokens * table.rate.to_numpy()) @ posteriors / tokens.sum() == pytest.approx([*domains.values()], abs=1e-3)
+
+
+@pytest.mark.parametrize("domains, sources", [({"code": -1}, None), ({}, {"hot": -1, None: 2})])
+def test_negative_weights_are_refused(profile, domains, sources):
+    with pytest.raises(ValueError, match="negative"):
+        mixing.fit_rates(profile, domains, sources)
+
+
 @pytest.mark.parametrize("labels", [[], [(4, "law"), (4, "code"), (5, "code"), (6, None), (None, "art"), (99, "art")]])
 def test_natural_weights_give_back_odd_and_repeated_rows_as_they_are(spark, labels):
     given = [(number, "web", text) for number, text in enumerate(ODD_TEXTS)] * 2 + [(None, None, "word " * 300_000)]
