@@ -27,7 +27,7 @@ _ADAPTATION = 0.5
 _STEM_LENGTH = 5
 
 # An n-gram is telling if a G-test at the 1% level finds its toxic odds more than this many times those expected.
-_TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
+TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
 
 # The token before a text's first.
 _START = 0
@@ -129,7 +129,7 @@ def _previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _is_telling(counts: np.ndarray, varieties: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Both the plain counts and the numbers of different preceding tokens must lean to the toxic side."""
-    odds = share * [1, _TELLING_ODDS]
+    odds = share * [1, TELLING_ODDS]
     bar = odds / odds.sum(axis=-1, keepdims=True)
     expected = varieties.sum(axis=1, keepdims=True) * bar
     ratios = np.divide(varieties, expected, out=np.ones_like(varieties), where=varieties > 0)

@@ -1,10 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Spark counts the n-grams of the labelled texts. The most frequent ones make a model of bounded size (see
-``kneser_ney``), which is sent to the executors, so that scoring shuffles nothing. A text's score rises with
-its toxic less its ordinary log-likelihood per token, on a curve fitted to texts that a trial model has not seen.
+Spark counts the n-grams of the labelled texts. Those that lean to the toxic side, and the most frequent others, make
+a model of bounded size (see ``kneser_ney``), which is sent to the executors, so that scoring shuffles nothing. A
+text's score rises with its toxic less its ordinary log-likelihood per token, on a curve fitted to texts that a
+trial model has not seen.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, product
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from costloom.llm.batches import bounds_of, portion_udf, portions
 from costloom.llm.frames import bounded_sample, broadcast_if_small, text_of
-from costloom.llm.kneser_ney import Models, count_bigrams, estimate, list_bigrams
+from costloom.llm.kneser_ney import TELLING_ODDS, Models, count_bigrams, estimate, list_bigrams
 from costloom.sources.scratch import materialize, release
 
 # Log-ratios per token beyond this many nats are compressed, so that extreme texts do not flatten the curve.
@@ -50,7 +52,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 1 for toxic or 0 for ordinary.
 
     At most ``max_labelled`` labelled documents are used, chosen by hash, and each with its whole text. The model
-    holds up to ``max_ngrams`` of the most frequent tokens, and of the bigrams; the others count in the backoff.
+    holds up to ``max_ngrams`` tokens and as many bigrams: first those that lean to the toxic side, so that no amount
+    of ordinary text crowds out a rare insult, and then the most frequent. The others count in the backoff.
     Labels with a null are ignored, and a document that has both labels is toxic. Without any labelled text,
     every text gets the same low score.
     """
@@ -122,28 +125,46 @@ def _count(labelled: DataFrame) -> DataFrame:
 
 
 def _estimate(bigrams: DataFrame, max_ngrams: int) -> Models:
-    roles = bigrams.selectExpr(
+    """Models of at most ``max_ngrams`` tokens and bigrams, in which the *suspects* come first, however rare.
+
+    A suspect leans to the toxic side, and follows so many different tokens there that hardly one of all the bigrams
+    would do so by chance.
+    """
+    ordinary, toxic = bigrams.selectExpr("count_if(ordinary > 0)", "count_if(toxic > 0)").first()
+    leans_toxic = f"toxic > {TELLING_ODDS * (toxic + 1) / (ordinary + 1)}D * ordinary"
+    contexts = math.log(ordinary + toxic + 2) / math.log((ordinary + toxic + 2) / (toxic + 1))
+    marked = bigrams.selectExpr("*", f"{leans_toxic} AND bit_count(toxic_lefts) >= {contexts}D AS is_suspect")
+    roles = marked.selectExpr(
+        "is_suspect",
         """stack(2,
             bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
             bigram DIV 4294967296, 0, 0, ordinary, toxic
-        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)"""
+        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)""",
+    )
+    tokens = materialize(
+        roles.groupBy("token")
+        .agg(F.max("is_suspect").alias("is_suspect"), *(F.sum(name).alias(name) for name in roles.columns[2:]))
+        .withColumn("is_suspect", F.expr(f"is_suspect OR {leans_toxic} AND toxic >= {contexts}D"))
     )
-    tokens = materialize(roles.groupBy("token").agg(*(F.sum(name).alias(name) for name in roles.columns[1:])))
     models = estimate(
-        _most_frequent(tokens, "ordinary + toxic + ordinary_followed + toxic_followed", 1, max_ngrams),
-        _most_frequent(bigrams, "ordinary + toxic", 3, max_ngrams),
-        tokens.selectExpr("coalesce(sum(ordinary + toxic), 0)").first()[0],
+        _foremost(tokens, "ordinary + toxic + ordinary_followed + toxic_followed", 1, max_ngrams),
+        _foremost(marked, "ordinary + toxic", 3, max_ngrams),
+        ordinary + toxic,
     )
     release(tokens)
     return models
 
 
-def _most_frequent(ngrams: DataFrame, frequency: str, least: int, most_rows: int) -> pd.DataFrame:
-    """The n-grams above the lowest cut-off, from ``least`` up, that leaves at most ``most_rows`` of them."""
-    histogram = sorted(ngrams.groupBy(F.expr(frequency)).count().collect(), reverse=True)
-    totals = accumulate(count for _, count in histogram)
-    cut_off = next((value + 1 for (value, _), total in zip(histogram, totals) if total > most_rows), least)
-    return ngrams.where(f"{frequency} >= {max(cut_off, least)}").toArrow().to_pandas()
+def _foremost(ngrams: DataFrame, frequency: str, least: int, most_rows: int) -> pd.DataFrame:
+    """At most ``most_rows`` of the n-grams seen ``least`` times: suspects, then others, each by frequency."""
+    rank = F.struct("is_suspect", F.expr(frequency).alias("frequency"))
+    ranked = ngrams.withColumn("rank", rank).where(F.col("rank.frequency") >= least)
+    histogram = sorted(ranked.groupBy("rank").count().collect(), reverse=True)
+    for (cut_off, _), total in zip(histogram, accumulate(count for _, count in histogram)):
+        if total > most_rows:
+            ranked = ranked.where(f"rank > ({cut_off.is_suspect} AS is_suspect, {cut_off.frequency}L AS frequency)")
+            break
+    return ranked.drop("rank", "is_suspect").toArrow().to_pandas()
 
 
 def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:

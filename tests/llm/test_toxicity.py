@@ -41,6 +41,20 @@ def test_words_their_unseen_inflections_and_phrases_are_recognized(spark, model)
     assert max(scores(spark, model, [text_with(chance, "sock", "wet", "sock", "wet") for _ in range(100)])) < 0.3
 
 
+def test_frequent_ordinary_words_do_not_crowd_a_rare_toxic_one_out_of_a_full_model(spark):
+    chance = random.Random(4)
+
+    def ordinary(length):
+        return " ".join(f"w{chance.randrange(150)}" for _ in range(length))
+
+    texts = [ordinary(100) for _ in range(600)] + [f"{ordinary(10)} grump {ordinary(10)}" for _ in range(60)]
+    labels = frame(spark, [(doc_id, int(doc_id >= 600)) for doc_id in range(len(texts))], LABELS)
+    model = toxicity.fit(documents(spark, enumerate(texts)), labels, max_ngrams=100)
+    assert max(len(model.language_models.tokens), len(model.language_models.bigrams)) <= 100
+    assert min(scores(spark, model, [f"{ordinary(10)} grump {ordinary(10)}" for _ in range(20)])) >= 0.3
+    assert max(scores(spark, model, [ordinary(20) for _ in range(20)])) < 0.3
+
+
 def test_both_models_are_distributions_in_every_context(model):
     models = model.language_models
     vocabulary = np.append(models.tokens, 2**31)
