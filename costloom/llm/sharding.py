@@ -12,6 +12,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from costloom.llm.frames import constant, count_up_to
 from costloom.sources.scratch import materialize
@@ -28,25 +29,28 @@ def assign_shards(
 
     A null key hashes like any other value. Rows that share a key, repeated rows among them, get a slot each,
     and overflow like other rows if they are many. No rows give no rows. Columns named ``shard`` or ``slot``
-    are replaced, and all others are kept, whatever they hold.
+    are replaced, and all others are kept, whatever they hold and even if they share a name.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack may not be negative")
     nodes = rows.sparkSession.range(shards * virtual_nodes, numPartitions=1).selectExpr(
         f"xxhash64(id DIV {virtual_nodes}, id % {virtual_nodes}) AS position", f"id DIV {virtual_nodes} AS owner"
     )
-    keys = rows.select(F.xxhash64(key).alias("position"), F.struct("*").alias("row"))
+    # Columns travel under their numbers, since Parquet cannot store two of one name.
+    numbered = StructType([StructField(str(number), field.dataType) for number, field in enumerate(rows.schema)])
+    keys = rows.select(F.xxhash64(key).alias("position"), F.struct("*").cast(numbered).alias("row"))
     ring, points = _ranked(keys.unionByName(nodes, allowMissingColumns=True))
 
     node_ranks = sorted(ring.where("owner IS NOT NULL").select("rank", "owner").collect())
     stretches = list(_place(node_ranks, points, _capacities(points - len(node_ranks), shards, slack)))
     starts, owners, slots = zip(*stretches) if stretches else ((), (), ())
     stretch = F.col("stretch")
+    kept = [(number, name) for number, name in enumerate(rows.columns) if name.lower() not in ("shard", "slot")]
     return (
         ring.where("owner IS NULL")
         .withColumn("stretch", count_up_to(starts, F.col("rank")) - 1)
         .select(
-            *(F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns),
+            *(F.col("row")[str(number)].alias(name) for number, name in kept),
             constant(owners, "int")[stretch].alias("shard"),
             (F.col("rank") - constant(starts, "bigint")[stretch] + constant(slots, "bigint")[stretch]).alias("slot"),
         )

@@ -52,3 +52,9 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     for shard in range(4):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(25))
+
+
+def test_two_columns_of_one_name_both_stay(spark):
+    placed = assign_shards(spark.range(4).selectExpr("id AS doc_id", "1 AS extra", "'two' AS extra"), 2)
+    assert placed.columns == ["doc_id", "extra", "extra", "shard", "slot"]
+    assert sorted(row[:3] for row in placed.collect()) == [(doc_id, 1, "two") for doc_id in range(4)]
