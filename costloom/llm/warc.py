@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from costloom.llm.frames import broadcast_if_small
+from costloom.operators.joins import join_nulls_equal
 from costloom.sources.folders import Folder
 from costloom.sources.scratch import materialize, release
 
@@ -139,6 +140,23 @@ def read_records(selected: DataFrame, folder: str, gap_bytes: int = 64 << 10, re
     )
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """The page_id, url and html of each of the ``selected`` index rows; a revisit gets the html that it stands for.
+
+    A response is fetched once, however many selected revisits refer to it and whether or not it is selected itself.
+    A page that was written with a null html comes back with an empty one.
+    """
+    same_payload = ["payload_digest", "holder"]
+    wanted = selected.selectExpr("page_id", "url", "payload_digest", "coalesce(refers_to, page_id) AS holder")
+    responses = read_index(selected.sparkSession, folder).where("record_type = 'response'")
+    needed = join_nulls_equal(
+        responses.withColumnRenamed("page_id", "holder"), wanted[same_payload].distinct(), same_payload, "left_semi"
+    )
+    records = read_records(needed.dropDuplicates(same_payload), folder)
+    payloads = materialize(records.selectExpr("payload_digest", "page_id AS holder", "string(payload) AS html"))
+    return join_nulls_equal(wanted, payloads, same_payload).select("page_id", "url", "html")
+
+
 def coalesce_ranges(entries: Iterable[Row], gap_bytes: int, read_bytes: int) -> Iterator[list[Row]]:
     """Group one file's index rows, sorted by offset, into runs that are worth a single read each."""
     run: list[Row] = []
