@@ -3,17 +3,27 @@
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All but the last
 return the columns of ``documents``. How a stage treats nulls, empty texts and repeated rows is stated by the
 operator that it calls; other columns are dropped. This module belongs to the subpackage ``costloom.llm``.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/training_mix
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom import session
 from costloom.llm import bpe, jaccard_join, line_dedup, toxicity
 from costloom.llm.queries import TOXIC_FROM, balanced_mix, read_table, tokenizer_file
+from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize, release
+from costloom.sources.warehouse import Version, Warehouse
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to ``labels`` scores as toxic. Without labelled texts, all stay."""
@@ -65,3 +75,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(consumed)
     return docs
+
+
+def publish(
+    spark: SparkSession, input_dir: str, output_dir: str, label: str = "", stages: Sequence[Stage] = STAGES
+) -> dict[str, Version]:
+    """Like :func:`run`, but publish each stage as a table in ``output_dir``, and return their paths and row counts.
+
+    Started again on that folder, it keeps the stages that were finished from the same input files, and writes the
+    rest. Give a new ``label`` after changing a stage or the vocabulary, to have all of them written again.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    docs = read_table(spark, input_dir, "documents")
+    origin = {"label": label, "inputs": Inputs(spark, input_dir).fingerprint("documents", "labels"), "after": None}
+    for name, stage in stages:
+        if warehouse.notes(name) != origin:
+            warehouse.publish(name, stage(spark, docs, input_dir), notes=origin)
+        docs, origin = warehouse.read(name), origin | {"after": warehouse.current(name).path}
+    return {name: warehouse.current(name) for name, _ in stages}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the stages, and print each one's row count and path."""
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("input_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder to publish to; a stopped run goes on from what it holds")
+    parser.add_argument("--label", default="", help="a new label has all stages written again")
+    options = parser.parse_args(arguments)
+    for name, version in publish(session.builder().getOrCreate(), **vars(options)).items():
+        print(f"{name}\t{version.rows}\t{version.path}")
+
+
+if __name__ == "__main__":
+    main()
