@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -80,3 +81,31 @@ def test_every_row_of_the_mix_is_encoded(results):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_from_its_finished_stages_unless_their_input_changed(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(doc_id, "text", "en", "web", 4) for doc_id in range(5)], [])
+    started = []
+
+    def without(doc_id):
+        def stage(session, docs, input_dir):
+            started.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def publish(stages, label=""):
+        started.clear()
+        versions = corpus_pipeline.publish(spark, folder, f"{folder}/out", label, stages)
+        return started, [version.rows for version in versions.values()]
+
+    stages = [without(0), without(1), without(2)]
+    failing = ("without_1", lambda session, docs, input_dir: docs.where("assert_true(doc_id < 4) IS NULL"))
+    with pytest.raises(PySparkException):
+        publish([stages[0], failing, stages[2]])
+    assert publish(stages) == ([1, 2], [4, 3, 2])
+    assert publish(stages) == ([], [4, 3, 2])
+    assert publish(stages[::2]) == ([2], [4, 3])
+    assert publish(stages, "again") == ([0, 1, 2], [4, 3, 2])
+    frame(spark, [(9, "more", "en", "web", 4)], DOCUMENTS).write.parquet(f"{folder}/documents.parquet", "append")
+    assert publish(stages, "again") == ([0, 1, 2], [5, 4, 3])
