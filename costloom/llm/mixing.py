@@ -102,7 +102,7 @@ def fit_rates(
     and joins each source's error back to its documents; its size is Barzilai and Borwein's.
     """
     sources = _source_table(profile.sparkSession, source_weights)
-    source_total, least = sources.selectExpr("sum(weight)", "coalesce(min(weight), 0)").first()
+    named, source_total, least = sources.selectExpr("count(pool)", "sum(weight)", "coalesce(min(weight), 0)").first()
     if min([least, *domain_weights.values()]) < 0:
         raise ValueError("weights may not be negative")
     first = profile.select(F.map_keys("posterior")).first()
@@ -128,7 +128,7 @@ def fit_rates(
     before, step_size = [equal_rate * tokens for tokens in natural], 0.5
     good_enough = (tolerance * wanted) ** 2 / corpus_tokens
     for step in range(most_steps):
-        pools = materialize(_pool_totals(rows, quotas, memberships))
+        pools = materialize(_pool_totals(rows, quotas, memberships).coalesce(named + 1))
         moved, shifted, missed, *reached = pools.agg(*map(F.sum, pools.drop("pool", "error").columns)).first()
         shifted, missed = shifted + distance(reached, before), missed + distance(reached, targets)
         if missed <= good_enough or (step and shifted <= good_enough / 100):
