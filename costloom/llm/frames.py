@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on the executors."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -58,5 +59,12 @@ def split_groups(rows: DataFrame, group: str, member: str, load: Column, limit:
 
 
 def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
-    """The rows whose unique ``key`` hashes lowest: a repeatable sample whose size does not grow with the table."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(most_rows)
+    """The rows whose unique ``key`` hashes lowest: a repeatable sample whose size does not grow with the table.
+
+    A bare limit would send ``most_rows`` from every partition to one task. So the rows are counted first, and that
+    task gets only the lowest stretch of hashes, which all but surely holds enough of them.
+    """
+    position = F.xxhash64(F.lit("sample"), key)
+    share = (most_rows + 8 * math.sqrt(most_rows) + 32) / max(rows.count(), 1)
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return rows.where(position <= highest).orderBy(position, key).limit(most_rows)
