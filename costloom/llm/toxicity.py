@@ -31,6 +31,9 @@ _LINEAR_RANGE = 0.02
 # One labelled text in so many is left out of the trial model and used to fit the curve.
 _CALIBRATION_FOLDS = 5
 
+# The curve is fitted to counts of texts by their evidence, rounded to so many decimals: some thousand rows at most.
+_EVIDENCE_DIGITS = 2
+
 # A task combines about so many occurrences of bigrams before it hands their counts to the shuffle.
 _COUNTED_TOGETHER = 750_000
 
@@ -65,9 +68,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
 
     bigrams = materialize(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
     trial, final = (_estimate(bigrams.select("bigram", f"{part}.*"), max_ngrams) for part in ("trial", "final"))
-    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").distinct().toArrow()
+    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").distinct()
+    histogram = outcomes.groupBy(F.round("evidence", _EVIDENCE_DIGITS), "toxic").count().toArrow()
     release(chosen, bigrams)
-    return ToxicityModel(final, *_logistic_curve(outcomes["evidence"].to_numpy(), outcomes["toxic"].to_numpy()))
+    return ToxicityModel(final, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -167,15 +171,15 @@ def _foremost(ngrams: DataFrame, frequency: str, least: int, most_rows: int) ->
     return ranked.drop("rank", "is_suspect").toArrow().to_pandas()
 
 
-def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
     """The likeliest intercept and slope. A weak prior, that toxic texts are rare, settles what few rows leave open."""
     prior, strength = np.array([-2.5, 2.0]), 0.3
     inputs = np.stack([np.ones(len(evidence)), evidence], axis=1)
     # Steps by the largest curvature that the likelihood can have never overshoot (Boehning and Lindsay, 1988).
-    step_size = np.linalg.inv(inputs.T @ inputs / 4 + strength * np.eye(2))
+    step_size = np.linalg.inv(inputs.T * texts @ inputs / 4 + strength * np.eye(2))
     weights, step = prior, np.ones(2)
     while np.abs(step).max() > 1e-4:
-        errors = is_toxic - (1 + np.tanh(inputs @ weights / 2)) / 2
+        errors = texts * (is_toxic - (1 + np.tanh(inputs @ weights / 2)) / 2)
         step = step_size @ (inputs.T @ errors - strength * (weights - prior))
         weights = weights + step
     return float(weights[0]), float(weights[1])
