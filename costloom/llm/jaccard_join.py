@@ -92,8 +92,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
     If several rows have that doc_id, the one with the longest text stays. Rows with a null doc_id all stay.
     """
-    fates = similar_groups(docs, words, threshold).where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    groups = similar_groups(docs, words, threshold)
+    fates = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     exceptions = materialize(fates.where("doc_id != component_id OR count > 1"))
+    release(groups)
     kept = docs.join(broadcast_if_small(exceptions), "doc_id", "left_anti")
     repeated = exceptions.where("doc_id = component_id")
     if not repeated.isEmpty():
