@@ -4,6 +4,9 @@ Neighbour lists cannot grow to hold a group of a million near copies. Points who
 greatest length, with their neighbours, form *crowds*, and there the list is enlarged to the whole crowd: its
 links are counted exactly and never listed. Members within half the threshold's angle of the crowd's centre all
 link with each other, by the triangle inequality. Only the others are compared with the crowd, block by block.
+
+Full lists also drop links that lead into another crowd. So wherever the centres and radii of two crowds allow a
+link, the members of each that are within the other's reach are compared too.
 """
 
 import math
@@ -18,11 +21,25 @@ from pyspark.sql import functions as F
 from costloom.llm.batches import whole_groups
 from costloom.llm.nn_descent import Descent, neighbour_graph, unit_rows
 from costloom.operators.graph import connected_components
-from costloom.operators.joins import skew_tolerant
+from costloom.operators.joins import salted_join, skew_tolerant
 from costloom.sources.scratch import materialize, release
 
 _BLOCK_POINTS = 1024
 
+# Bounds on angles leave this much room, so that rounding never spares a pair that has to be compared.
+_ANGLE_SLACK = 1e-5
+
+# A ``vector`` scaled so that its square neither overflows nor vanishes, and its angle to a ``centre``.
+_DIRECTION = """zip_with(
+    vector, array_repeat(double(greatest(array_max(vector), -array_min(vector))), size(vector)), (x, top) -> x / top
+)"""
+_ANGLE_TO_CENTRE = f"""aggregate(
+    zip_with({_DIRECTION}, centre, (a, b) -> named_struct('a', a, 'b', b)),
+    named_struct('ab', 0D, 'aa', 0D, 'bb', 0D),
+    (s, x) -> named_struct('ab', s.ab + x.a * x.b, 'aa', s.aa + x.a * x.a, 'bb', s.bb + x.b * x.b),
+    s -> acos(greatest(-1D, least(1D, s.ab / sqrt(s.aa * s.bb))))
+)"""
+
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Descent = Descent()) -> DataFrame:
     """Link ``embeddings`` (vec_id, embedding) whose cosine, in double precision, is ``threshold`` or more.
@@ -56,8 +73,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
         .agg(F.max("is_full").alias("in_crowd"))
     )
     release(graph)
-    roots = connected_components(links.where("node > neighbour").select("node", "neighbour"))
-    by_point = _link_counts(points, links, threshold).join(roots, "node", "left")
+    counts, edges = _complete_links(points, links, threshold)
+    by_point = counts.join(connected_components(edges), "node", "left")
     return (
         rows.join(copies, "vec_id", "left")
         .withColumn("node", F.coalesce("node", "vec_id"))
@@ -72,23 +89,33 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
     )
 
 
-def _link_counts(points: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """For each linked ``node``, the copies of all other points that it ``links`` with."""
+def _complete_links(points: DataFrame, links: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """For each linked ``node``, the copies of all other points that it ``links`` with; and edges that connect them.
+
+    The edges are the listed links, and one for each linked pair of crowds. A crowd is named by its smallest node.
+    """
     followers = connected_components(links.where("in_crowd AND node > neighbour").select("node", "neighbour"))
     crowds = followers.toDF("node", "crowd").union(followers.selectExpr("root", "root AS crowd").distinct())
     placed = materialize(points.join(crowds, "node", "left"))
     listed = (
         links.join(placed.selectExpr("node AS neighbour", "copies AS links", "crowd AS other_crowd"), "neighbour")
         .join(placed.select("node", "crowd"), "node")
-        .where("(crowd = other_crowd) IS NOT TRUE")
+        .where("crowd IS NULL OR other_crowd IS NULL")
     )
-    counts = listed.select("node", "links").union(_crowd_links(placed.where("crowd IS NOT NULL"), threshold))
-    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+    centres = materialize(_centres(placed.where("crowd IS NOT NULL")))
+    members = materialize(placed.join(centres, "crowd").selectExpr(*placed.columns, f"{_ANGLE_TO_CENTRE} AS angle"))
+    counts = listed.select("node", "links").union(_crowd_links(members, threshold))
+    edges = links.where("node > neighbour").select("node", "neighbour")
+    if centres.count() > 1:
+        crossing = _crossing_links(members, centres, threshold)
+        counts = counts.union(crossing.select("node", "links"))
+        edges = edges.union(crossing.select("upper", "lower").distinct())
+    return counts.groupBy("node").agg(F.sum("links").alias("links")), edges
 
 
 def _crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``node`` and ``links`` that add up to each member's exact number of links within its crowd."""
-    members = materialize(_with_cores(members, threshold))
+    members = members.withColumn("in_core", F.col("angle") < math.acos(threshold) / 2 - _ANGLE_SLACK)
     sizes = members.groupBy("crowd").agg(
         F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
         F.expr(f"ceil(count(*) / {_BLOCK_POINTS}) AS blocks"),
@@ -120,22 +147,96 @@ def _crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     return with_rim.union(sized.where("in_core").selectExpr("node", "core_copies - copies"))
 
 
-def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``in_core``: whether a member is within half the threshold's angle of its crowd's mean direction."""
+def _close_crowds(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Each ``crowd`` with every smaller ``other_crowd`` that its ball lets it link with, and both their reaches.
+
+    A crowd's reach is the angle from its centre beyond which nothing links with any of its members.
+    """
+    angle = math.acos(threshold)
+    reaches = members.groupBy("crowd").agg((F.max("angle") + angle + _ANGLE_SLACK).alias("reach"))
+    balls = centres.join(reaches, "crowd").selectExpr(
+        "crowd AS node", "centre AS vector", "size(centre) AS length", "reach", "explode(array(true, false)) AS is_left"
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, left, right, cosines in _cell_cosines(batches):
+            crowds, reach = batch["node"].to_numpy(), batch["reach"].to_numpy()
+            close = np.arccos(cosines.clip(-1, 1)) <= reach[left, None] + reach[right] - angle
+            rows, columns = np.nonzero(close & (crowds[left, None] > crowds[right]))
+            one, other = left[rows], right[columns]
+            yield pa.record_batch(
+                {"crowd": crowds[one], "other_crowd": crowds[other], "reach": reach[one], "other_reach": reach[other]}
+            )
+
+    schema = "crowd bigint, other_crowd bigint, reach double, other_reach double"
+    return _cells(balls, "length").mapInArrow(compare, schema)
+
 
-    def dot(left: str, right: str) -> str:
-        return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+def _crossing_links(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Store rows whose ``links`` add up to each ``node``'s exact number between crowds ``upper`` and ``lower``."""
+    partners = _close_crowds(members, centres, threshold).selectExpr(
+        "stack(2, crowd, other_crowd, other_reach, other_crowd, crowd, reach) AS (crowd, other_crowd, reach)"
+    )
+    partners = materialize(partners.join(centres.withColumnRenamed("crowd", "other_crowd"), "other_crowd"))
+    sides = materialize(
+        salted_join(members.select("crowd", "node", "vector", "copies"), partners, ["crowd"])
+        .where(f"{_ANGLE_TO_CENTRE} <= reach")
+        .selectExpr(
+            "greatest(crowd, other_crowd) AS upper",
+            "least(crowd, other_crowd) AS lower",
+            "crowd > other_crowd AS is_left",
+            "node",
+            "vector",
+            "copies",
+        )
+    )
 
-    scaled = members.withColumn("peak", F.expr("double(greatest(array_max(vector), -array_min(vector)))")).withColumn(
-        "direction", F.expr("zip_with(vector, array_repeat(peak, size(vector)), (x, top) -> x / top)")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, left, right, cosines in _cell_cosines(batches):
+            linked, copies = cosines >= threshold, batch["copies"].to_numpy()
+            counts = np.concatenate([linked @ copies[right], copies[left] @ linked])
+            ends = batch.select(["upper", "lower", "node"]).take(np.concatenate([left, right]))
+            yield ends.append_column("links", pa.array(counts)).filter(counts > 0)
+
+    schema = "upper bigint, lower bigint, node bigint, links bigint"
+    crossing = materialize(_cells(sides, "upper", "lower").mapInArrow(count, schema))
+    release(partners, sides)
+    return crossing
+
+
+def _cells(sides: DataFrame, *keys: str) -> DataFrame:
+    """Sort rows into bounded cells, so that each that ``is_left`` meets each right one of equal ``keys`` once."""
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_left) / {_BLOCK_POINTS}) AS lefts"),
+        F.expr(f"ceil(count_if(NOT is_left) / {_BLOCK_POINTS}) AS rights"),
+    )
+    spread = sides.join(skew_tolerant(grids.where("lefts > 0 AND rights > 0")), list(keys)).selectExpr(
+        "*",
+        "pmod(xxhash64(node), if(is_left, lefts, rights)) AS own",
+        "explode(sequence(0, if(is_left, rights, lefts) - 1)) AS every",
     )
-    centres = (
-        scaled.select("crowd", F.posexplode("direction").alias("axis", "value"))
+    cell = F.xxhash64(*keys, F.expr("if(is_left, array(own, every), array(every, own))")).alias("cell")
+    return spread.select(cell, *sides.columns).repartition("cell").sortWithinPartitions("cell")
+
+
+def _cell_cosines(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each cell its batch, the places of its left and right rows there, and the cosines between those."""
+    for batch, cells in whole_groups(batches, "cell"):
+        units, is_left = unit_rows(batch["vector"]), batch["is_left"].to_numpy(zero_copy_only=False)
+        for cell in cells:
+            left, right = (cell.start + np.flatnonzero(side) for side in (is_left[cell], ~is_left[cell]))
+            yield batch, left, right, units[left] @ units[right].T
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each ``crowd``'s ``centre``: its mean direction, or an arbitrary one if its members cancel out."""
+    return (
+        members.select("crowd", F.posexplode(F.expr(_DIRECTION)).alias("axis", "value"))
         .groupBy("crowd", "axis")
         .agg(F.avg("value").alias("value"))
         .groupBy("crowd")
-        .agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+        .agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS mean"))
+        .selectExpr("crowd", "if(exists(mean, x -> abs(x) > 1e-9), mean, array_repeat(1D, size(mean))) AS centre")
     )
-    lengths = f"sqrt({dot('direction', 'direction')} * {dot('centre', 'centre')})"
-    in_core = f"{dot('direction', 'centre')} > {math.sqrt((1 + threshold) / 2) + 1e-9}D * {lengths}"
-    return scaled.join(skew_tolerant(centres), "crowd").selectExpr(*members.columns, f"{in_core} AS in_core")

@@ -45,6 +45,23 @@ def test_links_are_those_of_all_pairs_in_tight_loose_and_huge_groups(strained):
     assert found.first().audited_recall >= 0.99
 
 
+def test_a_single_pair_joins_two_large_groups_and_a_near_miss_does_not(strained):
+    chance = np.random.default_rng(3)
+
+    def around(angle, size, noise):
+        centre = math.cos(angle) * np.eye(24)[0] + math.sin(angle) * np.eye(24)[1]
+        return centre + noise * chance.standard_normal((size, 24))
+
+    groups = [around(0, 1500, 0.01), around(1.04, 1500, 0.01), around(2.1, 200, 0.01), around(4, 200, 0.01)]
+    outposts = [around(angle, 1, 0) for angle in (0.3, 0.74, 0.74, 1.34, 1.8)]
+    vectors = np.vstack([*groups, *outposts])
+    links = all_links(vectors)
+    roots = [0] * 3000 + [3000] * 200 + [3200] * 200 + [0, 0, 0, 0, 3000]
+    found = rows(near_duplicates(embeddings(strained, enumerate(vectors))), *SHOWN)
+    assert sum(kept for *_, kept in found) == 3
+    assert found == [(n, links[n].sum(), root, n == root) for n, root in enumerate(roots)]
+
+
 @pytest.fixture(scope="module")
 def borderline():
     chance = np.random.default_rng(2)
