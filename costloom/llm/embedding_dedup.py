@@ -10,7 +10,6 @@ link, the members of each that are within the other's reach are compared too.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,8 +63,6 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
     copies = vectors.join(points.where("copies > 1"), "vector").selectExpr("vec_id", "node", "copies - 1 AS twins")
 
     graph, recall = neighbour_graph(points, threshold, settings)
-    if recall < settings.target_recall:
-        warnings.warn(f"the neighbour search ended at an audited recall of {recall:.3f}", stacklevel=2)
     links = materialize(
         graph.where(F.col("cosine") >= threshold)
         .selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "is_full")

@@ -3,18 +3,20 @@
 Every point keeps a list of its best neighbours. Buckets of random hyperplanes seed the lists, and in each round
 the neighbours of every point, forward and reverse, are compared with each other. A list that is *saturated*,
 holding nothing but links, doubles in length. An audit compares a sample of points with all others by brute
-force, and the rounds go on, with fresh seeds, until the lists hold enough of that sample's links.
+force, and the rounds go on, with fresh seeds, until the lists hold enough of that sample's links. The sample
+leaves out lists that are full from the start, and points with few links must meet the target on their own.
 
 ``points`` are rows of a bigint ``node`` and a ``vector``. Vectors of different lengths are never compared.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -55,28 +57,37 @@ def unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
 def neighbour_graph(points: DataFrame, threshold: float, settings: Descent) -> tuple[DataFrame, float]:
     """The lists, as rows of ``node``, ``neighbour``, ``cosine`` and ``is_full``, and their audited recall.
 
-    ``is_full`` marks a list that has reached its greatest length and is still saturated.
+    ``is_full`` marks a list that has reached its greatest length and is still saturated. If the rounds run out
+    while any kind of point is below the target recall, it warns.
     """
     count, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    sample = bounded_sample(points, "node", settings.audit_points).toArrow()
-    probes = unit_rows(sample["vector"].combine_chunks(), width)
-    truth = materialize(_true_links(points, sample, probes, threshold))
+
+    def sample_of(candidates: DataFrame) -> tuple[pa.Table, np.ndarray]:
+        sample = bounded_sample(candidates, "node", settings.audit_points).toArrow()
+        return sample, unit_rows(sample["vector"].combine_chunks(), width)
+
+    _, typical = sample_of(points)
 
     def seeds(attempt: int) -> DataFrame:
-        return _compare(_buckets(points, count, probes, attempt, settings), threshold, settings)
+        return _compare(_buckets(points, count, typical, attempt, settings), threshold, settings)
 
-    graph, recall = _best(seeds(0).withColumn("is_new", F.lit(True)), threshold, settings), 1.0
+    graph = _best(seeds(0).withColumn("is_new", F.lit(True)), threshold, settings)
+    unfilled = points.join(graph.where("is_full").select("node").distinct(), "node", "left_anti")
+    truth = materialize(_true_links(points, *sample_of(unfilled), threshold))
+    recall = weakest = 1.0
     for round_number in range(1, settings.most_rounds + 1):
         found = _compare(_neighbourhoods(graph, points, round_number, settings), threshold, settings)
-        if recall < settings.target_recall:
+        if weakest < settings.target_recall:
             found = found.union(seeds(round_number))
         known = graph.selectExpr("node", "neighbour", "cosine", "false AS is_new")
         earlier, graph = graph, _best(known.union(found.withColumn("is_new", F.lit(True))), threshold, settings)
         release(earlier)
-        recall, news = _audit(graph, truth, threshold, settings)
-        if recall >= settings.target_recall and news <= 0.001:
+        recall, weakest, news = _audit(graph, truth, threshold, settings)
+        if weakest >= settings.target_recall and news <= 0.001:
             break
     release(truth)
+    if weakest < settings.target_recall:
+        warnings.warn(f"the neighbour search left some points at an audited recall of {weakest:.3f}", stacklevel=2)
     return graph, recall
 
 
@@ -189,16 +200,34 @@ def _true_links(points: DataFrame, sample: pa.Table, units: np.ndarray, threshol
     return by_task.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
-def _audit(graph: DataFrame, truth: DataFrame, threshold: float, settings: Descent) -> tuple[float, float]:
-    """Of the sample's links that fit into lists the share that is there, and of all links the share that is new."""
+def _audit(graph: DataFrame, truth: DataFrame, threshold: float, settings: Descent) -> tuple[float, float, float]:
+    """The recall, the recall of the kind of point that fares worst, and the largest share of new links in a kind.
+
+    Points are of three kinds: their links leave room in the shortest list, or in a longer one, or fill the longest.
+    Each is judged apart, or the many easy links within groups would hide missing pairs. Recall is the share that
+    is there of the sample's links that fit into lists: the lower of those for the last kind and for the others.
+    """
+
+    def kind(links: str) -> Column:
+        return F.expr(f"if({links} >= {settings.longest_list}, 2, int({links} >= {settings.neighbours})) AS kind")
+
+    def recall(kinds: list[Row]) -> float:
+        return sum(row.found for row in kinds) / sum(row.wanted for row in kinds) if kinds else 1.0
+
     lists = graph.where(F.col("cosine") >= threshold).groupBy("node")
     found = lists.agg(F.count("*").alias("found"), F.expr("count_if(is_new AND NOT is_full) AS new"))
-    return tuple(
-        found.join(truth, "node", "full")
-        .fillna(0)
-        .selectExpr(
-            f"coalesce(try_divide(sum(least(found, true_links)), sum(least({settings.longest_list}, true_links))), 1)",
-            "coalesce(try_divide(sum(new), sum(found)), 0)",
+    news = found.groupBy(kind("found")).agg(F.expr("sum(new) / sum(found) AS share")).collect()
+    audited = (
+        truth.join(found, "node", "left")
+        .groupBy(kind("true_links"))
+        .agg(
+            F.expr("sum(least(coalesce(found, 0), true_links)) AS found"),
+            F.expr(f"sum(least({settings.longest_list}, true_links)) AS wanted"),
         )
-        .first()
+        .collect()
+    )
+    return (
+        min(recall([row for row in audited if row.kind < 2]), recall([row for row in audited if row.kind == 2])),
+        min((recall([row]) for row in audited), default=1.0),
+        max((row.share for row in news), default=0.0),
     )

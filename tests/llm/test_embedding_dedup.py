@@ -79,6 +79,20 @@ def test_descent_makes_up_for_poor_seeds_and_enlarges_saturated_lists(spark, bor
     assert {4, 8, 16, 32} <= {count for _, count in graph.groupBy("node").count().collect()}
 
 
+@pytest.mark.parametrize("group_size", [1500, 60])
+def test_the_easy_links_of_groups_do_not_hide_missing_pairs(spark, group_size):
+    chance = np.random.default_rng(4)
+    planes = np.linalg.qr(chance.standard_normal((250, 128, 2))).Q
+    pairs = np.vstack([planes @ [1, 0], planes @ [0.91, math.sqrt(1 - 0.91**2)]])
+    groups = np.repeat(chance.standard_normal((1500 // group_size, 128)), group_size, axis=0)
+    vectors = np.vstack([pairs, groups + 1e-4 * chance.standard_normal(groups.shape)])
+    points = embeddings(spark, enumerate(vectors)).toDF("node", "vector")
+    graph, recall = neighbour_graph(points, 0.9, Descent(tables=3, bucket_points=64))
+    found = graph.where(f"node < {len(pairs)} AND cosine >= 0.9").count()
+    assert found >= 0.99 * len(pairs), f"audited recall {recall}"
+    assert recall >= 0.99
+
+
 def test_a_search_that_ends_below_its_target_says_so(spark, borderline):
     with pytest.warns(UserWarning, match="audited recall"):
         found = near_duplicates(embeddings(spark, enumerate(borderline)), settings=replace(POOR_SEEDS, most_rounds=1))
