@@ -48,8 +48,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     It is broadcast if its files take at most 16 MiB and it has at most ``spark.costloom.maxBroadcastRows``
     rows. A larger one is joined by shuffling both sides, with the same result.
     """
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a scratch table is small enough to be sent to every executor."""
     most_rows = int(table.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
-    return F.broadcast(table) if stored_bytes(table) <= _BROADCAST_BYTES and table.count() <= most_rows else table
+    return stored_bytes(table) <= _BROADCAST_BYTES and table.count() <= most_rows
 
 
 def split_groups(rows: DataFrame, group: str, member: str, load: Column, limit: int) -> DataFrame:

@@ -9,25 +9,36 @@ make nothing telling. Nor is a language or topic taken for harmless because no t
 Arrays of counts and probabilities have one column for each class: ordinary, then toxic.
 """
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from costloom.llm.batches import bounds_of, from_bytes, hash_strings, row_sums, split_words, to_bytes
+from costloom.llm.frames import broadcast_if_small
+from costloom.operators.joins import skew_tolerant
+from costloom.sources.scratch import materialize, release
+
+CLASSES = ("ordinary", "toxic")
 
 _DISCOUNT = 0.75
 
+# A bigram that is seen less often is taken for chance, however large the corpus, and left to the backoff.
+_LEAST_COUNT = 3
+
 # Most of a toxic text is ordinary language, so the toxic model has this weight and the ordinary one the rest.
-_ADAPTATION = 0.5
+ADAPTATION = 0.5
 
 # A longer word is two tokens, its stem and its ending, so that its inflections share their evidence.
 _STEM_LENGTH = 5
 
 # An n-gram is telling if a G-test at the 1% level finds its toxic odds more than this many times those expected.
-TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
+_TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
 
 # The token before a text's first.
 _START = 0
@@ -49,11 +60,25 @@ class Models(NamedTuple):
         lower = self.backoff[self.tokens.get_indexer(before)] * self.continuation[self.tokens.get_indexer(tokens)]
         return self.discounted[self.bigrams.get_indexer(before << 32 | tokens)] + lower
 
+    def extended(self, tokens: pa.Table, bigrams: pa.Table) -> "Models":
+        """These models with further rows of the tables that they were estimated with."""
+
+        def stacked(table: pa.Table, name: str) -> np.ndarray:
+            return np.vstack([pc.list_flatten(table[name]).to_numpy().reshape(-1, 2), getattr(self, name)])
+
+        return Models(
+            pd.Index(np.append(tokens["token"].to_numpy(), self.tokens)),
+            stacked(tokens, "continuation"),
+            stacked(tokens, "backoff"),
+            pd.Index(np.append(bigrams["bigram"].to_numpy(), self.bigrams)),
+            stacked(bigrams, "discounted"),
+        )
+
     def log_ratios(self, texts: pa.Array) -> pa.Array:
         """Each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
         tokens, bounds = tokenize(texts)
-        ordinary, toxic = self.probabilities(_previous(tokens, bounds), tokens).T
-        by_token = np.log1p(_ADAPTATION * (toxic / ordinary - 1))
+        ordinary, toxic = self.probabilities(previous(tokens, bounds), tokens).T
+        by_token = np.log1p(ADAPTATION * (toxic / ordinary - 1))
         return pa.array(row_sums(by_token, bounds) / np.maximum(np.diff(bounds), 1))
 
 
@@ -71,8 +96,8 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def list_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every bigram of the texts, and six bits of the token before it."""
     tokens, bounds = tokenize(texts)
-    before = _previous(tokens, bounds)
-    return before << 32 | tokens, (_previous(before, bounds) % 64).astype(np.int8)
+    before = previous(tokens, bounds)
+    return before << 32 | tokens, (previous(before, bounds) % 64).astype(np.int8)
 
 
 def count_bigrams(listed: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -84,69 +109,146 @@ def count_bigrams(listed: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.n
     return {"bigram": bigrams, "count": np.bincount(place), "lefts": lefts}
 
 
-def estimate(tokens: pd.DataFrame, bigrams: pd.DataFrame, continuations: int) -> Models:
-    """Estimate the models from the counts of the n-grams that they are to hold. The rest go to the backoff.
+def estimate(counts: DataFrame, max_ngrams: int) -> tuple[Models, DataFrame, DataFrame]:
+    """Models of the ``max_ngrams`` most frequent tokens and bigrams, and stored tables of the rarer ones that tell.
 
-    ``tokens`` has each ``token``'s continuation counts ``ordinary`` and ``toxic``, and how often another token
-    followed it in each class. ``bigrams`` has each ``bigram``'s counts under the same two names, and its ``lefts``
-    in each class. ``continuations`` is the sum of all continuation counts, listed or not.
+    ``counts`` has each ``bigram``'s counts ``ordinary`` and ``toxic``, and its ``lefts`` in each class. The tables
+    have no bound: rows of ``token``, ``continuation`` and ``backoff``, and of ``bigram`` and ``discounted``. They
+    also hold the bigrams of telling tokens, and the tokens of all those bigrams. The rest go to the backoff.
     """
-    token_index = pd.Index(tokens["token"])
-    seen = tokens[["ordinary", "toxic"]].to_numpy(float)
-    share = (seen.sum(axis=0) + 1) / (seen.sum() + 2)
-    followed = tokens[["ordinary_followed", "toxic_followed"]].to_numpy(float)
-    is_telling = _is_telling(followed, seen, share)
-    known = np.maximum(seen.sum(axis=1) - _DISCOUNT, 0) / (continuations + 1)
-    shared = np.append(known, 1 - known.sum())[:, None]
-    own, freed = _interpolate(seen, is_telling, share[None], np.zeros(len(seen), int), np.array([continuations + 1]))
-    continuation = np.vstack([own, [0, 0]]) + freed * shared
-
-    bigrams = bigrams[token_index.get_indexer(bigrams["bigram"].to_numpy() >> 32) >= 0]
-    first, last = (token_index.get_indexer(half) for half in np.divmod(bigrams["bigram"].to_numpy(), 1 << 32))
-    lefts = np.bitwise_count(bigrams[["ordinary_lefts", "toxic_lefts"]].to_numpy().astype(np.uint64))
+    distinct = counts.select([F.count_if(F.col(name) > 0) for name in CLASSES]).first()
+    total, share = sum(distinct), [F.lit((count + 1) / (sum(distinct) + 2)) for count in distinct]
+    seen, both = [F.col(name) for name in CLASSES], F.expr("ordinary + toxic")
+    roles = counts.selectExpr(
+        """stack(2,
+            bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
+            bigram DIV 4294967296, 0, 0, ordinary, toxic
+        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)"""
+    )
+    tokens = materialize(
+        roles.groupBy("token")
+        .agg(*(F.sum(name).alias(name) for name in roles.columns[1:]))
+        .withColumn("followed", F.expr("ordinary_followed + toxic_followed"))
+        .withColumn("tells", _is_telling([F.col(f"{name}_followed") for name in CLASSES], seen, share))
+    )
+    bigrams = _kept_bigrams(counts, tokens, share, max_ngrams)
+    needed = bigrams.where("is_needed").selectExpr("explode(array(first, last)) AS token", "is_needed").distinct()
+    vocabulary = materialize(
+        tokens.withColumn("is_frequent", _is_frequent(tokens, both + F.col("followed"), max_ngrams))
+        .join(needed, "token", "left")
+        .where("is_frequent OR tells OR is_needed")
+        .join(bigrams.groupBy(F.col("first").alias("token")).agg(*_context_sums()), "token", "left")
+        .fillna(0)
+    )
+
+    totals, freed = _interpolate(share, F.lit(total + 1))
+    known = F.greatest(both - _DISCOUNT, F.lit(0)) / (total + 1)
+    overall = vocabulary.agg(*_context_sums(), F.sum(known).alias("known")).fillna(0)
+    totals, freed, unknown = overall.select(F.array(*totals), F.array(*freed), 1 - F.col("known")).first()
+    continuation = [own / whole + rest * known for own, whole, rest in zip(_discounted(share), totals, freed)]
+    totals, backoff = _interpolate(_context_share(share), F.col("followed"))
+    token_rows = vocabulary.select(
+        "token", "is_frequent", F.array(*continuation).alias("continuation"), F.array(*backoff).alias("backoff")
+    )
+    contexts = vocabulary.select(F.col("token").alias("first"), F.array(*totals).alias("totals"))
+    kept = F.array(*_discounted([F.col("share")[0], F.col("share")[1]]))
+    bigram_rows = bigrams.join(contexts, "first").select(
+        "bigram", "is_frequent", F.zip_with(kept, "totals", lambda own, whole: own / whole).alias("discounted")
+    )
+
+    tables, nothing = (token_rows, bigram_rows), pd.Index([], np.int64)
+    blank = Models(nothing, unknown * np.array([freed]), np.ones((1, 2)), nothing, np.zeros((1, 2)))
+    models = blank.extended(*(table.where("is_frequent").toArrow() for table in tables))
+    rare = [materialize(table.where("NOT is_frequent").drop("is_frequent")) for table in tables]
+    release(tokens, bigrams, vocabulary)
+    return models, *rare
+
+
+def _kept_bigrams(counts: DataFrame, tokens: DataFrame, share: list[Column], max_ngrams: int) -> DataFrame:
+    """Test the bigrams, and only then prune: store those that tell, hold a token that does, or are frequent."""
+    telling = materialize(tokens.where("tells").select("token", F.array(*_context_share(share)).alias("share")))
+    lookup, frequency = broadcast_if_small(telling), F.expr("ordinary + toxic")
+    counts = counts.where(frequency >= _LEAST_COUNT)
     # Linear counting estimates how many tokens went into a set of bits.
-    varieties = -64 * np.log1p(-lefts.astype(float) / 64.5)
-    counts = bigrams[["ordinary", "toxic"]].to_numpy(float)
+    varieties = [-64 * F.log1p(-F.bit_count(f"{name}_lefts") / 64.5) for name in CLASSES]
+    context_share = F.coalesce("share", F.array(*share))
+    tested = _is_telling([F.col(name) for name in CLASSES], varieties, [context_share[0], context_share[1]])
+    first_tells, last_tells = F.col("share").isNotNull(), F.col("last_share").isNotNull()
     # What a telling token has told is not told again by the token after it.
-    context_share = np.where(is_telling[:, None], (seen + share) / (seen.sum(axis=1, keepdims=True) + 1), share)
-    ends_telling = np.append(is_telling, False)[last] & ~is_telling[first]
-    tells = ends_telling | _is_telling(counts, varieties, context_share[first])
-    discounted, backoff = _interpolate(counts, tells, context_share, first, followed.sum(axis=1))
-    return Models(
-        token_index,
-        continuation,
-        np.vstack([backoff, [1, 1]]),
-        pd.Index(bigrams["bigram"]),
-        np.vstack([discounted, [0, 0]]),
+    tells = tested | last_tells & ~first_tells
+    bigrams = materialize(
+        counts.selectExpr("*", "bigram DIV 4294967296 AS first", "bigram % 4294967296 AS last")
+        .join(lookup.toDF("first", "share"), "first", "left")
+        .join(lookup.toDF("last", "last_share"), "last", "left")
+        .select(
+            *("bigram", "first", "last", *CLASSES),
+            context_share.alias("share"),
+            tells.alias("tells"),
+            (tested | first_tells | last_tells).alias("is_needed"),
+            _is_frequent(counts, frequency, max_ngrams).alias("is_frequent"),
+        )
+        .where("is_needed OR is_frequent")
     )
+    release(telling)
+    return bigrams
+
 
+def _is_frequent(ngrams: DataFrame, frequency: Column, most_rows: int) -> Column:
+    """A condition that the most frequent n-grams meet, ``most_rows`` at most."""
+    histogram = sorted(ngrams.groupBy(frequency).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    return frequency > next((cut_off for (cut_off, _), total in zip(histogram, totals) if total > most_rows), 0)
 
-def _previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+
+def previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each token of a ragged array."""
     before = np.append(_START, tokens)
     before[bounds] = _START
     return before[:-1]
 
 
-def _is_telling(counts: np.ndarray, varieties: np.ndarray, share: np.ndarray) -> np.ndarray:
+def _is_telling(counts: list[Column], varieties: list[Column], share: list[Column]) -> Column:
     """Both the plain counts and the numbers of different preceding tokens must lean to the toxic side."""
-    odds = share * [1, TELLING_ODDS]
-    bar = odds / odds.sum(axis=-1, keepdims=True)
-    expected = varieties.sum(axis=1, keepdims=True) * bar
-    ratios = np.divide(varieties, expected, out=np.ones_like(varieties), where=varieties > 0)
-    is_significant = 2 * (varieties * np.log(ratios)).sum(axis=1) > _G_AT_ONE_PERCENT
-    return is_significant & (ratios[:, 1] > 1) & (counts[:, 1] > counts.sum(axis=1) * bar[..., 1])
-
-
-def _interpolate(
-    counts: np.ndarray, is_telling: np.ndarray, share: np.ndarray, context: np.ndarray, context_totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One order of both models: each n-gram's discounted probability, and what each context leaves to back off."""
-
-    def by_context(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(context, column, len(context_totals)) for column in values.T], axis=1)
-
-    own = by_context(counts * is_telling[:, None])
-    totals = own + share * (context_totals - own.sum(axis=1) + 1)[:, None]
-    pooled = share[context] * (counts.sum(axis=1, keepdims=True) - _DISCOUNT)
-    discounted = np.maximum(np.where(is_telling[:, None], counts - _DISCOUNT, pooled), 0) / totals[context]
-    return discounted, 1 - by_context(discounted)
+    bar = _TELLING_ODDS * share[1] / (share[0] + _TELLING_ODDS * share[1])
+    total = varieties[0] + varieties[1]
+    ordinary, toxic = (
+        F.when(variety > 0, variety * F.log(variety / (total * part))).otherwise(0)
+        for variety, part in zip(varieties, (1 - bar, bar))
+    )
+    leans_toxic = (counts[1] > (counts[0] + counts[1]) * bar) & (varieties[1] > total * bar)
+    return leans_toxic & (2 * (ordinary + toxic) > _G_AT_ONE_PERCENT)
+
+
+def _context_share(share: list[Column]) -> list[Column]:
+    """The classes' shares of what follows a token: its own if it ``tells``, and else the general ones."""
+    return [
+        F.when(F.col("tells"), (F.col(name) + part) / F.expr("ordinary + toxic + 1")).otherwise(part)
+        for name, part in zip(CLASSES, share)
+    ]
+
+
+def _discounted(share: list[Column]) -> list[Column]:
+    """An n-gram's discounted counts: those of each class if it ``tells``, and else shares of their sum."""
+    pooled = F.expr("ordinary + toxic") - _DISCOUNT
+    return [
+        F.greatest(F.when(F.col("tells"), F.col(name) - _DISCOUNT).otherwise(part * pooled), F.lit(0))
+        for name, part in zip(CLASSES, share)
+    ]
+
+
+def _context_sums() -> list[Column]:
+    """Sums over the n-grams of a context: the telling ones' counts, plain and discounted, and the pooled others."""
+    tells, discounted = F.col("tells").cast("int"), _discounted([F.lit(1)] * 2)
+    return [
+        *(F.sum(tells * F.col(name)).alias(f"own_{name}") for name in CLASSES),
+        *(F.sum(tells * count).alias(f"kept_{name}") for name, count in zip(CLASSES, discounted)),
+        F.sum((1 - tells) * discounted[0]).alias("pooled"),
+    ]
+
+
+def _interpolate(share: list[Column], context_total: Column) -> tuple[list[Column], list[Column]]:
+    """From a context's sums, its total in each class, and the share of that which it leaves to back off."""
+    others = context_total - F.expr("own_ordinary + own_toxic") + 1
+    totals = [F.col(f"own_{name}") + part * others for name, part in zip(CLASSES, share)]
+    kept = [F.col(f"kept_{name}") + part * F.col("pooled") for name, part in zip(CLASSES, share)]
+    return totals, [1 - count / total for count, total in zip(kept, totals)]

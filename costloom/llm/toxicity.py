@@ -1,15 +1,14 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Spark counts the n-grams of the labelled texts. Those that lean to the toxic side, and the most frequent others, make
-a model of bounded size (see ``kneser_ney``), which is sent to the executors, so that scoring shuffles nothing. A
-text's score rises with its toxic less its ordinary log-likelihood per token, on a curve fitted to texts that a
-trial model has not seen.
+Spark counts the n-grams of the labelled texts and estimates the models (see ``kneser_ney``). They hold every telling
+n-gram, and the most frequent others. While they are small they are sent to the executors, so that scoring shuffles
+nothing; beyond that, their rare n-grams stay in tables that are joined. A text's score rises with its toxic less its
+ordinary log-likelihood per token, on a curve fitted to texts that a trial model has not seen.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from costloom.llm.batches import bounds_of, portion_udf, portions
-from costloom.llm.frames import bounded_sample, broadcast_if_small, text_of
-from costloom.llm.kneser_ney import TELLING_ODDS, Models, count_bigrams, estimate, list_bigrams
+from costloom.llm.batches import bounds_of, portion_udf, portions, row_sums
+from costloom.llm.frames import bounded_sample, broadcast_if_small, is_small, text_of
+from costloom.llm.kneser_ney import ADAPTATION, Models, count_bigrams, estimate, list_bigrams, previous, tokenize
 from costloom.sources.scratch import materialize, release
 
 # Log-ratios per token beyond this many nats are compressed, so that extreme texts do not flatten the curve.
@@ -37,6 +36,9 @@ _EVIDENCE_DIGITS = 2
 # A task combines about so many occurrences of bigrams before it hands their counts to the shuffle.
 _COUNTED_TOGETHER = 750_000
 
+# The size of a bit set, a prime, that spares most bigrams the joins. A bit that is set by chance costs only a lookup.
+_FILTER_BITS = 2**26 - 5
+
 _COUNTS = pa.schema(
     {"bucket": pa.int64(), "is_toxic": pa.bool_(), "calibrates": pa.bool_()}
     | dict.fromkeys(("bigram", "count", "lefts"), pa.list_(pa.int64()))
@@ -44,9 +46,14 @@ _COUNTS = pa.schema(
 
 
 class ToxicityModel(NamedTuple):
-    """The language models, and the logistic curve from their compressed log-ratio to a probability."""
+    """The language models, and the logistic curve from their compressed log-ratio to a probability.
+
+    ``rare`` has the models' further tokens and bigrams: in memory if they are few, and else in scratch tables, which
+    last as long as the application.
+    """
 
     language_models: Models
+    rare: list[pa.Table] | list[DataFrame]
     intercept: float
     slope: float
 
@@ -55,8 +62,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 1 for toxic or 0 for ordinary.
 
     At most ``max_labelled`` labelled documents are used, chosen by hash, and each with its whole text. The model
-    holds up to ``max_ngrams`` tokens and as many bigrams: first those that lean to the toxic side, so that no amount
-    of ordinary text crowds out a rare insult, and then the most frequent. The others count in the backoff.
+    holds the ``max_ngrams`` most frequent tokens and as many bigrams, and besides them all that are telling, so that
+    no amount of ordinary text crowds out a rare insult. The others count in the backoff.
     Labels with a null are ignored, and a document that has both labels is toxic. Without any labelled text,
     every text gets the same low score.
     """
@@ -68,10 +75,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngr
 
     bigrams = materialize(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
     trial, final = (_estimate(bigrams.select("bigram", f"{part}.*"), max_ngrams) for part in ("trial", "final"))
-    outcomes = labelled.where(calibrates).select(_evidence(docs, trial).alias("evidence"), "toxic").distinct()
+    weighed = _with_evidence(labelled.where(calibrates), "evidence", *trial)
+    # Equal evidence counts once, in whichever order its terms were added up.
+    outcomes = weighed.select(F.round("evidence", 10).alias("evidence"), "toxic").distinct()
     histogram = outcomes.groupBy(F.round("evidence", _EVIDENCE_DIGITS), "toxic").count().toArrow()
     release(chosen, bigrams)
-    return ToxicityModel(final, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
+    return ToxicityModel(*final, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,14 +89,72 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null, empty or wordless text is equally likely in both classes, and gets the score that goes with that.
     Equal texts get equal scores, and no rows give no rows. A column ``score`` is replaced; all others are kept.
     """
-    log_odds = model.intercept + model.slope * _evidence(docs, model.language_models)
-    return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
-
-
-def _evidence(docs: DataFrame, models: Models) -> Column:
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(models))
-    log_ratio = portion_udf(lambda texts: Models(*tables.value).log_ratios(texts), "double")
-    return F.asinh(log_ratio(text_of()) / _LINEAR_RANGE)
+    weighed = _with_evidence(docs, "score", model.language_models, model.rare)
+    return weighed.withColumn("score", 1 / (1 + F.exp(-(model.intercept + model.slope * F.col("score")))))
+
+
+def _with_evidence(docs: DataFrame, name: str, models: Models, rare: list[pa.Table] | list[DataFrame]) -> DataFrame:
+    """Add each text's compressed log-ratio as the column ``name``."""
+    if isinstance(rare[0], pa.Table):
+        tables = docs.sparkSession.sparkContext.broadcast(tuple(models.extended(*rare)))
+        log_ratio = portion_udf(lambda texts: Models(*tables.value).log_ratios(texts), "double")
+        return docs.withColumn(name, F.asinh(log_ratio(text_of()) / _LINEAR_RANGE))
+    digest = F.unhex(F.sha2(text_of(), 256))
+    ratios = _joined_log_ratios(docs.select(digest.alias("digest"), text_of().alias("text")), models, *rare)
+    joined = docs.join(broadcast_if_small(ratios), digest == ratios["digest"], "left")
+    weighed = joined.withColumn(name, F.asinh(ratios["log_ratio"] / _LINEAR_RANGE))
+    return weighed.drop(ratios["digest"], ratios["log_ratio"])
+
+
+def _joined_log_ratios(texts: DataFrame, models: Models, rare_tokens: DataFrame, rare_bigrams: DataFrame) -> DataFrame:
+    """Store each ``digest``'s ``log_ratio``. Tasks score all by ``models``, and joins correct what is in the tables."""
+    places = rare_tokens.select("token").union(rare_bigrams.select("bigram")).selectExpr(f"token % {_FILTER_BITS} AS n")
+    words = places.groupBy(F.expr("n DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(n % 64)))")).toArrow()
+    bits = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
+    bits[words[0].to_numpy()] = words[1].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast((bits, tuple(models)))
+    terms = ("discounted", "backoff", "continuation")
+    lookup = pa.struct({"bigram": pa.int64()} | dict.fromkeys(terms, pa.list_(pa.float64())))
+    schema = pa.schema({"digest": pa.binary(), "tokens": pa.int64(), "base": pa.float64(), "lookups": pa.list_(lookup)})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, held = sent.value[0], Models(*sent.value[1])
+        for batch in batches:
+            digests = batch["digest"]
+            for portion in portions(batch["text"]):
+                tokens, bounds = tokenize(portion)
+                before = previous(tokens, bounds)
+                keys = np.stack([before << 32 | tokens, before, tokens])
+                word, bit = np.divmod(keys % _FILTER_BITS, 64)
+                is_listed = (bits[word] >> bit & 1).any(axis=0)
+                keys = keys[:, is_listed]
+                found = (index.get_indexer(key) for index, key in zip((held.bigrams, held.tokens, held.tokens), keys))
+                pairs = 2 * np.arange(keys.shape[1] + 1)
+                known = (pa.ListArray.from_arrays(pairs, getattr(held, t)[at].ravel()) for t, at in zip(terms, found))
+                listed = pa.StructArray.from_arrays([pa.array(keys[0]), *known], fields=list(lookup))
+                lookups = pa.ListArray.from_arrays(bounds_of(row_sums(is_listed, bounds)), listed)
+                columns = [digests[: len(portion)], np.diff(bounds), held.log_ratios(portion), lookups]
+                yield pa.record_batch(columns, schema=schema)
+                digests = digests[len(portion) :]
+
+    def log_ratio(discounted: Column, backoff: Column, continuation: Column) -> Column:
+        ordinary, toxic = (discounted[side] + backoff[side] * continuation[side] for side in (0, 1))
+        return F.log1p(ADAPTATION * (toxic / ordinary - 1))
+
+    parts = materialize(texts.mapInArrow(split, from_arrow_schema(schema)).dropDuplicates(["digest"]))
+    whole = log_ratio(*(F.coalesce(term, f"held.{term}") for term in terms))
+    corrections = (
+        parts.selectExpr("digest", "tokens", "explode(lookups) AS held")
+        .join(rare_bigrams, F.expr("bigram = held.bigram"), "left")
+        .join(rare_tokens.selectExpr("token AS first", "backoff"), F.expr("first = held.bigram DIV 4294967296"), "left")
+        .join(rare_tokens.select("token", "continuation"), F.expr("token = held.bigram % 4294967296"), "left")
+        .groupBy("digest")
+        .agg(F.sum((whole - log_ratio(*(F.col(f"held.{term}") for term in terms))) / F.col("tokens")).alias("more"))
+    )
+    corrected = parts.join(corrections, "digest", "left")
+    ratios = materialize(corrected.selectExpr("digest", "base + coalesce(more, 0) AS log_ratio"))
+    release(parts)
+    return ratios
 
 
 def _count(labelled: DataFrame) -> DataFrame:
@@ -128,47 +195,14 @@ def _count(labelled: DataFrame) -> DataFrame:
     return by_bigram.agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
 
 
-def _estimate(bigrams: DataFrame, max_ngrams: int) -> Models:
-    """Models of at most ``max_ngrams`` tokens and bigrams, in which the *suspects* come first, however rare.
-
-    A suspect leans to the toxic side, and follows so many different tokens there that hardly one of all the bigrams
-    would do so by chance.
-    """
-    ordinary, toxic = bigrams.selectExpr("count_if(ordinary > 0)", "count_if(toxic > 0)").first()
-    leans_toxic = f"toxic > {TELLING_ODDS * (toxic + 1) / (ordinary + 1)}D * ordinary"
-    contexts = math.log(ordinary + toxic + 2) / math.log((ordinary + toxic + 2) / (toxic + 1))
-    marked = bigrams.selectExpr("*", f"{leans_toxic} AND bit_count(toxic_lefts) >= {contexts}D AS is_suspect")
-    roles = marked.selectExpr(
-        "is_suspect",
-        """stack(2,
-            bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
-            bigram DIV 4294967296, 0, 0, ordinary, toxic
-        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)""",
-    )
-    tokens = materialize(
-        roles.groupBy("token")
-        .agg(F.max("is_suspect").alias("is_suspect"), *(F.sum(name).alias(name) for name in roles.columns[2:]))
-        .withColumn("is_suspect", F.expr(f"is_suspect OR {leans_toxic} AND toxic >= {contexts}D"))
-    )
-    models = estimate(
-        _foremost(tokens, "ordinary + toxic + ordinary_followed + toxic_followed", 1, max_ngrams),
-        _foremost(marked, "ordinary + toxic", 3, max_ngrams),
-        ordinary + toxic,
-    )
-    release(tokens)
-    return models
-
-
-def _foremost(ngrams: DataFrame, frequency: str, least: int, most_rows: int) -> pd.DataFrame:
-    """At most ``most_rows`` of the n-grams seen ``least`` times: suspects, then others, each by frequency."""
-    rank = F.struct("is_suspect", F.expr(frequency).alias("frequency"))
-    ranked = ngrams.withColumn("rank", rank).where(F.col("rank.frequency") >= least)
-    histogram = sorted(ranked.groupBy("rank").count().collect(), reverse=True)
-    for (cut_off, _), total in zip(histogram, accumulate(count for _, count in histogram)):
-        if total > most_rows:
-            ranked = ranked.where(f"rank > ({cut_off.is_suspect} AS is_suspect, {cut_off.frequency}L AS frequency)")
-            break
-    return ranked.drop("rank", "is_suspect").toArrow().to_pandas()
+def _estimate(bigrams: DataFrame, max_ngrams: int) -> tuple[Models, list[pa.Table] | list[DataFrame]]:
+    """The models, and the tables of their rare n-grams, which are fetched only if they are small enough to send."""
+    models, *rare = estimate(bigrams, max_ngrams)
+    if not all(map(is_small, rare)):
+        return models, rare
+    fetched = [table.toArrow() for table in rare]
+    release(*rare)
+    return models, fetched
 
 
 def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:

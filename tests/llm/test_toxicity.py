@@ -55,6 +55,28 @@ def test_frequent_ordinary_words_do_not_crowd_a_rare_toxic_one_out_of_a_full_mod
     assert max(scores(spark, model, [ordinary(20) for _ in range(20)])) < 0.3
 
 
+def test_every_telling_phrase_outlasts_pruning_whether_it_is_sent_or_joined(spark, strained):
+    chance = random.Random(5)
+
+    def ordinary(length):
+        return " ".join(f"w{chance.randrange(30)} x{chance.randrange(30)}" for _ in range(length))
+
+    phrases = [f"w{first} w{(first + step) % 30}" for first in range(30) for step in range(1, 5)]
+    toxic = [f"x{before} {phrase} x0" for phrase in phrases for before in chance.sample(range(30), 6)]
+    filler = [" ".join(f"y{chance.randrange(200)}" for _ in range(100)) for _ in range(200)]
+    texts = toxic + filler + [ordinary(50) for _ in range(600)]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    unseen = [f"{ordinary(1)} {phrase}" for phrase in phrases] + [ordinary(10) for _ in range(20)] + ODD_TEXTS * 2
+
+    def scored_by(session):
+        model = toxicity.fit(documents(session, enumerate(texts)), frame(session, labels, LABELS), max_ngrams=100)
+        return scores(session, model, unseen)
+
+    sent = scored_by(spark)
+    assert min(sent[: len(phrases)]) >= 0.3 > max(sent[len(phrases) :])
+    assert scored_by(strained) == pytest.approx(sent)
+
+
 def test_both_models_are_distributions_in_every_context(model):
     models = model.language_models
     vocabulary = np.append(models.tokens, 2**31)
