@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.costloom.maxGroupRows"
 
+# Spark describes the whole plan to its listeners after every stage, and the jobs' plans are wide.
+BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple"}
+
 _DEFAULTS = {
+    **BRIEF_PLANS,
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rates shrink some thirtyfold when compressed, so even small pieces are worth a task of their own.
@@ -18,8 +22,6 @@ _AT_START_UP = {
     # A cost run generates a few hundred classes, which Spark's default cache of 100 would compile repeatedly.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
-    # Spark describes the whole plan to its listeners after every stage, and the jobs' plans are wide.
-    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -1,20 +1,52 @@
-"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor.
+
+A table lasts until it is released, until the :func:`scope` in which it was made ends, or else as long as the
+application.
+"""
 
 import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from costloom.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+
+class _Stored(NamedTuple):
+    path: str
+    measures: Observation
+
+
+class Scope:
+    """The scratch paths and broadcast values of one step of a job."""
+
+    def __init__(self, outer: "Scope | None") -> None:
+        self._outer = outer
+        self._disposals: dict[object, Callable[[], None]] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that :func:`materialize` returned outlive this scope. It passes to the enclosing one."""
+        path = _tables[table].path
+        if (dispose := self._disposals.pop(path, None)) and self._outer:
+            self._outer._disposals[path] = dispose
+        return table
+
+
 _application_folders: dict[str, str] = {}
 _first_use = threading.Lock()
-_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
+_current_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,34 +60,63 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+@contextmanager
+def scope() -> Iterator[Scope]:
+    """Free, when the block ends or fails, all scratch paths and broadcast values that were made in it and not kept."""
+    opened = Scope(_current_scope.get())
+    token = _current_scope.set(opened)
+    try:
+        yield opened
+    finally:
+        _current_scope.reset(token)
+        for dispose in opened._disposals.values():
+            dispose()
+
+
 def new_path(spark: SparkSession) -> str:
-    """An unused path whose content is removed when the application ends."""
+    """An unused path whose content is removed when the present scope ends, or else the application."""
     application = spark.sparkContext.applicationId
     with _first_use:
         if application not in _application_folders:
             folder = f"{shared_folder(spark)}/costloom-{uuid.uuid4().hex}"
             Folder(spark, folder).create_temporary()
             _application_folders[application] = folder
-    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
+    path = f"{_application_folders[application]}/{uuid.uuid4().hex}"
+    _dispose_with_scope(path, lambda: Folder(spark, path).remove())
+    return path
+
+
+def broadcast[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Send a value of bounded size to the executors, for as long as the present scope lasts."""
+    sent = spark.sparkContext.broadcast(value)
+    _dispose_with_scope(sent, sent.destroy)
+    return sent
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **aggregates: Column) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table, read through ``spark`` if given.
 
     Besides cutting the lineage, this lets each later reader prune columns, and it tells Spark the table's
     true size: a small one is broadcast without shuffling the other side of a join, a large one is not.
+    The rows are counted as they are written, and any ``aggregates`` computed; see :func:`measures`.
     """
     spark = spark or rows.sparkSession
-    path = new_path(spark)
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[table] = path
+    stored = _Stored(new_path(spark), Observation())
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows.observe(stored.measures, F.expr("count(*) AS rows"), *named).write.parquet(stored.path)
+    table = spark.read.schema(rows.schema).parquet(stored.path)
+    _tables[table] = stored
     return table
 
 
+def measures(table: DataFrame) -> dict[str, Any]:
+    """The number of ``rows`` of a table that :func:`materialize` returned, and its aggregates. Starts no job."""
+    return _tables[table].measures.get
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files of a table that :func:`materialize` returned."""
-    return Folder(table.sparkSession, _table_paths[table]).size()
+    return Folder(table.sparkSession, _tables[table].path).size()
 
 
 def release(*tables: DataFrame) -> None:
@@ -64,5 +125,10 @@ def release(*tables: DataFrame) -> None:
     Any other DataFrame is left alone, so a loop can release its last state without asking where it came from.
     """
     for table in tables:
-        if path := _table_paths.pop(table, None):
-            Folder(table.sparkSession, path).remove()
+        if stored := _tables.pop(table, None):
+            Folder(table.sparkSession, stored.path).remove()
+
+
+def _dispose_with_scope(item: object, dispose: Callable[[], None]) -> None:
+    if present := _current_scope.get():
+        present._disposals[item] = dispose
