@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import skew_tolerant
-from costloom.sources.scratch import stored_bytes
+from costloom.sources.scratch import measures, stored_bytes
 
 BROADCAST_ROWS = "spark.costloom.maxBroadcastRows"
 
@@ -54,7 +54,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def is_small(table: DataFrame) -> bool:
     """Whether a scratch table is small enough to be sent to every executor."""
     most_rows = int(table.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
-    return stored_bytes(table) <= _BROADCAST_BYTES and table.count() <= most_rows
+    return stored_bytes(table) <= _BROADCAST_BYTES and measures(table)["rows"] <= most_rows
 
 
 def split_groups(rows: DataFrame, group: str, member: str, load: Column, limit: int) -> DataFrame:

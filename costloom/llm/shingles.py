@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from costloom.llm.batches import hash_strings, portion_udf, portions, split_words
+from costloom.sources.scratch import broadcast
 
 _CELL_BITS, _SLICES = 20, 256
 
@@ -66,7 +67,7 @@ def describe_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
     The prefix shares at least ``needed`` tokens with that of any set whose similarity reaches ``threshold``.
     """
     counts = _count_cells(texts, words)
-    cell_ranks = texts.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts, stable=True)).astype(np.int32))
+    cell_ranks = broadcast(texts.sparkSession, np.argsort(np.argsort(counts, stable=True)).astype(np.int32))
 
     def least_overlap(size: int) -> int:
         return -(-size * threshold.numerator // threshold.denominator)

@@ -16,12 +16,13 @@ from sentencepiece import SentencePieceProcessor
 
 from costloom.llm.batches import from_bytes, portion_udf, row_sums, to_bytes
 from costloom.llm.frames import text_of
+from costloom.sources.scratch import broadcast
 
 # SentencePiece's sign for a space. One that stands in a text counts as a space too.
-_SPACE_SIGN = "\u2581"
+SPACE_SIGN = "\u2581"
 
 # The protobuf message `normalizer_spec { add_dummy_prefix: false }`. Appended to a model, it overrides that field.
-_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
+NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -32,9 +33,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     often repeated, and no rows give no rows. A column ``n_tokens`` is replaced; all others are kept.
     """
     model = Path(model_file).read_bytes()
-    _check_cuts(SentencePieceProcessor(model_proto=model))
-    merger = SentencePieceProcessor(model_proto=model + _NO_LEADING_SPACE)
-    shared = docs.sparkSession.sparkContext.broadcast((merger, pa.array(whole_tokens(merger), pa.large_string())))
+    check_cuts(SentencePieceProcessor(model_proto=model))
+    merger = SentencePieceProcessor(model_proto=model + NO_LEADING_SPACE)
+    shared = broadcast(docs.sparkSession, (merger, pa.array(whole_tokens(merger), pa.large_string())))
     count = portion_udf(lambda texts: _count(texts, *shared.value), "bigint")
     return docs.withColumn("n_tokens", count(text_of()))
 
@@ -46,21 +47,21 @@ def whole_tokens(merger: SentencePieceProcessor) -> list[str]:
 
 
 def _vocabulary(model: SentencePieceProcessor) -> list[str]:
-    return [piece.replace(_SPACE_SIGN, " ") for piece in model.id_to_piece(list(range(model.vocab_size())))]
+    return [piece.replace(SPACE_SIGN, " ") for piece in model.id_to_piece(list(range(model.vocab_size())))]
 
 
-def _check_cuts(model: SentencePieceProcessor) -> None:
+def check_cuts(model: SentencePieceProcessor) -> None:
     """Refuse a model for which the counts of pre-tokens would not add up to the count of their text."""
     if any(" " in string.lstrip(" ") for string in _vocabulary(model)):
         raise ValueError("the model has tokens that span words")
     probe = "\tA  \ufb01 e\u0301\n "
-    if model.normalize(probe).replace(_SPACE_SIGN, " ") != f" {probe}":
+    if model.normalize(probe).replace(SPACE_SIGN, " ") != f" {probe}":
         raise ValueError("the model must put a space before a text and otherwise leave it as it is")
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each text as a ragged array of words with the spaces before them, the model's leading space included."""
-    spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_SIGN, " "), 0, 0, " ")
+    spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_SIGN, " "), 0, 0, " ")
     data, bounds = to_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
     is_space = data == ord(" ")
     is_cut = np.append(is_space, True)
