@@ -5,8 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, sharding, token_counts, toxicity, warc
-from costloom.session import apply_defaults
+from costloom.llm import (
+    alignment,
+    bpe,
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
+from costloom.llm.tokenizer_pair import TokenizerPair
+from costloom.session import BRIEF_PLANS, apply_defaults
 from costloom.sources.scratch import new_path
 
 TOXIC_FROM = 0.3
@@ -14,6 +27,7 @@ TOXIC_FROM = 0.3
 _LOW_QUALITY = "low quality"
 
 _DEFAULTS = {
+    **BRIEF_PLANS,
     # Texts are long, and a batch of Spark's default size would take much of a Python worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -103,6 +117,26 @@ def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return balanced_mix(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
 
 
+def aligned_documents(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizations of ``documents``, and report how well the whole corpus bears out each one's links."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    profiles = alignment.link_profiles(read_table(spark, input_dir, "documents"), TokenizerPair(*files), links="end")
+    return alignment.with_support(profiles, alignment.pair_counts(profiles)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove from ``documents`` every string of 400 bytes that occurs twice, and report what is left of each."""
+    return substring_dedup.remove_repeats(read_table(spark, input_dir, "documents"), length=400).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def balanced_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """As many tokens as ``docs`` have, with small sources and languages repeated and large ones thinned out.
 
