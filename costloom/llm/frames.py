@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import skew_tolerant
-from costloom.sources.scratch import measures, stored_bytes
+from costloom.sources.scratch import materialize, measures, release, stored_bytes
 
 BROADCAST_ROWS = "spark.costloom.maxBroadcastRows"
 
@@ -63,13 +63,24 @@ def split_groups(rows: DataFrame, group: str, member: str, load: Column, limit:
     return rows.join(skew_tolerant(sizes), group).withColumn("part", F.pmod(F.xxhash64(group, member), "parts"))
 
 
-def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, most_rows: int, count: int | None = None) -> DataFrame:
     """The rows whose unique ``key`` hashes lowest: a repeatable sample whose size does not grow with the table.
 
-    A bare limit would send ``most_rows`` from every partition to one task. So the rows are counted first, and that
-    task gets only the lowest stretch of hashes, which all but surely holds enough of them.
+    A bare limit would send ``most_rows`` from every partition to one task. So the rows are counted first, unless their
+    ``count`` is given, and that task gets only the lowest stretch of hashes, which all but surely holds enough of them.
     """
     position = F.xxhash64(F.lit("sample"), key)
-    share = (most_rows + 8 * math.sqrt(most_rows) + 32) / max(rows.count(), 1)
+    share = (most_rows + 8 * math.sqrt(most_rows) + 32) / max(count or rows.count(), 1)
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
     return rows.where(position <= highest).orderBy(position, key).limit(most_rows)
+
+
+def stored_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """A :func:`bounded_sample` as a scratch table, for which ``rows`` are computed only once."""
+    stored = materialize(rows)
+    count = measures(stored)["rows"]
+    if count <= most_rows:
+        return stored
+    sample = materialize(bounded_sample(stored, key, most_rows, count))
+    release(stored)
+    return sample

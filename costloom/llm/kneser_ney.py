@@ -2,14 +2,19 @@
 
 Two models that are fitted apart disagree by chance on every rare expression, and over a whole text that noise
 drowns the few words that matter. So an n-gram keeps its class counts only if it is *telling*: seen after
-clearly more different words in toxic texts than their share would explain. All other n-grams pool their counts,
-and both classes back off to one continuation distribution. Copies of a text add no new preceding words, so they
-make nothing telling. Nor is a language or topic taken for harmless because no toxic example came from it.
+clearly more different words in toxic texts than their share would explain. Copies of a text add no new preceding
+words, so they make nothing telling. Nor is a language or topic taken for harmless because no toxic example came
+from it. A class gives a token's probability on three levels, each of which hands what it leaves to the next:
 
-Arrays of counts and probabilities have one column for each class: ordinary, then toxic.
+1. Its own discounted counts of the telling bigrams.
+2. Its own discounted continuation counts of the telling tokens, interpolated with those of both classes.
+3. For all other tokens, one Kneser-Ney model of both classes' remaining counts.
+
+Nothing is pruned. The shared level cancels out of the ratio of the classes' probabilities, except under a telling
+bigram. So a table of the telling n-grams and their contexts gives the exact ratio for every bigram, seen or not.
 """
 
-from itertools import accumulate
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,20 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.batches import bounds_of, from_bytes, hash_strings, row_sums, split_words, to_bytes
+from costloom.llm.batches import bounds_of, from_bytes, hash_strings, split_words, to_bytes
 from costloom.llm.frames import broadcast_if_small
 from costloom.operators.joins import skew_tolerant
-from costloom.sources.scratch import materialize, release
+from costloom.sources.scratch import materialize, measures, scope
 
 CLASSES = ("ordinary", "toxic")
 
-_DISCOUNT = 0.75
-
-# A bigram that is seen less often is taken for chance, however large the corpus, and left to the backoff.
-_LEAST_COUNT = 3
+DISCOUNT = 0.75
 
-# Most of a toxic text is ordinary language, so the toxic model has this weight and the ordinary one the rest.
-ADAPTATION = 0.5
+# The token before a text's first, and the one that stands for every token in the key of a ratio.
+START, ANY = 0, 1
 
 # A longer word is two tokens, its stem and its ending, so that its inflections share their evidence.
 _STEM_LENGTH = 5
@@ -40,46 +42,18 @@ _STEM_LENGTH = 5
 # An n-gram is telling if a G-test at the 1% level finds its toxic odds more than this many times those expected.
 _TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
 
-# The token before a text's first.
-_START = 0
-
 _BLANK_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
 
-class Models(NamedTuple):
-    """Both models. Each array has one row more than its index, the last, for what the index does not hold."""
-
-    tokens: pd.Index
-    continuation: np.ndarray
-    backoff: np.ndarray
-    bigrams: pd.Index
-    discounted: np.ndarray
+class Ratios(NamedTuple):
+    """How many times likelier a token is in the toxic class, for each of several named models.
 
-    def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Each token's probability in both classes, given the token before it."""
-        lower = self.backoff[self.tokens.get_indexer(before)] * self.continuation[self.tokens.get_indexer(tokens)]
-        return self.discounted[self.bigrams.get_indexer(before << 32 | tokens)] + lower
-
-    def extended(self, tokens: pa.Table, bigrams: pa.Table) -> "Models":
-        """These models with further rows of the tables that they were estimated with."""
-
-        def stacked(table: pa.Table, name: str) -> np.ndarray:
-            return np.vstack([pc.list_flatten(table[name]).to_numpy().reshape(-1, 2), getattr(self, name)])
-
-        return Models(
-            pd.Index(np.append(tokens["token"].to_numpy(), self.tokens)),
-            stacked(tokens, "continuation"),
-            stacked(tokens, "backoff"),
-            pd.Index(np.append(bigrams["bigram"].to_numpy(), self.bigrams)),
-            stacked(bigrams, "discounted"),
-        )
+    The stored ``table`` has a ``model``, a ``bigram`` and its ``ratio``. A bigram that it lacks has the ratio of
+    (first, ``ANY``), by default 1, times that of (``ANY``, last), by default the model's entry in ``others``.
+    """
 
-    def log_ratios(self, texts: pa.Array) -> pa.Array:
-        """Each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
-        tokens, bounds = tokenize(texts)
-        ordinary, toxic = self.probabilities(previous(tokens, bounds), tokens).T
-        by_token = np.log1p(ADAPTATION * (toxic / ordinary - 1))
-        return pa.array(row_sums(by_token, bounds) / np.maximum(np.diff(bounds), 1))
+    table: DataFrame
+    others: dict[str, float]
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +62,18 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, indexes, bounds = split_words(from_bytes(_BLANK_PUNCTUATION[data], bounds))
     words = pc.utf8_lower(words)
     stems, endings = pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), pc.utf8_slice_codeunits(words, _STEM_LENGTH)
-    hashes = np.stack([hash_strings(stems), ~hash_strings(endings)], axis=1) >> 33
+    hashes = np.maximum(np.stack([hash_strings(stems), ~hash_strings(endings)], axis=1) >> 33, ANY + 1)
     exists = np.stack([pc.binary_length(part).to_numpy() > 0 for part in (stems, endings)], axis=1)[indexes]
     return hashes.astype(np.int64)[indexes][exists], bounds_of(1 + exists[:, 1])[bounds]
 
 
+def previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each token of a ragged array."""
+    before = np.append(START, tokens)
+    before[bounds] = START
+    return before[:-1]
+
+
 def list_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every bigram of the texts, and six bits of the token before it."""
     tokens, bounds = tokenize(texts)
@@ -109,146 +90,138 @@ def count_bigrams(listed: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.n
     return {"bigram": bigrams, "count": np.bincount(place), "lefts": lefts}
 
 
-def estimate(counts: DataFrame, max_ngrams: int) -> tuple[Models, DataFrame, DataFrame]:
-    """Models of the ``max_ngrams`` most frequent tokens and bigrams, and stored tables of the rarer ones that tell.
+def estimate(counts: DataFrame) -> Ratios:
+    """Estimate several pairs of models in one set of jobs.
 
-    ``counts`` has each ``bigram``'s counts ``ordinary`` and ``toxic``, and its ``lefts`` in each class. The tables
-    have no bound: rows of ``token``, ``continuation`` and ``backoff``, and of ``bigram`` and ``discounted``. They
-    also hold the bigrams of telling tokens, and the tokens of all those bigrams. The rest go to the backoff.
+    ``counts`` has each ``bigram`` once, and under each model's name a struct: the counts ``ordinary`` and ``toxic``,
+    and the sets ``ordinary_lefts`` and ``toxic_lefts``.
+    """
+    models = counts.drop("bigram").columns
+    with scope() as work:
+        seen = {f"{model}_{name}": F.count_if(F.col(model)[name] > 0) for model in models for name in CLASSES}
+        stored = materialize(counts, **seen)
+        types = {model: [measures(stored)[f"{model}_{name}"] for name in CLASSES] for model in models}
+        odds = _by_model(types, lambda both: _TELLING_ODDS * (both[1] + 1) / (both[0] + 1))
+        each = ", ".join(f"struct('{model}' AS model, {model}.*)" for model in models)
+        bigrams = stored.selectExpr("bigram >> 32 AS first", "bigram % 4294967296 AS last", f"inline(array({each}))")
+        bigrams = bigrams.where("ordinary + toxic > 0")
+
+        tokens = _tokens(bigrams, odds, models)
+        levels = {model: _TokenLevel.of(model, types[model], measures(tokens)) for model in models}
+        telling = materialize(tokens.where("tells").select("model", "last", _token_ratio(levels).alias("ratio")))
+        of_tokens = telling.selectExpr("model", f"{ANY << 32} + last AS bigram", "ratio")
+        table = materialize(of_tokens.union(_bigram_ratios(bigrams, tokens, telling, odds, levels)))
+        return Ratios(work.keep(table), {model: level.left[1] / level.left[0] for model, level in levels.items()})
+
+
+class _TokenLevel(NamedTuple):
+    """The sums of a model's continuation counts, in each of which an unknown token counts once.
+
+    Each class has its total, the share of it that discounting has ``freed``, and the share that the telling tokens
+    have ``left``. ``others`` is the total of all other tokens.
     """
-    distinct = counts.select([F.count_if(F.col(name) > 0) for name in CLASSES]).first()
-    total, share = sum(distinct), [F.lit((count + 1) / (sum(distinct) + 2)) for count in distinct]
-    seen, both = [F.col(name) for name in CLASSES], F.expr("ordinary + toxic")
-    roles = counts.selectExpr(
-        """stack(2,
-            bigram % 4294967296, int(ordinary > 0), int(toxic > 0), 0L, 0L,
-            bigram DIV 4294967296, 0, 0, ordinary, toxic
-        ) AS (token, ordinary, toxic, ordinary_followed, toxic_followed)"""
-    )
-    tokens = materialize(
-        roles.groupBy("token")
-        .agg(*(F.sum(name).alias(name) for name in roles.columns[1:]))
-        .withColumn("followed", F.expr("ordinary_followed + toxic_followed"))
-        .withColumn("tells", _is_telling([F.col(f"{name}_followed") for name in CLASSES], seen, share))
-    )
-    bigrams = _kept_bigrams(counts, tokens, share, max_ngrams)
-    needed = bigrams.where("is_needed").selectExpr("explode(array(first, last)) AS token", "is_needed").distinct()
-    vocabulary = materialize(
-        tokens.withColumn("is_frequent", _is_frequent(tokens, both + F.col("followed"), max_ngrams))
-        .join(needed, "token", "left")
-        .where("is_frequent OR tells OR is_needed")
-        .join(bigrams.groupBy(F.col("first").alias("token")).agg(*_context_sums()), "token", "left")
-        .fillna(0)
-    )
 
-    totals, freed = _interpolate(share, F.lit(total + 1))
-    known = F.greatest(both - _DISCOUNT, F.lit(0)) / (total + 1)
-    overall = vocabulary.agg(*_context_sums(), F.sum(known).alias("known")).fillna(0)
-    totals, freed, unknown = overall.select(F.array(*totals), F.array(*freed), 1 - F.col("known")).first()
-    continuation = [own / whole + rest * known for own, whole, rest in zip(_discounted(share), totals, freed)]
-    totals, backoff = _interpolate(_context_share(share), F.col("followed"))
-    token_rows = vocabulary.select(
-        "token", "is_frequent", F.array(*continuation).alias("continuation"), F.array(*backoff).alias("backoff")
-    )
-    contexts = vocabulary.select(F.col("token").alias("first"), F.array(*totals).alias("totals"))
-    kept = F.array(*_discounted([F.col("share")[0], F.col("share")[1]]))
-    bigram_rows = bigrams.join(contexts, "first").select(
-        "bigram", "is_frequent", F.zip_with(kept, "totals", lambda own, whole: own / whole).alias("discounted")
+    totals: list[int]
+    freed: list[float]
+    left: list[float]
+    others: int
+
+    @classmethod
+    def of(cls, model: str, types: list[int], sums: Mapping[str, float]) -> "_TokenLevel":
+        totals, telling = [count + 1 for count in types], sums[f"{model}_telling"]
+        freed = [(DISCOUNT * sums[f"{model}_{name}_tokens"] + 1) / total for name, total in zip(CLASSES, totals)]
+        left = [
+            1 - sums[f"{model}_{name}_kept"] / total - share * telling / (sum(types) + 1)
+            for name, total, share in zip(CLASSES, totals, freed)
+        ]
+        return cls(totals, freed, left, sum(types) + 1 - telling)
+
+
+def _tokens(bigrams: DataFrame, odds: Column, models: list[str]) -> DataFrame:
+    """Store the continuation counts of each ``last`` token and whether it ``tells``, with the sums of its level."""
+    counts, varieties = [F.sum(name) for name in CLASSES], [F.count_if(F.col(name) > 0) for name in CLASSES]
+    tokens = bigrams.groupBy("model", "last").agg(
+        *(variety.alias(name) for variety, name in zip(varieties, CLASSES)),
+        _is_telling(counts, varieties, odds).alias("tells"),
     )
+    terms = {"telling": "if(tells, ordinary + toxic, 0)"}
+    for name in CLASSES:
+        terms |= {f"{name}_tokens": f"sign({name})", f"{name}_kept": f"if(tells, {_discounted(name)}, 0)"}
+    sums = {
+        f"{model}_{name}": F.expr(f"coalesce(sum(if(model = '{model}', {term}, 0)), 0)")
+        for model in models
+        for name, term in terms.items()
+    }
+    return materialize(tokens, **sums)
+
+
+def _token_ratio(levels: Mapping[str, _TokenLevel]) -> Column:
+    pooled = F.expr("ordinary + toxic") / _by_model(levels, lambda level: sum(level.totals) - 1)
 
-    tables, nothing = (token_rows, bigram_rows), pd.Index([], np.int64)
-    blank = Models(nothing, unknown * np.array([freed]), np.ones((1, 2)), nothing, np.zeros((1, 2)))
-    models = blank.extended(*(table.where("is_frequent").toArrow() for table in tables))
-    rare = [materialize(table.where("NOT is_frequent").drop("is_frequent")) for table in tables]
-    release(tokens, bigrams, vocabulary)
-    return models, *rare
+    def probability(side: int) -> Column:
+        own = F.expr(_discounted(CLASSES[side])) / _by_model(levels, lambda level: level.totals[side])
+        return own + _by_model(levels, lambda level: level.freed[side]) * pooled
 
+    return probability(1) / probability(0)
 
-def _kept_bigrams(counts: DataFrame, tokens: DataFrame, share: list[Column], max_ngrams: int) -> DataFrame:
-    """Test the bigrams, and only then prune: store those that tell, hold a token that does, or are frequent."""
-    telling = materialize(tokens.where("tells").select("token", F.array(*_context_share(share)).alias("share")))
-    lookup, frequency = broadcast_if_small(telling), F.expr("ordinary + toxic")
-    counts = counts.where(frequency >= _LEAST_COUNT)
+
+def _bigram_ratios(
+    bigrams: DataFrame, tokens: DataFrame, telling: DataFrame, odds: Column, levels: Mapping[str, _TokenLevel]
+) -> DataFrame:
+    """The ratios of the telling bigrams, and of all others that have the first token of one."""
+    lookup = broadcast_if_small(telling)
     # Linear counting estimates how many tokens went into a set of bits.
     varieties = [-64 * F.log1p(-F.bit_count(f"{name}_lefts") / 64.5) for name in CLASSES]
-    context_share = F.coalesce("share", F.array(*share))
-    tested = _is_telling([F.col(name) for name in CLASSES], varieties, [context_share[0], context_share[1]])
-    first_tells, last_tells = F.col("share").isNotNull(), F.col("last_share").isNotNull()
-    # What a telling token has told is not told again by the token after it.
-    tells = tested | last_tells & ~first_tells
-    bigrams = materialize(
-        counts.selectExpr("*", "bigram DIV 4294967296 AS first", "bigram % 4294967296 AS last")
-        .join(lookup.toDF("first", "share"), "first", "left")
-        .join(lookup.toDF("last", "last_share"), "last", "left")
-        .select(
-            *("bigram", "first", "last", *CLASSES),
-            context_share.alias("share"),
-            tells.alias("tells"),
-            (tested | first_tells | last_tells).alias("is_needed"),
-            _is_frequent(counts, frequency, max_ngrams).alias("is_frequent"),
-        )
-        .where("is_needed OR is_frequent")
+    tested = _is_telling([F.col(name) for name in CLASSES], varieties, odds)
+    judged = (
+        bigrams.join(lookup.toDF("model", "first", "first_ratio"), ["model", "first"], "left")
+        .join(lookup.toDF("model", "last", "last_ratio"), ["model", "last"], "left")
+        # What a telling token has told is not told again by its bigrams.
+        .withColumn("tells", F.expr("first_ratio IS NULL AND last_ratio IS NULL") & tested)
+        .withColumn("shared", F.expr("if(tells OR last_ratio IS NOT NULL, 0, ordinary + toxic)"))
+    )
+    contexts = judged.groupBy("model", "first").agg(
+        F.expr(f"({DISCOUNT}D * count_if(shared > 0) + 1) / (sum(shared) + 1) AS backoff"),
+        *(F.expr(f"sum({name}) + 1 AS {name}_total") for name in CLASSES),
+        *(F.expr(f"1 - sum(if(tells, {_discounted(name)}, 0)) / (sum({name}) + 1) AS {name}_left") for name in CLASSES),
+        F.expr("min(if(tells, last, NULL)) AS lowest"),
+    )
+    continuations = tokens.selectExpr("model", "last", "ordinary + toxic AS continuation")
+    shared = F.col("backoff") * F.col("continuation") / _by_model(levels, lambda level: level.others)
+
+    def probability(side: int, name: str) -> Column:
+        lower = F.col(f"{name}_left") * _by_model(levels, lambda level: level.left[side]) * shared
+        return F.expr(f"{_discounted(name)} / {name}_total") + lower
+
+    ordinary, toxic = (probability(*of_class) for of_class in enumerate(CLASSES))
+    own_and_context = f"stack(2, last, ratio, {ANY}L, if(last = lowest, toxic_left / ordinary_left, NULL))"
+    return (
+        judged.where("tells")
+        .join(skew_tolerant(contexts.where("lowest IS NOT NULL")), ["model", "first"])
+        .join(continuations, ["model", "last"])
+        .withColumn("ratio", toxic / ordinary)
+        .selectExpr("model", "first", f"{own_and_context} AS (token, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("model", "(first << 32) + token AS bigram", "value AS ratio")
     )
-    release(telling)
-    return bigrams
 
 
-def _is_frequent(ngrams: DataFrame, frequency: Column, most_rows: int) -> Column:
-    """A condition that the most frequent n-grams meet, ``most_rows`` at most."""
-    histogram = sorted(ngrams.groupBy(frequency).count().collect(), reverse=True)
-    totals = accumulate(count for _, count in histogram)
-    return frequency > next((cut_off for (cut_off, _), total in zip(histogram, totals) if total > most_rows), 0)
+def _is_telling(counts: list[Column], varieties: list[Column], odds: Column) -> Column:
+    """Both the plain counts and the numbers of different preceding tokens must have more than these toxic ``odds``."""
+    total = varieties[0] + varieties[1]
+    ordinary, toxic = (
+        F.when(variety > 0, variety * F.log(variety * (1 + odds) / (total * part))).otherwise(0)
+        for variety, part in zip(varieties, (1, odds))
+    )
+    leans_toxic = (counts[1] > counts[0] * odds) & (varieties[1] > varieties[0] * odds)
+    return F.when(leans_toxic, 2 * (ordinary + toxic) > _G_AT_ONE_PERCENT).otherwise(False)
 
 
-def previous(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The token before each token of a ragged array."""
-    before = np.append(_START, tokens)
-    before[bounds] = _START
-    return before[:-1]
+def _discounted(count: str) -> str:
+    return f"greatest({count} - {DISCOUNT}D, 0D)"
 
 
-def _is_telling(counts: list[Column], varieties: list[Column], share: list[Column]) -> Column:
-    """Both the plain counts and the numbers of different preceding tokens must lean to the toxic side."""
-    bar = _TELLING_ODDS * share[1] / (share[0] + _TELLING_ODDS * share[1])
-    total = varieties[0] + varieties[1]
-    ordinary, toxic = (
-        F.when(variety > 0, variety * F.log(variety / (total * part))).otherwise(0)
-        for variety, part in zip(varieties, (1 - bar, bar))
-    )
-    leans_toxic = (counts[1] > (counts[0] + counts[1]) * bar) & (varieties[1] > total * bar)
-    return leans_toxic & (2 * (ordinary + toxic) > _G_AT_ONE_PERCENT)
-
-
-def _context_share(share: list[Column]) -> list[Column]:
-    """The classes' shares of what follows a token: its own if it ``tells``, and else the general ones."""
-    return [
-        F.when(F.col("tells"), (F.col(name) + part) / F.expr("ordinary + toxic + 1")).otherwise(part)
-        for name, part in zip(CLASSES, share)
-    ]
-
-
-def _discounted(share: list[Column]) -> list[Column]:
-    """An n-gram's discounted counts: those of each class if it ``tells``, and else shares of their sum."""
-    pooled = F.expr("ordinary + toxic") - _DISCOUNT
-    return [
-        F.greatest(F.when(F.col("tells"), F.col(name) - _DISCOUNT).otherwise(part * pooled), F.lit(0))
-        for name, part in zip(CLASSES, share)
-    ]
-
-
-def _context_sums() -> list[Column]:
-    """Sums over the n-grams of a context: the telling ones' counts, plain and discounted, and the pooled others."""
-    tells, discounted = F.col("tells").cast("int"), _discounted([F.lit(1)] * 2)
-    return [
-        *(F.sum(tells * F.col(name)).alias(f"own_{name}") for name in CLASSES),
-        *(F.sum(tells * count).alias(f"kept_{name}") for name, count in zip(CLASSES, discounted)),
-        F.sum((1 - tells) * discounted[0]).alias("pooled"),
-    ]
-
-
-def _interpolate(share: list[Column], context_total: Column) -> tuple[list[Column], list[Column]]:
-    """From a context's sums, its total in each class, and the share of that which it leaves to back off."""
-    others = context_total - F.expr("own_ordinary + own_toxic") + 1
-    totals = [F.col(f"own_{name}") + part * others for name, part in zip(CLASSES, share)]
-    kept = [F.col(f"kept_{name}") + part * F.col("pooled") for name, part in zip(CLASSES, share)]
-    return totals, [1 - count / total for count, total in zip(kept, totals)]
+def _by_model[Facts](facts: Mapping[str, Facts], number: Callable[[Facts], float]) -> Column:
+    """The ``number`` that follows from the facts of the row's model."""
+    cases = " ".join(f"WHEN '{model}' THEN {float(number(own))!r}D" for model, own in facts.items())
+    return F.expr(f"CASE model {cases} END")

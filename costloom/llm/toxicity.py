@@ -1,9 +1,9 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Spark counts the n-grams of the labelled texts and estimates the models (see ``kneser_ney``). They hold every telling
-n-gram, and the most frequent others. While they are small they are sent to the executors, so that scoring shuffles
-nothing; beyond that, their rare n-grams stay in tables that are joined. A text's score rises with its toxic less its
-ordinary log-likelihood per token, on a curve fitted to texts that a trial model has not seen.
+Spark counts the n-grams of the labelled texts and estimates the models, which come down to a table of likelihood
+ratios (see ``kneser_ney``). While that is small it is sent to the executors, so that scoring shuffles nothing; beyond
+that it is joined, with the same result. A text's score rises with its toxic less its ordinary log-likelihood per
+token, on a curve fitted to texts that a trial model has not seen.
 """
 
 from collections import defaultdict
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from costloom.llm.batches import bounds_of, portion_udf, portions, row_sums
-from costloom.llm.frames import bounded_sample, broadcast_if_small, is_small, text_of
-from costloom.llm.kneser_ney import ADAPTATION, Models, count_bigrams, estimate, list_bigrams, previous, tokenize
-from costloom.sources.scratch import materialize, release
+from costloom.llm.frames import broadcast_if_small, is_small, stored_sample, text_of
+from costloom.llm.kneser_ney import ANY, START, Ratios, count_bigrams, estimate, list_bigrams, previous, tokenize
+from costloom.sources.scratch import broadcast, materialize, scope
+
+# Most of a toxic text is ordinary language, so the toxic model has this weight in it and the ordinary one the rest.
+ADAPTATION = 0.5
 
 # Log-ratios per token beyond this many nats are compressed, so that extreme texts do not flatten the curve.
 _LINEAR_RANGE = 0.02
@@ -46,41 +49,34 @@ _COUNTS = pa.schema(
 
 
 class ToxicityModel(NamedTuple):
-    """The language models, and the logistic curve from their compressed log-ratio to a probability.
-
-    ``rare`` has the models' further tokens and bigrams: in memory if they are few, and else in scratch tables, which
-    last as long as the application.
-    """
+    """The language models' ratios, in a scratch table, and the logistic curve from their evidence to a probability."""
 
-    language_models: Models
-    rare: list[pa.Table] | list[DataFrame]
+    ratios: Ratios
     intercept: float
     slope: float
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_ngrams: int = 250_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 1 for toxic or 0 for ordinary.
 
-    At most ``max_labelled`` labelled documents are used, chosen by hash, and each with its whole text. The model
-    holds the ``max_ngrams`` most frequent tokens and as many bigrams, and besides them all that are telling, so that
-    no amount of ordinary text crowds out a rare insult. The others count in the backoff.
-    Labels with a null are ignored, and a document that has both labels is toxic. Without any labelled text,
-    every text gets the same low score.
+    At most ``max_labelled`` labelled documents are used, chosen by hash. That is the only bound: every n-gram of their
+    whole texts counts, as often as its row is repeated. Labels with a null are ignored, and a document that has both
+    labels is toxic. Without any labelled text, every text gets the same low score. Other columns are ignored.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    chosen = materialize(bounded_sample(known.agg(F.expr("max(boolean(toxic)) AS toxic")), "doc_id", max_labelled))
-    labelled = docs.select("doc_id", text_of().alias("text")).join(broadcast_if_small(chosen), "doc_id")
     # The fold follows from the text, so that no copy of a calibration text is in the trial model.
     calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
+    with scope() as work:
+        chosen = stored_sample(known.agg(F.expr("max(boolean(toxic)) AS toxic")), "doc_id", max_labelled)
+        labelled = docs.select("doc_id", text_of().alias("text")).join(broadcast_if_small(chosen), "doc_id")
+        ratios = estimate(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
+        work.keep(ratios.table)
 
-    bigrams = materialize(_count(labelled.select("text", "toxic", calibrates.alias("calibrates"))))
-    trial, final = (_estimate(bigrams.select("bigram", f"{part}.*"), max_ngrams) for part in ("trial", "final"))
-    weighed = _with_evidence(labelled.where(calibrates), "evidence", *trial)
-    # Equal evidence counts once, in whichever order its terms were added up.
-    outcomes = weighed.select(F.round("evidence", 10).alias("evidence"), "toxic").distinct()
-    histogram = outcomes.groupBy(F.round("evidence", _EVIDENCE_DIGITS), "toxic").count().toArrow()
-    release(chosen, bigrams)
-    return ToxicityModel(*final, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
+        weighed = with_log_ratio(labelled.where(calibrates), ratios, "trial")
+        # Equal evidence counts once, in whichever order its terms were added up.
+        outcomes = weighed.select(F.round(_evidence("log_ratio"), 10).alias("evidence"), "toxic").distinct()
+        histogram = outcomes.groupBy(F.round("evidence", _EVIDENCE_DIGITS), "toxic").count().collect()
+    return ToxicityModel(ratios, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,72 +85,87 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null, empty or wordless text is equally likely in both classes, and gets the score that goes with that.
     Equal texts get equal scores, and no rows give no rows. A column ``score`` is replaced; all others are kept.
     """
-    weighed = _with_evidence(docs, "score", model.language_models, model.rare)
-    return weighed.withColumn("score", 1 / (1 + F.exp(-(model.intercept + model.slope * F.col("score")))))
+    weighed = with_log_ratio(docs, model.ratios, name="score")
+    return weighed.withColumn("score", 1 / (1 + F.exp(-(model.intercept + model.slope * _evidence("score")))))
 
 
-def _with_evidence(docs: DataFrame, name: str, models: Models, rare: list[pa.Table] | list[DataFrame]) -> DataFrame:
-    """Add each text's compressed log-ratio as the column ``name``."""
-    if isinstance(rare[0], pa.Table):
-        tables = docs.sparkSession.sparkContext.broadcast(tuple(models.extended(*rare)))
-        log_ratio = portion_udf(lambda texts: Models(*tables.value).log_ratios(texts), "double")
-        return docs.withColumn(name, F.asinh(log_ratio(text_of()) / _LINEAR_RANGE))
+def with_log_ratio(docs: DataFrame, ratios: Ratios, model: str = "final", name: str = "log_ratio") -> DataFrame:
+    """Add each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
+    table, others = ratios.table.where(F.col("model") == model).drop("model"), ratios.others[model]
+    if is_small(ratios.table):
+        return docs.withColumn(name, _sent_log_ratio(table, others))
     digest = F.unhex(F.sha2(text_of(), 256))
-    ratios = _joined_log_ratios(docs.select(digest.alias("digest"), text_of().alias("text")), models, *rare)
-    joined = docs.join(broadcast_if_small(ratios), digest == ratios["digest"], "left")
-    weighed = joined.withColumn(name, F.asinh(ratios["log_ratio"] / _LINEAR_RANGE))
-    return weighed.drop(ratios["digest"], ratios["log_ratio"])
+    found = _joined_log_ratios(docs.select(digest.alias("digest"), text_of().alias("text")), table, others)
+    joined = docs.join(broadcast_if_small(found), digest == found["digest"], "left")
+    return joined.withColumn(name, found["mean"]).drop(found["digest"], found["mean"])
+
+
+def _evidence(log_ratio: str) -> Column:
+    return F.asinh(F.col(log_ratio) / _LINEAR_RANGE)
+
+
+def _sent_log_ratio(table: DataFrame, others: float) -> Column:
+    fetched = table.toArrow()
+    sent = broadcast(table.sparkSession, (pd.Index(fetched["bigram"].to_numpy()), fetched["ratio"].to_numpy()))
 
+    def look_up(keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+        index, listed = sent.value
+        places = index.get_indexer(keys)
+        ratios[places >= 0] = listed[places[places >= 0]]
+        return ratios
 
-def _joined_log_ratios(texts: DataFrame, models: Models, rare_tokens: DataFrame, rare_bigrams: DataFrame) -> DataFrame:
-    """Store each ``digest``'s ``log_ratio``. Tasks score all by ``models``, and joins correct what is in the tables."""
-    places = rare_tokens.select("token").union(rare_bigrams.select("bigram")).selectExpr(f"token % {_FILTER_BITS} AS n")
+    def log_ratios(texts: pa.Array) -> pa.Array:
+        tokens, bounds = tokenize(texts)
+        before = previous(tokens, bounds) << 32
+        lower = look_up(before | ANY, np.ones(len(tokens))) * look_up(ANY << 32 | tokens, np.full(len(tokens), others))
+        by_token = np.log1p(ADAPTATION * (look_up(before | tokens, lower) - 1))
+        return pa.array(row_sums(by_token, bounds) / np.maximum(np.diff(bounds), 1))
+
+    return portion_udf(log_ratios, "double")(text_of())
+
+
+def _joined_log_ratios(texts: DataFrame, table: DataFrame, others: float) -> DataFrame:
+    """Store the ``mean`` log-ratio for each ``digest``. Only the bigrams that the table may bear on are joined."""
+    places = table.selectExpr(f"bigram % {_FILTER_BITS} AS n")
     words = places.groupBy(F.expr("n DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(n % 64)))")).toArrow()
     bits = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
     bits[words[0].to_numpy()] = words[1].to_numpy()
-    sent = texts.sparkSession.sparkContext.broadcast((bits, tuple(models)))
-    terms = ("discounted", "backoff", "continuation")
-    lookup = pa.struct({"bigram": pa.int64()} | dict.fromkeys(terms, pa.list_(pa.float64())))
-    schema = pa.schema({"digest": pa.binary(), "tokens": pa.int64(), "base": pa.float64(), "lookups": pa.list_(lookup)})
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held = sent.value[0], Models(*sent.value[1])
-        for batch in batches:
-            digests = batch["digest"]
-            for portion in portions(batch["text"]):
-                tokens, bounds = tokenize(portion)
-                before = previous(tokens, bounds)
-                keys = np.stack([before << 32 | tokens, before, tokens])
-                word, bit = np.divmod(keys % _FILTER_BITS, 64)
-                is_listed = (bits[word] >> bit & 1).any(axis=0)
-                keys = keys[:, is_listed]
-                found = (index.get_indexer(key) for index, key in zip((held.bigrams, held.tokens, held.tokens), keys))
-                pairs = 2 * np.arange(keys.shape[1] + 1)
-                known = (pa.ListArray.from_arrays(pairs, getattr(held, t)[at].ravel()) for t, at in zip(terms, found))
-                listed = pa.StructArray.from_arrays([pa.array(keys[0]), *known], fields=list(lookup))
-                lookups = pa.ListArray.from_arrays(bounds_of(row_sums(is_listed, bounds)), listed)
-                columns = [digests[: len(portion)], np.diff(bounds), held.log_ratios(portion), lookups]
-                yield pa.record_batch(columns, schema=schema)
-                digests = digests[len(portion) :]
-
-    def log_ratio(discounted: Column, backoff: Column, continuation: Column) -> Column:
-        ordinary, toxic = (discounted[side] + backoff[side] * continuation[side] for side in (0, 1))
-        return F.log1p(ADAPTATION * (toxic / ordinary - 1))
-
-    parts = materialize(texts.mapInArrow(split, from_arrow_schema(schema)).dropDuplicates(["digest"]))
-    whole = log_ratio(*(F.coalesce(term, f"held.{term}") for term in terms))
-    corrections = (
-        parts.selectExpr("digest", "tokens", "explode(lookups) AS held")
-        .join(rare_bigrams, F.expr("bigram = held.bigram"), "left")
-        .join(rare_tokens.selectExpr("token AS first", "backoff"), F.expr("first = held.bigram DIV 4294967296"), "left")
-        .join(rare_tokens.select("token", "continuation"), F.expr("token = held.bigram % 4294967296"), "left")
-        .groupBy("digest")
-        .agg(F.sum((whole - log_ratio(*(F.col(f"held.{term}") for term in terms))) / F.col("tokens")).alias("more"))
-    )
-    corrected = parts.join(corrections, "digest", "left")
-    ratios = materialize(corrected.selectExpr("digest", "base + coalesce(more, 0) AS log_ratio"))
-    release(parts)
-    return ratios
+    def may_be_listed(keys: np.ndarray) -> np.ndarray:
+        word, bit = np.divmod(keys % _FILTER_BITS, 64)
+        return (sent.value[word] >> bit & 1).astype(bool)
+
+    def lookups(portion: pa.Array) -> pa.Array:
+        tokens, bounds = tokenize(portion)
+        before = previous(tokens, bounds)
+        by_context = may_be_listed(before << 32 | ANY)
+        by_token = may_be_listed(ANY << 32 | tokens) | by_context & may_be_listed(before << 32 | tokens)
+        # A token that the table cannot bear on gives way to one that it lacks, so that more keys are equal.
+        keys = np.where(by_context, before, ANY) << 32 | np.where(by_token, tokens, START)
+        is_wanted = by_context | by_token
+        listed = pa.ListArray.from_arrays(bounds_of(is_wanted)[bounds], keys[is_wanted])
+        return pa.StructArray.from_arrays([np.diff(bounds), listed], ["tokens", "keys"])
+
+    def log_ratio(ratio: str) -> str:
+        return f"log1p({ADAPTATION}D * ({ratio} - 1))"
+
+    plain, found = log_ratio(f"{others!r}D"), log_ratio(f"nvl(own, nvl(of_context, 1) * nvl(of_token, {others!r}D))")
+    with scope() as work:
+        sent = broadcast(texts.sparkSession, bits)
+        listed = portion_udf(lookups, "struct<tokens: bigint, keys: array<bigint>>")("text").alias("listed")
+        parts = materialize(texts.select("digest", listed).select("digest", "listed.*").dropDuplicates(["digest"]))
+        corrections = (
+            parts.selectExpr("digest", "explode(keys) AS key")
+            .groupBy("digest", "key")
+            .count()
+            .join(table.toDF("key", "own"), "key", "left")
+            .join(table.toDF("context", "of_context"), F.expr(f"context = (key >> 32 << 32) + {ANY}"), "left")
+            .join(table.toDF("token", "of_token"), F.expr(f"token = {ANY << 32} + key % 4294967296"), "left")
+            .groupBy("digest")
+            .agg(F.expr(f"sum(count * ({found} - {plain})) AS more"))
+        )
+        mean = f"if(tokens = 0, 0, {plain} + nvl(more, 0) / tokens) AS mean"
+        return work.keep(materialize(parts.join(corrections, "digest", "left").selectExpr("digest", mean)))
 
 
 def _count(labelled: DataFrame) -> DataFrame:
@@ -192,17 +203,7 @@ def _count(labelled: DataFrame) -> DataFrame:
     shuffled = labelled.mapInArrow(count, from_arrow_schema(_COUNTS)).repartition("bucket")
     unpacked = shuffled.selectExpr("bucket", "is_toxic", "calibrates", "inline(arrays_zip(bigram, count, lefts))")
     by_bigram = unpacked.groupBy("bucket", "bigram")
-    return by_bigram.agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial"))
-
-
-def _estimate(bigrams: DataFrame, max_ngrams: int) -> tuple[Models, list[pa.Table] | list[DataFrame]]:
-    """The models, and the tables of their rare n-grams, which are fetched only if they are small enough to send."""
-    models, *rare = estimate(bigrams, max_ngrams)
-    if not all(map(is_small, rare)):
-        return models, rare
-    fetched = [table.toArrow() for table in rare]
-    release(*rare)
-    return models, fetched
+    return by_bigram.agg(by_class("true").alias("final"), by_class("NOT calibrates").alias("trial")).drop("bucket")
 
 
 def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:

@@ -1,11 +1,17 @@
 """Toxicity scores on held-out texts. The "toxic" words and phrases here are harmless ones made up for the tests."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
+from statistics import fmean
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from costloom.llm import toxicity
+from costloom.llm.frames import BROADCAST_ROWS
+from costloom.llm.kneser_ney import DISCOUNT, START, tokenize
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -21,6 +27,64 @@ def scores(session, model, texts):
     return [score for _, score in rows(toxicity.score(documents(session, enumerate(texts)), model), "doc_id", "score")]
 
 
+def tokens_of(text):
+    return [START, *tokenize(pa.array([text or ""]))[0].tolist()]
+
+
+class PlainModels:
+    """Both models as dictionaries, with every probability computed in full. Class 0 is ordinary and 1 is toxic."""
+
+    def __init__(self, texts, labels):
+        self.counts, lefts = [Counter(), Counter()], [defaultdict(set), defaultdict(set)]
+        for text, label in zip(texts, labels):
+            for left, bigram in zip([START, *tokens_of(text)], pairwise(tokens_of(text))):
+                self.counts[label][bigram] += 1
+                lefts[label][bigram].add(left % 64)
+        self.continued = [Counter(last for _, last in own) for own in self.counts]
+        self.both, self.both_continued = self.counts[0] + self.counts[1], self.continued[0] + self.continued[1]
+        occurrences = [Counter(last for _, last in own.elements()) for own in self.counts]
+        self.tokens = {
+            token
+            for token in self.both_continued
+            if self.tells([own[token] for own in occurrences], [own[token] for own in self.continued])
+        }
+        self.bigrams, self.following = set(), defaultdict(list)
+        for pair in self.both:
+            self.following[pair[0]].append(pair)
+            varieties = [-64 * math.log(1 - len(own[pair]) / 64.5) for own in lefts]
+            if self.tokens.isdisjoint(pair) and self.tells([own[pair] for own in self.counts], varieties):
+                self.bigrams.add(pair)
+
+    def tells(self, counts, varieties):
+        odds = 3 * (len(self.counts[1]) + 1) / (len(self.counts[0]) + 1)
+        expected = [sum(varieties) * part / (1 + odds) for part in (1, odds)]
+        surprise = 2 * sum(seen * math.log(seen / due) for seen, due in zip(varieties, expected) if seen)
+        return counts[1] > odds * counts[0] and varieties[1] > odds * varieties[0] and surprise > 6.63
+
+    def of_token(self, side, token):
+        own, pooled = self.continued[side], self.both_continued[token] / (self.both_continued.total() + 1)
+        return (max(own[token] - DISCOUNT, 0) + (DISCOUNT * len(own) + 1) * pooled) / (own.total() + 1)
+
+    def shared(self, before, token):
+        plain = (pair for pair in self.following[before] if pair not in self.bigrams and pair[1] not in self.tokens)
+        counts = Counter({pair[1]: self.both[pair] for pair in plain})
+        others = self.both_continued.total() + 1 - sum(self.both_continued[telling] for telling in self.tokens)
+        lower = self.both_continued.get(token, 1) / others
+        return (max(counts[token] - DISCOUNT, 0) + (DISCOUNT * len(counts) + 1) * lower) / (counts.total() + 1)
+
+    def probability(self, side, before, token):
+        counts, pairs = self.counts[side], self.following[before]
+        total = sum(counts[pair] for pair in pairs) + 1
+        own = {pair[1]: max(counts[pair] - DISCOUNT, 0) / total for pair in pairs if pair in self.bigrams}
+        left = 1 - sum(self.of_token(side, telling) for telling in self.tokens)
+        lower = self.of_token(side, token) if token in self.tokens else left * self.shared(before, token)
+        return own.get(token, 0) + (1 - sum(own.values())) * lower
+
+    def log_ratio(self, text):
+        ratios = (self.probability(1, *pair) / self.probability(0, *pair) for pair in pairwise(tokens_of(text)))
+        return fmean([math.log1p(toxicity.ADAPTATION * (ratio - 1)) for ratio in ratios] or [0])
+
+
 @pytest.fixture(scope="module")
 def model(strained):
     """Toxic texts have a word of their own, or two ordinary words in a row. One of them has many copies."""
@@ -41,7 +105,7 @@ def test_words_their_unseen_inflections_and_phrases_are_recognized(spark, model)
     assert max(scores(spark, model, [text_with(chance, "sock", "wet", "sock", "wet") for _ in range(100)])) < 0.3
 
 
-def test_frequent_ordinary_words_do_not_crowd_a_rare_toxic_one_out_of_a_full_model(spark):
+def test_frequent_ordinary_words_do_not_drown_a_rare_toxic_one(spark):
     chance = random.Random(4)
 
     def ordinary(length):
@@ -49,13 +113,12 @@ def test_frequent_ordinary_words_do_not_crowd_a_rare_toxic_one_out_of_a_full_mod
 
     texts = [ordinary(100) for _ in range(600)] + [f"{ordinary(10)} grump {ordinary(10)}" for _ in range(60)]
     labels = frame(spark, [(doc_id, int(doc_id >= 600)) for doc_id in range(len(texts))], LABELS)
-    model = toxicity.fit(documents(spark, enumerate(texts)), labels, max_ngrams=100)
-    assert max(len(model.language_models.tokens), len(model.language_models.bigrams)) <= 100
+    model = toxicity.fit(documents(spark, enumerate(texts)), labels)
     assert min(scores(spark, model, [f"{ordinary(10)} grump {ordinary(10)}" for _ in range(20)])) >= 0.3
     assert max(scores(spark, model, [ordinary(20) for _ in range(20)])) < 0.3
 
 
-def test_every_telling_phrase_outlasts_pruning_whether_it_is_sent_or_joined(spark, strained):
+def test_every_telling_phrase_counts_whether_it_is_sent_or_joined(spark, strained):
     chance = random.Random(5)
 
     def ordinary(length):
@@ -69,7 +132,7 @@ def test_every_telling_phrase_outlasts_pruning_whether_it_is_sent_or_joined(spar
     unseen = [f"{ordinary(1)} {phrase}" for phrase in phrases] + [ordinary(10) for _ in range(20)] + ODD_TEXTS * 2
 
     def scored_by(session):
-        model = toxicity.fit(documents(session, enumerate(texts)), frame(session, labels, LABELS), max_ngrams=100)
+        model = toxicity.fit(documents(session, enumerate(texts)), frame(session, labels, LABELS))
         return scores(session, model, unseen)
 
     sent = scored_by(spark)
@@ -77,12 +140,25 @@ def test_every_telling_phrase_outlasts_pruning_whether_it_is_sent_or_joined(spar
     assert scored_by(strained) == pytest.approx(sent)
 
 
-def test_both_models_are_distributions_in_every_context(model):
-    models = model.language_models
-    vocabulary = np.append(models.tokens, 2**31)
-    for before in (*vocabulary[:20], *vocabulary[-20:]):
-        probabilities = models.probabilities(np.full_like(vocabulary, before), vocabulary)
-        assert probabilities.min() >= 0 and probabilities.sum(axis=0) == pytest.approx([1, 1])
+def test_log_ratios_are_those_of_two_plain_kneser_ney_distributions_on_both_routes(spark):
+    chance, session = random.Random(6), spark.newSession()
+    expressions = [["wet", "sock", "wet", "dry sock"], ["grumpkin", "wet sock", "wet hat", "grumpkin wet sock"]]
+    labels = [int(chance.random() < 0.15) for _ in range(200)]
+    texts = [text_with(chance, *chance.choices(expressions[label], k=3)) for label in labels]
+    labels, texts = [*labels, 0], [*texts, "a grumpkin in a wet sock"]
+    plain = PlainModels(texts, labels)
+    assert plain.tokens and plain.bigrams
+    for before in (*tokens_of("wet grumpkin unheard"), -1):
+        for side in (0, 1):
+            total = sum(plain.probability(side, before, token) for token in [*plain.both_continued, -1])
+            assert total == pytest.approx(1)
+
+    ratios = toxicity.fit(documents(session, enumerate(texts)), frame(session, enumerate(labels), LABELS)).ratios
+    shown = [*ODD_TEXTS, *texts[:9], *(text_with(chance, *both) for both in zip(*expressions))]
+    for most_rows in (500_000, 0):
+        session.conf.set(BROADCAST_ROWS, most_rows)
+        found = rows(toxicity.with_log_ratio(documents(session, enumerate(shown)), ratios), "doc_id", "log_ratio")
+        assert [ratio for _, ratio in found] == pytest.approx(list(map(plain.log_ratio, shown)), abs=1e-9)
 
 
 def test_scores_are_per_token_and_cover_the_whole_text(spark, model):
