@@ -10,16 +10,20 @@ expected number of copies, so that the expected token totals meet the targets in
     mixed = draw(docs, fit_rates(profile, tempered(domains), tempered(sources)))
 """
 
+import logging
 import math
-import operator
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.llm.frames import bounded_sample, broadcast_if_small, constant
+from costloom.errors import IntegrityError
+from costloom.llm.frames import broadcast_if_small, constant, stored_sample
 from costloom.operators.joins import join_nulls_equal
-from costloom.sources.scratch import materialize, release
+from costloom.sources.scratch import materialize, measures, release, scope
+
+log = logging.getLogger(__name__)
 
 MOST_DOMAINS = 64
 
@@ -28,6 +32,12 @@ _FEATURES = 1 << 16
 
 _ROW_KEY = ("doc_id", "source", "text_hash")
 
+# A step of this size always leads downhill. A longer one is taken back if it ends above so many earlier points.
+_SAFE_STEP, _REMEMBERED_POINTS = 0.5, 10
+
+# One task makes at most so many copies of a row.
+_COPIES_TOGETHER = 1000
+
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000) -> DataFrame:
     """One row for each distinct document: its ``tokens``, its ``copies`` and its ``posterior``, a map by domain.
@@ -40,7 +50,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
     """
     texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
     known = labelled.where("domain IS NOT NULL").join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
-    chosen = materialize(bounded_sample(known.agg(F.expr("max(string(domain)) AS domain")), "doc_id", max_labelled))
+    chosen = stored_sample(known.agg(F.expr("max(string(domain)) AS domain")), "doc_id", max_labelled)
     priors = dict(chosen.groupBy("domain").count().orderBy("domain").take(MOST_DOMAINS + 1))
     if len(priors) > MOST_DOMAINS:
         raise ValueError(f"the labels name more than {MOST_DOMAINS} domains")
@@ -71,10 +81,11 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
 def natural_shares(profile: DataFrame) -> tuple[dict[str, float], DataFrame]:
     """The expected share of all tokens that each domain has, and a table of each ``source``'s, its ``weight``."""
     weighted = profile.selectExpr("source", "posterior", "tokens * copies AS weight").where("weight > 0")
-    total = weighted.agg(F.sum("weight")).first()[0] or 1
-    memberships = weighted.select("weight", F.explode("posterior").alias("domain", "share"))
-    domains = dict(memberships.groupBy("domain").agg(F.expr("sum(weight * share)")).collect())
-    return _normalized(domains), weighted.groupBy("source").agg((F.sum("weight") / total).alias("weight"))
+    memberships = weighted.select("weight", F.explode_outer("posterior").alias("domain", "share"))
+    domains = dict(memberships.groupBy("domain").agg(F.expr("sum(weight * nvl(share, 1))")).collect())
+    sources = weighted.groupBy("source").agg((F.sum("weight") / (sum(domains.values()) or 1)).alias("weight"))
+    domains.pop(None, None)
+    return _normalized(domains), sources
 
 
 def tempered[Shares: (dict, DataFrame)](shares: Shares, exponent: float = 0.5) -> Shares:
@@ -90,72 +101,72 @@ def fit_rates(
     source_weights: Mapping[str | None, float] | DataFrame | None = None,
     total_tokens: float | None = None,
     tolerance: float = 1e-3,
-    most_steps: int = 60,
+    most_steps: int = 1000,
 ) -> DataFrame:
-    """Add to the rows of :func:`domain_posteriors` the ``rate`` at which each is to be drawn.
+    """Add to the rows of :func:`domain_posteriors` the ``rate`` at which each is to be drawn, and the ``misfit``.
 
     ``source_weights`` is a mapping or, for any number of sources, a table of ``source`` and ``weight``. Both sets of
     weights are scaled to ``total_tokens``, by default the corpus's own. A domain or source that is not named has
-    weight 0; the source ``None`` stands for all that are not named. Descent starts from equal rates and so departs
-    from them no more than it must. It ends when the totals are within ``tolerance``, or no longer move: where the
-    targets contradict each other or the documents, the rates are the closest fit. A step adds up the tokens by source
-    and joins each source's error back to its documents; its size is Barzilai and Borwein's.
+    weight 0; the source ``None`` stands for all that are not named.
+
+    The rates minimize the squared errors of all totals, each divided by its natural total, plus ``tolerance`` times
+    their tokens' squared distance from equal rates. So they depart from those no more than they must, and where the
+    targets contradict each other or the documents, they are the closest fit. ``misfit``, the same in all rows, is the
+    root of the errors that remain, for each token. Descent ends when the totals are within ``tolerance`` of the
+    minimum's. If that takes more than ``most_steps``, it raises :class:`IntegrityError`.
+
+    Without any tokens every rate is 1, and no rows give no rows. Columns named ``rate`` or ``misfit`` are replaced;
+    all others are kept.
     """
     sources = _source_table(profile.sparkSession, source_weights)
-    named, source_total, least = sources.selectExpr("count(pool)", "sum(weight)", "coalesce(min(weight), 0)").first()
-    if min([least, *domain_weights.values()]) < 0:
+    if min([measures(sources)["least"] or 0, *domain_weights.values()]) < 0:
         raise ValueError("weights may not be negative")
     first = profile.select(F.map_keys("posterior")).first()
     domains = first[0] if first and domain_weights else []
-    weight, rate = F.col("tokens") * F.col("copies"), F.col("rate")
-    memberships = [F.col("posterior")[name] for name in domains]
-    corpus_tokens, *natural = profile.agg(F.sum(weight), *(F.sum(weight * share) for share in memberships)).first()
-    if not corpus_tokens:
-        return profile.withColumn("rate", F.lit(1.0))
-    wanted = corpus_tokens if total_tokens is None else total_tokens
-    equal_rate = wanted / corpus_tokens
-    targets = [wanted * _normalized(domain_weights).get(name, 0) for name in domains]
-    quotas = sources.select("pool", (F.col("weight") * (wanted / (source_total or 1))).alias("target"))
-
-    # Weighing each error by its domain's or source's size conditions the problem well, however uneven those are.
-    scales = [1 / max(tokens, 1) if tokens else 0 for tokens in natural]
-
-    def distance(these: Sequence[float], those: Sequence[float]) -> float:
-        return sum(scale * (this - that) ** 2 for scale, this, that in zip(scales, these, those))
-
-    rows = profile.join(sources.select("pool"), F.col("source") == F.col("pool"), "left")
-    rows = rows.withColumns({"rate": F.lit(equal_rate), "change": F.lit(0.0)})
-    before, step_size = [equal_rate * tokens for tokens in natural], 0.5
-    good_enough = (tolerance * wanted) ** 2 / corpus_tokens
-    for step in range(most_steps):
-        pools = materialize(_pool_totals(rows, quotas, memberships).coalesce(named + 1))
-        moved, shifted, missed, *reached = pools.agg(*map(F.sum, pools.drop("pool", "error").columns)).first()
-        shifted, missed = shifted + distance(reached, before), missed + distance(reached, targets)
-        if missed <= good_enough or (step and shifted <= good_enough / 100):
-            release(pools)
-            break
-        if step:
-            step_size = moved / shifted
-        errors = [scale * (tokens - target) for scale, tokens, target in zip(scales, reached, targets)]
-        change = F.greatest(-step_size * sum(map(operator.mul, memberships, errors), F.col("error")), -rate)
-        stepped = join_nulls_equal(rows, pools.select("pool", "error"), ["pool"])
-        earlier, rows = rows, materialize(stepped.withColumns({"rate": rate + change, "change": change}).drop("error"))
-        release(earlier, pools)
-        before = reached
-    return rows.drop("pool", "change")
+    shares = {f"share_{number}": F.col("posterior")[name] for number, name in enumerate(domains)}
+    packed = profile.select(F.struct("*").alias("row"), "source", "posterior", F.expr("tokens * copies AS weight"))
+    named = broadcast_if_small(sources).select("pool")
+    pooled = packed.withColumns(shares).join(named, F.expr("source = pool"), "left")
+
+    with scope() as work:
+        sizes = {name: F.sum(F.col("weight") * F.col(name)) for name in shares}
+        fixed = materialize(pooled.select("pool", "weight", *shares), tokens=F.sum("weight"), **sizes)
+        tokens = measures(fixed)["tokens"]
+        if not tokens:
+            return profile.withColumns({"rate": F.lit(1.0), "misfit": F.lit(0.0)})
+        wanted = tokens if total_tokens is None else total_tokens
+        targets = [wanted * _normalized(domain_weights).get(name, 0) for name in domains]
+        natural = [max(measures(fixed)[name], 1) for name in shares]
+        descent = _Descent(fixed, measures(sources)["rows"] + 1, wanted / tokens, natural, targets, tolerance)
+        quotas = sources.withColumn("target", F.col("weight") * (wanted / (measures(sources)["total"] or 1)))
+        best = descent.minimum(quotas, tolerance**2 * wanted**2 / tokens, most_steps)
+        work.keep(best.pools)
+
+    rate = descent.rate(best.offsets)
+    rated = join_nulls_equal(pooled, broadcast_if_small(best.pools).select("pool", "offset"), ["pool"])
+    row = F.col("row").withField("rate", rate).withField("misfit", F.lit(math.sqrt(best.missed / tokens)))
+    return rated.select(row.alias("row")).select("row.*")
 
 
 def draw(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each row, with all its columns, as often as its rate says; a hash of the row rounds the fraction.
 
     The same input and ``seed`` give the same rows. Repeated rows share their fate, and nulls in doc_id or source
-    are values like any other. No rows give no rows.
+    are values like any other. No rows give no rows. The largest number of copies is logged, and the copies of a row
+    that has very many are made by several tasks.
     """
     chance = F.pmod(F.xxhash64(F.lit(seed), *_ROW_KEY), 1 << 30) / (1 << 30)
-    draws = materialize(rates.select(*_ROW_KEY, F.floor(F.col("rate") + chance).alias("times")).where("times > 0"))
+    counted = rates.select(*_ROW_KEY, F.floor(F.col("rate") + chance).alias("times")).where("times > 0")
+    draws = materialize(counted, most=F.zeroifnull(F.max("times")))
+    log.info("drawing %s different rows, each at most %s times", measures(draws)["rows"], measures(draws)["most"])
     same_row = F.expr("d.doc_id <=> r.doc_id AND d.source <=> r.source AND d.text_hash = r.text_hash")
     packed = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    drawn = packed.alias("d").join(broadcast_if_small(draws).alias("r"), same_row)
+    drawn = packed.alias("d").join(broadcast_if_small(draws).alias("r"), same_row).select("row", "times", "r.text_hash")
+    if measures(draws)["most"] > _COPIES_TOGETHER:
+        is_often = F.col("times") > _COPIES_TOGETHER
+        lots = drawn.where(is_often).withColumn("times", F.expr(f"explode(sequence(times, 1, -{_COPIES_TOGETHER}))"))
+        spread = lots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_hash", "times")
+        drawn = drawn.where(~is_often).union(spread.withColumn("times", F.least("times", F.lit(_COPIES_TOGETHER))))
     return drawn.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
@@ -165,29 +176,100 @@ def _source_table(spark: SparkSession, weights: Mapping[str | None, float] | Dat
         listed = [{"source": name, "weight": float(weight)} for name, weight in (weights or {None: 1}).items()]
         entries = constant(listed, "struct<source: string, weight: double>")
         weights = spark.range(1, numPartitions=1).select(F.inline(entries))
-    pools = weights.groupBy(F.col("source").alias("pool"))
-    return materialize(pools.agg(F.expr("double(coalesce(sum(weight), 0)) AS weight")))
+    pools = weights.groupBy(F.col("source").alias("pool")).agg(F.expr("double(coalesce(sum(weight), 0)) AS weight"))
+    return materialize(pools, total=F.sum("weight"), least=F.min("weight"))
 
 
-def _pool_totals(rows: DataFrame, quotas: DataFrame, memberships: Sequence[Column]) -> DataFrame:
-    """Each ``pool``'s relative ``error``, and its part in the sums that steer the descent.
+class _Point(NamedTuple):
+    """The ``offset`` and ``slope`` of each domain and each of the stored ``pools``, and sums over all of them.
 
-    Those are the squared lengths by which the last step ``moved`` the rates and ``shifted`` the pool's tokens, that by
-    which its target is ``missed``, and its expected tokens in each domain.
+    ``steepness`` is the squared length of the slopes, and ``agreement`` their product with those of the point before.
+    ``height`` is the value of the dual problem, which falls towards the minimum, and ``missed`` the squared errors.
     """
-    weight, rate, change = F.col("tokens") * F.col("copies"), F.col("rate"), F.col("change")
-    in_domains = {f"domain_{number}": rate * share for number, share in enumerate(memberships)}
-    terms = {"size": F.lit(1.0), "reached": rate, "shift": change, "moved": change**2} | in_domains
-    sums = rows.groupBy("pool").agg(*(F.sum(weight * term).alias(name) for name, term in terms.items()))
-    excess = "(reached - coalesce(target, 0))"
-    return join_nulls_equal(sums, quotas, ["pool"], "left").selectExpr(
-        "pool",
-        f"zeroifnull(try_divide({excess}, size)) AS error",
-        "moved",
-        "zeroifnull(try_divide(shift * shift, size)) AS shifted",
-        f"zeroifnull(try_divide({excess} * {excess}, size)) AS missed",
-        *in_domains,
-    )
+
+    pools: DataFrame
+    offsets: list[float]
+    slopes: list[float]
+    steepness: float = math.inf
+    agreement: float = 0.0
+    height: float = math.inf
+    missed: float = math.inf
+
+
+class _Descent(NamedTuple):
+    """Projected gradient descent on the rates of a ``fixed`` table, with a lazy projection (Nesterov, 2009).
+
+    A rate's gradient is its pool's slope plus its domains' slopes in proportion. So the steps add up in one offset
+    for each pool and domain, and a rate is the equal rate less its offsets, projected onto the nonnegative numbers.
+    A step reads the documents and writes only the pools. Its size is Barzilai and Borwein's.
+    """
+
+    fixed: DataFrame
+    most_pools: int
+    equal_rate: float
+    sizes: list[float]
+    targets: list[float]
+    pull: float
+
+    def rate(self, offsets: Sequence[float]) -> Column:
+        """The rate of a row that has its shares and its pool's ``offset``."""
+        lowered = sum((F.col(f"share_{number}") * offset for number, offset in enumerate(offsets)), F.col("offset"))
+        return F.greatest(self.equal_rate - lowered, F.lit(0.0))
+
+    def minimum(self, quotas: DataFrame, flat: float, most_steps: int) -> _Point:
+        """The first point whose steepness is at most ``flat``."""
+        zeros = [0.0] * len(self.sizes)
+        point = self._step(_Point(quotas.selectExpr("*", "0D AS offset", "0D AS slope"), zeros, zeros), 0)
+        heights, size, steps = [point.height], _SAFE_STEP, 0
+        while point.steepness > flat:
+            if (steps := steps + 1) > most_steps:
+                raise IntegrityError(f"the rates have not converged in {most_steps} steps")
+            reached = self._step(point, size)
+            if size > _SAFE_STEP and reached.height > max(heights[-_REMEMBERED_POINTS:]):
+                release(reached.pools)
+                size = max(size / 4, _SAFE_STEP)
+                continue
+            turned = point.steepness - 2 * reached.agreement + reached.steepness
+            size = size * (point.steepness - reached.agreement) / turned if turned > 0 else math.inf
+            release(point.pools)
+            point, size = reached, min(max(size, _SAFE_STEP), 1 / self.pull)
+            heights.append(point.height)
+        log.info("the rates converged in %s steps", steps)
+        return point
+
+    def _step(self, start: _Point, size: float) -> _Point:
+        offsets = [offset + size * slope for offset, slope in zip(start.offsets, start.slopes)]
+        moved = start.pools.select("pool", "target", (F.col("offset") + size * F.col("slope")).alias("offset"), "slope")
+        rows = join_nulls_equal(self.fixed, moved, ["pool"], "left").fillna(0).withColumn("rate", self.rate(offsets))
+        in_domains = [f"share_{number}" for number in range(len(offsets))]
+        totals = rows.groupBy("pool", "target", "offset", F.col("slope").alias("before")).agg(
+            F.expr("sum(weight) AS size"),
+            F.expr("sum(weight * rate * rate) AS squares"),
+            F.expr("zeroifnull(try_divide(sum(weight * rate) - target, sum(weight))) AS error"),
+            *(F.expr(f"sum(weight * rate * {name}) AS {name}") for name in in_domains),
+        )
+        columns = map(F.col, ("size", "target", "offset", "error", "slope", "before"))
+        pools = materialize(
+            totals.withColumn("slope", F.col("error") - self.pull * F.col("offset")).coalesce(self.most_pools),
+            **{name: F.sum(term) for name, term in self._terms(*columns).items()},
+            **{name: F.sum(name) for name in ("squares", *in_domains)},
+        )
+
+        sums = measures(pools)
+        errors = [(sums[name] - target) / tokens for name, target, tokens in zip(in_domains, self.targets, self.sizes)]
+        slopes = [error - self.pull * offset for error, offset in zip(errors, offsets)]
+        parts = [sums, *map(self._terms, self.sizes, self.targets, offsets, errors, slopes, start.slopes)]
+        steepness, agreement, height, missed = (sum(part[name] for part in parts) for name in _Point._fields[3:])
+        return _Point(pools, offsets, slopes, steepness, agreement, height + sums["squares"] / 2, missed)
+
+    def _terms[N: (float, Column)](self, size: N, target: N, offset: N, error: N, slope: N, before: N) -> dict[str, N]:
+        """What one pool or domain adds to the sums of a point."""
+        return {
+            "steepness": size * slope * slope,
+            "agreement": size * slope * before,
+            "height": offset * (target + self.pull * size * offset / 2),
+            "missed": size * error * error,
+        }
 
 
 def _log_likelihoods(examples: DataFrame, domains: Sequence[str]) -> DataFrame:

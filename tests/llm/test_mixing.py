@@ -1,11 +1,14 @@
 """Posteriors on held-out texts, rates against a direct least-squares solution, and the drawn mix."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.errors import IntegrityError
 from costloom.llm import mixing
 from tests.building import frame
 from tests.comparing import rows
@@ -45,6 +48,25 @@ def test_posteriors_are_right_on_unlabelled_texts_and_soft_where_the_text_is_unc
     assert 0.01 < (posteriors.max(axis=1) < 0.9).mean() < 0.2
 
 
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    texts, domains = ["if else if", "Court law if", "law law", "else court new", ""], ["code", "law", "law"]
+    counts = {name: Counter() for name in domains}
+    for text, domain in zip(texts, domains):
+        counts[domain].update(text.lower().split())
+    everyone = sum(counts.values(), Counter())
+
+    def posterior(text):
+        words, odds = text.lower().split(), {}
+        for name, own in counts.items():
+            smoothed = [(own[word] + 0.01 * everyone[word]) / (own.total() + 0.01 * everyone.total()) for word in words]
+            odds[name] = domains.count(name) * math.prod(filter(None, smoothed)) ** (1 / math.sqrt(len(words) or 1))
+        return pytest.approx({name: own / sum(odds.values()) for name, own in odds.items()})
+
+    docs = frame(spark, [(number, "web", text) for number, text in enumerate(texts)], DOCS)
+    found = mixing.domain_posteriors(docs, frame(spark, enumerate(domains), LABELS)).orderBy("doc_id").collect()
+    assert [row.posterior for row in found] == list(map(posterior, texts))
+
+
 def test_reachable_targets_get_the_rates_nearest_to_equal_ones(profile):
     weights = {"code": 1, "law": 1, "news": 2}
     tokens, posteriors, table = as_arrays(mixing.fit_rates(profile, weights, total_tokens=30_000, tolerance=1e-6))
@@ -54,10 +76,58 @@ def test_reachable_targets_get_the_rates_nearest_to_equal_ones(profile):
     assert table.rate.to_numpy() == pytest.approx(nearest, abs=1e-4)
 
 
+def by_plain_solver(tokens, memberships, targets, pull):
+    """Nonnegative least squares on all rates at once, by accelerated projected gradient steps."""
+    rates = ahead = np.ones(len(tokens))
+    momentum = (1 - math.sqrt(pull / 2.1)) / (1 + math.sqrt(pull / 2.1))
+    for _ in range(2000):
+        errors = ((tokens * ahead) @ memberships - targets) / (tokens @ memberships)
+        before, rates = rates, np.maximum(ahead - (memberships @ errors + pull * (ahead - 1)) / 2.1, 0)
+        ahead = rates + momentum * (rates - before)
+    return rates
+
+
 def test_unreachable_targets_get_the_closest_nonnegative_rates(profile):
-    tokens, posteriors, table = as_arrays(mixing.fit_rates(profile, {"code": 1}, most_steps=14))
+    tokens, posteriors, table = as_arrays(mixing.fit_rates(profile, {"code": 1}))
     assert table.rate.min() == 0 and (table.rate == 0).mean() > 0.7
-    assert (tokens * table.rate.to_numpy()) @ posteriors / tokens.sum() == pytest.approx([1, 0, 0], abs=0.01)
+    reached = (tokens * table.rate.to_numpy()) @ posteriors / tokens.sum()
+    assert reached == pytest.approx([1, 0, 0], abs=0.01)
+    best = by_plain_solver(tokens, posteriors, tokens.sum() * np.array([1, 0, 0]), 1e-3)
+    assert reached == pytest.approx((tokens * best) @ posteriors / tokens.sum(), abs=1e-3)
+
+
+def test_contradictory_targets_are_met_halfway_and_no_step_writes_the_documents(profile, monkeypatch):
+    written, materialize = [], mixing.materialize
+
+    def watched(table, **sums):
+        written.append(mixing.measures(stored := materialize(table, **sums))["rows"])
+        return stored
+
+    monkeypatch.setattr(mixing, "materialize", watched)
+    split = profile.withColumn("source", F.expr("if(posterior['news'] > 0.1, 'press', 'other')"))
+    rates = mixing.fit_rates(split, {"news": 9, "law": 1}, {"press": 1, "other": 1}, tolerance=0.01)
+    tokens, posteriors, table = as_arrays(rates)
+    memberships = np.column_stack([posteriors, table.source == "press", table.source == "other"])
+    targets = tokens.sum() * np.array([0, 0.1, 0.9, 0.5, 0.5])
+    reached = (tokens * table.rate.to_numpy()) @ memberships
+    best = by_plain_solver(tokens, memberships, targets, 0.01)
+    assert reached == pytest.approx((tokens * best) @ memberships, abs=0.01 * tokens.sum())
+    misfit = math.sqrt(((reached - targets) ** 2 / (tokens @ memberships)).sum() / tokens.sum())
+    assert table.misfit[0] == pytest.approx(misfit) and misfit > 0.1
+    assert [count for count in written if count > 2] == [3000]
+
+
+def test_a_descent_that_has_not_converged_fails(profile):
+    with pytest.raises(IntegrityError, match="not converged"):
+        mixing.fit_rates(profile, {"code": 1}, most_steps=1)
+
+
+def test_the_copies_of_a_row_with_a_huge_rate_are_made_by_several_tasks(spark):
+    docs = frame(spark, [(1, "tiny", "rare"), (2, "web", "common")], DOCS).coalesce(1)
+    rates = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text_hash", "if(doc_id = 1, 44719D, 2D) AS rate")
+    drawn = mixing.draw(docs, rates).selectExpr("doc_id", "spark_partition_id() AS task")
+    (_, copies, tasks), (_, usual, _) = rows(drawn.groupBy("doc_id").agg(F.count("*"), F.count_distinct("task")))
+    assert (copies, usual) == (44719, 2) and tasks > 4
 
 
 def test_the_drawn_mix_has_the_weights_of_both_domains_and_sources(strained, profile, corpus):
@@ -103,7 +173,10 @@ def test_natural_weights_give_back_odd_and_repeated_rows_as_they_are(spark, labe
     profile = mixing.domain_posteriors(docs, frame(spark, labels, LABELS))
     shown = profile.where("doc_id IS NULL OR doc_id IN (0, 5)")
     assert rows(shown, "tokens", "copies") == [(0, 2), (2, 2), (300_000, 1)]
-    drawn = mixing.draw(docs, mixing.fit_rates(profile, *mixing.natural_shares(profile)))
+    clashing = profile.selectExpr("*", *(f"'mine' AS {name}" for name in ("pool", "weight", "offset", "row", "rate")))
+    rates = mixing.fit_rates(clashing, *mixing.natural_shares(profile))
+    assert set(rows(rates, "pool", "weight", "offset", "row", "round(rate, 6)")) == {("mine",) * 4 + (1,)}
+    drawn = mixing.draw(docs, rates)
     assert drawn.columns == docs.columns
     assert rows(drawn, "doc_id", "text", "rate") == rows(docs, "doc_id", "text", "rate")
 
