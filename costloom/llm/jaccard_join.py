@@ -39,6 +39,9 @@ _ANCHOR_TREE_SETS = 64
 # A long set counts as one set for every so many shingles, up to an eighth of its tree.
 _SHINGLES_PER_SET = 256
 
+# The holders of a token are paired with its trees in lots of about this many, so that no task pairs them all.
+_LOT_HOLDERS = 256
+
 
 def similar_groups(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, tree_sets: int = 1024, count_links: bool = False
@@ -90,7 +93,8 @@ def similar_groups(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of :func:`similar_groups`, with all its columns: that with the smallest doc_id.
 
-    If several rows have that doc_id, the one with the longest text stays. Rows with a null doc_id all stay.
+    If several rows have that doc_id, the one with the longest text stays, and of equally long ones the last in the
+    order of their columns written as text. Rows with a null doc_id all stay. No rows give no rows.
     """
     groups = similar_groups(docs, words, threshold)
     fates = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
@@ -220,18 +224,19 @@ def _open_postings(suspects: DataFrame, postings: DataFrame, tree_sets: int) ->
     )
     probes = materialize(
         placed.join(broadcast_if_small(unsettled), "token").selectExpr(
-            "token", "label = main AS in_main", "doc_id", "label", "tree", "size", "needed", "size - place AS rest"
+            *("token", "label = main AS in_main", "doc_id", "label", "tree", "size", "needed", "size - place AS rest"),
+            f"ceil(holders / {_LOT_HOLDERS}) AS lots",
         )
     )
     release(labelled, trees, unsettled)
     return probes
 
 
-def _open_tree_pairs(probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Stored visits that bring each set to every tree in which it may have a partner with another label."""
+def _with_roots(probes: DataFrame) -> DataFrame:
+    """Pair each probe with a summary of every ``other_tree`` in which it may meet a holder of its token."""
     roots = (
         probes.withColumn("meets_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
-        .groupBy("token", F.col("meets_main").alias("in_main"), F.col("tree").alias("other_tree"))
+        .groupBy("token", F.col("meets_main").alias("in_main"), F.col("tree").alias("other_tree"), "lots")
         .agg(
             F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
             F.min("size").alias("smallest"),
@@ -239,12 +244,19 @@ def _open_tree_pairs(probes: DataFrame, threshold: Fraction) -> DataFrame:
             F.max("rest").alias("longest_rest"),
         )
     )
+    for_every_lot = roots.selectExpr("* EXCEPT (lots)", "explode(sequence(0, lots - 1)) AS lot")
+    in_lots = probes.withColumn("lot", F.pmod(F.xxhash64("doc_id"), "lots"))
+    return in_lots.join(for_every_lot, ["token", "in_main", "lot"])
+
+
+def _open_tree_pairs(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Stored visits that bring each set to every tree in which it may have a partner with another label."""
 
     def reaches(overlap: str) -> str:
         return f"({overlap}) * {threshold.denominator} >= (size + smallest - ({overlap})) * {threshold.numerator}"
 
     # From its i-th common token on, a pair can share only what is left of the shorter rest.
-    met = probes.join(roots, ["token", "in_main"]).where(
+    met = _with_roots(probes).where(
         f"NOT label <=> only_label AND {reaches('least(size, largest, least(rest, longest_rest) + needed - 1)')}"
     )
     return materialize(

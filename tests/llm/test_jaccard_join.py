@@ -75,6 +75,16 @@ def test_a_large_group_of_near_copies_is_connected_with_about_one_visit_each(spa
     assert sum(visits) < 1.1 * len(set(texts))
 
 
+def test_a_large_group_of_near_misses_is_paired_with_its_trees_in_many_tasks(strained):
+    probes = strained.range(30_000).selectExpr(
+        *("7L AS token", "false AS in_main", "id AS doc_id", "id AS label", "id % 30 AS tree"),
+        *("90 AS size", "80 AS rest", f"ceil(30000 / {jaccard_join._LOT_HOLDERS}) AS lots"),
+    )
+    paired = jaccard_join._with_roots(probes).selectExpr("spark_partition_id() AS task")
+    loads = [count for _, count in rows(paired.groupBy("task").count())]
+    assert sum(loads) == 30_000 * 30 and max(loads) < 0.45 * sum(loads)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     given = [(1, "a b"), (1, "a b"), (1, "c d e"), (2, "c d e"), (3, None), (3, None), (None, "a b"), (None, "a b")]
     docs = with_clashing_columns(documents(spark, given))
