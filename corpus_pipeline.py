@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All but the last
-return the columns of ``documents``. How a stage treats nulls, empty texts and repeated rows is stated by the
-operator that it calls; other columns are dropped. This module belongs to the subpackage ``costloom.llm``.
+return the columns of ``documents``, and other columns are dropped. Every stage reads whole texts, however long, and
+makes no rows of no rows. This module belongs to the subpackage ``costloom.llm``.
 
     spark-submit corpus_pipeline.py /data/corpus /data/training_mix
 """
@@ -17,7 +17,7 @@ from costloom import session
 from costloom.llm import bpe, jaccard_join, line_dedup, toxicity
 from costloom.llm.queries import TOXIC_FROM, balanced_mix, read_table, tokenizer_file
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize, release
+from costloom.sources.scratch import materialize, release, scope
 from costloom.sources.warehouse import Version, Warehouse
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,29 +26,47 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to ``labels`` scores as toxic. Without labelled texts, all stay."""
+    """Drop the documents that a model fitted to ``labels`` scores as toxic. Without labelled texts, all stay.
+
+    Only the text decides, so nulls elsewhere do not matter and repeated rows share their fate. A null or empty text
+    gives no evidence either way.
+    """
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(F.col("score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that three or more documents share from all but one, and documents that this leaves blank."""
+    """Drop long lines that three or more documents share from all but one, and documents that this leaves blank.
+
+    A text that is null or blank from the start stays. Rows with one doc_id count as one document, and all stay. A row
+    with a null doc_id makes no line common, but loses those that are.
+    """
     cleaned = line_dedup.drop_common_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents linked by a similarity of 0.8 on five-word shingles. Empty texts stay."""
+    """Keep one of each group of documents linked by a similarity of 0.8 on five-word shingles.
+
+    Null and empty texts link with nothing. Of the rows with one doc_id one stays, and rows with a null doc_id all do.
+    """
     return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until sources and domains have their target weights. Repeats keep their doc_id."""
+    """Thin out and repeat documents until sources and domains have their target weights.
+
+    Repeats keep their doc_id, and repeated rows share their fate. A null source is a source of its own. A null or
+    empty text has no tokens, and is drawn like an average document of its source.
+    """
     return balanced_mix(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and a digest of the text that they decode to. An empty text has no ids."""
+    """Each row's token ids, their number, and a digest of the text that they decode to.
+
+    A null or empty text has no ids. Other nulls are passed on, and repeated rows stay repeated.
+    """
     return bpe.round_trip(docs, tokenizer_file("word_bpe_49k.json")).selectExpr(
         "doc_id",
         "lang",
@@ -69,10 +87,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's scratch tables and broadcast values are freed when it ends, so only the last result is left.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with scope() as work:
+            consumed, docs = docs, work.keep(materialize(stage(spark, docs, sf_dir)))
         release(consumed)
     return docs
 
@@ -90,7 +112,8 @@ def publish(
     origin = {"label": label, "inputs": Inputs(spark, input_dir).fingerprint("documents", "labels"), "after": None}
     for name, stage in stages:
         if warehouse.notes(name) != origin:
-            warehouse.publish(name, stage(spark, docs, input_dir), notes=origin)
+            with scope():
+                warehouse.publish(name, stage(spark, docs, input_dir), notes=origin)
         docs, origin = warehouse.read(name), origin | {"after": warehouse.current(name).path}
     return {name: warehouse.current(name) for name, _ in stages}
 
