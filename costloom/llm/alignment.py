@@ -70,8 +70,9 @@ def link_profiles(docs: DataFrame, tokenizers: TokenizerPair, links: Links = "ov
     """A stored summary of what :func:`align` gives for each row, from which links can be counted without the texts.
 
     It has a ``row`` number, the doc_id, the numbers ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, the distinct linked
-    ``pairs`` of ids with their ``times``, and ``groups_sha256``, a digest of the ids written as ``a,a|b;a|b,b``. Without
-    tokens the numbers are 0 and the digest is empty. A doc_id may be null or repeated; other columns are ignored.
+    ``pairs`` of ids with their ``times``, and ``groups_sha256``, a digest of the ids written as ``a,a|b;a|b,b``.
+    Without tokens the numbers are 0 and the digest is empty. A doc_id may be null or repeated, no rows give no rows,
+    and other columns are ignored.
     """
     schema = """struct<
         n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint,

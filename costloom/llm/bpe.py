@@ -24,12 +24,15 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from costloom.llm.batches import bounds_of, portion_udf, to_bytes
 from costloom.llm.bpe_merges import Merges, merge_words
 from costloom.llm.frames import text_of
+from costloom.sources.scratch import broadcast
 
 # How the file format's ByteLevel step splits a text into words.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The bytes that stand for themselves in byte-level tokens. The others are written as U+0100 and up, in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF_SIGN = {byte: byte for byte in _PRINTABLE_BYTES}
+BYTE_OF_SIGN.update(enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), 0x100))
 
 _BEYOND_LATIN = re.compile("[^\x00-\u017f]")
 
@@ -48,7 +51,8 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell, special tokens included.
 
     A file that names no decoder gives the tokens joined by spaces. Null and unknown ids are skipped, and a null
-    list gives the empty text. A column ``decoded`` is replaced; all others are kept.
+    list gives the empty text. Each row is decoded on its own, however long or often repeated, and no rows give no
+    rows. A column ``decoded`` is replaced; all others are kept.
     """
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
     return rows.withColumn("decoded", _on_executors(rows, tokenizer_file, Codec.decode, "string")(ids))
@@ -68,7 +72,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def _on_executors(
     rows: DataFrame, tokenizer_file: str, work: Callable[["Codec", pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:
-    fields = rows.sparkSession.sparkContext.broadcast(tuple(load_codec(tokenizer_file)))
+    fields = broadcast(rows.sparkSession, tuple(load_codec(tokenizer_file)))
     return portion_udf(lambda values: work(Codec(*fields.value), values), return_type)
 
 
@@ -169,11 +173,9 @@ def load_codec(tokenizer_file: str) -> Codec:
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
 
-    unprintable = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, 0x100))
-    signs = [chr(sign) for sign in sorted(byte_of, key=byte_of.get)]
+    signs = [chr(sign) for sign in sorted(BYTE_OF_SIGN, key=BYTE_OF_SIGN.get)]
     spellings = {
-        token_id: token.translate(byte_of).encode("latin-1") if decoder else token.encode()
+        token_id: token.translate(BYTE_OF_SIGN).encode("latin-1") if decoder else token.encode()
         for token, token_id in vocabulary.items()
     } | {token_id: token.encode() for token, token_id in special_ids.items()}
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]

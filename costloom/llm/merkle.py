@@ -174,7 +174,8 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
             yield pa.record_batch(list(zip(*checked)), schema=_CHECKED)
 
     listed = _gather(paired.where("digest IS NOT NULL"), layout, "id", "shown")
-    checked = join_nulls_equal(listed, manifest.tiles, ["section", "tile"]).mapInArrow(fold, from_arrow_schema(_CHECKED))
+    tiles = join_nulls_equal(listed, manifest.tiles, ["section", "tile"])
+    checked = tiles.mapInArrow(fold, from_arrow_schema(_CHECKED))
     root = F.lit(manifest.root).cast("string")
     return checked.unionByName(paired.where("digest IS NULL").select("id"), allowMissingColumns=True).select(
         F.col("id").alias(layout.id_column),

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from costloom.llm.batches import bounds_of, from_bytes, to_bytes
+from costloom.llm.bpe import BYTE_OF_SIGN
 from costloom.llm.token_counts import NO_LEADING_SPACE, SPACE_SIGN, check_cuts
 
 # A task forgets the words that it knows once they take about so many bytes.
@@ -26,9 +27,6 @@ _KNOWN_BYTES, _BYTES_PER_ENTRY = 96 << 20, 150
 # Whether a byte can be the last of a white-space character. The highest of those is U+3000.
 _MAY_END_SPACE = np.isin(range(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
-# The bytes that a byte-level vocabulary writes as themselves. The others follow in order from U+0100.
-_PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 class Tokens(NamedTuple):
     """One side's tokens of some texts: a ragged array of ``ids``, and the byte at which each ends in all the texts."""
@@ -88,11 +86,10 @@ class TokenizerPair:
     def token_bytes(self) -> tuple[pa.Array, pa.Array]:
         """For each side, the bytes that each id stands for."""
         first, second = self._libraries
-        unprinted = sorted(set(range(256)).difference(_PRINTED_BYTES))
-        byte_of = {chr(byte): byte for byte in _PRINTED_BYTES} | {chr(n): byte for n, byte in enumerate(unprinted, 256)}
 
         def of_entry(entry: str) -> bytes:
-            return bytes(map(byte_of.get, entry)) if byte_of.keys() >= set(entry) else entry.encode()
+            is_byte_level = BYTE_OF_SIGN.keys() >= set(map(ord, entry))
+            return entry.translate(BYTE_OF_SIGN).encode("latin-1") if is_byte_level else entry.encode()
 
         def of_piece(piece: str) -> bytes:
             is_byte = re.fullmatch("<0x[0-9A-F]{2}>", piece)

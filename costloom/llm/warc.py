@@ -117,7 +117,8 @@ def read_records(selected: DataFrame, folder: str, gap_bytes: int = 64 << 10, re
     Records that start in the same ``read_bytes`` of a file go to one task, which fetches them in one read
     unless more than ``gap_bytes`` lie between them. The url is the index's; all else is parsed from the record.
     A revisit has a null ``payload``, and the size and digest of the payload that it stands for. A record that
-    does not match its digest in the index fails the job.
+    does not match its digest in the index fails the job. A row that is selected twice is returned twice, no rows
+    give no rows, and other columns are ignored.
     """
     address = Folder(selected.sparkSession, folder).uri()
 
@@ -144,7 +145,7 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     """The page_id, url and html of each of the ``selected`` index rows; a revisit gets the html that it stands for.
 
     A response is fetched once, however many selected revisits refer to it and whether or not it is selected itself.
-    A page that was written with a null html comes back with an empty one.
+    A page that was written with a null html comes back with an empty one. No rows give no rows.
     """
     same_payload = ["payload_digest", "holder"]
     wanted = selected.selectExpr("page_id", "url", "payload_digest", "coalesce(refers_to, page_id) AS holder")

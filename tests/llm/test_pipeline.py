@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from costloom.llm.queries import tokenizer_file
-from costloom.sources.scratch import materialize
+from costloom.sources.folders import Folder
+from costloom.sources.scratch import materialize, new_path
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashing_columns
@@ -79,6 +80,19 @@ def test_every_row_of_the_mix_is_encoded(results):
     ]
 
 
+def test_a_run_starts_a_bounded_number_of_jobs_and_leaves_only_its_result(spark, sample, monkeypatch):
+    context, sent = spark.sparkContext, []
+    send = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: sent.append(send(value)) or sent[-1])
+    shared = Folder(spark, new_path(spark).rpartition("/")[0])
+    tables, jobs = set(shared.names()), context._jsc.sc().dagScheduler().numTotalJobs()
+    result = corpus_pipeline.run(spark, sample)
+    assert context._jsc.sc().dagScheduler().numTotalJobs() - jobs <= 170
+    (left,) = set(shared.names()) - tables
+    assert left in result.inputFiles()[0] and result.count() > 0
+    assert sent and not any(value._jbroadcast.isValid() for value in sent)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
 
