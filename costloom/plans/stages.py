@@ -11,7 +11,7 @@ from costloom.functions.rates import is_usable
 from costloom.operators import components, generic, individual, link, providers, rates, spec
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, materialize_partitioned
 from costloom.sources.warehouse import Warehouse
 
 PREPARATION_INPUTS = (
@@ -54,6 +54,7 @@ class Stages:
         publish: The names of the stages to publish.
         resume_key: Identifies the inputs and rules. A table published earlier under the same key is
             taken as it is. Without a key, every table is written anew.
+        carry: Rate columns that ``costed_rates`` is to have besides those that costs depend on.
     """
 
     def __init__(
@@ -63,12 +64,14 @@ class Stages:
         output_dir: str | None = None,
         publish: Collection[str] = (),
         resume_key: str | None = None,
+        carry: Collection[str] = (),
     ) -> None:
         self.inputs = inputs
         self.rules = rules
         self._output_dir = output_dir
         self._published = tuple(publish)
         self._resume_key = resume_key
+        self._carried = tuple(carry)
 
     @once
     def warehouse(self) -> Warehouse:
@@ -131,7 +134,7 @@ class Stages:
     @_reused_stage
     def narrow_matches(self) -> DataFrame:
         """The matches as a table of only the columns that costs depend on."""
-        return self.matches.selectExpr(*COSTING_COLUMNS)
+        return self.matches.selectExpr(*COSTING_COLUMNS, *self._carried)
 
     @_reused_stage
     def split_codes(self) -> DataFrame:
@@ -235,23 +238,20 @@ class Stages:
 
     @once
     def _own_service_costs(self) -> DataFrame:
-        """Each provider's statistics per service, stored if two published tables are computed from them."""
+        """Each provider's statistics per service. If several levels are published, all are computed from one table."""
         services = individual.service_stats(self.costed_rates, self.covered_spec)
-        return materialize(services) if "provider_code_stats" in self._published else services
+        is_reused = "provider_code_stats" in self._published or "provider_group_costs" in self._published
+        return materialize_partitioned(services, individual.PRICE_LIST) if is_reused else services
 
     @once
     def _own_group_costs(self) -> DataFrame:
-        services = self._own_service_costs
-        if "provider_code_stats" in self._published:
-            # Shuffling the stored services is cheaper than shuffling their code costs, which are many more.
-            services = services.repartition(*individual.PRICE_LIST)
-        return individual.group_costs(individual.code_stats(services, self.covered_spec), self.covered_spec)
+        code_costs = individual.code_stats(self._own_service_costs, self.covered_spec)
+        return individual.group_costs(code_costs, self.covered_spec)
 
     @once
     def own_variation_costs(self) -> DataFrame:
         """Each provider's costs per variation, without its details."""
-        groups = self.provider_group_costs if "provider_group_costs" in self._published else self._own_group_costs
-        return individual.variation_costs(groups, self.rules.provider_costs_from_max)
+        return individual.variation_costs(self._own_group_costs, self.rules.provider_costs_from_max)
 
     @_stage
     def provider_code_stats(self) -> DataFrame:
@@ -270,7 +270,7 @@ class Stages:
 
     def linked_costs(self, cases: Collection[link.Case], entity_types: Collection[int] = link.BOTH_SIDES) -> DataFrame:
         """The linked costs of some ways of billing and kinds of provider."""
-        return link.with_details(link.without_repeats(self._linked_rows(cases, entity_types)), self._details)
+        return link.with_details(link.without_repeats(self._linked_rows(cases, entity_types)), self.provider_details)
 
     @_stage
     def linked_encounter_costs(self) -> DataFrame:
@@ -281,10 +281,11 @@ class Stages:
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""
         linked = self._linked_rows(link.ALL_CASES, link.BOTH_SIDES)
-        return link.encounter_prices(link.with_details(linked, self._details))
+        return link.encounter_prices(link.with_details(linked, self.provider_details))
 
     @once
-    def _details(self) -> DataFrame:
+    def provider_details(self) -> DataFrame:
+        """Each registered provider's name and address."""
         return self.inputs.registry.selectExpr("npi_int AS npi", *PROVIDER_DETAILS)
 
     def _linked_rows(self, cases: Collection[link.Case], entity_types: Collection[int]) -> DataFrame:

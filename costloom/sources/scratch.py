@@ -8,14 +8,14 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.sources.folders import Folder
@@ -101,14 +101,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **aggregates
     The rows are counted as they are written, and any ``aggregates`` computed; see :func:`measures`.
     """
     spark = spark or rows.sparkSession
-    stored = _Stored(new_path(spark), Observation())
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    rows.observe(stored.measures, F.expr("count(*) AS rows"), *named).write.parquet(stored.path)
+    stored, writer = _prepare(rows, spark, aggregates)
+    writer.parquet(stored.path)
     table = spark.read.schema(rows.schema).parquet(stored.path)
     _tables[table] = stored
     return table
 
 
+def materialize_partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize` for ``rows`` that a shuffle has partitioned by ``keys``, and keep that partitioning.
+
+    Groupings and windows on the table whose keys include these then need no shuffle. It has a bucket for each shuffle
+    partition. Spark knows of buckets only through its catalog, so it is an external table there for a moment.
+    """
+    spark, name = rows.sparkSession, f"costloom_{uuid.uuid4().hex}"
+    stored, writer = _prepare(rows, spark, {})
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=stored.path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _tables[table] = stored
+    return table
+
+
 def measures(table: DataFrame) -> dict[str, Any]:
     """The number of ``rows`` of a table that :func:`materialize` returned, and its aggregates. Starts no job."""
     return _tables[table].measures.get
@@ -129,6 +144,12 @@ def release(*tables: DataFrame) -> None:
             Folder(table.sparkSession, stored.path).remove()
 
 
+def _prepare(rows: DataFrame, spark: SparkSession, aggregates: dict[str, Column]) -> tuple[_Stored, DataFrameWriter]:
+    stored = _Stored(new_path(spark), Observation())
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stored, rows.observe(stored.measures, F.expr("count(*) AS rows"), *named).write
+
+
 def _dispose_with_scope(item: object, dispose: Callable[[], None]) -> None:
     if present := _current_scope.get():
         present._disposals[item] = dispose

@@ -11,6 +11,7 @@ from costloom.plans.stages import Stages
 from costloom.quality.rates import audit_sample, conflicting_rates
 from costloom.session import apply_defaults
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize_partitioned
 from costloom.sources.warehouse import Warehouse
 
 
@@ -40,20 +41,24 @@ def test_all_levels_of_provider_costs_share_one_shuffle(spark, sample, capsys):
     assert len(re.findall(r"hashpartitioning\(.*\bnpi#", text)) == 1
 
 
-def test_the_published_levels_of_provider_costs_sort_the_rates_only_once(spark, sample, capsys, monkeypatch):
+def test_the_published_levels_of_provider_costs_share_one_shuffle_too(spark, sample, capsys, monkeypatch):
     published, publish = {}, Warehouse.publish
 
     def record(warehouse, table, rows, **options):
         published[table] = rows
         return publish(warehouse, table, rows, **options)
 
+    def record_services(rows, keys):
+        published["provider_services"] = rows
+        return materialize_partitioned(rows, keys)
+
     monkeypatch.setattr(Warehouse, "publish", record)
+    monkeypatch.setattr("costloom.plans.stages.materialize_partitioned", record_services)
     provider_variation_costs(spark, sample)
-    codes, groups, variations = (
-        plan(published[f"provider_{level}"], capsys) for level in ("code_stats", "group_costs", "variation_costs")
-    )
-    assert "Window" not in codes + groups
-    assert [len(re.findall(r"hashpartitioning\(.*\bnpi#", text)) for text in (codes, groups, variations)] == [0, 1, 1]
+    levels = ("services", "code_stats", "group_costs", "variation_costs")
+    plans = [plan(published[f"provider_{level}"], capsys) for level in levels]
+    assert "Window" not in plans[1] + plans[2]
+    assert [len(re.findall(r"hashpartitioning\(.*\bnpi#", text)) for text in plans] == [1, 0, 0, 0]
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample, capsys):
