@@ -21,20 +21,20 @@ PEERS = ("npi", "tin_value", "billing_code", "negotiation_arrangement", "negotia
 _PORTION = 10_000
 
 
-def split_codes(rates: DataFrame) -> DataFrame:
-    """The billing codes to which the rule applies."""
-    return rates.where(IS_TECHNICAL).select("billing_code").distinct()
+def split_codes(rates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The billing codes to which the rule applies, in each market that the columns ``within`` tell apart."""
+    return rates.where(IS_TECHNICAL).select(*within, "billing_code").distinct()
 
 
 def drop_offenders(rates: DataFrame, codes: DataFrame) -> DataFrame:
     """Drop each component that is dearer than a global peer, and the components that share a place with it.
 
     One wrong component casts doubt on its siblings, so they go too. Only components pass through the join;
-    all other rates are read as they are stored.
+    all other rates are read as they are stored. If ``codes`` has several markets, peers are in the same one.
     """
     offenders = _offending_lists(rates, codes).distinct().alias("offender")
     beside_offender = F.expr(
-        " AND ".join(f"part.{column} = offender.{column}" for column in PEERS)
+        " AND ".join(f"part.{column} = offender.{column}" for column in _peers(codes))
         + " AND arrays_overlap(part.service_codes, offender.service_codes)"
     )
     sound = rates.where(IS_COMPONENT).alias("part").join(offenders, beside_offender, "left_anti")
@@ -109,11 +109,15 @@ def undercut_pairs(wholes: DataFrame, parts: DataFrame, keys: Sequence[str]) ->
     return salted_join(undercutting, undercut, at_place).where(is_pair).drop("place")
 
 
+def _peers(codes: DataFrame) -> tuple[str, ...]:
+    return (*PEERS, *(column for column in codes.columns if column not in PEERS))
+
+
 def _compared(rates: DataFrame, codes: DataFrame) -> DataFrame:
     """The rates that the rule looks at."""
     has_peers = " AND ".join(f"{column} IS NOT NULL" for column in PEERS)
     candidates = rates.where(f"{has_peers} AND ({IS_GLOBAL} OR {IS_COMPONENT})")
-    return candidates.join(codes, "billing_code", "left_semi")
+    return candidates.join(codes, codes.columns, "left_semi")
 
 
 def _offending_lists(rates: DataFrame, codes: DataFrame) -> DataFrame:
@@ -122,9 +126,10 @@ def _offending_lists(rates: DataFrame, codes: DataFrame) -> DataFrame:
     No pairs are formed: a list offends if its dearest component exceeds the cheapest global rate at one of
     its places. However many rates the peers have, the window sees one row per distinct list.
     """
+    peers = _peers(codes)
     extremes = (
         _compared(rates, codes)
-        .groupBy(*PEERS, "service_codes")
+        .groupBy(*peers, "service_codes")
         .agg(
             F.expr(f"min({RATE}) FILTER (WHERE {IS_GLOBAL}) AS global_rate"),
             F.expr(f"max({RATE}) FILTER (WHERE {IS_COMPONENT}) AS component_rate"),
@@ -133,7 +138,7 @@ def _offending_lists(rates: DataFrame, codes: DataFrame) -> DataFrame:
     return (
         extremes.selectExpr("*", "explode(array_distinct(service_codes)) AS place")
         .where("place IS NOT NULL")
-        .selectExpr("*", f"min(global_rate) OVER (PARTITION BY {', '.join(PEERS)}, place) AS cheapest")
+        .selectExpr("*", f"min(global_rate) OVER (PARTITION BY {', '.join(peers)}, place) AS cheapest")
         .where("component_rate > cheapest")
-        .selectExpr(*PEERS, "service_codes")
+        .selectExpr(*peers, "service_codes")
     )

@@ -91,6 +91,11 @@ def _variants_are_text(value: str, data_type: DataType, depth: int = 0) -> str:
     return "true"
 
 
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """The documents whose payloads are cut off or mistyped, as they came."""
+    return parsed.where("unreadable").selectExpr("doc_id", "file_name", "doc_kind", "payload")
+
+
 def flatten(parsed: DataFrame) -> DataFrame:
     """One row per provider, service and terms, with its distinct prices."""
     entries = _entries(parsed)

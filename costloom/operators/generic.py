@@ -1,4 +1,10 @@
-"""Generic costs: what an encounter costs across the whole market."""
+"""Generic costs: what an encounter costs across the whole market.
+
+Several markets, such as the plans of a payer, are costed at once if ``within`` names the columns that tell them apart.
+The rates and the covered specification then have those columns, and every result starts with them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +29,9 @@ COLUMNS = (*VARIATION, *SIDE, *VARIATION_COSTS, *TERMS)
 # The rows that are rolled up together. Partitioning by these serves all levels.
 _TOGETHER = ("encounter_variation_code", "service_codes")
 
-_SERVICE = ("billing_code", "modifier", "billing_code_type", "name", "entity_type_code", *TERMS)
+SERVICE = ("billing_code", "modifier", "billing_code_type", "name", "entity_type_code", *TERMS)
 _GROUP = (*VARIATION, "encounter_group_code", *SIDE, "priority", "weight")
+GROUP_KEY = (*_GROUP, *TERMS)
 _CODE_KEY = (
     *VARIATION,
     "encounter_group_code",
@@ -39,7 +46,9 @@ _CODE_KEY = (
 )
 
 
-def code_stats(rates: DataFrame, covered: DataFrame, median_error: float = 0.0) -> DataFrame:
+def code_stats(
+    rates: DataFrame, covered: DataFrame, median_error: float = 0.0, within: Sequence[str] = ()
+) -> DataFrame:
     """Describe the market's rates for each line of the specification.
 
     A service has the same rates in every encounter that uses it. So the rates are summarized once per
@@ -50,35 +59,37 @@ def code_stats(rates: DataFrame, covered: DataFrame, median_error: float = 0.0)
         covered: The covered specification.
         median_error: The share of its value by which a median may be off; 0 for exact medians.
     """
-    priced = per_modifier(rates).join(covered, ["billing_code", "modifier"], "left_semi")
+    priced = per_modifier(rates).join(covered, [*within, "billing_code", "modifier"], "left_semi")
+    service = (*within, *SERVICE)
     if median_error:
-        services = quantiles.summarize_roughly(priced, _SERVICE, RATE, {"med": 0.5}, median_error)
+        services = quantiles.summarize_roughly(priced, service, RATE, {"med": 0.5}, median_error)
     else:
-        settings = ("billing_code", "entity_type_code", "service_codes")
-        services = quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, settings, source=rates, often_equal=True)
+        settings = (*within, "billing_code", "entity_type_code", "service_codes")
+        services = quantiles.summarize(priced, service, RATE, {"med": 0.5}, settings, source=rates, often_equal=True)
     # Lines that differ only in their internal code share a row, which counts the rates once for each.
-    per_line = attach_lines(services, covered).repartition(*_TOGETHER).groupBy(*_CODE_KEY)
+    per_line = attach_lines(services, covered, within).repartition(*within, *_TOGETHER).groupBy(*within, *_CODE_KEY)
     return per_line.agg(*(F.expr(f"max({cost}) AS {cost}") for cost in GROUP_COSTS), F.expr("sum(count) AS record_cnt"))
 
 
-def group_costs(code_costs: DataFrame, covered: DataFrame) -> DataFrame:
+def group_costs(code_costs: DataFrame, covered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add code costs up to groups, and keep a group once per block of the specification that it fills."""
     # A fixed order of addition makes equal code costs give equal sums to the last bit.
-    in_fixed_order = code_costs.repartition(*_TOGETHER).sortWithinPartitions(*GROUP_COSTS)
-    sums = rollup.group_sums(in_fixed_order, (*_GROUP, *TERMS))
-    complete = sums.join(rollup.blocks(covered, "internal_service_code"), rollup.BLOCK_MATCH)
-    return complete.selectExpr(*_GROUP, *GROUP_COSTS, *TERMS)
+    in_fixed_order = code_costs.repartition(*within, *_TOGETHER).sortWithinPartitions(*GROUP_COSTS)
+    sums = rollup.group_sums(in_fixed_order, (*within, *GROUP_KEY))
+    blocks = rollup.blocks(covered, "internal_service_code", within=within)
+    return sums.join(blocks, blocks.columns).selectExpr(*within, *_GROUP, *GROUP_COSTS, *TERMS)
 
 
-def variation_costs(groups: DataFrame) -> DataFrame:
+def variation_costs(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The cost of each side of each variation."""
-    return rollup.over_alternatives(groups, KEY).selectExpr(*COLUMNS)
+    return rollup.over_alternatives(groups, (*within, *KEY)).selectExpr(*within, *COLUMNS)
 
 
-def clamp(costs: DataFrame, covered: DataFrame) -> DataFrame:
+def clamp(costs: DataFrame, covered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Lower each cost to its variation's cap, then raise it to its floor. An unknown cost stays unknown."""
-    bounded = costs.join(spec.cost_bounds(covered), list(VARIATION_CODES), "left")
+    bounded = costs.join(spec.cost_bounds(covered, within), [*within, *VARIATION_CODES], "left")
     return bounded.selectExpr(
+        *within,
         *VARIATION,
         *SIDE,
         *(
@@ -89,21 +100,22 @@ def clamp(costs: DataFrame, covered: DataFrame) -> DataFrame:
     )
 
 
-def complete_variations(costs: DataFrame, covered: DataFrame) -> DataFrame:
+def complete_variations(costs: DataFrame, covered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep global costs, and the costs of single sides at places where every needed side is priced."""
+    variation = [*within, "encounter_variation_code"]
     complete_places = (
         costs.where(f"aggregation_type != {GLOBAL}")
-        .groupBy("encounter_variation_code", "service_codes")
+        .groupBy(*variation, "service_codes")
         .agg(F.expr("size(collect_set(entity_type_code)) AS side_count"))
-        .join(spec.side_counts(covered), ["encounter_variation_code", "side_count"], "left_semi")
-        .selectExpr("encounter_variation_code", "explode(service_codes) AS place")
-        .groupBy("encounter_variation_code")
+        .join(spec.side_counts(covered, within), [*variation, "side_count"], "left_semi")
+        .selectExpr(*variation, "explode(service_codes) AS place")
+        .groupBy(*variation)
         .agg(F.expr("collect_set(place) AS complete_places"))
     )
     return (
-        costs.join(complete_places, "encounter_variation_code", "left")
+        costs.join(complete_places, variation, "left")
         .where(f"aggregation_type = {GLOBAL} OR arrays_overlap(service_codes, complete_places)")
-        .selectExpr(*COLUMNS)
+        .selectExpr(*within, *COLUMNS)
     )
 
 
@@ -113,10 +125,11 @@ def contributing_totals(contributing: DataFrame) -> DataFrame:
     return contributing.groupBy(*VARIATION).agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
 
 
-def with_contributing_rows(costs: DataFrame, contributing: DataFrame) -> DataFrame:
+def with_contributing_rows(costs: DataFrame, contributing: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """List each variation's contributing total as a third side, under all terms on which it has a cost."""
-    offered = costs.selectExpr("encounter_variation_code", *TERMS)
+    offered = costs.selectExpr(*within, "encounter_variation_code", *TERMS)
     third_side = contributing.join(offered, "encounter_variation_code").selectExpr(
+        *within,
         *VARIATION,
         f"'{NO_SIDE}' AS entity_type_code",
         f"{NO_SIDE} AS aggregation_type",
@@ -127,7 +140,7 @@ def with_contributing_rows(costs: DataFrame, contributing: DataFrame) -> DataFra
         "min",
         *TERMS,
     )
-    return costs.unionByName(third_side).repartition(*_TOGETHER).distinct()
+    return costs.unionByName(third_side).repartition(*within, *_TOGETHER).distinct()
 
 
 def in_listing_order(listing: DataFrame) -> DataFrame:
@@ -137,16 +150,16 @@ def in_listing_order(listing: DataFrame) -> DataFrame:
     return listing.orderBy(*map(F.asc_nulls_last, (places, "encounter_variation_code", *SIDE)))
 
 
-def report(listing: DataFrame, covered: DataFrame) -> DataFrame:
+def report(listing: DataFrame, covered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Total the sides of each variation, billed in components or globally, under each of its internal codes."""
     cost_type = F.expr(f"if(aggregation_type = {GLOBAL}, 'global', 'combo') AS cost_type")
-    totals = listing.groupBy(*VARIATION, *TERMS, cost_type).agg(
+    totals = listing.groupBy(*within, *VARIATION, *TERMS, cost_type).agg(
         *(F.expr(f"sum({cost}) AS {cost}") for cost in VARIATION_COSTS)
     )
     # Consumers expect the last five characters after three leading zeros, which is not padding to five.
     internal_codes = covered.selectExpr(
-        *VARIATION_CODES, "right(concat_ws('', '000', internal_service_code), 5) AS internal_code"
+        *within, *VARIATION_CODES, "right(concat_ws('', '000', internal_service_code), 5) AS internal_code"
     )
-    return totals.join(internal_codes.distinct(), list(VARIATION_CODES)).selectExpr(
-        *VARIATION, *VARIATION_COSTS, *TERMS, "cost_type", "internal_code"
+    return totals.join(internal_codes.distinct(), [*within, *VARIATION_CODES]).selectExpr(
+        *within, *VARIATION, *VARIATION_COSTS, *TERMS, "cost_type", "internal_code"
     )

@@ -1,5 +1,7 @@
 """Choosing the rates that encounters need, and attaching them to the lines they price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from costloom.columns import VARIATION
@@ -36,10 +38,11 @@ def per_modifier(rates: DataFrame) -> DataFrame:
     )
 
 
-def attach_lines(priced: DataFrame, covered: DataFrame) -> DataFrame:
+def attach_lines(priced: DataFrame, covered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every distinct line that asks for its billing code, modifier and entity type."""
-    lines = covered.selectExpr(*_LINE_MATCH, *_LINE_PLACE, "internal_service_code AS internal_code", *_LINE_TRAITS)
-    return priced.selectExpr("*", f"{ENTITY_TYPE} AS entity_type").join(lines.distinct(), _LINE_MATCH)
+    match = [*within, *_LINE_MATCH]
+    lines = covered.selectExpr(*match, *_LINE_PLACE, "internal_service_code AS internal_code", *_LINE_TRAITS)
+    return priced.selectExpr("*", f"{ENTITY_TYPE} AS entity_type").join(lines.distinct(), match)
 
 
 def encounter_rates(rates: DataFrame, covered: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ def group_sums(code_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def blocks(covered: DataFrame, *also_by: str) -> DataFrame:
+def blocks(covered: DataFrame, *also_by: str, within: Sequence[str] = ()) -> DataFrame:
     """The ``BLOCK_MATCH`` columns of each set of lines that one side bills together."""
     keys = (*VARIATION, "encounter_group_code", "submission_format", "entity_type", "aggregation_type")
-    return covered.groupBy(*keys, *also_by).agg(F.expr("count(*) AS line_count")).selectExpr(*BLOCK_MATCH)
+    counted = covered.groupBy(*within, *keys, *also_by).agg(F.expr("count(*) AS line_count"))
+    return counted.selectExpr(*within, *BLOCK_MATCH)
 
 
 def over_alternatives(group_costs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The encounter specification: what its lines ask for, and which of them the rates can price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +39,37 @@ def covered_lines(line_coverage: DataFrame) -> DataFrame:
     return kept.drop("matched_code", "billing_code_type", "priced")
 
 
-def side_counts(lines: DataFrame) -> DataFrame:
+def covered_lines_within(mapping: DataFrame, rates: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The covered lines of each market that the columns ``within`` tell apart, as far as they bear on its costs.
+
+    Markets are not paired with all lines: a group is covered where as many of its lines have rates as it has. Lines
+    without a group cost nothing but count as sides, so they go with the variations that have a covered group.
+    """
+    lines, group = mapping.distinct(), "encounter_group_code"
+    grouped = lines.where(f"{group} IS NOT NULL").selectExpr("*", f"count(*) OVER (PARTITION BY {group}) AS needed")
+    code_types = rates.select(*within, "billing_code", "billing_code_type").distinct()
+    complete = (
+        grouped.join(code_types.groupBy(*within, "billing_code").count(), "billing_code")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join((*within, group))}) AS priced")
+        .where("priced = needed")
+    )
+    once_per_code_type = complete.selectExpr("*", "explode(sequence(1, count))").select(*within, *mapping.columns)
+    variations = complete.select(*within, "encounter_variation_code").distinct()
+    return once_per_code_type.unionByName(variations.join(lines.where(f"{group} IS NULL"), "encounter_variation_code"))
+
+
+def side_counts(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """How many entity types bill each variation."""
     return (
         lines.where("encounter_variation_code IS NOT NULL")
-        .groupBy("encounter_variation_code")
+        .groupBy(*within, "encounter_variation_code")
         .agg(F.expr("size(collect_set(entity_type)) AS side_count"))
     )
 
 
-def cost_bounds(lines: DataFrame) -> DataFrame:
+def cost_bounds(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The tightest ``cost_floor`` and ``cost_cap`` of each variation, and whether its lines ``disagree``."""
-    return lines.groupBy(*VARIATION_CODES).agg(
+    return lines.groupBy(*within, *VARIATION_CODES).agg(
         F.expr("max(min_cost) AS cost_floor"),
         F.expr("min(max_cost) AS cost_cap"),
         F.expr("min(struct(min_cost, max_cost)) != max(struct(min_cost, max_cost)) AS disagree"),

@@ -28,13 +28,12 @@ def flatten_rate_documents(spark: SparkSession, input_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, output_dir)
     parsed = materialize(documents.parse(Inputs(spark, input_dir).rate_documents))
-    quarantine = parsed.where("unreadable").selectExpr("doc_id", "file_name", "doc_kind", "payload")
     # The name stays in the rows too, since not every name can be told from its folder.
     flat = documents.flatten(parsed).selectExpr("*", f"{folder_name('file_name')} AS file").hint("rebalance", "file")
     published, *_ = concurrently(
         spark,
         lambda: warehouse.publish("flat_rates", flat, partition_by=["file"]),
-        lambda: warehouse.publish("unreadable_documents", quarantine),
+        lambda: warehouse.publish("unreadable_documents", documents.quarantine(parsed)),
         lambda: warehouse.publish("unknown_provider_groups", documents.unknown_groups(parsed)),
     )
     for table in ("unreadable_documents", "unknown_provider_groups"):

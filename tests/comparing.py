@@ -29,7 +29,11 @@ def run_sql(folder: str, name: str) -> pa.Table:
 
 def assert_as_defined(result: DataFrame, name: str, folder: str) -> int:
     """Check the columns and the bag of rows against the definition ``name``, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(folder, name)
+    return assert_same_rows(result.toArrow(), run_sql(folder, name))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> int:
+    """Check that two tables have the same columns and bag of rows, and return the number of rows."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
