@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import (
+    CITY,
     FACILITY,
     ORGANIZATION_NAME,
     PROFESSIONAL,
     PROVIDER_DETAILS,
+    STATE,
     VARIATION,
     VARIATION_COSTS,
 )
-from costloom.functions.text import folder_name
-from costloom.operators import generic, providers
+from costloom.functions.text import folder_name, place_name
+from costloom.operators import affiliation, generic, providers
 from costloom.operators.link import Case, link_rows, with_details, without_repeats
 from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, REVISED, Rules
@@ -28,7 +30,7 @@ _VARIATION_COSTS: schemas.Schema = {
     "service_codes": "array<string>",
 }
 
-_LINK_TABLES: dict[str, schemas.Schema] = {
+LINK_TABLES: dict[str, schemas.Schema] = {
     "provider_variation_costs": {
         **_VARIATION_COSTS,
         **dict.fromkeys(("internal_code", "tin_value", *PROVIDER_DETAILS), "string"),
@@ -69,8 +71,9 @@ def linked_encounter_costs(
     last step without the rate file.
     """
     inputs = Inputs(spark, input_dir).require(*COST_INPUTS)
-    stages = Stages(inputs, rules, output_dir, publish=_LINK_TABLES).run()
-    return link_published_tables(spark, stages.warehouse.folder, rules=rules)
+    stages = Stages(inputs, rules, output_dir, publish=LINK_TABLES).run()
+    linked = link_tables(*(getattr(stages, table) for table in LINK_TABLES), stages.provider_details, rules)
+    return stages.warehouse.publish("linked_encounter_costs", linked)
 
 
 def revised_linked_costs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,14 +90,32 @@ def link_published_tables(
     them there, unless ``output_dir`` names another folder.
     """
     source = Warehouse(spark, input_dir)
-    own, market, contributing, covered = (
-        schemas.conform(source.read(table), schema, table) for table, schema in _LINK_TABLES.items()
-    )
+    tables = [schemas.conform(source.read(table), schema, table) for table, schema in LINK_TABLES.items()]
+    details = materialize(tables[0].select("npi", *PROVIDER_DETAILS).distinct())
+    target = Warehouse(spark, output_dir or input_dir)
+    return target.publish("linked_encounter_costs", link_tables(*tables, details, rules))
+
+
+def link_tables(
+    own: DataFrame, market: DataFrame, contributing: DataFrame, covered: DataFrame, details: DataFrame, rules: Rules
+) -> DataFrame:
+    """The linked costs from the four stored ``LINK_TABLES`` and one row of ``details`` for each provider."""
     if rules.clamp_generic_costs:
         market = generic.clamp(market, covered)
-    details = materialize(own.select("npi", *PROVIDER_DETAILS).distinct())
-    linked = with_details(without_repeats(link_rows(own, market, contributing, covered)), details)
-    return Warehouse(spark, output_dir or input_dir).publish("linked_encounter_costs", linked)
+    return with_details(without_repeats(link_rows(own, market, contributing, covered)), details)
+
+
+def affiliated_encounter_costs(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """Price two-sided encounters for each professional with a real facility, of its own TIN or else its own city.
+
+    The two must share a place of service. The cheapest such facility is shown, with the ``price`` of both medians and
+    the contributing cost, and the number of ``facilities`` that there were to choose from. A professional with none
+    stays, without a price. A null or empty TIN, state or city ties nobody.
+    """
+    stages = Stages(Inputs(spark, input_dir), rules)
+    places = (f"{place_name(STATE)} AS state", f"{place_name(CITY)} AS city")
+    located = providers.with_registry(stages.own_variation_costs, stages.inputs.registry, *places)
+    return affiliation.best_partners(located, stages.contributing_rollup, stages.covered_spec)
 
 
 def provider_encounter_prices(
