@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,7 +43,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file, which appears under its name whole or not at all."""
-        draft = self._new_path(self._path, f"{name}.draft")
+        draft = self._new_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -50,6 +52,12 @@ class Folder:
         if not self._files.rename(draft, self._new_path(self._path, name)):
             raise OSError(f"could not put {name} in place in {self._path.toString()}")
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. ``target`` must not exist."""
+        self._files.mkdirs(target._path.getParent())
+        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._path):
