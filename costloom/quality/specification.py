@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.columns import VARIATION
-from costloom.operators import generic
-from costloom.operators.providers import performed_services
+from costloom.operators import associations, generic
+from costloom.operators.providers import performed_services, specialty_lists
 from costloom.operators.rates import attach_lines, per_modifier
 from costloom.plans.stages import Stages
 from costloom.rules import BASE, Rules
 from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize
+from costloom.sources.warehouse import Warehouse
 
 
 def _varies(*columns: str, within: str = "encounter_variation_code") -> str:
@@ -82,6 +83,31 @@ def specialty_map_gaps(spark: SparkSession, input_dir: str, *, rules: Rules = BA
     return gaps.join(losses, "billing_code", "left").fillna(0)
 
 
+def mine_specialty_services(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = BASE,
+    min_tins: int = 3,
+    min_lift: float = 2.0,
+) -> DataFrame:
+    """Find the services that a specialty prices unusually often, and propose those that the specialty map lacks.
+
+    A pair needs clean rates under ``min_tins`` TINs, and the specialty's providers must price the code ``min_lift``
+    times as often as all providers do. The pairs that are not ``mapped`` are published as ``specialty_map_proposals``,
+    whose first three columns are the map's own. The map itself is left as it is.
+    """
+    inputs = Inputs(spark, input_dir)
+    clean, specialties = Stages(inputs, rules).clean_rates, specialty_lists(inputs.registry, inputs.taxonomy)
+    pairs = associations.specialty_services(clean, specialties, min_tins, min_lift)
+    performed = performed_services(inputs.specialty_map, rules.trim_map_billing_codes)
+    warehouse = Warehouse(spark, output_dir).section(rules.name)
+    mined = warehouse.publish("specialty_services", associations.with_mapped(pairs, performed))
+    warehouse.publish("specialty_map_proposals", associations.proposals(mined, inputs.taxonomy))
+    return mined
+
+
 def variation_attrition(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Count each variation's groups from stage to stage, to explain why it is missing from the market's costs.
 
