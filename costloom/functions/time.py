@@ -12,3 +12,8 @@ def utc_date(timestamp: str) -> str:
 def hours_between(start: str, end: str) -> str:
     """The hours that pass from ``start`` to ``end``; negative if ``end`` comes first."""
     return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_HOUR})"
+
+
+def written_date(text: str) -> str:
+    """The date that ``text`` gives exactly as yyyy-mm-dd; null for any other form, or a day that never was."""
+    return rf"if({text} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z', try_cast({text} AS DATE), NULL)"

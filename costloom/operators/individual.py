@@ -15,16 +15,16 @@ from costloom.operators.rates import attach_lines, per_modifier
 KEY = (*VARIATION, "internal_code", "npi", "tin_value", *SIDE, *TERMS)
 
 PRICE_LIST = ("npi", "tin_value", "service_codes")
-_SERVICE = ("npi", "billing_code", "modifier", "tin_value", "tin_type", "billing_code_type", "entity_type_code", *TERMS)
+SERVICE = ("npi", "billing_code", "modifier", "tin_value", "tin_type", "billing_code_type", "entity_type_code", *TERMS)
 _PROVIDER_GROUP = (*VARIATION, "internal_code", "encounter_group_code", "npi", "tin_value")
 _CODE = ("tin_type", "billing_code_type", "billing_code", "modifier")
-_GROUP_KEY = (*_PROVIDER_GROUP, *SIDE, "weight", *TERMS)
+GROUP_KEY = (*_PROVIDER_GROUP, *SIDE, "weight", *TERMS)
 
 
 def service_stats(rates: DataFrame, covered: DataFrame) -> DataFrame:
     """Describe each provider's rates for each service that the specification asks for."""
     priced = per_modifier(rates).join(covered, ["billing_code", "modifier"], "left_semi")
-    return quantiles.summarize(priced, _SERVICE, RATE, {"med": 0.5}, partition_by=PRICE_LIST, source=rates)
+    return quantiles.summarize(priced, SERVICE, RATE, {"med": 0.5}, partition_by=PRICE_LIST, source=rates)
 
 
 def code_stats(services: DataFrame, covered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -36,9 +36,9 @@ def code_stats(services: DataFrame, covered: DataFrame, carry: Sequence[str] = (
 
 def group_costs(code_costs: DataFrame, covered: DataFrame) -> DataFrame:
     """Add a provider's code costs up to groups, and keep the groups that fill a block of the specification."""
-    sums = rollup.group_sums(code_costs, _GROUP_KEY)
+    sums = rollup.group_sums(code_costs, GROUP_KEY)
     complete = sums.join(rollup.blocks(covered), rollup.BLOCK_MATCH, "left_semi")
-    return complete.selectExpr(*_GROUP_KEY, *GROUP_COSTS)
+    return complete.selectExpr(*GROUP_KEY, *GROUP_COSTS)
 
 
 def variation_costs(groups: DataFrame, from_max: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.operators import expiry
 from costloom.plans.stages import Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources.inputs import Inputs
@@ -31,3 +32,13 @@ def provider_variation_costs(
 def revised_provider_costs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the individual job under the revised rules, which quote each group at its highest price."""
     return provider_variation_costs(spark, input_dir, output_dir, rules=REVISED)
+
+
+def encounter_price_expiry(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """Tell when the first rate behind each provider's price for a variation ends, and until when a whole group holds.
+
+    Null means no end. Rates whose expiration date is missing or not a real yyyy-mm-dd are taken to have none, and
+    ``has_undated`` marks the prices that rest on such a rate.
+    """
+    stages = Stages(Inputs(spark, input_dir), rules, carry=["expiration_date"])
+    return expiry.price_expiry(stages.costed_rates, stages.covered_spec)
