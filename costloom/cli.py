@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, whose options are the job's keyword arguments, and ``tables``."""
+"""The command line: one subcommand per job, whose options are the job's keyword arguments, and two listings."""
 
 import argparse
 import inspect
@@ -10,6 +10,8 @@ from pathlib import Path
 from costloom import session
 from costloom.jobs import JOBS
 from costloom.rules import BASE, REVISED, Rules
+from costloom.sources import schemas
+from costloom.sources.releases import ReleaseStore
 from costloom.sources.warehouse import Warehouse
 
 _RULE_SETS = {rules.name: rules for rules in (BASE, REVISED)}
@@ -26,11 +28,24 @@ def rule_set(choice: str) -> Rules:
     return Rules(**{field: tuple(value) if isinstance(value, list) else value for field, value in fields.items()})
 
 
+def input_path(choice: str) -> tuple[str, str]:
+    """A table's name and the path to read it from, given as ``TABLE=PATH``."""
+    table, _, path = choice.partition("=")
+    if table not in schemas.INPUTS or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH for one of {', '.join(schemas.INPUTS)}")
+    return table, path
+
+
+_PARSING = {Rules: {"type": rule_set}, bool: {"action": argparse.BooleanOptionalAction}}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="costloom", description="Encounter costs from negotiated rates.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     about = "List the published tables, a JSON line each: the paths to read, and the versions that can be deleted."
     commands.add_parser("tables", help=about, description=about).add_argument("folder", help="such as <output>/base")
+    about = "List the tables of all releases, a JSON line each: whether it is current or superseded, and where it is."
+    commands.add_parser("releases", help=about, description=about).add_argument("folder", help="the output folder")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
@@ -38,12 +53,15 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder to publish to")
+        command.add_argument(
+            "--input", type=input_path, action="append", metavar="TABLE=PATH", help="read a table from another path"
+        )
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 required = option.default is option.empty
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=rule_set if option.annotation is Rules else option.annotation,
+                    **_PARSING.get(option.annotation, {"type": option.annotation}),
                     required=required,
                     default=argparse.SUPPRESS,
                     help=None if required else f"default: {getattr(option.default, 'name', option.default)!r}",
@@ -66,8 +84,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name = options.pop("job")
     job = JOBS.get(name)
     spark = session.builder().getOrCreate()
-    if job is None:
+    for table, path in options.pop("input", None) or ():
+        spark.conf.set(session.INPUT_PATH + table, path)
+    if name == "tables":
         _list_tables(Warehouse(spark, options["folder"]))
+    elif name == "releases":
+        for table in ReleaseStore(spark, options["folder"]).tables():
+            print(json.dumps(table._asdict()))
     elif "output_dir" in inspect.signature(job).parameters:
         job(spark, **options)
     else:

@@ -5,21 +5,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from costloom.market import encounters, networks, price_lists, services
+from costloom.market import encounters, networks, price_lists, sensitivity, services
 from costloom.models import anomalies, estimates, facilities, price_levels, specialties
-from costloom.plans import full_run, generic_costs, ingest, linking, preparation, provider_costs, updates
+from costloom.plans import (
+    full_run,
+    generic_costs,
+    ingest,
+    linking,
+    plan_costs,
+    preparation,
+    provider_costs,
+    rate_files,
+    releases,
+    updates,
+)
 from costloom.quality import profiles, providers, rates, specification
 from costloom.streaming import alerts, statistics, tables
 
-_PLANS = (ingest, preparation, generic_costs, provider_costs, linking, full_run, updates)
-_STREAMING = (tables, statistics, alerts)
+_PLANS = (ingest, rate_files, preparation, generic_costs, plan_costs, provider_costs, linking, full_run, releases)
+_CHANGES = (updates, tables, statistics, alerts)
 _QUALITY = (profiles, specification, rates, providers)
-_MARKET = (services, encounters, networks, price_lists)
+_MARKET = (services, encounters, sensitivity, networks, price_lists)
 _MODELS = (price_levels, estimates, specialties, anomalies, facilities)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_PLANS, *_STREAMING, *_QUALITY, *_MARKET, *_MODELS)
+    for module in (*_PLANS, *_CHANGES, *_QUALITY, *_MARKET, *_MODELS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }

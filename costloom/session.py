@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.costloom.maxGroupRows"
 
+# Followed by a table's name, the setting for a Parquet path to read in place of that table of the input folder.
+INPUT_PATH = "spark.costloom.input."
+
 # Spark describes the whole plan to its listeners after every stage, and the jobs' plans are wide.
 BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple"}
 

@@ -19,7 +19,8 @@ class Inputs:
 
     A table is opened and checked against its declared schema when it is first used, so a folder need only
     hold what the job reads. The tables that are kept by hand may come as ``<table>.csv`` instead. A DataFrame
-    passed under a table's name stands in for the stored table.
+    passed under a table's name stands in for the stored table, and so does a path in the session's setting
+    ``spark.costloom.input.<table>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame) -> None:
@@ -82,7 +83,8 @@ class Inputs:
         self.require(table)
         reader = self.spark.readStream.schema(schemas.as_ddl(schemas.INPUTS[table]))
         # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self._folder}/{{{table}}}.parquet")
+        folder, slash, name = self._path(table).rpartition("/")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}{slash}{{{name}}}")
 
     def require(self, *tables: str) -> "Inputs":
         """Open and check ``tables`` now, side by side, so that a faulty one stops a job before its work."""
@@ -107,6 +109,8 @@ class Inputs:
         return self._opened[table]
 
     def _path(self, table: str) -> str:
+        if path := self.spark.conf.get(session.INPUT_PATH + table, None):
+            return path.rstrip("/")
         if table in _KEPT_BY_HAND:
             files = Folder(self.spark, self._folder)
             if files.has(f"{table}.csv") and not files.has(f"{table}.parquet"):

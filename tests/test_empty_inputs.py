@@ -8,9 +8,15 @@ from tests.building import write_inputs
 # The jobs that fit, iterate, merge or stream, and so decide something from the rows that they find.
 DECIDING_JOBS = [
     *(name for name, job in JOBS.items() if job.__module__.startswith(("costloom.models", "costloom.streaming"))),
+    "affiliated_encounter_costs",
     "billing_networks",
     "flatten_rate_documents",
+    "generic_cost_sensitivity",
+    "mine_specialty_services",
     "narrow_network_selection",
+    "pack_rate_file",
+    "plan_encounter_costs",
+    "provider_variation_costs",
     "provider_price_sheets",
     "similar_price_lists",
     "trimmed_code_rates",
