@@ -24,14 +24,22 @@ COMMON_WORDS = """
     al con de del el en es la las los no para por que se su un una y
 """.split()
 
+# Running prose seldom has more words than this between two common ones.
+LONGEST_GAP = 12
+
+# Scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana, and three blocks of Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
+
 
 def signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int = 2, distance: int = 1) -> Column:
     """The ascending 64-bit hashes of the whole text's spot signatures. Each repeat of one has a hash of its own.
 
-    Words are runs of letters and digits, in lower case. A signature is an anchor and the ``chain`` content words
-    that follow it at steps of ``distance``; near the end of the text it has fewer. If more than half of a text's
-    words form one run without an anchor, as in a list or an unknown language, every word of that run is one. A
-    null or empty text, or one without words, has no signatures.
+    Words are runs of letters and digits, in lower case, or single characters of a script without spaces. A signature
+    is an anchor and the ``chain`` content words that follow it at steps of ``distance``; near the end of the text it
+    has fewer. Lists and unknown languages have few common words. So after ``LONGEST_GAP`` words without one, each word
+    whose checksum is no higher than its neighbours' is an anchor too, which is about every third. The words after the
+    last common one, at most that many, are one more signature. Only a text without words, or null, has none.
     """
 
     def signature(anchor: Column, content: Column, following: Column) -> Column:
@@ -39,14 +47,21 @@ def signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int =
         return F.xxhash64(anchor, *(F.get(content, following + step) for step in steps))
 
     def spots(words: Column, places: Column, content: Column) -> Column:
-        # Before the anchor with number i at a place stand place - i content words.
-        anchored = F.transform(places, lambda place, number: signature(words[place], content, place - number))
-        count = F.size(words)
-        start = F.coalesce(F.array_max(F.filter(places, lambda place: 2 * place < count)) + 1, F.lit(0))
-        length = F.coalesce(F.array_min(F.filter(places, lambda place: 2 * place >= count)), count) - start
-        long_run = F.slice(words, start + 1, F.when(2 * length > count, length).otherwise(0))
-        unanchored = let(long_run, lambda run: F.transform(run, lambda word, place: signature(word, run, place + 1)))
-        return F.sort_array(let(F.sort_array(F.concat(anchored, unanchored)), _number_repeats))
+        def is_lowest(place: Column) -> Column:
+            before, own, after = (F.crc32(F.get(words, place + step).cast("binary")) for step in (-1, 0, 1))
+            return own == F.least(before, own, after)
+
+        # Before a place stand so many content words as the place less the number of common words before it.
+        def of_run(end: Column, commons: Column) -> Column:
+            start = F.coalesce(F.get(places, commons - 1) + 1, F.lit(0)) + LONGEST_GAP
+            chosen = F.filter(F.when(start < end, F.sequence(start, end - 1)), is_lowest)
+            return F.transform(chosen, lambda place: signature(words[place], content, place + 1 - commons))
+
+        common = F.transform(places, lambda place, commons: signature(words[place], content, place - commons))
+        others = F.flatten(F.array_compact(F.transform(F.array_append(places, F.size(words)), of_run)))
+        tail = F.least(F.size(words) - F.array_max(places) - 1, F.size(words), F.lit(LONGEST_GAP))
+        ending = F.when(tail > 0, F.array(F.xxhash64(tail, F.slice(words, -tail, tail)))).otherwise(F.array())
+        return F.sort_array(let(F.sort_array(F.concat(common, others, ending)), _number_repeats))
 
     def of_words(words: Column) -> Column:
         places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*anchors), place)))
@@ -54,7 +69,7 @@ def signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int =
         parts = F.struct(places.alias("places"), content.alias("content"))
         return let(parts, lambda part: spots(words, part["places"], part["content"]))
 
-    return let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
+    return let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0), of_words)
 
 
 def _number_repeats(ascending: Column) -> Column:
@@ -101,13 +116,24 @@ def with_signatures(docs: DataFrame) -> DataFrame:
     return docs.withColumn("signatures", signatures(F.col("text")))
 
 
+def compare_with(signed: DataFrame, other: str) -> DataFrame:
+    """Add to rows of :func:`with_signatures` those of the text in the column ``other``, and the likeness of the two.
+
+    They are named ``<other>_signatures`` and ``near_<other>``, and replace columns of those names. Each row is compared
+    on its own, with its whole text, in which null is empty. No rows give no rows.
+    """
+    both = signed.withColumn(f"{other}_signatures", signatures(F.col(other)))
+    return both.withColumn(f"near_{other}", likeness(F.col("signatures"), F.col(f"{other}_signatures")))
+
+
 def match(signed: DataFrame, threshold: float = 0.44) -> tuple[DataFrame, DataFrame]:
     """Find all pairs of different fingerprints, among rows of :func:`with_signatures`, that reach ``threshold``.
 
     Returns the pairs (``first``, ``second``, ``likeness``), in which the smallest doc_id that has a fingerprint
     represents it, and each row's doc_id and ``representative``. That is null for a row without signatures or
     doc_id, which matches nothing. The inverted index is keyed by length partition and holds only each set's
-    rarest signatures, so many that a similar set must have one of them.
+    rarest signatures, so many that a similar set must have one of them. Sets count whole, however long, and repeated
+    rows are each returned. No rows give no rows, and other columns are ignored.
     """
     content = F.when(F.expr("size(signatures) > 0 AND doc_id IS NOT NULL"), F.md5(fingerprint(F.col("signatures"))))
     rows = materialize(signed.select("doc_id", "signatures", content.alias("content")))

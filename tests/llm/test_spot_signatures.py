@@ -2,29 +2,38 @@
 
 import random
 from collections import Counter
-from itertools import combinations, islice, pairwise
+from itertools import combinations, islice
+from zlib import crc32
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from costloom.llm.spot_signatures import COMMON_WORDS, fingerprint, likeness, match, signatures, with_signatures
+from costloom.llm.spot_signatures import (
+    COMMON_WORDS,
+    LONGEST_GAP,
+    compare_with,
+    fingerprint,
+    likeness,
+    match,
+    signatures,
+    with_signatures,
+)
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
 def by_definition(text, chain=2, distance=1):
-    words, common = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), set(COMMON_WORDS)
-
-    def signature(place, end=len(words)):
-        content = (words[later] for later in range(place + 1, end) if words[later] not in common)
-        return words[place], *islice(content, distance - 1, chain * distance, distance)
-
-    anchors = [place for place, word in enumerate(words) if word in common]
-    runs = [range(before + 1, after) for before, after in pairwise([-1, *anchors, len(words)])]
-    unanchored = (signature(place, run.stop) for run in runs if 2 * len(run) > len(words) for place in run)
-    counts = Counter([*map(signature, anchors), *unanchored])
+    words = regex.findall(r"[\p{Han}\p{Hiragana}]|[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    common, checksums, counts, run = set(COMMON_WORDS), [crc32(word.encode()) for word in words], Counter(), 0
+    for place, word in enumerate(words):
+        run = 0 if word in common else run + 1
+        if not run or run > LONGEST_GAP and checksums[place] == min(checksums[place - 1 : place + 2]):
+            content = (words[later] for later in range(place + 1, len(words)) if words[later] not in common)
+            counts[word, *islice(content, distance - 1, chain * distance, distance)] += 1
+    if run:
+        counts[None, *words[-min(run, LONGEST_GAP) :]] = 1
     return frozenset((spot, repeat) for spot, count in counts.items() for repeat in range(count))
 
 
@@ -42,6 +51,24 @@ def test_likeness_is_that_of_the_defined_sets(spark, chain, distance):
     assert rows(found) == [(number, len(a), len(a & b) / len(a | b)) for number, a, b in sets]
 
 
+def test_runs_without_common_words_count_whatever_their_share_of_the_text(spark):
+    chance = random.Random(4)
+
+    def foreign(count):
+        return " ".join(f"w{chance.randrange(10**6)}" for _ in range(count))
+
+    shared, unspaced = prose(chance, 510), "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    pairs = [
+        *([f"{shared} {foreign(count)}" for _ in range(2)] for count in (490, 520)),
+        [" a b c ".join(foreign(300) for _ in range(3)) for _ in range(2)],
+        [unspaced, unspaced[:-1] + "龍"],
+        ["red green", "blue green"],
+    ]
+    table = frame(spark, ((number, *pair) for number, pair in enumerate(pairs)), "number int, text string, twin string")
+    found = [alike for _, alike in rows(compare_with(with_signatures(table), "twin"), "number", "near_twin")]
+    assert found == pytest.approx([510 / 1490, 510 / 1550, 0, 1, 0], abs=0.04)
+
+
 def test_a_menu_does_not_change_a_fingerprint_and_far_lengths_are_pruned(spark):
     story = prose(random.Random(2), 300)
     texts = [story, f"Home | News | Login\nCookie settings\n{story}", story[:150]]
