@@ -5,8 +5,9 @@ greatest length, with their neighbours, form *crowds*, and there the list is enl
 links are counted exactly and never listed. Members within half the threshold's angle of the crowd's centre all
 link with each other, by the triangle inequality. Only the others are compared with the crowd, block by block.
 
-Full lists also drop links that lead into another crowd. So wherever the centres and radii of two crowds allow a
-link, the members of each that are within the other's reach are compared too.
+Full lists also drop links that lead into another crowd. So crowds are indexed by the hyperplane buckets that their
+members fall in. Where two share a bucket, and their centres and radii allow a link, the members of each that are
+within the other's reach are compared too.
 """
 
 import math
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.batches import whole_groups
-from costloom.llm.nn_descent import Descent, neighbour_graph, unit_rows
+from costloom.llm.hyperplanes import Hyperplanes, unit_rows
+from costloom.llm.nn_descent import Descent, extent, neighbour_graph, sample_of
 from costloom.operators.graph import connected_components
 from costloom.operators.joins import salted_join, skew_tolerant
-from costloom.sources.scratch import materialize, release
+from costloom.sources.scratch import materialize, measures, release
 
 _BLOCK_POINTS = 1024
 
@@ -45,7 +47,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
 
     Returns for each row its vec_id; ``n_links``, the number of other vectors that it links with; ``component_id``,
     the smallest vec_id that its links reach; ``kept``, whether that is its own; and the ``audited_recall`` of the
-    search. No pair below the threshold is linked. If the search ends below its target recall, it warns.
+    search, which is null if no audited vector has a link. No pair below the threshold is linked. A search that cannot
+    reach its target recall fails.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and neither do
     vectors of different lengths with each other. Equal vectors always link. Rows that share a vec_id are one
@@ -70,7 +73,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
         .agg(F.max("is_full").alias("in_crowd"))
     )
     release(graph)
-    counts, edges = _complete_links(points, links, threshold)
+    counts, edges = _complete_links(points, links, threshold, settings)
     by_point = counts.join(connected_components(edges), "node", "left")
     return (
         rows.join(copies, "vec_id", "left")
@@ -81,15 +84,18 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, settings: Des
             "coalesce(links, 0) + coalesce(twins, 0) AS n_links",
             "coalesce(root, node) AS component_id",
             "vec_id <=> coalesce(root, node) AS kept",
-            f"{recall}D AS audited_recall",
         )
+        .withColumn("audited_recall", F.lit(recall).cast("double"))
     )
 
 
-def _complete_links(points: DataFrame, links: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _complete_links(
+    points: DataFrame, links: DataFrame, threshold: float, settings: Descent
+) -> tuple[DataFrame, DataFrame]:
     """For each linked ``node``, the copies of all other points that it ``links`` with; and edges that connect them.
 
-    The edges are the listed links, and one for each linked pair of crowds. A crowd is named by its smallest node.
+    The edges are one for each member of a crowd, the other listed links, and one for each linked pair of crowds. A
+    crowd is named by its smallest node.
     """
     followers = connected_components(links.where("in_crowd AND node > neighbour").select("node", "neighbour"))
     crowds = followers.toDF("node", "crowd").union(followers.selectExpr("root", "root AS crowd").distinct())
@@ -102,9 +108,9 @@ def _complete_links(points: DataFrame, links: DataFrame, threshold: float) -> tu
     centres = materialize(_centres(placed.where("crowd IS NOT NULL")))
     members = materialize(placed.join(centres, "crowd").selectExpr(*placed.columns, f"{_ANGLE_TO_CENTRE} AS angle"))
     counts = listed.select("node", "links").union(_crowd_links(members, threshold))
-    edges = links.where("node > neighbour").select("node", "neighbour")
-    if centres.count() > 1:
-        crossing = _crossing_links(members, centres, threshold)
+    edges = links.where("NOT in_crowd AND node > neighbour").select("node", "neighbour").union(followers)
+    if measures(centres)["rows"] > 1:
+        crossing = _crossing_links(members, centres, threshold, settings)
         counts = counts.union(crossing.select("node", "links"))
         edges = edges.union(crossing.select("upper", "lower").distinct())
     return counts.groupBy("node").agg(F.sum("links").alias("links")), edges
@@ -144,15 +150,25 @@ def _crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     return with_rim.union(sized.where("in_core").selectExpr("node", "core_copies - copies"))
 
 
-def _close_crowds(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+def _crowd_buckets(members: DataFrame, centres: DataFrame, threshold: float, settings: Descent) -> DataFrame:
+    """Each ``crowd`` with every ``bucket`` that holds one of its members, in so many tables that links share one."""
+    points = centres.toDF("node", "vector")
+    count, width = extent(points)
+    planes = Hyperplanes.dividing(sample_of(points, width, settings, count)[1], count / settings.bucket_points)
+    tables = range(planes.tables_for(threshold, settings.target_recall))
+    return planes.buckets(members.selectExpr("crowd AS node", "vector"), tables).distinct().toDF("crowd", "bucket")
+
+
+def _close_crowds(members: DataFrame, centres: DataFrame, threshold: float, settings: Descent) -> DataFrame:
     """Each ``crowd`` with every smaller ``other_crowd`` that its ball lets it link with, and both their reaches.
 
     A crowd's reach is the angle from its centre beyond which nothing links with any of its members.
     """
     angle = math.acos(threshold)
     reaches = members.groupBy("crowd").agg((F.max("angle") + angle + _ANGLE_SLACK).alias("reach"))
-    balls = centres.join(reaches, "crowd").selectExpr(
-        "crowd AS node", "centre AS vector", "size(centre) AS length", "reach", "explode(array(true, false)) AS is_left"
+    indexed = materialize(_crowd_buckets(members, centres, threshold, settings))
+    balls = indexed.join(centres.join(reaches, "crowd"), "crowd").selectExpr(
+        "crowd AS node", "centre AS vector", "bucket", "reach", "explode(array(true, false)) AS is_left"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +182,12 @@ def _close_crowds(members: DataFrame, centres: DataFrame, threshold: float) -> D
             )
 
     schema = "crowd bigint, other_crowd bigint, reach double, other_reach double"
-    return _cells(balls, "length").mapInArrow(compare, schema)
+    return _cells(balls, "bucket").mapInArrow(compare, schema).distinct()
 
 
-def _crossing_links(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+def _crossing_links(members: DataFrame, centres: DataFrame, threshold: float, settings: Descent) -> DataFrame:
     """Store rows whose ``links`` add up to each ``node``'s exact number between crowds ``upper`` and ``lower``."""
-    partners = _close_crowds(members, centres, threshold).selectExpr(
+    partners = _close_crowds(members, centres, threshold, settings).selectExpr(
         "stack(2, crowd, other_crowd, other_reach, other_crowd, crowd, reach) AS (crowd, other_crowd, reach)"
     )
     partners = materialize(partners.join(centres.withColumnRenamed("crowd", "other_crowd"), "other_crowd"))

@@ -2,15 +2,17 @@
 
 Every point keeps a list of its best neighbours. Buckets of random hyperplanes seed the lists, and in each round
 the neighbours of every point, forward and reverse, are compared with each other. A list that is *saturated*,
-holding nothing but links, doubles in length. An audit compares a sample of points with all others by brute
-force, and the rounds go on, with fresh seeds, until the lists hold enough of that sample's links. The sample
+holding nothing but links, doubles in length.
+
+A pair that is far from all other points has no neighbours that lead to it, and only a seed can find it. So rounds
+draw fresh seeds until there were enough for such pairs (see ``hyperplanes``). An audit then compares a sample of points
+with all others by brute force, and the rounds go on until the lists hold enough of that sample's links. The sample
 leaves out lists that are full from the start, and points with few links must meet the target on their own.
 
 ``points`` are rows of a bigint ``node`` and a ``vector``. Vectors of different lengths are never compared.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,20 +22,26 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from costloom.errors import IntegrityError
 from costloom.llm.batches import whole_groups
 from costloom.llm.frames import bounded_sample, split_groups
-from costloom.sources.scratch import materialize, release
+from costloom.llm.hyperplanes import Hyperplanes, unit_rows
+from costloom.sources.scratch import broadcast, materialize, release
 
 _EDGES = "node bigint, neighbour bigint, cosine double"
 
+# A bucket with more points is split at random.
+_LARGEST_BUCKET = 512
+
 
 @dataclass(frozen=True)
 class Descent:
     """The settings of the search.
 
     Lists start with ``neighbours`` entries and double up to ``longest_list``. A seeding has ``tables`` sets of
-    buckets with about ``bucket_points`` points each. ``audit_points`` bounds the audit's sample. The search ends
-    once a round finds almost no new link and ``target_recall`` is met, or after ``most_rounds``.
+    buckets with about ``bucket_points`` points each; the number of seedings follows from the table's size and
+    ``target_recall``. ``audit_points`` bounds the audit's sample. The search ends once a round finds almost no new link
+    and the target is met. It fails if that is still missed ``most_rounds`` after the planned seedings.
     """
 
     neighbours: int = 8
@@ -45,71 +53,56 @@ class Descent:
     most_rounds: int = 12
 
 
-def unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
-    """The vectors at length 1 in double precision, as rows that zeros fill up to at least ``width``."""
-    lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), lengths.max(initial=width)))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def neighbour_graph(points: DataFrame, threshold: float, settings: Descent) -> tuple[DataFrame, float]:
+def neighbour_graph(points: DataFrame, threshold: float, settings: Descent) -> tuple[DataFrame, float | None]:
     """The lists, as rows of ``node``, ``neighbour``, ``cosine`` and ``is_full``, and their audited recall.
 
-    ``is_full`` marks a list that has reached its greatest length and is still saturated. If the rounds run out
-    while any kind of point is below the target recall, it warns.
+    ``is_full`` marks a list that has reached its greatest length and is still saturated. The recall is ``None`` if no
+    audited point has a link. If the rounds run out while any kind of point is below the target recall, it raises
+    :class:`IntegrityError`.
     """
-    count, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-
-    def sample_of(candidates: DataFrame) -> tuple[pa.Table, np.ndarray]:
-        sample = bounded_sample(candidates, "node", settings.audit_points).toArrow()
-        return sample, unit_rows(sample["vector"].combine_chunks(), width)
-
-    _, typical = sample_of(points)
+    count, width = extent(points)
+    planes = Hyperplanes.dividing(sample_of(points, width, settings, count)[1], count / settings.bucket_points)
+    needed = planes.tables_for(threshold, settings.target_recall)
+    at_once, seedings = min(needed, settings.tables), math.ceil(needed / settings.tables)
 
     def seeds(attempt: int) -> DataFrame:
-        return _compare(_buckets(points, count, typical, attempt, settings), threshold, settings)
+        buckets = planes.buckets(points, range(attempt * at_once, (attempt + 1) * at_once))
+        parts = split_groups(buckets, "bucket", "node", F.lit(1), max(_LARGEST_BUCKET, 2 * settings.bucket_points))
+        members = parts.selectExpr("xxhash64(bucket, part) AS group", "node", "true AS is_new", "-2D AS floor")
+        return _compare(members.join(points.select("node", "vector"), "node"), threshold, settings)
 
     graph = _best(seeds(0).withColumn("is_new", F.lit(True)), threshold, settings)
     unfilled = points.join(graph.where("is_full").select("node").distinct(), "node", "left_anti")
-    truth = materialize(_true_links(points, *sample_of(unfilled), threshold))
-    recall = weakest = 1.0
-    for round_number in range(1, settings.most_rounds + 1):
+    truth = materialize(_true_links(points, *sample_of(unfilled, width, settings), threshold))
+    recall, weakest = None, 1.0
+    for round_number in range(1, seedings + settings.most_rounds):
         found = _compare(_neighbourhoods(graph, points, round_number, settings), threshold, settings)
-        if weakest < settings.target_recall:
+        if round_number < seedings or weakest < settings.target_recall:
             found = found.union(seeds(round_number))
         known = graph.selectExpr("node", "neighbour", "cosine", "false AS is_new")
         earlier, graph = graph, _best(known.union(found.withColumn("is_new", F.lit(True))), threshold, settings)
         release(earlier)
-        recall, weakest, news = _audit(graph, truth, threshold, settings)
-        if weakest >= settings.target_recall and news <= 0.001:
-            break
+        if round_number >= seedings - 1:
+            recall, weakest, news = _audit(graph, truth, threshold, settings)
+            if weakest >= settings.target_recall and news <= 0.001:
+                break
     release(truth)
     if weakest < settings.target_recall:
-        warnings.warn(f"the neighbour search left some points at an audited recall of {weakest:.3f}", stacklevel=2)
+        raise IntegrityError(f"the neighbour search left some points at an audited recall of {weakest:.3f}")
     return graph, recall
 
 
-def _buckets(points: DataFrame, count: int, sample: np.ndarray, attempt: int, settings: Descent) -> DataFrame:
-    """Groups of points on the same sides of some random hyperplanes, each of which halves the ``sample``."""
-    bits = math.ceil(math.log2(max(count / settings.bucket_points, 2)))
-    normals = np.random.default_rng(attempt).standard_normal((sample.shape[1], settings.tables * bits))
-    middles = np.median(sample @ normals, axis=0) if len(sample) else 0
+def extent(points: DataFrame) -> tuple[int, int]:
+    """The number of points, and the length of the longest vector."""
+    return points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = unit_rows(batch["vector"], len(normals)) @ normals > middles
-            codes = sides.reshape(len(batch), settings.tables, bits) @ (1 << np.arange(bits))
-            yield batch.append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
 
-    vectors = points.select("node", "vector")
-    coded = vectors.mapInArrow(assign, StructType([*vectors.schema]).add("codes", ArrayType(LongType())))
-    tables = coded.select("node", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
-    buckets = tables.selectExpr("node", "xxhash64(length, table, code) AS bucket")
-    parts = split_groups(buckets, "bucket", "node", F.lit(1), 2 * settings.bucket_points)
-    members = parts.selectExpr("xxhash64(bucket, part) AS group", "node", "true AS is_new", "-2D AS floor")
-    return members.join(vectors, "node")
+def sample_of(
+    points: DataFrame, width: int, settings: Descent, count: int | None = None
+) -> tuple[pa.Table, np.ndarray]:
+    """At most ``audit_points`` of the points, and their unit vectors at a common ``width``."""
+    sample = bounded_sample(points.select("node", "vector"), "node", settings.audit_points, count).toArrow()
+    return sample, unit_rows(sample["vector"].combine_chunks(), width)
 
 
 def _neighbourhoods(graph: DataFrame, points: DataFrame, round_number: int, settings: Descent) -> DataFrame:
@@ -185,7 +178,7 @@ def _best(edges: DataFrame, threshold: float, settings: Descent) -> DataFrame:
 def _true_links(points: DataFrame, sample: pa.Table, units: np.ndarray, threshold: float) -> DataFrame:
     """By brute force, the number of ``true_links`` of each sampled ``node`` that has any."""
     lengths = sample["vector"].combine_chunks().value_lengths().to_numpy()
-    probes = points.sparkSession.sparkContext.broadcast((sample["node"].to_numpy(), lengths, units))
+    probes = broadcast(points.sparkSession, (sample["node"].to_numpy(), lengths, units))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, lengths, units = probes.value
@@ -200,7 +193,9 @@ def _true_links(points: DataFrame, sample: pa.Table, units: np.ndarray, threshol
     return by_task.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
-def _audit(graph: DataFrame, truth: DataFrame, threshold: float, settings: Descent) -> tuple[float, float, float]:
+def _audit(
+    graph: DataFrame, truth: DataFrame, threshold: float, settings: Descent
+) -> tuple[float | None, float, float]:
     """The recall, the recall of the kind of point that fares worst, and the largest share of new links in a kind.
 
     Points are of three kinds: their links leave room in the shortest list, or in a longer one, or fill the longest.
@@ -226,8 +221,9 @@ def _audit(graph: DataFrame, truth: DataFrame, threshold: float, settings: Desce
         )
         .collect()
     )
+    overall = min(recall([row for row in audited if (row.kind == 2) == is_full]) for is_full in (False, True))
     return (
-        min(recall([row for row in audited if row.kind < 2]), recall([row for row in audited if row.kind == 2])),
+        overall if audited else None,
         min((recall([row]) for row in audited), default=1.0),
         max((row.share for row in news), default=0.0),
     )

@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from costloom.errors import IntegrityError
+from costloom.llm import embedding_dedup
 from costloom.llm.embedding_dedup import near_duplicates
+from costloom.llm.hyperplanes import Hyperplanes
 from costloom.llm.nn_descent import Descent, neighbour_graph
 from tests.comparing import rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -68,11 +71,14 @@ def borderline():
     return np.vstack([cluster(chance, 50, 0.34) for _ in range(20)])
 
 
-POOR_SEEDS = Descent(neighbours=4, tables=2, bucket_points=4)
+@pytest.fixture
+def poor_seeds(monkeypatch):
+    monkeypatch.setattr(Hyperplanes, "tables_for", lambda *_: 2)
+    return Descent(neighbours=4, tables=2, bucket_points=4)
 
 
-def test_descent_makes_up_for_poor_seeds_and_enlarges_saturated_lists(spark, borderline):
-    graph, recall = neighbour_graph(embeddings(spark, enumerate(borderline)).toDF("node", "vector"), 0.9, POOR_SEEDS)
+def test_descent_makes_up_for_poor_seeds_and_enlarges_saturated_lists(spark, borderline, poor_seeds):
+    graph, recall = neighbour_graph(embeddings(spark, enumerate(borderline)).toDF("node", "vector"), 0.9, poor_seeds)
     found, links = rows(graph.where("cosine >= 0.9"), "node", "neighbour"), all_links(borderline)
     assert all(links[pair] for pair in found)
     assert recall == pytest.approx(len(found) / links.sum()) and recall >= 0.99
@@ -93,10 +99,34 @@ def test_the_easy_links_of_groups_do_not_hide_missing_pairs(spark, group_size):
     assert recall >= 0.99
 
 
-def test_a_search_that_ends_below_its_target_says_so(spark, borderline):
-    with pytest.warns(UserWarning, match="audited recall"):
-        found = near_duplicates(embeddings(spark, enumerate(borderline)), settings=replace(POOR_SEEDS, most_rounds=1))
-    assert found.first().audited_recall < 0.9
+def test_a_search_that_ends_below_its_target_fails(spark, borderline, poor_seeds):
+    with pytest.raises(IntegrityError, match="audited recall"):
+        near_duplicates(embeddings(spark, enumerate(borderline)), settings=replace(poor_seeds, most_rounds=1))
+
+
+def test_rare_pairs_are_found_though_the_audit_sees_none_and_claims_no_recall(spark):
+    """Buckets and audit are 128 times smaller than usual, so that 16,000 vectors stand for two million."""
+    chance = np.random.default_rng(5)
+    planes = np.linalg.qr(chance.standard_normal((50, 64, 2))).Q
+    pairs = [planes @ [1, 0], planes @ [0.905, math.sqrt(1 - 0.905**2)]]
+    points = embeddings(spark, enumerate(np.vstack([chance.standard_normal((15_900, 64)), *pairs])))
+    graph, recall = neighbour_graph(points.toDF("node", "vector"), 0.9, Descent(bucket_points=2, audit_points=16))
+    links = rows(graph.where("cosine >= 0.9"), "node - 15900", "neighbour - 15900")
+    assert links == [(node, (node + 50) % 100) for node in range(100)]
+    assert recall is None
+
+
+def test_crowds_meet_only_where_their_members_share_a_bucket(spark):
+    chance = np.random.default_rng(6)
+    planes = np.linalg.qr(chance.standard_normal((1000, 64, 2))).Q
+
+    def at(*angles):
+        return embeddings(spark, enumerate(np.vstack([planes @ [math.cos(a), math.sin(a)] for a in angles])))
+
+    centres, outposts = at(0, 1.04).toDF("crowd", "centre"), at(0.3, 0.74).toDF("crowd", "vector")
+    indexed = embedding_dedup._crowd_buckets(outposts, centres, 0.9, Descent(bucket_points=1)).toPandas()
+    met = indexed.merge(indexed, on="bucket").drop(columns="bucket").drop_duplicates()
+    assert (met.crowd_y - met.crowd_x == 1000).sum() >= 990 and len(met) < 0.05 * 2000**2
 
 
 def test_odd_vectors_null_and_repeated_ids_and_clashing_columns(spark):
