@@ -116,7 +116,8 @@ def materialize_partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark, name = rows.sparkSession, f"costloom_{uuid.uuid4().hex}"
     stored, writer = _prepare(rows, spark, {})
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    buckets = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     writer.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=stored.path)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
