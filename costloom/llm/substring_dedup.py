@@ -14,7 +14,8 @@ that equal *windows*, the strings of the given length, lie in passages that go i
 A *run* is a row for consecutive windows of the text with a ``key``: the ``first`` one's offset, and their number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.batches import bounds_of, portions, whole_groups
+from costloom.llm.batches import bounds_of, whole_groups
 from costloom.llm.frames import broadcast_if_small, let
 from costloom.llm.suffix_array import prefix_classes
 from costloom.operators.joins import skew_tolerant
@@ -31,6 +32,9 @@ from costloom.sources.scratch import materialize, measures, release, scope
 # A window is about so many blocks long.
 _BLOCKS = 25
 
+# A task hashes about so many windows at once. A longer text is cut in overlapping sections.
+_SECTION_WINDOWS = 1 << 18
+
 # Each time that passages are cut again, a window has so many times fewer substrings to choose its anchor from.
 _NARROWING = 8
 
@@ -104,18 +108,23 @@ def _cut(texts: DataFrame, length: int, choices: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"]
-            for portion in portions(batch["data"]):
-                owners, passages = _passages(portion.to_pylist(), length, choices)
-                yield pa.record_batch({"key": keys.take(owners)} | passages)
-                keys = keys[len(portion) :]
+            sections = [
+                (number, start, text[start : start + _SECTION_WINDOWS + length - 1])
+                for number, text in enumerate(batch["data"].to_pylist())
+                for start in range(0, len(text) - length + 1, _SECTION_WINDOWS)
+            ]
+            sizes = (len(data) for *_, data in sections)
+            for _, together in groupby(zip(accumulate(sizes), sections), lambda entry: entry[0] // _SECTION_WINDOWS):
+                numbers, starts, data = zip(*(section for _, section in together))
+                owners, passages = _passages(data, np.array(starts), length, choices)
+                yield pa.record_batch({"key": batch["key"].take(np.array(numbers)[owners])} | passages)
 
     return texts.mapInArrow(cut, "key binary, first int, windows int, digest binary, anchor bigint, lead int")
 
 
-def _passages(texts: list[bytes], length: int, choices: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The number of each passage's text, and its other columns. Each text has at least one window."""
-    data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+def _passages(sections: Sequence[bytes], starts: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, dict]:
+    """The number of each passage's section, and its other columns. The sections lie at ``starts`` in their texts."""
+    data, bounds = b"".join(sections), bounds_of([len(section) for section in sections])
     hashes = _rolling_hashes(np.frombuffer(data, np.uint8), length - choices + 1)
     anchors = _places_of_minima(hashes, choices)
     firsts = np.union1d(bounds[:-1], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
@@ -125,7 +134,7 @@ def _passages(texts: list[bytes], length: int, choices: int) -> tuple[np.ndarray
     ends = firsts + windows + length - 1
     digests = [xxhash.xxh3_128_digest(data[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
     return owners, {
-        "first": pa.array(firsts - bounds[owners], pa.int32()),
+        "first": pa.array(starts[owners] + firsts - bounds[owners], pa.int32()),
         "windows": pa.array(windows, pa.int32()),
         "digest": pa.array(digests, pa.binary()),
         "anchor": pa.array(hashes[anchors[firsts]].view(np.int64)),

@@ -45,6 +45,8 @@ class TokenizerPair:
         splitter = settings["pre_tokenizer"] or {}
         if settings["normalizer"] or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
             raise ValueError("the first tokenizer must split texts into byte-level words and leave them as they are")
+        if any(" " in token["content"] and not token["special"] for token in settings["added_tokens"]):
+            raise ValueError("the first tokenizer has added tokens that may span words")
         check_cuts(SentencePieceProcessor(model_proto=self._files[1]))
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0

@@ -85,10 +85,11 @@ def test_a_passage_in_many_contexts_is_cut_until_no_array_gets_too_much(spark, m
 
 def test_very_long_texts_count_whole(spark):
     long = prose(random.Random(3), 300_000).encode("ascii", "ignore").decode()
-    texts = [long, f"#{long[-500:]}", "z" * 200_000]
+    seam = substring_dedup._SECTION_WINDOWS
+    texts = [long, f"#{long[-500:]}#{long[seam - 1 : seam + 400]}", "z" * 200_000]
     assert rows(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "removed") == [
-        (0, [(len(long) - 500, len(long))]),
-        (1, [(1, 501)]),
+        (0, [(seam - 1, seam + 400), (len(long) - 500, len(long))]),
+        (1, [(1, 501), (502, 903)]),
         (2, [(0, 200_000)]),
     ]
 
