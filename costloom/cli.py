@@ -45,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     about = "List the published tables, a JSON line each: the paths to read, and the versions that can be deleted."
     commands.add_parser("tables", help=about, description=about).add_argument("folder", help="such as <output>/base")
     about = "List the tables of all releases, a JSON line each: whether it is current or superseded, and where it is."
-    commands.add_parser("releases", help=about, description=about).add_argument("folder", help="the output folder")
+    releases = commands.add_parser("releases", help=about, description=about)
+    releases.add_argument("folder", help="the output folder of the releases")
+    releases.add_argument("--reinstate", metavar="NAME", help="first make this superseded release current again")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
@@ -76,6 +78,13 @@ def _list_tables(warehouse: Warehouse) -> None:
         print(json.dumps({"table": table, **facts, "superseded": warehouse.superseded(table)}))
 
 
+def _list_releases(store: ReleaseStore, reinstated: str | None) -> None:
+    if reinstated is not None:
+        store.reinstate(reinstated)
+    for table in store.tables():
+        print(json.dumps(table._asdict()))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. The result of one that publishes no tables of its own goes to ``reports/<job>``."""
     options = vars(_parser().parse_args(arguments))
@@ -89,8 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if name == "tables":
         _list_tables(Warehouse(spark, options["folder"]))
     elif name == "releases":
-        for table in ReleaseStore(spark, options["folder"]).tables():
-            print(json.dumps(table._asdict()))
+        _list_releases(ReleaseStore(spark, options["folder"]), options["reinstate"])
     elif "output_dir" in inspect.signature(job).parameters:
         job(spark, **options)
     else:

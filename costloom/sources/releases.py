@@ -19,6 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.errors import MissingTableError
 from costloom.sources import scratch
 from costloom.sources.folders import Folder
 
@@ -68,18 +69,13 @@ class ReleaseStore:
         published once: repeating it stores nothing, and its name is refused for another source.
         """
         self._switch()
-        releases = self._releases()
-        for earlier in releases:
-            if earlier.tables is not None and earlier.name == name:
-                if earlier.source != source:
-                    raise ValueError(f"release {name!r} was published from other inputs or rules; choose a new name")
-                return
-
-        if releases and releases[-1][1:] == (name, source, None):
-            folder = releases[-1].folder
-        else:
-            folder = f"{_RELEASES}/{max(map(int, self._numbers()), default=0) + 1:06d}"
-            self._at(folder).write_text(_BEGUN, json.dumps({"name": name, "source": source}))
+        if earlier := self._committed().get(name):
+            if earlier.source != source:
+                raise ValueError(f"release {name!r} was published from other inputs or rules; choose a new name")
+            return
+
+        stopped = [last for last in self._releases()[-1:] if (last.name, last.source) == (name, source)]
+        folder = stopped[0].folder if stopped else self._begin(name, source)
         tables = {}
 
         def write(table: str, rows: Callable[[], DataFrame]) -> DataFrame:
@@ -87,13 +83,18 @@ class ReleaseStore:
             return self.spark.read.parquet(f"{self.folder}/{tables[table]['home']}")
 
         build(write)
-        self._at(folder).write_text(_COMMITTED, json.dumps(tables, sort_keys=True))
-        self._switch()
-        log.info("release %s is current in %s", name, self.folder)
+        self._commit(folder, tables)
+
+    def reinstate(self, name: str) -> None:
+        """Make a superseded release the current one again, without copying it. None of its tables may be gone."""
+        release = self._committed().get(name)
+        if release is None or sum(table.release == name for table in self.tables()) < len(release.tables):
+            raise MissingTableError(f"{self.folder} does not hold the whole release {name!r}")
+        self._commit(self._begin(name, release.source), release.tables)
 
     def tables(self) -> list[StoredTable]:
-        """What is stored of the committed releases, oldest first. After a stop, a current table may be at home."""
-        committed = [release for release in self._releases() if release.tables is not None]
+        """What is stored of the committed releases, the current one last. After a stop, its tables may be at home."""
+        committed = list(self._committed().values())
         return [
             StoredTable(release.name, table, CURRENT if release is committed[-1] else SUPERSEDED, label["rows"], place)
             for release in committed
@@ -102,6 +103,13 @@ class ReleaseStore:
             if self._read(place, _LABEL) == label
         ]
 
+    def read(self, table: str, release: str) -> DataFrame:
+        """A table of a release, current or superseded. It can be read until the current release changes."""
+        for stored in self.tables():
+            if (stored.table_name, stored.release) == (table, release):
+                return self.spark.read.parquet(f"{self.folder}/{stored.location}")
+        raise MissingTableError(f"{self.folder} holds no table {table} of a release {release!r}")
+
     def prune(self) -> list[StoredTable]:
         """Remove the superseded tables that this store wrote, and return the others. The current release always stays.
 
@@ -113,6 +121,16 @@ class ReleaseStore:
             self._at(home).remove()
         return [table for table in superseded if table.location not in self._own_homes]
 
+    def _begin(self, name: str, source: str) -> str:
+        folder = f"{_RELEASES}/{max(map(int, self._numbers()), default=0) + 1:06d}"
+        self._at(folder).write_text(_BEGUN, json.dumps({"name": name, "source": source}))
+        return folder
+
+    def _commit(self, folder: str, tables: dict[str, dict[str, Any]]) -> None:
+        self._at(folder).write_text(_COMMITTED, json.dumps(tables, sort_keys=True))
+        self._switch()
+        log.info("%s/%s is the current release", self.folder, folder)
+
     def _write(self, release: str, table: str, rows: Callable[[], DataFrame]) -> dict[str, Any]:
         """The label of a table of an open release. Each attempt to write it gets a home of its own."""
         if not re.fullmatch(r"[A-Za-z]\w*", table) or table == _RELEASES:
@@ -131,7 +149,7 @@ class ReleaseStore:
 
     def _switch(self) -> None:
         """Give the names to the tables of the last committed release. Does nothing that is done already."""
-        committed = [release.tables for release in self._releases() if release.tables is not None]
+        committed = [release.tables for release in self._committed().values()]
         for table in sorted(set().union(*committed)):
             shown, wanted = self._read(table, _LABEL), committed[-1].get(table)
             if shown and shown != wanted:
@@ -139,6 +157,15 @@ class ReleaseStore:
             if wanted and shown != wanted:
                 self._at(wanted["home"]).move_to(self._at(table))
 
+    def _committed(self) -> dict[str, _Release]:
+        """The committed releases by name, in the order in which they last became current."""
+        by_name = {}
+        for release in self._releases():
+            if release.tables is not None:
+                by_name.pop(release.name, None)
+                by_name[release.name] = release
+        return by_name
+
     def _releases(self) -> list[_Release]:
         folders = (f"{_RELEASES}/{number}" for number in self._numbers())
         begun = ((folder, self._read(folder, _BEGUN)) for folder in folders)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from costloom import cli
+from costloom.errors import MissingTableError
 from costloom.plans.linking import LINK_TABLES
 from costloom.plans.releases import publish_cost_releases
 from costloom.sources.folders import Folder
@@ -98,6 +99,19 @@ def test_pruning_spares_the_current_release_and_those_of_other_runs(spark, tmp_p
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
+def test_a_superseded_release_can_be_read_and_reinstated_until_it_is_pruned(spark, tmp_path):
+    store = ReleaseStore(spark, tmp_path)
+    publish(store, 1)
+    publish(store, 2)
+    assert store.read("first", "1").count() == 1
+    cli.main(["releases", str(tmp_path), "--reinstate", "1"])
+    assert sizes_by_name(tmp_path) == [1, 1] and store.read("first", "2").count() == 2
+    assert store.prune() == [] and sizes_by_name(tmp_path) == [1, 1]
+    assert [(table.release, table.status) for table in store.tables()] == [("1", "current")] * 2
+    with pytest.raises(MissingTableError):
+        store.reinstate("2")
+
+
 def test_a_used_name_and_a_foreign_folder_are_refused(spark, tmp_path):
     store = ReleaseStore(spark, tmp_path)
     publish(store, 1, ["first"])
