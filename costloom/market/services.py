@@ -27,9 +27,10 @@ def code_rate_ranges(spark: SparkSession, input_dir: str, *, rules: Rules = BASE
         .selectExpr("*", "explode(array_distinct(billing_code_modifier)) AS modifier")
         .where("billing_code IS NOT NULL AND modifier IS NOT NULL")
     )
-    ranges = quantiles.summarize(rates, service, RATE, shares)
-    reach = rates.groupBy(*service).agg(F.expr("count(DISTINCT npi) AS providers"))
-    return join_nulls_equal(ranges, reach, service).selectExpr(*service, "count AS rate_rows", "providers", *shares)
+    counts = (F.expr("count(*) AS rate_rows"), F.expr("count(DISTINCT npi) AS providers"))
+    reach = materialize(rates.groupBy(*service).agg(*counts))
+    ranges = quantiles.summarize(rates, service, RATE, shares, source=reach, size="rate_rows")
+    return join_nulls_equal(ranges, reach, service).selectExpr(*reach.columns, *shares)
 
 
 def approx_rate_quantiles(

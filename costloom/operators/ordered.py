@@ -13,30 +13,35 @@ from pyspark.sql import functions as F
 
 from costloom.operators.joins import join_nulls_equal
 from costloom.session import max_group_rows
-from costloom.sources.scratch import materialize
+from costloom.sources.scratch import materialize, measures, release
 
 # A group at the size limit is expected to put this many rows into the sample.
 _SAMPLED_AT_LIMIT = 100
 
 
 def split_large_groups(
-    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None, size: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary groups and those of large groups, ``None`` if there are none.
 
     Group sizes are estimated from a sample, at the cost of a pass over the keys of ``rows``, or of the
-    ``source`` table that they derive from. If there are large groups, a second pass stores them as a table, so
-    there may be any number. The estimate only chooses a whole group's route; every row is in exactly one part.
+    ``source`` table that they derive from. If the caller has counted the groups anyway, ``source`` is those counts and
+    ``size`` names their column. The large groups are stored as a table, so there may be any number. Sizes only choose a
+    whole group's route; every row is in exactly one part.
     """
     source = rows if source is None else source
     limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = source.sample(fraction, seed=0).selectExpr(f"{group} AS large_group").groupBy("large_group").count()
-    found = sizes.where(f"count > {limit * fraction}").drop("count")
-    if found.isEmpty():
+    if size:
+        sizes = source.selectExpr(f"{group} AS large_group", f"{size} AS size")
+    else:
+        fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+        sampled = source.selectExpr(*keys).sample(fraction, seed=0).groupBy(F.expr(f"{group} AS large_group"))
+        sizes = sampled.agg(F.expr(f"count(*) / {fraction}D AS size"))
+    large = materialize(sizes.where(f"size > {limit}").drop("size"))
+    if not measures(large)["rows"]:
+        release(large)
         return rows, None
-    large = materialize(found)
     is_large = F.expr(f"{group} = large_group")
     return rows.join(large, is_large, "left_anti"), rows.join(large, is_large, "left_semi")
 

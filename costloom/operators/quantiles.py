@@ -30,6 +30,7 @@ def summarize(
     quantiles: Mapping[str, float],
     partition_by: Sequence[str] | None = None,
     source: DataFrame | None = None,
+    size: str | None = None,
     often_equal: bool = False,
 ) -> DataFrame:
     """One row per group with the ``count``, ``min``, ``max``, ``avg`` and exact quantiles of ``value``.
@@ -42,10 +43,11 @@ def summarize(
         partition_by: Some of ``keys``. The result is partitioned by them, so that later groupings that
             include them need no shuffle.
         source: A table that ``rows`` derive from, in which large groups are cheaper to find.
+        size: If ``source`` has one row per group, the column with the group's number of rows.
         often_equal: Whether many rows of a group share a value, so that it pays to count them before sorting.
     """
     together = partition_by or keys
-    ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source)
+    ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source, size)
     values, copies = (ordinary.groupBy(*keys, "value").count(), "count") if often_equal else (ordinary, "1")
     ranked = rank_in_task(values.repartition(*together), keys, ["value"], copies)
     summary = _describe(ranked.selectExpr("*", *_single_value(copies)), keys, quantiles)
