@@ -39,8 +39,11 @@ START, ANY = 0, 1
 # A longer word is two tokens, its stem and its ending, so that its inflections share their evidence.
 _STEM_LENGTH = 5
 
-# An n-gram is telling if a G-test at the 1% level finds its toxic odds more than this many times those expected.
-_TELLING_ODDS, _G_AT_ONE_PERCENT = 3.0, 6.63
+# An n-gram is telling if a G-test finds its toxic odds more than this many times those expected.
+_TELLING_ODDS = 3.0
+
+# The test's critical values: at the 1% level for tokens, and at 0.01% for bigrams, of which far more are tested.
+_TOKEN_BAR, _BIGRAM_BAR = 6.63, 15.14
 
 _BLANK_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
@@ -142,7 +145,7 @@ def _tokens(bigrams: DataFrame, odds: Column, models: list[str]) -> DataFrame:
     counts, varieties = [F.sum(name) for name in CLASSES], [F.count_if(F.col(name) > 0) for name in CLASSES]
     tokens = bigrams.groupBy("model", "last").agg(
         *(variety.alias(name) for variety, name in zip(varieties, CLASSES)),
-        _is_telling(counts, varieties, odds).alias("tells"),
+        _is_telling(counts, varieties, odds, _TOKEN_BAR).alias("tells"),
     )
     terms = {"telling": "if(tells, ordinary + toxic, 0)"}
     for name in CLASSES:
@@ -172,7 +175,7 @@ def _bigram_ratios(
     lookup = broadcast_if_small(telling)
     # Linear counting estimates how many tokens went into a set of bits.
     varieties = [-64 * F.log1p(-F.bit_count(f"{name}_lefts") / 64.5) for name in CLASSES]
-    tested = _is_telling([F.col(name) for name in CLASSES], varieties, odds)
+    tested = _is_telling([F.col(name) for name in CLASSES], varieties, odds, _BIGRAM_BAR)
     judged = (
         bigrams.join(lookup.toDF("model", "first", "first_ratio"), ["model", "first"], "left")
         .join(lookup.toDF("model", "last", "last_ratio"), ["model", "last"], "left")
@@ -206,7 +209,7 @@ def _bigram_ratios(
     )
 
 
-def _is_telling(counts: list[Column], varieties: list[Column], odds: Column) -> Column:
+def _is_telling(counts: list[Column], varieties: list[Column], odds: Column, bar: float) -> Column:
     """Both the plain counts and the numbers of different preceding tokens must have more than these toxic ``odds``."""
     total = varieties[0] + varieties[1]
     ordinary, toxic = (
@@ -214,7 +217,7 @@ def _is_telling(counts: list[Column], varieties: list[Column], odds: Column) ->
         for variety, part in zip(varieties, (1, odds))
     )
     leans_toxic = (counts[1] > counts[0] * odds) & (varieties[1] > varieties[0] * odds)
-    return F.when(leans_toxic, 2 * (ordinary + toxic) > _G_AT_ONE_PERCENT).otherwise(False)
+    return F.when(leans_toxic, 2 * (ordinary + toxic) > bar).otherwise(False)
 
 
 def _discounted(count: str) -> str:

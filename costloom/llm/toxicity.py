@@ -73,9 +73,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000) -> Toxi
         work.keep(ratios.table)
 
         weighed = with_log_ratio(labelled.where(calibrates), ratios, "trial")
-        # Equal evidence counts once, in whichever order its terms were added up.
-        outcomes = weighed.select(F.round(_evidence("log_ratio"), 10).alias("evidence"), "toxic").distinct()
-        histogram = outcomes.groupBy(F.round("evidence", _EVIDENCE_DIGITS), "toxic").count().collect()
+        evidence = F.round(_evidence("log_ratio"), _EVIDENCE_DIGITS).alias("evidence")
+        # The copies of a text count once.
+        outcomes = weighed.select(F.xxhash64("text"), evidence, "toxic").distinct()
+        histogram = outcomes.groupBy("evidence", "toxic").count().collect()
     return ToxicityModel(ratios, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
 
 

@@ -46,20 +46,20 @@ class PlainModels:
         self.tokens = {
             token
             for token in self.both_continued
-            if self.tells([own[token] for own in occurrences], [own[token] for own in self.continued])
+            if self.tells([own[token] for own in occurrences], [own[token] for own in self.continued], 6.63)
         }
         self.bigrams, self.following = set(), defaultdict(list)
         for pair in self.both:
             self.following[pair[0]].append(pair)
             varieties = [-64 * math.log(1 - len(own[pair]) / 64.5) for own in lefts]
-            if self.tokens.isdisjoint(pair) and self.tells([own[pair] for own in self.counts], varieties):
+            if self.tokens.isdisjoint(pair) and self.tells([own[pair] for own in self.counts], varieties, 15.14):
                 self.bigrams.add(pair)
 
-    def tells(self, counts, varieties):
+    def tells(self, counts, varieties, bar):
         odds = 3 * (len(self.counts[1]) + 1) / (len(self.counts[0]) + 1)
         expected = [sum(varieties) * part / (1 + odds) for part in (1, odds)]
         surprise = 2 * sum(seen * math.log(seen / due) for seen, due in zip(varieties, expected) if seen)
-        return counts[1] > odds * counts[0] and varieties[1] > odds * varieties[0] and surprise > 6.63
+        return counts[1] > odds * counts[0] and varieties[1] > odds * varieties[0] and surprise > bar
 
     def of_token(self, side, token):
         own, pooled = self.continued[side], self.both_continued[token] / (self.both_continued.total() + 1)
@@ -118,6 +118,15 @@ def test_frequent_ordinary_words_do_not_drown_a_rare_toxic_one(spark):
     assert max(scores(spark, model, [ordinary(20) for _ in range(20)])) < 0.3
 
 
+def test_different_texts_with_equal_evidence_all_weigh_on_the_curve(spark):
+    chance = random.Random(7)
+    ordinary = [prose(chance, 50) for _ in range(2000)]
+    toxic = [f"{prose(chance, chance.randint(5, 60))} grumpkin" for _ in range(200)]
+    labels = frame(spark, enumerate([0] * len(ordinary) + [1] * len(toxic)), LABELS)
+    model = toxicity.fit(documents(spark, enumerate(ordinary + toxic)), labels)
+    assert max(scores(spark, model, [prose(chance, 50) for _ in range(20)])) < 0.02
+
+
 def test_every_telling_phrase_counts_whether_it_is_sent_or_joined(spark, strained):
     chance = random.Random(5)
 
