@@ -65,7 +65,7 @@ def code_stats(
         services = quantiles.summarize_roughly(priced, service, RATE, {"med": 0.5}, median_error)
     else:
         settings = (*within, "billing_code", "entity_type_code", "service_codes")
-        services = quantiles.summarize(priced, service, RATE, {"med": 0.5}, settings, source=rates, often_equal=True)
+        services = quantiles.summarize(priced, service, RATE, {"med": 0.5}, settings, source=rates)
     # Lines that differ only in their internal code share a row, which counts the rates once for each.
     per_line = attach_lines(services, covered, within).repartition(*within, *_TOGETHER).groupBy(*within, *_CODE_KEY)
     return per_line.agg(*(F.expr(f"max({cost}) AS {cost}") for cost in GROUP_COSTS), F.expr("sum(count) AS record_cnt"))
