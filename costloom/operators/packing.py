@@ -40,7 +40,8 @@ def pack(rates: DataFrame) -> Packed:
     Null equals null but no empty text or list, NaN equals itself, and lists compare in order. A null provider is a
     member like any other, and the last in its list. Repeated rows count once.
     """
-    members = materialize(rates.selectExpr(_line_id(), *_TIN, "npi").distinct())
+    identified = rates.selectExpr("*", f"unhex(md5({_written(_LINE)})) AS line_id")
+    members = materialize(identified.select("line_id", *_TIN, "npi").distinct())
     digests = ", ".join(f"bit_xor(xxhash64({seed}, npi)) AS digest_{seed}" for seed in (1, 2))
     group_id = F.expr(f"md5(to_json(struct(tin_type, tin_value, count(*) AS size, {digests}))) AS group_id")
     grouped = materialize(members.groupBy("line_id", *_TIN).agg(group_id).drop(*_TIN))
@@ -48,7 +49,7 @@ def pack(rates: DataFrame) -> Packed:
     examples = grouped.groupBy("group_id").agg(F.expr("min(line_id) AS line_id"), F.expr("count(*) AS price_lines"))
     listed = "sort_array(collect_list(npi)) || array_repeat(bigint(NULL), int(count_if(npi IS NULL))) AS npis"
     groups = members.join(skew_tolerant(examples), "line_id").groupBy("group_id", *_TIN, "price_lines")
-    lines = rates.select(*_LINE).distinct().selectExpr("*", _line_id()).join(grouped, "line_id")
+    lines = identified.select("line_id", *_LINE).dropDuplicates(["line_id"]).join(grouped, "line_id")
     tables = concurrently(
         rates.sparkSession,
         lambda: materialize(groups.agg(F.expr(listed)).select(*PROVIDER_GROUPS)),
@@ -67,19 +68,20 @@ def unpack(packed: Packed) -> DataFrame:
 def verify(packed: Packed, rates: DataFrame) -> None:
     """Raise :class:`IntegrityError` unless unpacking gives each distinct row of ``rates`` once, and no other.
 
-    This compares the rows themselves, so it does not rely on the digests that packing used.
+    Rows are compared by SHA-256 and a second hash of all their columns, not by the digests that packing used.
     """
     both = unpack(packed).selectExpr("*", "true AS restored").union(rates.selectExpr(*NEGOTIATED_RATES, "false"))
-    counted = both.groupBy(*NEGOTIATED_RATES).agg(
-        F.expr("count_if(NOT restored) AS times_given"), F.expr("count_if(restored) AS times_restored")
+    digests = F.expr(f"unhex(sha2({_written(NEGOTIATED_RATES)}, 256))"), F.xxhash64(*NEGOTIATED_RATES)
+    counted = both.groupBy("npi", "billing_code", *digests).agg(
+        F.expr("count_if(NOT restored) AS given"), F.expr("count_if(restored) AS restored")
     )
-    wrong = counted.where("times_given = 0 OR times_restored != 1").first()
+    wrong = counted.where("given = 0 OR restored != 1").select("npi", "billing_code", "given", "restored").first()
     if wrong is not None:
         raise IntegrityError(f"the packed rates do not restore the file: {wrong.asDict()}")
 
 
-def _line_id() -> str:
-    """A 128-bit digest of a row's price line. Adding zero makes -0.0 into 0.0, to which it is equal."""
-    written = {"double": "{0} + 0 AS {0}", "array<double>": "transform({0}, price -> price + 0) AS {0}"}
-    fields = ", ".join(written.get(data_type, "{0}").format(column) for column, data_type in _LINE.items())
-    return f"unhex(md5(to_json(struct({fields})))) AS line_id"
+def _written(columns: Schema) -> str:
+    """Some columns of a row as one text, in which equal values look alike. Adding zero makes -0.0 into 0.0."""
+    forms = {"double": "{0} + 0 AS {0}", "array<double>": "transform({0}, price -> price + 0) AS {0}"}
+    fields = ", ".join(forms.get(data_type, "{0}").format(column) for column, data_type in columns.items())
+    return f"to_json(struct({fields}))"
