@@ -111,7 +111,8 @@ def estimate(counts: DataFrame) -> Ratios:
 
         tokens = _tokens(bigrams, odds, models)
         levels = {model: _TokenLevel.of(model, types[model], measures(tokens)) for model in models}
-        telling = materialize(tokens.where("tells").select("model", "last", _token_ratio(levels).alias("ratio")))
+        ratio = _token_probability(1, levels) / _token_probability(0, levels)
+        telling = materialize(tokens.where("tells").select("model", "last", ratio.alias("ratio")))
         of_tokens = telling.selectExpr("model", f"{ANY << 32} + last AS bigram", "ratio")
         table = materialize(of_tokens.union(_bigram_ratios(bigrams, tokens, telling, odds, levels)))
         return Ratios(work.keep(table), {model: level.left[1] / level.left[0] for model, level in levels.items()})
@@ -158,14 +159,11 @@ def _tokens(bigrams: DataFrame, odds: Column, models: list[str]) -> DataFrame:
     return materialize(tokens, **sums)
 
 
-def _token_ratio(levels: Mapping[str, _TokenLevel]) -> Column:
+def _token_probability(side: int, levels: Mapping[str, _TokenLevel]) -> Column:
+    """A telling token's probability on the second level of one class."""
+    own = F.expr(_discounted(CLASSES[side])) / _by_model(levels, lambda level: level.totals[side])
     pooled = F.expr("ordinary + toxic") / _by_model(levels, lambda level: sum(level.totals) - 1)
-
-    def probability(side: int) -> Column:
-        own = F.expr(_discounted(CLASSES[side])) / _by_model(levels, lambda level: level.totals[side])
-        return own + _by_model(levels, lambda level: level.freed[side]) * pooled
-
-    return probability(1) / probability(0)
+    return own + _by_model(levels, lambda level: level.freed[side]) * pooled
 
 
 def _bigram_ratios(
@@ -173,14 +171,17 @@ def _bigram_ratios(
 ) -> DataFrame:
     """The ratios of the telling bigrams, and of all others that have the first token of one."""
     lookup = broadcast_if_small(telling)
-    # Linear counting estimates how many tokens went into a set of bits.
-    varieties = [-64 * F.log1p(-F.bit_count(f"{name}_lefts") / 64.5) for name in CLASSES]
-    tested = _is_telling([F.col(name) for name in CLASSES], varieties, odds, _BIGRAM_BAR)
+    counts, last_tells = [F.col(name) for name in CLASSES], F.col("last_ratio").isNotNull()
+    # Linear counting estimates how many tokens went into a set of bits. A telling token has shown its variety already.
+    varieties = [
+        F.when(last_tells, F.col(name)).otherwise(-64 * F.log1p(-F.bit_count(f"{name}_lefts") / 64.5))
+        for name in CLASSES
+    ]
     judged = (
         bigrams.join(lookup.toDF("model", "first", "first_ratio"), ["model", "first"], "left")
         .join(lookup.toDF("model", "last", "last_ratio"), ["model", "last"], "left")
-        # What a telling token has told is not told again by its bigrams.
-        .withColumn("tells", F.expr("first_ratio IS NULL AND last_ratio IS NULL") & tested)
+        # What a telling token has told is not told again by the token after it.
+        .withColumn("tells", F.col("first_ratio").isNull() & _is_telling(counts, varieties, odds, _BIGRAM_BAR))
         .withColumn("shared", F.expr("if(tells OR last_ratio IS NOT NULL, 0, ordinary + toxic)"))
     )
     contexts = judged.groupBy("model", "first").agg(
@@ -189,11 +190,13 @@ def _bigram_ratios(
         *(F.expr(f"1 - sum(if(tells, {_discounted(name)}, 0)) / (sum({name}) + 1) AS {name}_left") for name in CLASSES),
         F.expr("min(if(tells, last, NULL)) AS lowest"),
     )
-    continuations = tokens.selectExpr("model", "last", "ordinary + toxic AS continuation")
+    of_token = (_token_probability(side, levels).alias(f"{name}_token") for side, name in enumerate(CLASSES))
+    continuations = tokens.select("model", "last", F.expr("ordinary + toxic AS continuation"), *of_token)
     shared = F.col("backoff") * F.col("continuation") / _by_model(levels, lambda level: level.others)
 
     def probability(side: int, name: str) -> Column:
-        lower = F.col(f"{name}_left") * _by_model(levels, lambda level: level.left[side]) * shared
+        plain = _by_model(levels, lambda level: level.left[side]) * shared
+        lower = F.col(f"{name}_left") * F.when(last_tells, F.col(f"{name}_token")).otherwise(plain)
         return F.expr(f"{_discounted(name)} / {name}_total") + lower
 
     ordinary, toxic = (probability(*of_class) for of_class in enumerate(CLASSES))

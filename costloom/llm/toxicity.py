@@ -83,7 +83,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000) -> Toxi
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole ``text`` is toxic. Nothing else goes into it.
 
-    A null, empty or wordless text is equally likely in both classes, and gets the score that goes with that.
+    A null, empty or wordless text gets the score of any other text in which nothing is telling.
     Equal texts get equal scores, and no rows give no rows. A column ``score`` is replaced; all others are kept.
     """
     weighed = with_log_ratio(docs, model.ratios, name="score")
@@ -91,7 +91,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def with_log_ratio(docs: DataFrame, ratios: Ratios, model: str = "final", name: str = "log_ratio") -> DataFrame:
-    """Add each text's toxic less its ordinary log-likelihood, for each token; 0 for a text without tokens."""
+    """Add each text's toxic less its ordinary log-likelihood, for each token; without tokens, that of a plain one."""
     table, others = ratios.table.where(F.col("model") == model).drop("model"), ratios.others[model]
     if is_small(ratios.table):
         return docs.withColumn(name, _sent_log_ratio(table, others))
@@ -119,8 +119,8 @@ def _sent_log_ratio(table: DataFrame, others: float) -> Column:
         tokens, bounds = tokenize(texts)
         before = previous(tokens, bounds) << 32
         lower = look_up(before | ANY, np.ones(len(tokens))) * look_up(ANY << 32 | tokens, np.full(len(tokens), others))
-        by_token = np.log1p(ADAPTATION * (look_up(before | tokens, lower) - 1))
-        return pa.array(row_sums(by_token, bounds) / np.maximum(np.diff(bounds), 1))
+        plain, by_token = (np.log1p(ADAPTATION * (ratio - 1)) for ratio in (others, look_up(before | tokens, lower)))
+        return pa.array(plain + row_sums(by_token - plain, bounds) / np.maximum(np.diff(bounds), 1))
 
     return portion_udf(log_ratios, "double")(text_of())
 
@@ -165,7 +165,7 @@ def _joined_log_ratios(texts: DataFrame, table: DataFrame, others: float) -> Dat
             .groupBy("digest")
             .agg(F.expr(f"sum(count * ({found} - {plain})) AS more"))
         )
-        mean = f"if(tokens = 0, 0, {plain} + nvl(more, 0) / tokens) AS mean"
+        mean = f"{plain} + nvl(more, 0) / greatest(tokens, 1) AS mean"
         return work.keep(materialize(parts.join(corrections, "digest", "left").selectExpr("digest", mean)))
 
 

@@ -52,7 +52,9 @@ class PlainModels:
         for pair in self.both:
             self.following[pair[0]].append(pair)
             varieties = [-64 * math.log(1 - len(own[pair]) / 64.5) for own in lefts]
-            if self.tokens.isdisjoint(pair) and self.tells([own[pair] for own in self.counts], varieties, 15.14):
+            counts = [own[pair] for own in self.counts]
+            varieties = counts if pair[1] in self.tokens else varieties
+            if pair[0] not in self.tokens and self.tells(counts, varieties, 15.14):
                 self.bigrams.add(pair)
 
     def tells(self, counts, varieties, bar):
@@ -81,8 +83,9 @@ class PlainModels:
         return own.get(token, 0) + (1 - sum(own.values())) * lower
 
     def log_ratio(self, text):
-        ratios = (self.probability(1, *pair) / self.probability(0, *pair) for pair in pairwise(tokens_of(text)))
-        return fmean([math.log1p(toxicity.ADAPTATION * (ratio - 1)) for ratio in ratios] or [0])
+        pairs = list(pairwise(tokens_of(text))) or [(-1, -1)]
+        ratios = (self.probability(1, *pair) / self.probability(0, *pair) for pair in pairs)
+        return fmean(math.log1p(toxicity.ADAPTATION * (ratio - 1)) for ratio in ratios)
 
 
 @pytest.fixture(scope="module")
@@ -151,12 +154,12 @@ def test_every_telling_phrase_counts_whether_it_is_sent_or_joined(spark, straine
 
 def test_log_ratios_are_those_of_two_plain_kneser_ney_distributions_on_both_routes(spark):
     chance, session = random.Random(6), spark.newSession()
-    expressions = [["wet", "sock", "wet", "dry sock"], ["grumpkin", "wet sock", "wet hat", "grumpkin wet sock"]]
+    expressions = [["wet", "sock", "wet", "dry sock"], ["a grumpkin", "wet sock", "wet hat", "grumpkin wet sock"]]
     labels = [int(chance.random() < 0.15) for _ in range(200)]
     texts = [text_with(chance, *chance.choices(expressions[label], k=3)) for label in labels]
     labels, texts = [*labels, 0], [*texts, "a grumpkin in a wet sock"]
     plain = PlainModels(texts, labels)
-    assert plain.tokens and plain.bigrams
+    assert {last in plain.tokens for _, last in plain.bigrams} == {False, True}
     for before in (*tokens_of("wet grumpkin unheard"), -1):
         for side in (0, 1):
             total = sum(plain.probability(side, before, token) for token in [*plain.both_continued, -1])
