@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to ``labels`` scores as toxic. Without labelled texts, all stay.
 
     Only the text decides, so nulls elsewhere do not matter and repeated rows share their fate. A null or empty text
-    gives no evidence either way.
+    is scored like any other in which nothing is telling.
     """
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(F.col("score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
