@@ -154,7 +154,8 @@ def _crowd_buckets(members: DataFrame, centres: DataFrame, threshold: float, set
     """Each ``crowd`` with every ``bucket`` that holds one of its members, in so many tables that links share one."""
     points = centres.toDF("node", "vector")
     count, width = extent(points)
-    planes = Hyperplanes.dividing(sample_of(points, width, settings, count)[1], count / settings.bucket_points)
+    _, sample = sample_of(points, width, settings, count)
+    planes = Hyperplanes.dividing(sample, count / settings.bucket_points, threshold)
     tables = range(planes.tables_for(threshold, settings.target_recall))
     return planes.buckets(members.selectExpr("crowd AS node", "vector"), tables).distinct().toDF("crowd", "bucket")
 

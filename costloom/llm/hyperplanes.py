@@ -18,6 +18,9 @@ _PLANTED_PAIRS = 4096
 # The tables may miss this part of the pairs that a recall allows to be missed. The rest is a margin.
 _MARGIN = 0.25
 
+# The origin counts as so many points of a sample, so that the middle of a tiny one does not lie on its points.
+_ORIGIN_WEIGHT = 16
+
 
 def unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
     """The vectors at length 1 in double precision, as rows that zeros fill up to at least ``width``."""
@@ -29,15 +32,19 @@ def unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
 
 
 class Hyperplanes(NamedTuple):
-    """Numbered tables of ``bits`` hyperplanes, each of which halves a ``sample`` of unit vectors."""
+    """Numbered tables of ``bits`` hyperplanes, each through about the middle of a ``sample`` of unit vectors."""
 
     sample: np.ndarray
     bits: int
 
     @classmethod
-    def dividing(cls, sample: np.ndarray, parts: float) -> "Hyperplanes":
-        """The tables that have at least so many buckets."""
-        return cls(sample, math.ceil(math.log2(max(parts, 1))))
+    def dividing(cls, sample: np.ndarray, parts: float, threshold: float) -> "Hyperplanes":
+        """The tables that have at least so many buckets.
+
+        Sampled points that link count once. A large group would otherwise draw all hyperplanes through itself.
+        """
+        is_repeat = np.tril(sample @ sample.T >= threshold, -1).any(axis=1)
+        return cls(sample[~is_repeat], math.ceil(math.log2(max(parts, 1))))
 
     def tables_for(self, threshold: float, recall: float) -> int:
         """How many tables it takes until that share of the pairs just at the cosine ``threshold`` share a bucket.
@@ -75,4 +82,4 @@ class Hyperplanes(NamedTuple):
 
     def _table(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         normals = np.random.default_rng(number).standard_normal((self.sample.shape[1], self.bits))
-        return normals, np.median(self.sample @ normals, axis=0) if self.bits else np.zeros(0)
+        return normals, self.sample.sum(axis=0) @ normals / (len(self.sample) + _ORIGIN_WEIGHT)

@@ -60,7 +60,8 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: Descent) -> t
     :class:`IntegrityError`.
     """
     count, width = extent(points)
-    planes = Hyperplanes.dividing(sample_of(points, width, settings, count)[1], count / settings.bucket_points)
+    _, sample = sample_of(points, width, settings, count)
+    planes = Hyperplanes.dividing(sample, count / settings.bucket_points, threshold)
     needed = planes.tables_for(threshold, settings.target_recall)
     at_once, seedings = min(needed, settings.tables), math.ceil(needed / settings.tables)
 

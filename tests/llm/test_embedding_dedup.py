@@ -116,6 +116,14 @@ def test_rare_pairs_are_found_though_the_audit_sees_none_and_claims_no_recall(sp
     assert recall is None
 
 
+@pytest.mark.parametrize("in_group", [0, 700, 1500, 2000])
+def test_a_large_group_does_not_raise_the_number_of_tables(in_group):
+    sample = np.random.default_rng(7).standard_normal((2000, 64))
+    sample[:in_group] = 1 + 1e-4 * sample[:in_group]
+    planes = Hyperplanes.dividing(sample / np.linalg.norm(sample, axis=1, keepdims=True), 2**13, 0.9)
+    assert planes.tables_for(0.9, 0.99) == pytest.approx(42, abs=10)
+
+
 def test_crowds_meet_only_where_their_members_share_a_bucket(spark):
     chance = np.random.default_rng(6)
     planes = np.linalg.qr(chance.standard_normal((1000, 64, 2))).Q
