@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.concurrency import concurrently
+from costloom.operators import price_changes
+from costloom.operators.price_changes import Tolerance
 from costloom.plans.linking import LINK_TABLES, link_tables
 from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.plans.updated_stages import UpdatedStages
@@ -17,6 +19,8 @@ from costloom.sources.scratch import scope
 
 log = logging.getLogger(__name__)
 
+_LINKED = "linked_encounter_costs"
+
 
 def publish_cost_releases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules = BASE, prune: bool = False
@@ -45,19 +49,51 @@ def publish_cost_release(
     name: str,
     with_updates: bool = False,
     rules: Rules = BASE,
+    most_lost: float = 1.0,
+    most_jumped: float = 1.0,
+    jump_factor: float = 2.0,
 ) -> DataFrame:
-    """Release the cost tables under a new ``name``, with or without the rate changes, and list what is stored."""
+    """Release the cost tables under a new ``name``, with or without the rate changes, and list what is stored.
+
+    The release is refused if it lacks more than the share ``most_lost`` of the current prices, or moves more than the
+    share ``most_jumped`` of them by over ``jump_factor``, as a cut-off rate file or one in cents would. The current
+    release then stays in force. To accept the refused one after all, repeat the call with wider limits; its tables
+    are not computed again.
+    """
+    tolerance = Tolerance(most_lost, most_jumped, jump_factor)
     store, stages = ReleaseStore(spark, output_dir), Stages(Inputs(spark, input_dir).require(*COST_INPUTS), rules)
     with scope():
-        _release(store, name, UpdatedStages(stages) if with_updates else stages)
+        _release(store, name, UpdatedStages(stages) if with_updates else stages, tolerance)
     return _listing(store)
 
 
-def _release(store: ReleaseStore, name: str, stages: Stages) -> None:
+def release_price_changes(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
+    """Preview what releasing the rate changes would do to each provider's price for each variation.
+
+    Each price is added, removed, raised, lowered or the same. Its change is split into those of the provider's own
+    cost, of the market's cost of the other side, and of the contributing cost. Nothing is released.
+    """
+    opening = Stages(Inputs(spark, input_dir).require(*COST_INPUTS, "rate_updates"), rules)
+    runs = (opening, UpdatedStages(opening))
+    return price_changes.compare(*concurrently(spark, *(partial(getattr, stages, _LINKED) for stages in runs)))
+
+
+def compare_releases(spark: SparkSession, input_dir: str, *, before: str, after: str) -> DataFrame:
+    """Tell how each provider's prices differ between two releases that are stored in ``input_dir``.
+
+    The result has the columns of :func:`release_price_changes`. No rate file is read.
+    """
+    store = ReleaseStore(spark, input_dir)
+    return price_changes.compare(store.read(_LINKED, before), store.read(_LINKED, after))
+
+
+def _release(store: ReleaseStore, name: str, stages: Stages, tolerance: Tolerance = Tolerance()) -> None:
     def build(write: TableWriter) -> None:
         writes = (partial(write, table, partial(getattr, stages, table)) for table in LINK_TABLES)
         stored = concurrently(store.spark, *writes)
-        write("linked_encounter_costs", lambda: link_tables(*stored, stages.provider_details, stages.rules))
+        linked = write(_LINKED, lambda: link_tables(*stored, stages.provider_details, stages.rules))
+        if not tolerance.allows_anything and (current := store.current()) is not None:
+            price_changes.verify_within(price_changes.compare(store.read(_LINKED, current), linked), tolerance)
 
     feeds = ["rate_updates"] if isinstance(stages, UpdatedStages) else []
     store.publish(name, repr((stages.inputs.fingerprint(*COST_INPUTS, *feeds), stages.rules)), build)

@@ -92,6 +92,10 @@ class ReleaseStore:
             raise MissingTableError(f"{self.folder} does not hold the whole release {name!r}")
         self._commit(self._begin(name, release.source), release.tables)
 
+    def current(self) -> str | None:
+        """The name of the release in force, if any has been committed."""
+        return next(reversed(self._committed()), None)
+
     def tables(self) -> list[StoredTable]:
         """What is stored of the committed releases, the current one last. After a stop, its tables may be at home."""
         committed = list(self._committed().values())
