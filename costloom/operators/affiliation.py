@@ -22,6 +22,9 @@ AFFILIATIONS = {
 
 _PRICE_DIGITS = 4
 
+# Added to a tolerated share, so that rounding never decides an estimate that is off by just that much.
+_SLACK = 1e-6
+
 _MARKET = (*VARIATION_CODES, "tier")
 _POINT = [*_MARKET, "tie", "place"]
 
@@ -62,6 +65,32 @@ def best_partners(provider_costs: DataFrame, contributing: DataFrame, covered: D
     )
 
 
+def stand_in_errors(partners: DataFrame, linked: DataFrame, tolerance: float) -> DataFrame:
+    """For each variation and affiliation, how far prices with the market's facility cost are from those of real pairs.
+
+    Of the ``professionals`` with a partner, the ``estimated`` ones have a linked cost too, and the lowest is their
+    estimate. The means and errors are over these, and null if there are none.
+
+    Args:
+        partners: The result of :func:`best_partners`.
+        linked: The professionals' linked costs of two-sided encounters.
+        tolerance: The share of the real price by which an estimate may be off without counting as over or under it.
+    """
+    key = ["prof_npi", *VARIATION_CODES]
+    lowest = f"round(min(prof_med + facility_med + coalesce(contributing_med, 0)), {_PRICE_DIGITS}) AS estimate"
+    compared = partners.where("affiliation IS NOT NULL").join(linked.groupBy(*key).agg(F.expr(lowest)), key, "left")
+    return compared.groupBy(*VARIATION_CODES, "affiliation").agg(
+        F.expr("count(*) AS professionals"),
+        F.expr("count(estimate) AS estimated"),
+        F.expr(f"count_if(estimate - price > price * {tolerance + _SLACK}D) AS overestimated"),
+        F.expr(f"count_if(price - estimate > price * {tolerance + _SLACK}D) AS underestimated"),
+        F.expr("avg(price) FILTER (WHERE estimate IS NOT NULL) AS mean_price"),
+        F.expr("avg(estimate) AS mean_estimate"),
+        F.expr("avg(abs(estimate - price)) AS mean_error"),
+        F.expr("max(abs(estimate - price)) AS largest_error"),
+    )
+
+
 def _at_shared_points(costs: DataFrame) -> DataFrame:
     """Each provider's lowest ``med`` at each point that both sides are at, and the ``cheapest`` facility's there."""
     points = (

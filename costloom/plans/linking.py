@@ -13,6 +13,7 @@ from costloom.columns import (
     VARIATION,
     VARIATION_COSTS,
 )
+from costloom.concurrency import concurrently
 from costloom.functions.text import folder_name, place_name
 from costloom.operators import affiliation, generic, providers
 from costloom.operators.link import Case, link_rows, with_details, without_repeats
@@ -113,9 +114,24 @@ def affiliated_encounter_costs(spark: SparkSession, input_dir: str, *, rules: Ru
     stays, without a price. A null or empty TIN, state or city ties nobody.
     """
     stages = Stages(Inputs(spark, input_dir), rules)
-    places = (f"{place_name(STATE)} AS state", f"{place_name(CITY)} AS city")
-    located = providers.with_registry(stages.own_variation_costs, stages.inputs.registry, *places)
-    return affiliation.best_partners(located, stages.contributing_rollup, stages.covered_spec)
+    return _partners(stages, stages.own_variation_costs)
+
+
+def market_stand_in_errors(
+    spark: SparkSession, input_dir: str, *, rules: Rules = BASE, tolerance: float = 0.1
+) -> DataFrame:
+    """Tell per variation how far linked prices, with the market standing in for the facility, are from real ones.
+
+    A professional's real price is that of :func:`affiliated_encounter_costs`, with its cheapest affiliated facility.
+    Where many are ``overestimated`` or ``underestimated`` by more than the share ``tolerance``, a price listing should
+    show the real pairs. Professionals without an affiliated facility have no real price, and are left out.
+    """
+    stages = Stages(Inputs(spark, input_dir), rules)
+    own, market = concurrently(
+        spark, lambda: materialize(stages.own_variation_costs), lambda: stages.bounded_generic_costs
+    )
+    linked = link_rows(own, market, stages.contributing_rollup, stages.covered_spec, [Case.TWO_SIDED], [PROFESSIONAL])
+    return affiliation.stand_in_errors(_partners(stages, own), linked.withColumnRenamed("npi", "prof_npi"), tolerance)
 
 
 def provider_encounter_prices(
@@ -157,3 +173,9 @@ def provider_price_sheets(
     export = named.hint("rebalance", "region")
     exported = stages.warehouse.publish("provider_price_sheets", export, partition_by=["region"], file_format="json")
     return exported.drop("region")
+
+
+def _partners(stages: Stages, own_costs: DataFrame) -> DataFrame:
+    places = (f"{place_name(STATE)} AS state", f"{place_name(CITY)} AS city")
+    located = providers.with_registry(own_costs, stages.inputs.registry, *places)
+    return affiliation.best_partners(located, stages.contributing_rollup, stages.covered_spec)

@@ -84,3 +84,20 @@ def test_partners_are_those_of_all_pairs_though_a_hot_organization_forms_none(cr
     found = partners(crowded, sum(professionals, facilities), medians=[None, 4.0])
     assert found == list(map(best, professionals))
     assert measures(joined[0])["rows"] < sum(count for *_, count in found) / 40
+
+
+def test_estimates_are_compared_with_real_prices_where_both_exist(spark):
+    key = "prof_npi bigint, encounter_code string, encounter_variation_code string"
+    real = [(npi, "E1", "V1", "tin", 100.0) for npi in (1, 2, 3, 4)]
+    real += [(5, "E1", "V1", "city", 70.0), (6, "E1", "V1", None, None)]
+    parts = [(1, 90.0, 10.0), (1, 500.0, 10.0), (2, 120.0, None), (2, 120.0, None), (3, 40.0, 0.0), (6, 1.0, 1.0)]
+    linked = [(npi, "E1", "V1", 10.0, facility, extra) for npi, facility, extra in parts]
+    errors = affiliation.stand_in_errors(
+        frame(spark, real, f"{key}, affiliation string, price double"),
+        frame(spark, linked, f"{key}, prof_med double, facility_med double, contributing_med double"),
+        tolerance=0.1,
+    )
+    assert rows(errors) == [
+        ("E1", "V1", "city", 1, 0, 0, 0, None, None, None, None),
+        ("E1", "V1", "tin", 4, 3, 1, 1, 100, 290 / 3, 30, 50),
+    ]
