@@ -29,6 +29,18 @@ def tin_cost_influence(
     return sensitivity.per_tax_number(_evidence(Inputs(spark, input_dir), rules), least_share)
 
 
+def generic_cost_standard_errors(
+    spark: SparkSession, input_dir: str, *, rules: Rules = BASE, most_error: float = 0.3
+) -> DataFrame:
+    """Give each market-wide average a standard error, and mark those that are too uncertain to publish.
+
+    The error comes from leaving out one TIN at a time, so a thousand providers on one contract are one observation, not
+    a thousand. ``reliability`` is unreliable if it is above the share ``most_error`` of the average, and unknown if one
+    TIN is the ``sole_source`` of a code's rates.
+    """
+    return sensitivity.standard_errors(_evidence(Inputs(spark, input_dir), rules), most_error)
+
+
 def _evidence(inputs: Inputs, rules: Rules) -> sensitivity.Evidence:
     stages = Stages(inputs, rules)
     return sensitivity.evidence(stages.costed_rates, stages.covered_spec)

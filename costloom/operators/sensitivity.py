@@ -112,6 +112,31 @@ def per_tax_number(behind: Evidence, least_share: float) -> DataFrame:
     )
 
 
+def standard_errors(behind: Evidence, most_error: float) -> DataFrame:
+    """Each cost with the jackknife ``standard_error`` of its average (Tukey, 1958), and its ``reliability``.
+
+    One contract sets the rates of all providers of a tax number, so tax numbers are left out whole. A cost is
+    unreliable if its error is above the share ``most_error`` of it. With a ``sole_source`` the error leaves out that
+    mean's doubt, so the reliability is unknown; with a single tax number the error is null.
+    """
+    spreads = (
+        shifts(behind)
+        .groupBy("cost")
+        .agg(
+            F.expr("count(*) AS tins"),
+            F.expr("bool_or(sole_source) AS sole_source"),
+            F.expr("sqrt(nullif(count(*) - 1, 0) * var_pop(shift)) AS spread"),
+        )
+        .selectExpr("* EXCEPT (spread)", f"if(spread <= {_TIE}, 0, spread) AS standard_error")
+    )
+    reliability = f"""CASE
+        WHEN sole_source THEN 'unknown'
+        WHEN standard_error > avg * {most_error + _TIE}D THEN 'unreliable'
+        ELSE 'reliable'
+    END AS reliability"""
+    return behind.costs.join(spreads, "cost").selectExpr("* EXCEPT (cost)", reliability)
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store ``rows`` with a number that stands for their wide key. Storing fixes the numbers."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -1,10 +1,11 @@
 """Market costs without one TIN, against rows worked out by hand and against costing the market again."""
 
 import random
+import statistics
 
 import pytest
 
-from costloom.market.sensitivity import generic_cost_sensitivity
+from costloom.market.sensitivity import generic_cost_sensitivity, generic_cost_standard_errors
 from costloom.operators import sensitivity
 from costloom.plans.stages import Stages
 from costloom.sources.inputs import Inputs
@@ -69,3 +70,24 @@ def test_each_shift_is_that_of_a_run_without_the_tin_and_others_have_no_row(crow
     found = rows(shifts, "encounter_variation_code", "tin_value", "avg + shift")
     assert {(variation, tin): without for variation, tin, without in found} == pytest.approx(moved)
     assert len(moved) < 25
+
+
+def test_the_standard_error_is_that_of_a_mean_of_contracts_however_many_providers_share_them(spark, tmp_path):
+    amounts = {"close": [90, 100, 104, 110], "shared": [90, 100, 104, 110], "wide": [10, 190], "flat": [0.1] * 3}
+    amounts |= {"at the limit": [70, 130], "alone": [50]}
+    tins = ("T1", None, "T3", "T4")
+    rates = [rate(amount, code, tin_value=tin) for code in amounts for tin, amount in zip(tins, amounts[code])]
+    rates += [{**row, "npi": 3} for row in rates if row["billing_code"] == "shared"]
+    lines = [line(code, code, of=code) for code in amounts]
+    lines += [line(code, "G1", of="partly alone") for code in ("wide", "alone")]
+    found = generic_cost_standard_errors(spark, write_market(tmp_path, rates, lines))
+    of_mean = pytest.approx(statistics.stdev(amounts["close"]) / 2)
+    assert rows(found, "encounter_variation_code", "tins", "standard_error", "reliability") == [
+        ("alone", 1, None, "unknown"),
+        ("at the limit", 2, pytest.approx(30), "reliable"),
+        ("close", 4, of_mean, "reliable"),
+        ("flat", 3, 0, "reliable"),
+        ("partly alone", 2, pytest.approx(90), "unknown"),
+        ("shared", 4, of_mean, "reliable"),
+        ("wide", 2, pytest.approx(90), "unreliable"),
+    ]
