@@ -59,3 +59,36 @@ def proposals(pairs: DataFrame, taxonomy: DataFrame) -> DataFrame:
     named = pairs.where("NOT mapped").join(names, "specialty_code", "left")
     evidence = ("providers", "tins", "share", "lift")
     return named.selectExpr("specialty_code", "billing_code AS service_code", "name", *evidence)
+
+
+def gains(pairs: DataFrame, rates: DataFrame, specialties: DataFrame, performed: DataFrame) -> DataFrame:
+    """What adding each of the ``pairs`` that is not ``mapped`` to the specialty map would let through.
+
+    ``gained_rates`` counts the rows of ``rates``, repeats included, that no specialty of their provider admits now and
+    this pair would. ``exclusive_rates`` are those that no other proposal would admit. Of the ``gaining_providers``, the
+    ``new_providers`` have no admitted rate at all now. A proposal that gains nothing has zeros.
+
+    Rates are first counted per provider and code, so a window holds at most a provider's codes times its specialties.
+    """
+    proposed = pairs.where("NOT mapped").select(*_PAIR, "lift")
+    priced = rates.groupBy("npi", "billing_code").agg(F.expr("count(*) AS rates"))
+    ways = priced.join(specialties.selectExpr("npi", "explode(nucc_list) AS specialty_code"), "npi")
+    gained = (
+        with_mapped(ways, performed)
+        .join(proposed, _PAIR, "left")
+        .selectExpr(
+            "*",
+            "bool_or(mapped) OVER (PARTITION BY npi) AS is_listed",
+            "bool_or(mapped) OVER (PARTITION BY npi, billing_code) AS is_admitted",
+            "count(lift) OVER (PARTITION BY npi, billing_code) AS remedies",
+        )
+        .where("lift IS NOT NULL AND NOT is_admitted")
+        .groupBy(*_PAIR)
+        .agg(
+            F.expr("sum(rates) AS gained_rates"),
+            F.expr("sum(if(remedies = 1, rates, 0)) AS exclusive_rates"),
+            F.expr("count(*) AS gaining_providers"),
+            F.expr("count_if(NOT is_listed) AS new_providers"),
+        )
+    )
+    return proposed.join(gained, _PAIR, "left").fillna(0)

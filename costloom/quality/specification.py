@@ -108,6 +108,23 @@ def mine_specialty_services(
     return mined
 
 
+def specialty_proposal_gains(
+    spark: SparkSession, input_dir: str, *, rules: Rules = BASE, min_tins: int = 3, min_lift: float = 2.0
+) -> DataFrame:
+    """Tell how many lost rates and providers each proposal for the specialty map would bring back.
+
+    The proposals are those of :func:`mine_specialty_services`. A high lift can gain nothing, if the providers perform
+    the service under another of their specialties already. Review those with most ``exclusive_rates`` first: no other
+    proposal brings these back.
+    """
+    inputs = Inputs(spark, input_dir)
+    clean = Stages(inputs, rules).clean_rates
+    specialties = materialize(specialty_lists(inputs.registry, inputs.taxonomy).select("npi", "nucc_list"))
+    performed = performed_services(inputs.specialty_map, rules.trim_map_billing_codes)
+    pairs = associations.with_mapped(associations.specialty_services(clean, specialties, min_tins, min_lift), performed)
+    return associations.gains(materialize(pairs), clean, specialties, performed)
+
+
 def variation_attrition(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:
     """Count each variation's groups from stage to stage, to explain why it is missing from the market's costs.
 

@@ -1,9 +1,10 @@
 """Services mined for specialties, against rows worked out by hand."""
 
-from costloom.quality.specification import mine_specialty_services
+from costloom.columns import RATE
+from costloom.quality.specification import mine_specialty_services, specialty_proposal_gains
 from costloom.sources.warehouse import Warehouse
 from tests.building import line, provider, rate, write_inputs
-from tests.comparing import rows
+from tests.comparing import rows, run_sql
 
 
 def test_a_lift_of_exactly_two_counts_and_unmapped_pairs_are_proposed(spark, tmp_path):
@@ -39,3 +40,32 @@ def test_a_lift_of_exactly_two_counts_and_unmapped_pairs_are_proposed(spark, tmp
         ("S1", "misspelled", "Radiologist", 3),
         ("S1", "twice", "Radiologist", 2),
     ]
+
+
+def test_a_proposal_gains_the_rates_that_matching_finds_once_the_map_has_it(spark, tmp_path):
+    """Providers 0 to 5 price the rare code, which the map gives only to S3. Only 0 and 6 to 19 price the common one."""
+    held = [["S1"], ["S1"], ["S1", "S2"], ["S2", "S3", "S4"], ["S2", "S3", "S4"], ["S3", "S4"], *[["S5"]] * 14]
+    rates = [rate(amount, "rare", npi=npi, tin_value=f"T{npi}") for npi in range(6) for amount in (10, 20)]
+    rates += [rate(10, "common", npi=npi) for npi in (0, *range(6, 20))] + [rate(10, "rare", npi=None)]
+
+    def inputs(*accepted):
+        listed = [("S3", "rare"), ("S1", "common"), ("S5", "common"), *((code, "rare") for code in accepted)]
+        return write_inputs(
+            tmp_path / "-".join(["map", *accepted]),
+            negotiated_rates=rates,
+            encounter_structure=[line("rare"), line("common")],
+            provider_registry=[provider(npi, specialties=codes) for npi, codes in enumerate(held)],
+            provider_taxonomy=[{"code": f"S{number}"} for number in range(1, 6)],
+            specialty_code_map=[{"specialty_code": specialty, "service_code": code} for specialty, code in listed],
+        )
+
+    def admitted(folder):
+        """Matching lists a rate once for each specialty that admits it."""
+        matched = run_sql(folder, "specialty_matched_rates").to_pylist()
+        return len({(row["npi"], row["billing_code"], row[RATE]) for row in matched})
+
+    folder = inputs()
+    found = rows(specialty_proposal_gains(spark, folder).drop("billing_code", "lift"))
+    assert found == [("S1", 6, 4, 3, 2), ("S2", 2, 0, 1, 1), ("S4", 0, 0, 0, 0)]
+    for specialty, gained, *_ in found:
+        assert admitted(inputs(specialty)) == admitted(folder) + gained
