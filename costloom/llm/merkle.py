@@ -123,21 +123,26 @@ def build(docs: DataFrame, folder: str | None = None, layout: Layout = Layout())
     """
     warehouse = Warehouse(docs.sparkSession, folder)
     with scope():
-        entries = materialize(_placed(_leaves(docs, layout), ["id", "digest", "copy"]), largest=F.max("total"))
-        lower = _tiers(entries, measures(entries)["largest"] or 0, layout)
-        subroots = lower[-1].selectExpr("'' AS section", "section AS name", "digest")
-        sections = materialize(_placed(subroots, ["name"]))
-        upper = _tiers(sections, measures(sections)["rows"], layout)
+        return _publish(_leaves(docs, layout), warehouse, layout)
 
-        top = upper[-1].selectExpr("section", "tile", "array() AS above")
-        over_sections = _pass_down(upper, top, layout).join(sections, F.expr("tile = place"))
-        over_tiles = _pass_down(lower[1:], over_sections.selectExpr("name AS section", "0L AS tile", "above"), layout)
-        tiles = join_nulls_equal(over_tiles, sections.selectExpr("name AS section", "digest AS subroot"), ["section"])
 
-        notes = {"root": measures(upper[-1])["highest"], "layout": asdict(layout)}
-        warehouse.publish("entries", entries, notes=notes)
-        warehouse.publish("tiles", tiles, notes=notes)
-    return load(docs.sparkSession, warehouse.folder)
+def update(
+    manifest: Manifest, docs: DataFrame, deleted: DataFrame | None = None, folder: str | None = None
+) -> Manifest:
+    """Publish the manifest that results if the ``deleted`` ids go and ``docs`` take the place of all rows with theirs.
+
+    It equals that which :func:`build` gives for the changed dataset, but only the texts of ``docs`` are read; the other
+    leaves come from ``manifest``. An id that is in ``docs`` and ``deleted`` stays, and an unknown deleted one changes
+    nothing. Nulls, repeated ids, long texts, empty tables and other columns are treated as there.
+    """
+    layout, warehouse = manifest.layout, Warehouse(docs.sparkSession, folder)
+    with scope():
+        fresh = materialize(_hashed(docs, layout))
+        stale = fresh.select("id")
+        if deleted is not None:
+            stale = stale.union(deleted.select(F.col(layout.id_column).cast("bigint")))
+        kept = join_nulls_equal(manifest.entries, materialize(stale.distinct()), ["id"], "left_anti")
+        return _publish(_numbered(kept.select(*fresh.columns).union(fresh)), warehouse, layout)
 
 
 def load(spark: SparkSession, folder: str) -> Manifest:
@@ -184,6 +189,32 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def differences(before: Manifest, after: Manifest) -> DataFrame:
+    """Each id whose rows differ between two manifests of one layout, without reading either dataset.
+
+    Its ``change`` is added if it only gained leaves, removed if it only lost some, and else changed. So one more copy
+    of a row is an addition. Null is an id like any other, and equal or empty manifests give no rows. Tiles that have
+    the same digest in both are not compared further.
+    """
+    layout = before.layout
+    if layout != after.layout:
+        raise ValueError("only manifests of the same layout can be compared")
+
+    def unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
+        signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+        return signed.groupBy(*old.columns).agg(F.sum("sign").alias("gain")).where("gain != 0")
+
+    def opened(manifest: Manifest) -> DataFrame:
+        entries = manifest.entries.withColumn("tile", F.expr(f"place DIV {layout.tile_size}"))
+        return join_nulls_equal(entries, differing, ["section", "tile"], "left_semi").select("id", "digest")
+
+    in_parent = f"substring(get(above, 0).run, get(above, 0).slot * {_DIGEST_LENGTH} + 1, {_DIGEST_LENGTH})"
+    tops = (of.tiles.selectExpr("section", "tile", f"coalesce({in_parent}, subroot) AS top") for of in (before, after))
+    differing = materialize(unmatched(*tops).select("section", "tile").distinct())
+    change = "CASE WHEN min(gain) > 0 THEN 'added' WHEN max(gain) < 0 THEN 'removed' ELSE 'changed' END AS change"
+    return unmatched(opened(before), opened(after)).groupBy(F.col("id").alias(layout.id_column)).agg(F.expr(change))
+
+
 def fold_proof(leaf: str, proof: Sequence[tuple[int, str]]) -> str:
     """The root that a leaf and its proof lead to. Anyone who holds one row can check it so, without the manifest."""
     for slot, siblings in proof:
@@ -191,18 +222,43 @@ def fold_proof(leaf: str, proof: Sequence[tuple[int, str]]) -> str:
     return leaf
 
 
+def _publish(leaves: DataFrame, warehouse: Warehouse, layout: Layout) -> Manifest:
+    """Build the tree above ``leaves``, and store it."""
+    entries = materialize(_placed(leaves, ["id", "digest", "copy"]), largest=F.max("total"))
+    lower = _tiers(entries, measures(entries)["largest"] or 0, layout)
+    subroots = lower[-1].selectExpr("'' AS section", "section AS name", "digest")
+    sections = materialize(_placed(subroots, ["name"]))
+    upper = _tiers(sections, measures(sections)["rows"], layout)
+
+    top = upper[-1].selectExpr("section", "tile", "array() AS above")
+    over_sections = _pass_down(upper, top, layout).join(sections, F.expr("tile = place"))
+    over_tiles = _pass_down(lower[1:], over_sections.selectExpr("name AS section", "0L AS tile", "above"), layout)
+    tiles = join_nulls_equal(over_tiles, sections.selectExpr("name AS section", "digest AS subroot"), ["section"])
+
+    notes = {"root": measures(upper[-1])["highest"], "layout": asdict(layout)}
+    warehouse.publish("entries", entries, notes=notes)
+    warehouse.publish("tiles", tiles, notes=notes)
+    return load(warehouse.spark, warehouse.folder)
+
+
 def _leaves(docs: DataFrame, layout: Layout) -> DataFrame:
     """Each row's ``section``, ``id`` and ``digest``, and its number as a ``copy`` of that id."""
+    return _numbered(_hashed(docs, layout))
+
 
+def _hashed(docs: DataFrame, layout: Layout) -> DataFrame:
     def framed(name: str) -> Column:
         value = F.col(name).cast("string")
         return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
 
-    leaves = docs.select(
+    return docs.select(
         F.col(layout.section_column).cast("string").alias("section"),
         F.col(layout.id_column).cast("bigint").alias("id"),
         F.sha2(F.concat(*map(framed, layout.fields)), 256).alias("digest"),
     )
+
+
+def _numbered(leaves: DataFrame) -> DataFrame:
     return with_rank(materialize(leaves), ["id"], ["digest"]).selectExpr(*leaves.columns, "rank AS copy")
 
 

@@ -101,3 +101,36 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     assert plain(merkle.verify(one, merkle.build(one))) == [(doc[0], *[leaf_of(doc)] * 3, [], leaf_of(doc), True)]
     empty = merkle.build(nothing)
     assert empty.root is None and merkle.verify(nothing, empty).collect() == []
+
+
+def test_an_update_gives_the_tree_of_the_changed_dataset_and_differences_name_its_rows(strained, tmp_path):
+    layout = Layout(fanout=3, tile_levels=2)
+    docs = [(number, "web", "en", 4, f"text {number}") for number in range(40)] + [(50, None, None, 0, None)]
+    docs += [(None, "web", "de", 0, ""), docs[30]]
+    before = merkle.build(frame(strained, docs, DOCUMENTS), str(tmp_path), layout)
+    fresh = [(3, "web", "en", 4, "edited"), (50, None, "fr", 0, None), (99, "web", "en", 3, "new"), *[docs[35]] * 2]
+    deleted = frame(strained, [(30,), (30,), (None,), (3,), (777,)], "doc_id bigint")
+    after = merkle.update(before, with_clashing_columns(frame(strained, fresh, DOCUMENTS)), deleted, str(tmp_path))
+
+    changed = [doc for doc in docs if doc[0] not in (3, 30, 35, 50, None)] + fresh
+    checked = merkle.verify(frame(strained, changed, DOCUMENTS), merkle.load(strained, str(tmp_path)))
+    assert plain(checked) == sorted(by_definition(changed, layout.fanout), key=repr)
+    assert rows(merkle.differences(before, after)) == [
+        (3, "changed"),
+        (30, "removed"),
+        (35, "added"),
+        (50, "changed"),
+        (99, "added"),
+        (None, "removed"),
+    ]
+    with pytest.raises(ValueError, match="same layout"):
+        merkle.differences(before, after._replace(layout=Layout()))
+
+
+def test_deleting_the_only_row_leaves_an_empty_manifest(spark):
+    (doc,) = corpus({"en": 1})
+    one, nothing = frame(spark, [doc], DOCUMENTS), frame(spark, [], DOCUMENTS)
+    before = merkle.build(one)
+    after = merkle.update(before, nothing, deleted=one)
+    assert after.root is None and rows(merkle.differences(before, after)) == [(doc[0], "removed")]
+    assert merkle.differences(after, after).collect() == []
