@@ -67,6 +67,23 @@ def remove_repeats(docs: DataFrame, length: int = 400, array_passages: int = 819
     return joined.withColumns({"removed": removed, "kept": _outside(removed, data)}).drop(spans["key"], spans["spans"])
 
 
+def clean_texts(docs: DataFrame, length: int = 400, separator: str = "\n") -> DataFrame:
+    """Replace ``text`` by what :func:`remove_repeats` keeps of it, as valid text that later steps can work on.
+
+    A character goes whole if any of its bytes does. The ``separator`` stands between the pieces that are left, so that
+    the halves of two words do not make a new one. Bytes that are not UTF-8 become U+FFFD first. A null text stays null,
+    and one that repeats entirely becomes empty. Long texts, repeated rows and empty tables are treated as there.
+    ``removed`` is added or replaced, with spans that are widened to whole characters and may then overlap. A column
+    ``kept`` is dropped; all others stay.
+    """
+    valid = docs.withColumn("text", F.make_valid_utf8("text"))
+    marked = remove_repeats(valid, length).drop("kept")
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    widened = marked.withColumn("removed", let(data, lambda whole: _in_whole_characters(F.col("removed"), whole)))
+    pieces = F.array_remove(_pieces(F.col("removed"), data), "")
+    return widened.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(pieces, separator)))
+
+
 def _repeated_runs(texts: DataFrame, length: int, choices: int, array_passages: int) -> DataFrame:
     """The runs of repeated windows in ``texts`` (key, data). Two runs of one key are equal or disjoint."""
     cut = materialize(_cut(texts, length, choices))
@@ -234,11 +251,29 @@ def _spans(runs: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _in_whole_characters(spans: Column, data: Column) -> Column:
+    """Move the edges of ``spans`` outwards to where a character of the UTF-8 ``data`` starts, at most three bytes."""
+
+    def moved(edge: Column, step: int) -> Column:
+        places = F.sequence(edge, edge + 3 * step)
+        return F.filter(places, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"))[0]
+
+    def widened(span: Column) -> Column:
+        return F.struct(moved(span["start"], -1).alias("start"), moved(span["end"], 1).alias("end"))
+
+    return F.transform(spans, widened)
+
+
 def _outside(spans: Column, data: Column) -> Column:
     """The bytes of ``data`` that lie in none of the ascending ``spans``."""
+    return F.array_join(_pieces(spans, data), "").cast("binary")
+
+
+def _pieces(spans: Column, data: Column) -> Column:
+    """What ``data`` has before, between and after the ascending ``spans``, as strings."""
 
     def gaps(whole: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
         return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
 
-    return F.array_join(let(data, gaps), "").cast("binary")
+    return let(data, gaps)

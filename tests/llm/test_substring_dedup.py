@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costloom.llm import queries, substring_dedup
-from costloom.llm.substring_dedup import remove_repeats
+from costloom.llm.substring_dedup import clean_texts, remove_repeats
 from costloom.llm.suffix_array import lyndon_groups, suffix_array
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -103,5 +103,32 @@ def test_the_job_reports_every_sample_document(spark, small_sample):
     ]
 
 
+def test_cleaned_texts_lose_every_character_that_has_a_repeated_byte(strained):
+    chance = random.Random(4)
+    # These characters share first or last bytes, so that many repeats start or end within one.
+    texts = [*ODD_TEXTS, *("".join(chance.choices("aéèĩ漢演😀😁🙀", k=chance.randint(1, 60))) for _ in range(60))]
+    docs = [*enumerate([*texts, texts[-1], prose(chance, 20_000)]), (None, "no id")]
+
+    def cleaned(text, spans):
+        gone, end, pieces = {place for span in spans for place in range(*span)}, 0, [""]
+        for character in text:
+            start, end = end, end + len(character.encode())
+            if gone.isdisjoint(range(start, end)):
+                pieces[-1] += character
+            else:
+                pieces.append("")
+        return "|".join(filter(None, pieces))
+
+    counted = list(by_counting(docs, 12))
+    assert any("\ufffd" in kept.decode(errors="replace") for *_, kept in counted)
+    table = with_clashing_columns(documents(strained, docs))
+    found = clean_texts(table, length=12, separator="|")
+    assert found.columns == [*table.columns, "removed"]
+    assert rows(found, "doc_id", "text") == [
+        (doc_id, text and cleaned(text, spans)) for (doc_id, text), (_, spans, _) in zip(docs, counted)
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert clean_texts(documents(spark, [])).collect() == []
