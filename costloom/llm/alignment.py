@@ -66,6 +66,29 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, links: Links = "overlap")
     return docs.withColumn("alignment", _aligned(docs, tokenizers, links, _lists, schema))
 
 
+def with_group_totals(aligned: DataFrame, a_values: str, b_values: str) -> DataFrame:
+    """Add ``totals`` to rows of :func:`align`: for each group the sums ``a`` and ``b`` of its tokens' values.
+
+    The two named columns list a number for each token of their side. If these are two models' log-probabilities, a
+    group's totals are those of the very same bytes, so that one model can be compared with or taught by the other.
+
+    ``totals`` is null if a list is null or not as long as its side's tokens, and else empty without tokens. A null
+    value makes its sum null. Each row is summed on its own, however long or often repeated, and no rows give no rows.
+    A column ``totals`` is replaced; all others are kept.
+    """
+    groups, values = F.col("alignment.groups"), {"a": F.col(a_values), "b": F.col(b_values)}
+
+    def totals(group: Column, number: Column) -> Column:
+        def total(side: str) -> Column:
+            places = F.sequence(F.coalesce(F.get(groups, number - 1)[side], F.lit(0)), group[side] - 1)
+            return F.aggregate(places, F.lit(0.0), lambda so_far, place: so_far + values[side][place]).alias(side)
+
+        return F.struct(*map(total, values))
+
+    a_fits, b_fits = (F.array_size(listed) == F.array_size(f"alignment.{side}_ids") for side, listed in values.items())
+    return aligned.withColumn("totals", F.when(a_fits & b_fits, F.transform(groups, totals)))
+
+
 def link_profiles(docs: DataFrame, tokenizers: TokenizerPair, links: Links = "overlap") -> DataFrame:
     """A stored summary of what :func:`align` gives for each row, from which links can be counted without the texts.
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from costloom.llm import alignment, queries
 from costloom.llm.tokenizer_pair import TokenizerPair
+from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -92,6 +93,27 @@ def test_links_are_counted_over_all_rows_with_repeats_and_null_ids(strained, lin
     assert rows(alignment.with_support(profiles, alignment.pair_counts(profiles)), *REPORT) == list(report(docs, links))
 
 
+def test_the_values_of_tokens_are_added_up_by_group(spark):
+    texts = [*ODD_TEXTS, prose(random.Random(3), 50_000)]
+    aligned = alignment.align(with_clashing_columns(documents(spark, enumerate(texts))), libraries()[2])
+    scored = aligned.selectExpr("*", "alignment.a_ids AS a", "alignment.b_ids AS b", "'old' AS totals")
+    summed = alignment.with_group_totals(scored, "a", "b")
+    assert summed.columns == scored.columns
+    assert rows(summed, "doc_id", "totals") == [
+        (number, [(sum(a[i:k]), sum(b[j:m])) for (i, j), (k, m) in pairwise([(0, 0), *groups])])
+        for number, (a, b, groups, _) in enumerate(by_definition(text, "end") for text in texts)
+    ]
+
+
+def test_values_that_do_not_fit_the_tokens_give_null(spark):
+    lists = [(1, [-1.0, -2.0], [None]), (2, [-1.0], [-3.0]), (3, [-1.0, -2.0], None)]
+    one_group = "struct(array(7, 8) AS a_ids, array(9) AS b_ids, array(struct(2 AS a, 1 AS b)) AS groups) AS alignment"
+    scored = frame(spark, lists, "doc_id int, a array<double>, b array<double>").selectExpr("*", one_group)
+    summed = alignment.with_group_totals(scored, "a", "b")
+    assert rows(summed, "doc_id", "totals") == [(1, [(-3, None)]), (2, None), (3, None)]
+    assert alignment.with_group_totals(scored.limit(0), "a", "b").collect() == []
+
+
 def test_the_job_reports_every_sample_document(spark, small_sample):
     docs = rows(spark.read.parquet(f"{small_sample}/documents.parquet"), "doc_id", "text")
     assert rows(queries.aligned_documents(spark, small_sample)) == list(report(docs, "end"))
