@@ -24,6 +24,8 @@ _DEFAULTS = {
 _AT_START_UP = {
     # A cost run generates a few hundred classes, which Spark's default cache of 100 would compile repeatedly.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # With isolated sessions, an executor asks the driver for each class name that it tries while compiling a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
