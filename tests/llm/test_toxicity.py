@@ -194,3 +194,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     model = toxicity.fit(documents(spark, [(1, None)][: len(labels)]), frame(spark, labels, LABELS))
     assert max(scores(spark, model, ODD_TEXTS)) < 0.3
     assert scores(spark, model, []) == []
+
+
+def test_every_labelled_text_is_learned_from_however_many_labels_there_are(spark):
+    chance = random.Random(11)
+    texts = [text_with(chance, *["zorblat" if number % 4 == 0 else "meadow"] * 3) for number in range(120)]
+    docs = documents(spark, enumerate(texts))
+    labels = spark.range(1_500_000).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    alone, among_many = (toxicity.fit(docs, given) for given in (labels.where("doc_id < 120"), labels))
+    assert scores(spark, among_many, texts) == pytest.approx(scores(spark, alone, texts), rel=1e-9)
