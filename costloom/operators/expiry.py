@@ -11,6 +11,9 @@ from costloom.operators.rates import attach_lines, per_modifier
 # The date by which payers say that a rate has no end.
 _FOREVER = "DATE '9999-12-31'"
 
+# Services that differ only in the type of their TIN or code stand in for each other.
+_CODE = tuple(column for column in individual.SERVICE if column not in ("tin_type", "billing_code_type"))
+
 
 def price_expiry(rates: DataFrame, covered: DataFrame) -> DataFrame:
     """One row per provider, TIN and variation with a fully priced group. Both of its dates are null for no end.
@@ -35,10 +38,10 @@ def price_expiry(rates: DataFrame, covered: DataFrame) -> DataFrame:
         sums = {"first": "min", "last": last, "has_undated": "bool_or", "line_count": "sum"}
         return rows.groupBy(*keys).agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in sums.items()))
 
-    # A price list has few services, and they multiply by their lines only after this shuffle.
-    lines = attach_lines(services.repartition(*individual.PRICE_LIST), covered).withColumn("line_count", F.lit(1))
-    codes = rolled_up(lines, "max", *individual.GROUP_KEY, "billing_code", "modifier")
-    groups = rolled_up(codes, "min", *individual.GROUP_KEY).withColumn("entity_type", F.expr(ENTITY_TYPE))
+    # A price list has few codes, and they multiply by their lines only after this shuffle and their own grouping.
+    by_price_list = services.repartition(*individual.PRICE_LIST).withColumn("line_count", F.lit(1))
+    lines = attach_lines(rolled_up(by_price_list, "max", *_CODE), covered)
+    groups = rolled_up(lines, "min", *individual.GROUP_KEY).withColumn("entity_type", F.expr(ENTITY_TYPE))
     complete = groups.join(rollup.blocks(covered), rollup.BLOCK_MATCH, "left_semi")
     key = ("npi", "tin_value", "encounter_variation_code")
     return rolled_up(complete, "max", *key).selectExpr(

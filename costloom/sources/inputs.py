@@ -120,6 +120,7 @@ class Inputs:
     def _read_parquet(self, path: str) -> DataFrame:
         """Read a table as it is stored, except that timestamps without a time zone are taken as UTC."""
         rows = self.spark.read.parquet(path)
+        session.make_room_for(self.spark, Folder(self.spark, path).matched_size())
         stored = dict(rows.dtypes)
         zoned = {column: "timestamp" for column, data_type in stored.items() if data_type == "timestamp_ntz"}
         return self.spark.read.schema(schemas.as_ddl(stored | zoned)).parquet(path) if zoned else rows
