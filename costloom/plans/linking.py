@@ -16,7 +16,7 @@ from costloom.columns import (
 from costloom.concurrency import concurrently
 from costloom.functions.text import folder_name, place_name
 from costloom.operators import affiliation, generic, providers
-from costloom.operators.link import Case, link_rows, with_details, without_repeats
+from costloom.operators.link import Case, link_rows, linked_costs
 from costloom.plans.stages import COST_INPUTS, Stages
 from costloom.rules import BASE, REVISED, Rules
 from costloom.sources import schemas
@@ -103,7 +103,7 @@ def link_tables(
     """The linked costs from the four stored ``LINK_TABLES`` and one row of ``details`` for each provider."""
     if rules.clamp_generic_costs:
         market = generic.clamp(market, covered)
-    return with_details(without_repeats(link_rows(own, market, contributing, covered)), details)
+    return linked_costs(own, lambda costs: link_rows(costs, market, contributing, covered), details)
 
 
 def affiliated_encounter_costs(spark: SparkSession, input_dir: str, *, rules: Rules = BASE) -> DataFrame:

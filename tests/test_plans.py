@@ -13,6 +13,8 @@ from costloom.session import apply_defaults
 from costloom.sources.inputs import Inputs
 from costloom.sources.scratch import materialize_partitioned
 from costloom.sources.warehouse import Warehouse
+from tests.building import line, rate, write_market
+from tests.comparing import assert_as_defined
 
 
 def plan(result, capsys):
@@ -76,3 +78,17 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, capsys):
     last_rows = joined.where("id >= last")
     assert len(last_rows.collect()) == 1000
     assert "skew=true" in plan(last_rows, capsys)
+
+
+def test_costs_are_shuffled_before_linking_multiplies_them(spark, sample, capsys):
+    text = plan(Stages(Inputs(spark, sample)).linked_encounter_costs, capsys)
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", text)
+    assert any("npi#" in columns for columns in shuffled)
+    assert not any("prof_med#" in columns for columns in shuffled)
+
+
+def test_a_provider_with_very_many_costs_is_linked_in_many_tasks(crowded, tmp_path, capsys):
+    folder = write_market(tmp_path, [rate(5, tin_value=f"T{number}") for number in range(100)], [line("A")])
+    linked = Stages(Inputs(crowded, folder)).linked_encounter_costs
+    assert re.search(r"hashpartitioning\(npi#\d+L, tin_value#\d+, encounter_variation_code#", plan(linked, capsys))
+    assert assert_as_defined(linked, "linked_encounter_costs", folder) == 100
