@@ -1,8 +1,8 @@
 """A flat rate file as *price lines*, its distinct rows without the provider, and the *groups* that share them.
 
 A practice agrees on a price once, and the flat file repeats it for each of its providers. Packed, a line is stored
-once with the id of its group, and a group once with its members. Long texts are shuffled only as distinct lines.
-Members are compared as digests that tasks add up, and listed for just one line of each group.
+once with the id of its group, and a group once with its members. The rates are shuffled once, in ranges of billing
+codes, where their long texts compress. Groups are then counted from the lines' members alone.
 """
 
 from typing import NamedTuple
@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.concurrency import concurrently
 from costloom.errors import IntegrityError
-from costloom.operators.joins import salted_join, skew_tolerant
+from costloom.operators.alike import merge_alike
+from costloom.operators.joins import salted_join
 from costloom.sources.schemas import NEGOTIATED_RATES, Schema
-from costloom.sources.scratch import materialize, release
+from costloom.sources.scratch import materialize
 
 _LINE: Schema = {column: data_type for column, data_type in NEGOTIATED_RATES.items() if column != "npi"}
 _TIN = ("tin_type", "tin_value")
@@ -40,23 +40,15 @@ def pack(rates: DataFrame) -> Packed:
     Null equals null but no empty text or list, NaN equals itself, and lists compare in order. A null provider is a
     member like any other, and the last in its list. Repeated rows count once.
     """
-    identified = rates.selectExpr("*", f"unhex(md5({_written(_LINE)})) AS line_id")
-    members = materialize(identified.select("line_id", *_TIN, "npi").distinct())
-    digests = ", ".join(f"bit_xor(xxhash64({seed}, npi)) AS digest_{seed}" for seed in (1, 2))
-    group_id = F.expr(f"md5(to_json(struct(tin_type, tin_value, count(*) AS size, {digests}))) AS group_id")
-    grouped = materialize(members.groupBy("line_id", *_TIN).agg(group_id).drop(*_TIN))
-
-    examples = grouped.groupBy("group_id").agg(F.expr("min(line_id) AS line_id"), F.expr("count(*) AS price_lines"))
-    listed = "sort_array(collect_list(npi)) || array_repeat(bigint(NULL), int(count_if(npi IS NULL))) AS npis"
-    groups = members.join(skew_tolerant(examples), "line_id").groupBy("group_id", *_TIN, "price_lines")
-    lines = identified.select("line_id", *_LINE).dropDuplicates(["line_id"]).join(grouped, "line_id")
-    tables = concurrently(
-        rates.sparkSession,
-        lambda: materialize(groups.agg(F.expr(listed)).select(*PROVIDER_GROUPS)),
-        lambda: materialize(lines.select(*PRICE_LINES).sortWithinPartitions("group_id", "billing_code")),
+    members = F.expr("sort_array(collect_set(npi)) || array_repeat(bigint(NULL), int(bool_or(npi IS NULL))) AS npis")
+    lines = merge_alike(rates, lambda rows: rows.groupBy(*_LINE).agg(members), ("billing_code", "tin_value"))
+    digests = ", ".join(
+        f"aggregate(npis, 0L, (digest, npi) -> digest ^ xxhash64({seed}, npi)) AS digest_{seed}" for seed in (1, 2)
     )
-    release(members, grouped)
-    return Packed(*tables)
+    group_id = f"md5(to_json(struct(tin_type, tin_value, size(npis) AS size, {digests}))) AS group_id"
+    stored = materialize(lines.selectExpr(group_id, "*").sortWithinPartitions("group_id", "billing_code"))
+    groups = stored.groupBy(*_TIN, "npis").agg(F.expr("count(*) AS price_lines")).selectExpr(group_id, "*")
+    return Packed(materialize(groups.select(*PROVIDER_GROUPS)), stored.select(*PRICE_LINES))
 
 
 def unpack(packed: Packed) -> DataFrame:
@@ -68,20 +60,11 @@ def unpack(packed: Packed) -> DataFrame:
 def verify(packed: Packed, rates: DataFrame) -> None:
     """Raise :class:`IntegrityError` unless unpacking gives each distinct row of ``rates`` once, and no other.
 
-    Rows are compared by SHA-256 and a second hash of all their columns, not by the digests that packing used.
+    The rows themselves are compared, in all their columns.
     """
     both = unpack(packed).selectExpr("*", "true AS restored").union(rates.selectExpr(*NEGOTIATED_RATES, "false"))
-    digests = F.expr(f"unhex(sha2({_written(NEGOTIATED_RATES)}, 256))"), F.xxhash64(*NEGOTIATED_RATES)
-    counted = both.groupBy("npi", "billing_code", *digests).agg(
-        F.expr("count_if(NOT restored) AS given"), F.expr("count_if(restored) AS restored")
-    )
+    counts = F.expr("count_if(NOT restored) AS given"), F.expr("count_if(restored) AS restored")
+    counted = merge_alike(both, lambda rows: rows.groupBy(*NEGOTIATED_RATES).agg(*counts), source=rates)
     wrong = counted.where("given = 0 OR restored != 1").select("npi", "billing_code", "given", "restored").first()
     if wrong is not None:
         raise IntegrityError(f"the packed rates do not restore the file: {wrong.asDict()}")
-
-
-def _written(columns: Schema) -> str:
-    """Some columns of a row as one text, in which equal values look alike. Adding zero makes -0.0 into 0.0."""
-    forms = {"double": "{0} + 0 AS {0}", "array<double>": "transform({0}, price -> price + 0) AS {0}"}
-    fields = ", ".join(forms.get(data_type, "{0}").format(column) for column, data_type in columns.items())
-    return f"to_json(struct({fields}))"

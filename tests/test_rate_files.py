@@ -1,6 +1,7 @@
 """Packing and repairing a flat rate file."""
 
 import math
+import re
 
 import pytest
 
@@ -9,9 +10,11 @@ from costloom.errors import IntegrityError
 from costloom.operators import packing, repair
 from costloom.plans.rate_files import pack_rate_file, repair_rate_file, restore_rate_file
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize
 from costloom.sources.warehouse import Warehouse
 from tests.building import line, rate, write_inputs, write_market
 from tests.comparing import assert_as_defined, rows
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,15 @@ def test_repaired_rates_are_merged_counted_stable_and_read_by_the_cost_jobs(spar
     finally:
         spark.conf.unset(f"{session.INPUT_PATH}negotiated_rates")
     assert rows(output.section("reports").read("clean_rates"), "billing_code_type", "name") == [("CPT", "Scan")]
+
+
+def test_packing_shuffles_the_rates_once_and_then_only_the_members(spark, sample, capsys, monkeypatch):
+    plans = []
+
+    def record(stored):
+        plans.append(plan(stored, capsys))
+        return materialize(stored)
+
+    monkeypatch.setattr(packing, "materialize", record)
+    packing.pack(Inputs(spark, sample).rates)
+    assert re.findall(r"(\w+)partitioning\((\w+)", "".join(plans)) == [("range", "billing_code"), ("hash", "tin_type")]
