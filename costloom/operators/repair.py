@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.operators.alike import merge_alike
 from costloom.sources.schemas import NEGOTIATED_RATES
 from costloom.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def repair(rates: DataFrame) -> DataFrame:
 
 def merged(repaired: DataFrame) -> DataFrame:
     """The distinct repaired rates, each with its number of ``source_rows``."""
-    return repaired.groupBy(*NEGOTIATED_RATES).agg(F.expr("count(*) AS source_rows"))
+    return merge_alike(repaired, lambda rows: rows.groupBy(*NEGOTIATED_RATES).agg(F.expr("count(*) AS source_rows")))
 
 
 def change_counts(repaired: DataFrame) -> DataFrame:

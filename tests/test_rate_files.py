@@ -109,3 +109,8 @@ def test_packing_shuffles_the_rates_once_and_then_only_the_members(spark, sample
     monkeypatch.setattr(packing, "materialize", record)
     packing.pack(Inputs(spark, sample).rates)
     assert re.findall(r"(\w+)partitioning\((\w+)", "".join(plans)) == [("range", "billing_code"), ("hash", "tin_type")]
+
+
+def test_repaired_rates_are_merged_in_ranges_of_codes(spark, sample, capsys):
+    text = plan(repair.merged(repair.repair(Inputs(spark, sample).rates)), capsys)
+    assert re.findall(r"(\w+)partitioning\((\w+)", text) == [("range", "billing_code")]
