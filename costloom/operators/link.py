@@ -14,7 +14,7 @@ from costloom import columns
 from costloom.columns import FACILITY, GLOBAL, PROFESSIONAL, VARIATION, VARIATION_CODES, VARIATION_COSTS
 from costloom.functions.text import among, place_name
 from costloom.operators import spec
-from costloom.operators.ordered import split_large_groups
+from costloom.operators.ordered import first_per_group, split_large_groups
 
 
 class Case(Enum):
@@ -115,6 +115,22 @@ def link_rows(
     )
 
 
+def cheapest_stand_ins(generic_costs: DataFrame) -> DataFrame:
+    """The market costs of single sides, each with only the places at which it has the lowest median.
+
+    A price never falls as the market's part of it rises. So linking with these gives each provider cost the same lowest
+    median price as linking with all, from at most one market cost per place instead of one per list of places.
+    """
+    sides = generic_costs.where(f"aggregation_type != {GLOBAL}")
+    at_places = sides.selectExpr("* EXCEPT (service_codes)", "explode(service_codes) AS place")
+    rivals = (*VARIATION_CODES, "entity_type_code", *_AGREEMENT, "place")
+    return (
+        first_per_group(at_places, rivals, ["coalesce(med, 0)"], 1)
+        .groupBy(*sides.drop("service_codes").columns)
+        .agg(F.expr("sort_array(collect_set(place)) AS service_codes"))
+    )
+
+
 def linked_costs(
     provider_costs: DataFrame,
     link: Callable[[DataFrame], DataFrame],

@@ -75,7 +75,8 @@ def release_price_changes(spark: SparkSession, input_dir: str, *, rules: Rules =
     """
     opening = Stages(Inputs(spark, input_dir).require(*COST_INPUTS, "rate_updates"), rules)
     runs = (opening, UpdatedStages(opening))
-    return price_changes.compare(*concurrently(spark, *(partial(getattr, stages, _LINKED) for stages in runs)))
+    linked = concurrently(spark, *(partial(getattr, stages, "cheapest_linked_costs") for stages in runs))
+    return price_changes.compare(*linked)
 
 
 def compare_releases(spark: SparkSession, input_dir: str, *, before: str, after: str) -> DataFrame:

@@ -253,6 +253,11 @@ class Stages:
         """Each provider's costs per variation, without its details."""
         return individual.variation_costs(self._own_group_costs, self.rules.provider_costs_from_max)
 
+    @once
+    def stored_own_costs(self) -> DataFrame:
+        """The rows of ``own_variation_costs`` as a table, which an updated run can start from."""
+        return materialize(self.own_variation_costs)
+
     @_stage
     def provider_code_stats(self) -> DataFrame:
         """Each provider's costs per line."""
@@ -278,6 +283,17 @@ class Stages:
         """Each provider's costs, completed to those of the whole encounter."""
         return self.linked_costs(link.ALL_CASES)
 
+    @once
+    def cheapest_linked_costs(self) -> DataFrame:
+        """Each provider's costs, completed by only the market costs that can give it its lowest median price."""
+        own, market = concurrently(
+            self.inputs.spark,
+            lambda: self.stored_own_costs,
+            lambda: materialize(link.cheapest_stand_ins(self.bounded_generic_costs)),
+        )
+        parts = (market, self.contributing_rollup, self.covered_spec)
+        return link.linked_costs(own, lambda costs: link.link_rows(costs, *parts), self.provider_details)
+
     @_reused_stage
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""

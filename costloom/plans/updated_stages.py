@@ -49,7 +49,8 @@ class UpdatedStages(Stages):
     @once
     def costed_rates(self) -> DataFrame:
         """The earlier costed rates, with the component rule applied again where it may now decide otherwise."""
-        checked = components.drop_offenders(_of(self.narrow_matches, self._rechecked_providers), self.split_codes)
+        matches = materialize(_of(self.narrow_matches, self._rechecked_providers))
+        checked = components.drop_offenders(matches, self.split_codes)
         return _replacing(self._before.costed_rates, self._rechecked_providers, checked)
 
     @once
@@ -60,6 +61,13 @@ class UpdatedStages(Stages):
         billing = self.costed_rates.join(materialize(groups.select("billing_code")), "billing_code", "left_semi")
         return self._rechecked_providers.union(billing.select("npi"))
 
+    @once
+    def stored_own_costs(self) -> DataFrame:
+        """The earlier costs of the providers that no change affects, and fresh ones for the rest."""
+        affected = materialize(self.affected_providers.distinct())
+        fresh = self.of_providers(affected).stored_own_costs
+        return _replacing(self._before.stored_own_costs, affected, fresh)
+
     def of_providers(self, providers: DataFrame) -> Stages:
         """The run for some providers only, as far as their own costs go."""
         return _SomeProviders(self, providers)

@@ -5,12 +5,13 @@ import pytest
 
 from costloom import cli
 from costloom.errors import IntegrityError
+from costloom.operators.individual import service_stats
 from costloom.operators.price_changes import Tolerance, compare, verify_within
-from costloom.plans.releases import publish_cost_release
+from costloom.plans.releases import publish_cost_release, release_price_changes
 from costloom.sources.releases import ReleaseStore
 from costloom.sources.warehouse import Warehouse
-from tests.building import frame, line, rate, write_market
-from tests.comparing import rows
+from tests.building import frame, line, rate, update, write_market
+from tests.comparing import assert_as_defined, rows
 
 LINKED = """
     prof_npi bigint, facility_npi bigint, encounter_variation_code string,
@@ -64,3 +65,26 @@ def test_a_release_from_a_cut_off_file_is_held_back_until_it_is_accepted(spark,
     cli.main(["compare_releases", str(output), str(tmp_path), "--before", "first", "--after", "second"])
     compared = Warehouse(spark, tmp_path / "reports").read("compare_releases")
     assert rows(compared, "npi", "change", "own_change") == [(1, "raised", 2), (3, "removed", None)]
+
+
+def test_a_preview_costs_unchanged_providers_once_and_links_one_market_cost_per_place(spark, tmp_path, monkeypatch):
+    costed, linked = [], []
+
+    def record_providers(rates, covered):
+        costed.append(rows(rates.select("npi").distinct()))
+        return service_stats(rates, covered)
+
+    def record_links(*runs):
+        linked.extend(rows(costs.where("prof_npi = 1"), "facility_med") for costs in runs)
+        return compare(*runs)
+
+    monkeypatch.setattr("costloom.operators.individual.service_stats", record_providers)
+    monkeypatch.setattr("costloom.operators.price_changes.compare", record_links)
+    places = {50: ("22", None), 100: ("11", "22"), 200: ("11", "11"), 300: ("21", "11")}
+    rates = [rate(amount, "B", places=listed, npi=2) for amount, listed in places.items()]
+    rates += [rate(10), rate(30, npi=3, places=("21", None))]
+    raised = update(1, 1, 400, code="B", places=places[100], npi=2)
+    folder = write_market(tmp_path, rates, [line("A"), line("B", "G2", "Facility")], rate_updates=[raised])
+    assert assert_as_defined(release_price_changes(spark, folder), "release_price_changes", folder) == 3
+    assert sorted(costed) == [[(1,), (2,), (3,)], [(2,)]]
+    assert linked == [[(100,)], [(200,)]]
