@@ -15,6 +15,7 @@ from costloom.columns import FACILITY, GLOBAL, PROFESSIONAL, VARIATION, VARIATIO
 from costloom.functions.text import among, place_name
 from costloom.operators import spec
 from costloom.operators.ordered import first_per_group, split_large_groups
+from costloom.session import spread
 
 
 class Case(Enum):
@@ -145,7 +146,7 @@ def linked_costs(
     """
     _, crowded = split_large_groups(provider_costs, ["npi"], source)
     together = ["npi"] if crowded is None else ["npi", "tin_value", "encounter_variation_code"]
-    return with_details(without_repeats(link(provider_costs.repartition(*together)), together), details)
+    return with_details(without_repeats(link(spread(provider_costs, together)), together), details)
 
 
 def without_repeats(linked: DataFrame, together: Sequence[str]) -> DataFrame:
@@ -154,7 +155,7 @@ def without_repeats(linked: DataFrame, together: Sequence[str]) -> DataFrame:
     They are partitioned by those columns, not by their costs: a retried task could round a cost differently, and so
     send its row to a partition that has already been read.
     """
-    return linked.repartition(*together).distinct()
+    return spread(linked, together).distinct()
 
 
 def with_details(linked: DataFrame, details: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costloom.operators.joins import join_nulls_equal
 from costloom.operators.ordered import rank_in_slices, rank_in_task, split_large_groups
+from costloom.session import spread
 from costloom.sources.scratch import materialize
 
 # The relative width of the buckets in which the values of a large group are counted first.
@@ -46,12 +47,13 @@ def summarize(
     """
     together = partition_by or keys
     ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source, size)
-    ranked = rank_in_task(ordinary.repartition(*together), keys, ["value"])
+    partitioned = spread(ordinary, partition_by) if partition_by else ordinary.repartition(*keys)
+    ranked = rank_in_task(partitioned, keys, ["value"])
     summary = _describe(ranked.selectExpr("*", *_single_value("1")), keys, quantiles)
     if large is None:
         return summary
     summary = summary.unionByName(_summarize_large(large, keys, quantiles))
-    return summary.repartition(*partition_by) if partition_by else summary
+    return spread(summary, partition_by) if partition_by else summary
 
 
 def summarize_roughly(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from costloom.plans.provider_costs import encounter_price_expiry
+from costloom.plans.stages import Stages
 from costloom.session import INPUT_BYTES_PER_PARTITION, INPUT_PATH, shuffle_partitions
 from costloom.sources.inputs import Inputs
 from tests.building import add_file, line, rate, write_market
@@ -42,3 +43,12 @@ def test_a_pattern_is_sized_by_its_matches_and_a_smaller_table_changes_nothing(s
     session.conf.set(f"{INPUT_PATH}negotiated_rates", f"{folder}/negotiated_rates.parquet/part-*")
     Inputs(session, folder).require("negotiated_rates").require("provider_taxonomy")
     assert shuffle_partitions(session) == 20
+
+
+@pytest.mark.parametrize("stage", ["own_variation_costs", "linked_encounter_costs"])
+def test_partitions_whose_rows_multiply_are_not_combined(sized, stage, capsys):
+    session, folder = sized
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    costs = getattr(Stages(Inputs(session, folder)), stage)
+    assert not re.search(r"\) Exchange\nInput .*prof_med#", plan(costs, capsys))
+    assert costs.rdd.getNumPartitions() == 10
