@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import join_nulls_equal
-from costloom.operators.ordered import rank_in_slices, rank_in_task, split_large_groups
+from costloom.operators.ordered import rank_in_slices, rank_in_task, row_at_share, split_large_groups
 from costloom.session import spread
 from costloom.sources.scratch import materialize
 
@@ -24,6 +24,11 @@ def quantile_of_ranked(value: str, share: float) -> str:
     return f"if({below} = {above}, {below}, {below} * (1 - {step}) + {above} * {step})"
 
 
+def quantile_of_row(value: str) -> str:
+    """On a row of :func:`row_at_share` in the order of ``value``, never null: the linearly interpolated quantile."""
+    return f"if(step = 0 OR {value} = following, {value}, {value} * (1 - step) + following * step)"
+
+
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,8 +53,7 @@ def summarize(
     together = partition_by or keys
     ordinary, large = split_large_groups(rows.selectExpr(*keys, f"{value} AS value"), together, source, size)
     partitioned = spread(ordinary, partition_by) if partition_by else ordinary.repartition(*keys)
-    ranked = rank_in_task(partitioned, keys, ["value"])
-    summary = _describe(ranked.selectExpr("*", *_single_value("1")), keys, quantiles)
+    summary = _summarize_ordinary(partitioned, keys, quantiles)
     if large is None:
         return summary
     summary = summary.unionByName(_summarize_large(large, keys, quantiles))
@@ -69,6 +73,22 @@ def summarize_roughly(
     return _describe(_histogram(rows.selectExpr(*keys, f"{value} AS value", bucket), keys), keys, quantiles)
 
 
+def _summarize_ordinary(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of groups that fit a task. A single quantile is read off the sorted rows without a grouping."""
+    if len(quantiles) != 1:
+        return _describe(rank_in_task(rows, keys, ["value"]).selectExpr("*", *_single_value("1")), keys, quantiles)
+    ((name, share),) = quantiles.items()
+    aggregates = {"low": "min(value)", "high": "max(value)", "amount": "sum(value)"}
+    return row_at_share(rows, keys, ["value"], share, aggregates).selectExpr(
+        *keys,
+        "total AS count",
+        "low AS min",
+        "high AS max",
+        "greatest(low, least(high, amount / total)) AS avg",
+        f"{quantile_of_row('value')} AS {name}",
+    )
+
+
 def _summarize_large(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Exact quantiles in two passes: a histogram shows which buckets hold them, and only those are sorted."""
     # Any bucket number that never falls as the value rises gives exact results; Spark sorts NaN last.

@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 
 from costloom.columns import GROUP_COSTS, VARIATION, VARIATION_CODES
 from costloom.functions.providers import ENTITY_TYPE
-from costloom.operators.ordered import rank_in_task
-from costloom.operators.quantiles import quantile_of_ranked
+from costloom.operators.ordered import row_at_share
+from costloom.operators.quantiles import quantile_of_row
 
 # A group of priced codes is complete if a block of the specification agrees with it on these.
 BLOCK_MATCH = [*VARIATION_CODES, "encounter_group_code", "entity_type", "aggregation_type", "line_count"]
 
+_OVER_GROUPS = {
+    "highest": "max(max)",
+    "lowest": "min(min)",
+    "highest_avg": "max(avg)",
+    "lowest_avg": "min(avg)",
+    "mean_avg": "avg(avg)",
+    "weighted_sum": "sum(avg * weight)",
+    "total_weight": "sum(weight)",
+}
+
 
 def group_sums(code_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add code costs up to one row per ``keys``, with the columns of ``BLOCK_MATCH``."""
@@ -40,11 +50,11 @@ def over_alternatives(group_costs: DataFrame, keys: Sequence[str]) -> DataFrame:
     The rows are sorted for the median. That also fixes the order of addition, so the same group costs give
     the same variation costs to the last bit, and later steps can tell equal rows.
     """
-    ranked = rank_in_task(group_costs, keys, ["med", "avg", "weight"])
-    return ranked.groupBy(*keys).agg(
-        F.expr("max(max) AS max"),
-        F.expr("greatest(min(avg), least(max(avg), avg(avg))) AS avg"),
-        F.expr("try_divide(sum(avg * weight), sum(weight)) AS w_avg"),
-        F.expr(f"{quantile_of_ranked('med', 0.5)} AS med"),
-        F.expr("min(min) AS min"),
+    return row_at_share(group_costs, keys, ["med", "avg", "weight"], 0.5, _OVER_GROUPS).selectExpr(
+        *keys,
+        "highest AS max",
+        "greatest(lowest_avg, least(highest_avg, mean_avg)) AS avg",
+        "try_divide(weighted_sum, total_weight) AS w_avg",
+        f"{quantile_of_row('med')} AS med",
+        "lowest AS min",
     )
