@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from costloom.operators.ordered import split_large_groups
+from costloom.session import spread_in_ranges
 
 
 def merge_alike(
@@ -24,7 +25,7 @@ def merge_alike(
     shuffle, which merges in every task first. Such keys are looked for in ``source``, if that is cheaper to read.
     """
     ordinary, crowded = split_large_groups(rates, keys, source)
-    merged = merge(ordinary.repartitionByRange(*keys))
+    merged = merge(spread_in_ranges(ordinary, keys))
     return merged if crowded is None else merged.unionByName(merge(crowded))
 
 

@@ -3,7 +3,10 @@
 import pytest
 
 from costloom.operators import quantiles, rollup
-from tests.building import frame
+from costloom.operators.alike import distinct_rates
+from costloom.session import INPUT_BYTES_PER_PARTITION, shuffle_partitions
+from costloom.sources.inputs import Inputs
+from tests.building import frame, line, rate, write_market
 from tests.comparing import rows
 from tests.test_plans import plan
 
@@ -23,3 +26,13 @@ def test_alternative_groups_are_combined_without_hash_tables(spark, capsys):
     costs = rollup.over_alternatives(frame(spark, groups, schema), ["key"])
     assert "Aggregate" not in plan(costs, capsys)
     assert rows(costs, "key", "max", "avg", "w_avg", "med", "min") == [("a", 9, 6, 7, 4.5, 1), ("b", 5, 5, None, 5, 5)]
+
+
+def test_ranges_of_a_large_rate_file_are_not_combined(spark, tmp_path):
+    folder = write_market(tmp_path, [rate(5, npi=npi) for npi in range(2000)], [line("A")])
+    (stored,) = (tmp_path / "negotiated_rates.parquet").iterdir()
+    session = spark.newSession()
+    session.conf.set(INPUT_BYTES_PER_PARTITION, stored.stat().st_size // 10)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    distinct = distinct_rates(Inputs(session, folder).rates)
+    assert distinct.rdd.getNumPartitions() == shuffle_partitions(session) == 10
