@@ -144,11 +144,25 @@ def linked_costs(
     repeats and to join the details. If a provider has too many rows for one task, in ``provider_costs`` or in the
     stored ``source`` that they derive from, the costs are spread by tax number and variation too.
     """
-    _, crowded = split_large_groups(provider_costs, ["npi"], source)
-    together = ["npi"] if crowded is None else ["npi", "tin_value", "encounter_variation_code"]
+    together = _linked_together(provider_costs, source)
     return with_details(without_repeats(link(spread(provider_costs, together)), together), details)
 
 
+def linked_prices(
+    provider_costs: DataFrame,
+    link: Callable[[DataFrame], DataFrame],
+    details: DataFrame,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """The :func:`encounter_prices` of :func:`linked_costs`, whose repeats change no price and so can stay.
+
+    The costs are shuffled by provider before linking multiplies them. Costing and linking then take separate tasks, and
+    the linked rows need no shuffle to meet their ``details``, also where those are too large to broadcast.
+    """
+    costs = spread(provider_costs, _linked_together(provider_costs, source))
+    return encounter_prices(with_details(link(costs), details))
+
+
 def without_repeats(linked: DataFrame, together: Sequence[str]) -> DataFrame:
     """The distinct linked rows. Spark does not shuffle them if they are still partitioned by ``together``.
 
@@ -207,3 +221,8 @@ def encounter_prices(linked: DataFrame) -> DataFrame:
         F.expr("min(total_min) AS price_low"),
         F.expr("max(total_max) AS price_high"),
     )
+
+
+def _linked_together(provider_costs: DataFrame, source: DataFrame | None) -> list[str]:
+    _, crowded = split_large_groups(provider_costs, ["npi"], source)
+    return ["npi"] if crowded is None else ["npi", "tin_value", "encounter_variation_code"]

@@ -297,8 +297,8 @@ class Stages:
     @_reused_stage
     def provider_encounter_prices(self) -> DataFrame:
         """One total price per provider and variation."""
-        linked = self._linker(link.ALL_CASES, link.BOTH_SIDES)(self._costs_to_link)
-        return link.encounter_prices(link.with_details(linked, self.provider_details))
+        linker = self._linker(link.ALL_CASES, link.BOTH_SIDES)
+        return link.linked_prices(self._costs_to_link, linker, self.provider_details, self.costed_rates)
 
     @once
     def provider_details(self) -> DataFrame:

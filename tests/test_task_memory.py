@@ -1,13 +1,16 @@
 """What a task holds in memory while it costs and links providers."""
 
+import re
+
 import pytest
 
-from costloom.operators import quantiles, rollup
+from costloom.operators import link, quantiles, rollup
 from costloom.operators.alike import distinct_rates
+from costloom.plans.stages import Stages
 from costloom.session import INPUT_BYTES_PER_PARTITION, shuffle_partitions
 from costloom.sources.inputs import Inputs
-from tests.building import frame, line, rate, write_market
-from tests.comparing import rows
+from tests.building import frame, line, provider, rate, write_market
+from tests.comparing import assert_as_defined, rows
 from tests.test_plans import plan
 
 
@@ -36,3 +39,22 @@ def test_ranges_of_a_large_rate_file_are_not_combined(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     distinct = distinct_rates(Inputs(session, folder).rates)
     assert distinct.rdd.getNumPartitions() == shuffle_partitions(session) == 10
+
+
+def test_linked_rows_are_priced_without_being_shuffled(spark, tmp_path, capsys, monkeypatch):
+    rates = [rate(amount, npi=npi, tin_value=f"T{amount}") for amount in (5, 7) for npi in (1, 2)]
+    folder = write_market(tmp_path, rates, [line("A")], provider_registry=[provider(1), provider(2)])
+    planned, encounter_prices = [], link.encounter_prices
+
+    def record(linked):
+        planned.append(plan(linked, capsys))
+        return encounter_prices(linked)
+
+    monkeypatch.setattr(link, "encounter_prices", record)
+    stages = Stages(Inputs(spark.newSession(), folder))
+    # Stands for a registry too large to broadcast, beside small market costs.
+    details = Stages.provider_details.fget(stages).hint("merge")
+    monkeypatch.setattr(Stages, "provider_details", details)
+    assert assert_as_defined(stages.provider_encounter_prices, "provider_encounter_prices", folder) == 2
+    assert "SortMergeJoin" in planned[0]
+    assert not re.search(r"\) Exchange\nInput .*prof_med#", planned[0])
