@@ -8,6 +8,7 @@ from costloom.jobs import JOBS
 from costloom.plans.stages import Stages
 from costloom.session import INPUT_BYTES_PER_PARTITION, make_room_for
 from costloom.sources.inputs import Inputs
+from costloom.sources.scratch import materialize
 from tests.building import line, provider, rate, write_market
 from tests.comparing import assert_as_defined
 
@@ -58,3 +59,11 @@ def test_combined_partitions_follow_the_largest_input(roomy, tasks):
 
 def test_price_indexes_are_averaged_in_several_tasks(roomy, market):
     assert_ends_in_several_tasks("provider_price_index", roomy, market)
+
+
+def test_scans_of_stored_steps_follow_the_largest_input(roomy):
+    roomy.conf.set(INPUT_BYTES_PER_PARTITION, 1000)
+    roomy.conf.set("spark.sql.files.openCostInBytes", "1")
+    roomy.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    make_room_for(roomy, 20 * 4000)
+    assert materialize(roomy.range(0, 20_000, 1, 20)).rdd.getNumPartitions() >= 20
