@@ -67,3 +67,7 @@ def test_scans_of_stored_steps_follow_the_largest_input(roomy):
     roomy.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
     make_room_for(roomy, 20 * 4000)
     assert materialize(roomy.range(0, 20_000, 1, 20)).rdd.getNumPartitions() >= 20
+
+
+def test_cities_are_ranked_in_several_tasks(roomy, market):
+    assert_ends_in_several_tasks("cheapest_providers_by_city", roomy, market)
