@@ -71,3 +71,9 @@ def test_scans_of_stored_steps_follow_the_largest_input(roomy):
 
 def test_cities_are_ranked_in_several_tasks(roomy, market):
     assert_ends_in_several_tasks("cheapest_providers_by_city", roomy, market)
+
+
+def test_prices_for_sheets_are_read_in_several_tasks(roomy, market):
+    roomy.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    roomy.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    assert Stages(Inputs(roomy, market)).provider_encounter_prices.rdd.getNumPartitions() > 1
