@@ -77,3 +77,7 @@ def test_prices_for_sheets_are_read_in_several_tasks(roomy, market):
     roomy.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     roomy.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
     assert Stages(Inputs(roomy, market)).provider_encounter_prices.rdd.getNumPartitions() > 1
+
+
+def test_regional_quartiles_are_found_in_several_tasks(roomy, market):
+    assert_ends_in_several_tasks("regional_encounter_costs", roomy, market)
