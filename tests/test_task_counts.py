@@ -86,3 +86,7 @@ def test_regional_quartiles_are_found_in_several_tasks(roomy, market):
 def test_costs_to_link_are_published_by_several_tasks(roomy, market, tmp_path):
     assert assert_as_defined(JOBS["revised_linked_costs"](roomy, market, tmp_path), "revised_linked_costs", market) > 0
     assert len(list(tmp_path.glob("revised/provider_variation_costs/*/*.parquet"))) > 1
+
+
+def test_partners_are_chosen_in_several_tasks(roomy, market):
+    assert_ends_in_several_tasks("affiliated_encounter_costs", roomy, market)
