@@ -90,3 +90,7 @@ def test_costs_to_link_are_published_by_several_tasks(roomy, market, tmp_path):
 
 def test_partners_are_chosen_in_several_tasks(roomy, market):
     assert_ends_in_several_tasks("affiliated_encounter_costs", roomy, market)
+
+
+def test_group_costs_meet_the_registry_in_several_tasks(roomy, market):
+    assert_ends_in_several_tasks("provider_group_costs", roomy, market)
