@@ -94,3 +94,9 @@ def test_partners_are_chosen_in_several_tasks(roomy, market):
 
 def test_group_costs_meet_the_registry_in_several_tasks(roomy, market):
     assert_ends_in_several_tasks("provider_group_costs", roomy, market)
+
+
+def test_rates_are_matched_to_specialties_in_several_tasks(roomy, market):
+    matches = Stages(Inputs(roomy, market)).narrow_matches
+    assert matches.count() == len(PROVIDERS) * len(PRICES)
+    assert len(matches.inputFiles()) > 1
