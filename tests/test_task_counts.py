@@ -100,3 +100,11 @@ def test_rates_are_matched_to_specialties_in_several_tasks(roomy, market):
     matches = Stages(Inputs(roomy, market)).narrow_matches
     assert matches.count() == len(PROVIDERS) * len(PRICES)
     assert len(matches.inputFiles()) > 1
+
+
+def test_components_are_checked_in_several_tasks(roomy, tmp_path):
+    rates = [rate(amount, modifiers=[part], npi=npi) for npi in PROVIDERS for part, amount in (("", 20), ("TC", npi))]
+    registry = [provider(npi) for npi in PROVIDERS]
+    stages = Stages(Inputs(roomy, write_market(tmp_path, rates, [line("A")], provider_registry=registry)))
+    assert stages.costed_rates.count() == len(PROVIDERS) + 20
+    assert len(set(stages.costed_rates.inputFiles()) - set(stages.narrow_matches.inputFiles())) > 1
