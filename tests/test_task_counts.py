@@ -96,9 +96,11 @@ def test_group_costs_meet_the_registry_in_several_tasks(roomy, market):
     assert_ends_in_several_tasks("provider_group_costs", roomy, market)
 
 
-def test_rates_are_matched_to_specialties_in_several_tasks(roomy, market):
-    matches = Stages(Inputs(roomy, market)).narrow_matches
-    assert matches.count() == len(PROVIDERS) * len(PRICES)
+def test_rates_are_matched_to_specialties_in_several_tasks(roomy, tmp_path):
+    rates = [rate(5, f"C{code}", npi=npi) for code in range(40) for npi in (1, 2, 3)]
+    folder = write_market(tmp_path, rates, [line(f"C{code}") for code in range(40)])
+    matches = Stages(Inputs(roomy, folder)).narrow_matches
+    assert matches.count() == len(rates)
     assert len(matches.inputFiles()) > 1
 
 
